@@ -28,5 +28,8 @@ ROWS_PER_SLICE = Limit("spark.rentloom.rowsPerSlice", 2_000_000)
 # The most values of one vocabulary that may be spread into columns of their own.
 MAX_COLUMNS = Limit("spark.rentloom.maxColumns", 10_000)
 
+# The most input that one batch of a stream takes on, so a backlog is worked off in steps.
+STREAM_BATCH_BYTES = Limit("spark.rentloom.streamBatchBytes", 256 << 30)
+
 # The most tree nodes that a model may have; every executor holds a copy while scoring.
 MAX_MODEL_NODES = Limit("spark.rentloom.maxModelNodes", 5_000_000)

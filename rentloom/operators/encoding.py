@@ -9,12 +9,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentloom.functions.literals import array_literal
 from rentloom.functions.numeric import ratio
 from rentloom.limits import MAX_COLUMNS
 from rentloom.operators.aggregates import value_counts
 from rentloom.operators.lookup import Lookup, with_known
 from rentloom.operators.sizing import measure
-from rentloom.sources.scratch import materialize
 
 GROUP, MEAN, RATE = "group", "mean", "rate"
 VALUE = "_value"
@@ -150,7 +150,6 @@ class Vocabulary:
         if self.fits_columns:
             kept = F.filter(column, lambda token: token.isin(self.by_frequency))
             return df.withColumn(column, F.sort_array(kept))
-        df = materialize(df)
         tokens = df.select(*row_key, F.explode_outer(column).alias(VALUE))
         regrouped = (
             self._mark_known(tokens, column)
@@ -164,11 +163,13 @@ class Vocabulary:
         return replace(self.counts, rows=entries).attach(df.drop(column))
 
 
-def one_hot(value: Column | str, category: str) -> Column:
-    """1 where the value is exactly ``category``, else 0, null included."""
-    return F.equal_null(value, F.lit(category)).cast("int")
+def one_hot(value: Column | str, categories: Sequence[str]) -> Column:
+    """An array with a 0/1 flag per category, set for the one that the value equals exactly."""
+    flags = F.transform(array_literal(categories, "string"), lambda c: F.equal_null(value, c))
+    return flags.cast("array<int>")
 
 
-def multi_hot(tokens: Column | str, token: str) -> Column:
-    """1 where the array, which must be free of nulls, holds ``token``, else 0."""
-    return F.array_contains(tokens, token).cast("int")
+def multi_hot(tokens: Column | str, vocabulary: Sequence[str]) -> Column:
+    """An array with a 0/1 flag per vocabulary entry, set for those among the non-null tokens."""
+    flags = F.transform(array_literal(vocabulary, "string"), lambda t: F.array_contains(tokens, t))
+    return flags.cast("array<int>")

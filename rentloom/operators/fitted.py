@@ -51,7 +51,7 @@ def save_fitted(spark: SparkSession, fitted: Any, path: str) -> None:
         if isinstance(part, Lookup):
             table = "-".join(names)
             tables[table] = part.rows
-            layout = {"schema": part.rows.schema.simpleString(), "keys": part.keys}
+            layout = {"schema": part.rows.schema.toDDL(), "keys": part.keys}
             return {"type": "Lookup", "table": table, "n_bytes": part.n_bytes, **layout}
         if isinstance(part, Mapping) or is_dataclass(part):
             parts = {name: describe(child, [*names, name]) for name, child in _parts(part).items()}
@@ -66,6 +66,10 @@ def save_fitted(spark: SparkSession, fitted: Any, path: str) -> None:
     files.write_json(spark, f"{path}/{MANIFEST}", manifest)
 
 
+def is_saved(spark: SparkSession, path: str) -> bool:
+    return files.exists(spark, f"{path}/{MANIFEST}")
+
+
 def load_fitted(spark: SparkSession, path: str, kind: type[Fitted]) -> Fitted:
     """Load the operator of type ``kind`` that :func:`save_fitted` wrote. This runs no job."""
     types = {known.__name__: known for known in (kind, Imputer, TargetEncoder, Vocabulary, dict)}

@@ -20,9 +20,8 @@ from rentloom.sources.tables import LISTING_KEY, Source, open_tables, write_tabl
 MIN_AMENITY_LISTINGS = 15
 
 
-def fit_amenities(listings: DataFrame, min_listings: int = MIN_AMENITY_LISTINGS) -> Vocabulary:
-    tokens = F.explode(amenities.canonical_tokens("other_features"))
-    return Vocabulary.fit(spread(listings, "listing_id"), tokens, min_listings)
+def fit_amenities(tokenized: DataFrame, min_listings: int = MIN_AMENITY_LISTINGS) -> Vocabulary:
+    return Vocabulary.fit(tokenized, F.explode("amenities"), min_listings)
 
 
 def encode_amenities(
@@ -35,7 +34,7 @@ def encode_amenities(
     listings = spread(open_tables(spark, data).listings, "listing_id")
     tokens = amenities.canonical_tokens("other_features").alias("amenities")
     tokenized = materialize(listings.select(*LISTING_KEY, tokens))
-    vocabulary = Vocabulary.fit(tokenized, F.explode("amenities"), min_listings)
+    vocabulary = fit_amenities(tokenized, min_listings)
 
     flags = widen(tokenized, LISTING_KEY, amenity_features(vocabulary.by_frequency))
     write_table(flags, f"{output_folder(spark, output_dir, 'encode_amenities')}/amenity_flags")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentloom.functions.literals import array_literal, ordinal_encode
-from rentloom.operators.encoding import Vocabulary
+from rentloom.functions.literals import ordinal_encode
+from rentloom.operators.encoding import Vocabulary, one_hot
 from rentloom.plans.features import CONTRACT_PREFIX, contract_features, widen
 from rentloom.sources.scratch import output_folder
 from rentloom.sources.tables import LISTING_KEY, Source, open_tables, write_table
@@ -30,10 +30,9 @@ def encode_contract_types(
 
     own = F.col("contract_type")
     positions = {contract_type: position for position, contract_type in enumerate(known)}
-    flags = F.transform(array_literal(known, "string"), lambda kind: kind.eqNullSafe(own))
     return listings.select(
         *LISTING_KEY,
         F.concat(F.lit(CONTRACT_PREFIX), own).alias("contract_feature"),
         ordinal_encode(own, positions).alias("contract_index"),
-        flags.cast("array<int>").alias("contract_flags"),
+        one_hot(own, known).alias("contract_flags"),
     )

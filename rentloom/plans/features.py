@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -80,7 +80,19 @@ def all_features(tokens: Iterable[str], contract_types: Iterable[str]) -> list[s
 
 def widen(compact: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
     """The ``keep`` columns, then one column per feature. A feature that is unknown is 0."""
-    return compact.select(*keep, *(_value(name).alias(column_name(name)) for name in features))
+    values = {name: name for name in NUMERIC_FEATURES}
+    for prefix, column, encode in (
+        (AMENITY_PREFIX, "amenities", multi_hot),
+        (CONTRACT_PREFIX, "contract_type", one_hot),
+    ):
+        # Flags are made as one array: an expression each would bloat the generated code.
+        names = [name for name in features if name.startswith(prefix)]
+        if names:
+            flags = encode(column, [name.removeprefix(prefix) for name in names])
+            compact = compact.withColumn(f"_{column}_flags", flags)
+            values |= {name: f"get(_{column}_flags, {i})" for i, name in enumerate(names)}
+    columns = (f"{values.get(name, 0)} AS `{column_name(name)}`" for name in features)
+    return compact.selectExpr(*keep, *columns)
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
@@ -88,13 +100,3 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     header = read_csv(spark, path, multi_line=False).columns
     fields = [StructField(name, LongType() if is_key(name) else DoubleType()) for name in header]
     return read_csv(spark, path, StructType(fields), multi_line=False)
-
-
-def _value(feature: str) -> Column:
-    if feature in NUMERIC_FEATURES:
-        return F.col(feature)
-    if feature.startswith(AMENITY_PREFIX):
-        return multi_hot("amenities", feature.removeprefix(AMENITY_PREFIX))
-    if feature.startswith(CONTRACT_PREFIX):
-        return one_hot("contract_type", feature.removeprefix(CONTRACT_PREFIX))
-    return F.lit(0)

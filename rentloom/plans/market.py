@@ -9,7 +9,7 @@ from rentloom.functions.literals import ordinal_encode
 from rentloom.operators.aggregates import QUARTILES, group_summary, summarize_counts, value_counts
 from rentloom.operators.histograms import histogram
 from rentloom.operators.lookup import Lookup, with_known
-from rentloom.operators.ordered import top_k, with_ordinal
+from rentloom.operators.ordered import rank_descending, top_k
 from rentloom.operators.sizing import spread
 from rentloom.operators.statistics import category_correlations, correlations
 from rentloom.plans.imputation import (
@@ -53,15 +53,10 @@ def approx_zone_rent_quartiles(spark: SparkSession, data: Source) -> DataFrame:
 
 def rent_by_conditions(spark: SparkSession, data: Source) -> DataFrame:
     """Rank the states of repair by their median rent, dearest first."""
-    rents = _rents_by(open_tables(spark, data).train, "conditions").withColumns(
-        {"_unpriced": F.isnull("median_rent"), "_cheapness": -F.col("median_rent")}
-    )
-    return with_ordinal(rents, ["_unpriced", "_cheapness", "conditions"]).select(
-        "conditions",
-        F.col("ordinal").cast("int"),
-        *_RENT_NAMES.values(),
-        F.col("n_values").alias("num_listings"),
+    rents = _rents_by(open_tables(spark, data).train, "conditions").select(
+        "conditions", *_RENT_NAMES.values(), F.col("n_values").alias("num_listings")
     )
+    return rank_descending(rents, "median_rent", "conditions")
 
 
 def rent_by_contract(spark: SparkSession, data: Source) -> DataFrame:

@@ -18,7 +18,7 @@ from rentloom.plans.amenities import MIN_AMENITY_LISTINGS
 from rentloom.plans.availability import plausible_tables
 from rentloom.plans.features import widen, with_interactions
 from rentloom.plans.locations import DISTANCE, zone_distances
-from rentloom.plans.preprocessor import Preprocessor
+from rentloom.plans.preprocessor import Preprocessor, parse_adverts
 from rentloom.plans.rooms import with_description_fields, with_repaired_rooms
 from rentloom.plans.zones import fit_zones, with_zone_encodings
 from rentloom.sources.csv_files import write_csv
@@ -82,14 +82,20 @@ def prepare(
     the same columns.
     """
     tables = plausible_tables(spark, data)
-    listings = tables.listings
-    wanted = listings.where(F.col("split").isin(*splits))
-    preprocessor, distances = run_together(
-        spark,
-        lambda: Preprocessor.fit(tables.train, listings, TRAIN in splits, min_amenity_listings),
-        lambda: zone_distances(wanted, known_places(tables["gazetteer"])),
-    )
-    rows = preprocessor.apply(wanted, distances, LISTING_KEY, is_train())
+    is_wanted = F.col("split").isin(*splits)
+
+    def parse_and_fit() -> tuple[DataFrame, Preprocessor]:
+        # Nothing is fitted on descriptions, so those of an unwanted split are not even read.
+        listings = tables.listings.withColumn("description", F.when(is_wanted, F.col("description")))
+        parsed = materialize(parse_adverts(spread(listings, "listing_id")))
+        train = parsed.where(is_train())
+        return parsed, Preprocessor.fit(train, parsed, TRAIN in splits, min_amenity_listings)
+
+    def locate() -> Lookup:
+        return zone_distances(tables.listings.where(is_wanted), known_places(tables["gazetteer"]))
+
+    (parsed, preprocessor), distances = run_together(spark, parse_and_fit, locate)
+    rows = preprocessor.apply(parsed.where(is_wanted), distances, LISTING_KEY, ["y"], is_train())
     return Prepared(rows, preprocessor, distances)
 
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from rentloom.functions import codes
 from rentloom.functions.amenities import canonical_tokens
 from rentloom.functions.availability import is_available
+from rentloom.functions.descriptions import DESCRIPTION_FIELDS
 from rentloom.operators.aggregates import value_counts
 from rentloom.operators.encoding import TargetEncoder, Vocabulary
 from rentloom.operators.fitted import load_fitted, lookups_of, map_lookups, save_fitted
 from rentloom.operators.imputation import Imputer
 from rentloom.operators.lookup import Lookup, with_known
-from rentloom.operators.sizing import spread
 from rentloom.parallel import run_together
 from rentloom.plans import imputation
 from rentloom.plans.amenities import MIN_AMENITY_LISTINGS, fit_amenities
@@ -37,16 +37,20 @@ FEATURE_NAMES_FILE = "feature_names.json"
 # When the zone lookups outgrow a broadcast, the entries of this many zones are still broadcast.
 BUSIEST_ZONES = 1000
 
-_FITTED_COLUMNS = (
-    "y",
-    "square_meters",
-    "conditions",
-    "floor",
-    "elevator",
-    "energy_efficiency_class",
-    "condominium_fees",
-    "zone",
-)
+
+def parse_adverts(listings: DataFrame) -> DataFrame:
+    """Replace an advert's three free texts by what they say. This needs no fitted state.
+
+    It is by far the costliest step per row and makes rows much smaller, so store its result
+    before fitting on it.
+    """
+    rooms = with_repaired_rooms(with_description_fields(listings))
+    return rooms.select(
+        *listings.drop("w", "availability", "description", "other_features").columns,
+        is_available("availability").alias("is_available"),
+        *(field for field in DESCRIPTION_FIELDS if field in COMPACT_COLUMNS),
+        canonical_tokens("other_features").alias("amenities"),
+    )
 
 
 @dataclass(frozen=True)
@@ -74,7 +78,7 @@ class Preprocessor:
         for_training: bool = False,
         min_amenity_listings: int = MIN_AMENITY_LISTINGS,
     ) -> Preprocessor:
-        """Fit on ``train``, running the steps that do not depend on each other side by side.
+        """Fit on parsed adverts, running the steps that do not depend on each other together.
 
         The amenities and contract types come from ``vocabulary_rows`` if given. Set
         ``for_training`` if the training listings themselves are going to be prepared.
@@ -82,9 +86,9 @@ class Preprocessor:
         spark = train.sparkSession
         vocabulary_rows = train if vocabulary_rows is None else vocabulary_rows
 
-        def fit_energy_and_conditions(narrow: DataFrame) -> list[Imputer | None]:
-            energy = imputation.fit_energy(narrow)
-            coded = imputation.with_energy(narrow, energy)
+        def fit_energy_then_conditions() -> list[Imputer | None]:
+            energy = imputation.fit_energy(train)
+            coded = imputation.with_energy(train, energy)
             by_mode, by_rent = run_together(
                 spark,
                 lambda: imputation.fit_conditions_by_mode(coded),
@@ -92,25 +96,16 @@ class Preprocessor:
             )
             return [energy, by_mode, by_rent]
 
-        def fit_statistics() -> list[Imputer | TargetEncoder | None]:
-            # A dozen aggregations follow; none should repeat the filters that made ``train``.
-            narrow = materialize(train.select(*_FITTED_COLUMNS))
-            chained, *others = run_together(
-                spark,
-                lambda: fit_energy_and_conditions(narrow),
-                lambda: imputation.fit_floor(narrow),
-                lambda: imputation.fit_fees(narrow),
-                lambda: fit_zones(narrow),
-            )
-            return [*chained, *others]
-
-        statistics, amenities, contract_types = run_together(
+        chained, *independent = run_together(
             spark,
-            fit_statistics,
+            fit_energy_then_conditions,
+            lambda: imputation.fit_floor(train),
+            lambda: imputation.fit_fees(train),
+            lambda: fit_zones(train),
             lambda: fit_amenities(vocabulary_rows, min_amenity_listings),
             lambda: fit_contract_types(vocabulary_rows),
         )
-        return cls(*statistics, amenities, contract_types)
+        return cls(*chained, *independent)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Preprocessor:
@@ -127,12 +122,13 @@ class Preprocessor:
 
     def apply(
         self,
-        listings: DataFrame,
+        parsed: DataFrame,
         distances: Lookup,
         row_key: Sequence[str],
+        keep: Sequence[str] = (),
         is_training: Column | bool = False,
     ) -> DataFrame:
-        """Turn raw listings into ``row_key``, the rent if they have one, and compact features.
+        """Turn parsed adverts into their unique ``row_key``, the ``keep`` columns and features.
 
         ``distances`` must cover the listings' zones. ``is_training`` marks the rows that the
         preprocessor was fitted on.
@@ -141,14 +137,15 @@ class Preprocessor:
         with the data, though. Past that point they are cut down to the busiest zones, which hold
         nearly all listings, and only the listings of the other zones take the shuffled joins.
         """
-        kept = [*row_key, *(["y"] if "y" in listings.columns else []), *COMPACT_COLUMNS]
-        parsed = self._parse_texts(spread(listings, row_key[-1]), row_key)
+        kept = [*row_key, *keep, *COMPACT_COLUMNS]
+        known = self.amenities.known_tokens(parsed, "amenities", row_key)
+        known = self.contract_types.known_value(known, "contract_type")
         if all(lookup.fits_broadcast for lookup in (distances, *lookups_of(self))):
-            return self._look_up(parsed, distances, is_training).select(*kept)
+            return self._look_up(known, distances, is_training).select(*kept)
 
-        sizes = value_counts(with_known(listings, ["zone"]), "zone")
+        sizes = value_counts(with_known(parsed, ["zone"]), "zone")
         busiest = Lookup.of(sizes.orderBy(F.desc("n"), "zone").limit(BUSIEST_ZONES), ["zone"])
-        marked = materialize(busiest.attach(parsed))
+        marked = busiest.attach(known)
 
         def of_busiest(lookup: Lookup) -> Lookup:
             if "zone" not in lookup.keys:
@@ -159,18 +156,6 @@ class Preprocessor:
         common = map_lookups(self, of_busiest)._look_up(common, of_busiest(distances), is_training)
         return common.unionByName(self._look_up(rare, distances, is_training)).select(*kept)
 
-    def _parse_texts(self, listings: DataFrame, row_key: Sequence[str]) -> DataFrame:
-        """The steps that replace long texts by a few numbers, so they come before any join."""
-        parsed = with_repaired_rooms(with_description_fields(listings)).withColumns(
-            {
-                "is_available": is_available("availability"),
-                "amenities": canonical_tokens("other_features"),
-            }
-        )
-        parsed = parsed.drop("availability", "description", "other_features")
-        parsed = self.amenities.known_tokens(parsed, "amenities", row_key)
-        return self.contract_types.known_value(parsed, "contract_type")
-
     def _look_up(self, rows: DataFrame, distances: Lookup, is_training: Column | bool) -> DataFrame:
         rows = imputation.with_energy(rows, self.energy)
         if self.conditions_by_rent is not None:

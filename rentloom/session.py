@@ -16,6 +16,10 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes plans four times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM leaves longer generated methods uncompiled, which makes wide rows ten times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Preparation alone generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams remember every message id, which must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

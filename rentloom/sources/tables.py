@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructType
 
 from rentloom import schema
@@ -90,6 +94,13 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_table(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:
+    """A few rows of results as a DataFrame. Going through Arrow spares it Python workers."""
+    declared = StructType.fromDDL(ddl)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
 def stack(train: DataFrame, test: DataFrame) -> DataFrame:
     """Stack two tables by column name under a leading ``split``; absent columns become null."""
     return train.select(F.lit(TRAIN).alias("split"), "*").unionByName(
