@@ -22,10 +22,11 @@ def column_name(feature: str) -> str:
     Feature names hold advertisers' text, while Spark ignores case in column names and reads a dot
     as a path. Such characters are percent-encoded, so ``contract_Rent`` is ``contract_%52ent``.
     """
+    is_reserved = feature == LABEL or is_key(feature)
 
     def escaped(character: str) -> str:
         is_plain = character.isprintable() and character.upper().lower() == character
-        if is_plain and character not in '%.`"$':
+        if is_plain and character not in '%.`"$' and not is_reserved:
             return character
         return "".join(f"%{byte:02x}" for byte in character.encode())
 

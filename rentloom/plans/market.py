@@ -133,7 +133,8 @@ def energy_correlations(spark: SparkSession, data: Source, k: int = 20) -> DataF
 
 def fees_by_building(spark: SparkSession, data: Source) -> DataFrame:
     """Median building fees by elevator, concierge and garden, with and without the shared TV."""
-    counts = value_counts(_buildings(spark, data), *_BUILDING_FEATURES, "condominium_fees")
+    buildings = with_known(_buildings(spark, data), ["elevator_sign"])
+    counts = value_counts(buildings, *_BUILDING_FEATURES, "condominium_fees")
     keys = ["n_keys", *_BUILDING_FEATURES]
     both_groupings = (
         counts.withColumn("n_keys", F.explode(F.lit([3, 4])))

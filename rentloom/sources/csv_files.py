@@ -11,8 +11,14 @@ from pyspark.sql.types import StructType
 # The texts with which delivered files mark a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null", "None")
 
-# By default Spark escapes quotes with a backslash and trims the values that it writes.
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# By default Spark escapes quotes with a backslash, loses a NUL that precedes a quote, and trims
+# the values that it writes.
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
@@ -31,7 +37,7 @@ def write_in_order(
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True
 ) -> DataFrame:
     """Read headered CSV, failing on a malformed record. Without a schema every column is text.
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rentloom.models.ensemble import Ensemble
 from rentloom.operators.fitted import is_saved
 from rentloom.operators.geocoding import known_places
-from rentloom.operators.sizing import spread
 from rentloom.plans.features import widen
 from rentloom.plans.feed import MESSAGE_VERSION, current_messages
 from rentloom.plans.locations import zone_distances
