@@ -84,11 +84,8 @@ def amenity_flag(text: Column | str, amenity: str) -> Column:
 
 def _tokenize(text: Column | str, tokens: Callable[[Column], Column]) -> Column:
     """Apply ``tokens`` to every cleaned entry and keep the distinct non-null results."""
-    tight = clean_token(text)
-    for padded_separator in (" |", "| "):
-        tight = F.replace(tight, F.lit(padded_separator), F.lit("|"))
-    entries = F.split(tight, r"\|")
-    return F.array_distinct(F.array_compact(F.flatten(F.transform(entries, tokens))))
+    entries = F.transform(F.split(clean_token(text), r"\|"), lambda entry: F.trim(entry))
+    return F.array_except(F.flatten(F.transform(entries, tokens)), F.array(F.lit(None)))
 
 
 def _is_fused(entry: Column) -> Column:

@@ -24,8 +24,10 @@ def strip(text: Column) -> Column:
 
 def clean_token(text: Column | str) -> Column:
     """Lower-case, trim and collapse white space to single spaces. Null counts as empty text."""
-    odd_spacing = rf" {SPACE}++|[{SPACE}&&[^ ]]{SPACE}*+"
-    return F.trim(F.regexp_replace(lower_or_empty(text), odd_spacing, " "))
+    lowered = lower_or_empty(text)
+    # Most text is printable ASCII with single spaces, which is much quicker to see than to rewrite.
+    is_tidy = ~lowered.contains("  ") & lowered.rlike(r"\A[ -~]*+\z")
+    return F.trim(F.when(is_tidy, lowered).otherwise(F.regexp_replace(lowered, f"{SPACE}++", " ")))
 
 
 def extract_int(text: Column, followed_by: str, default: int | None = None) -> Column:
@@ -33,9 +35,10 @@ def extract_int(text: Column, followed_by: str, default: int | None = None) -> C
 
     Without one, or if it has more than nine digits, the result is ``default``.
     """
-    pattern = rf"(?<![0-9])(?:([0-9]{{1,9}}+)(?![0-9])|[0-9]++)(?:{followed_by})"
-    digits = F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
-    return F.coalesce(digits.cast("int"), F.lit(default))
+    # The look-behind keeps a long run of digits from being tried again at each of its digits.
+    digits = F.regexp_extract(text, f"([0-9](?<![0-9][0-9])[0-9]*+)(?:{followed_by})", 1)
+    number = F.regexp_substr(digits, F.lit(r"\A[0-9]{1,9}\z")).cast("int")
+    return F.coalesce(number, F.lit(default))
 
 
 def has_words(text: Column, pattern: str, containing: str | None = None) -> Column:

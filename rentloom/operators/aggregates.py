@@ -22,6 +22,11 @@ def value_counts(df: DataFrame, *columns: Column | str) -> DataFrame:
     return df.groupBy(*columns).agg(F.count("*").alias("n"))
 
 
+def roll_up(counts: DataFrame, *columns: str) -> DataFrame:
+    """Turn :func:`value_counts` of more columns into those of just these."""
+    return counts.groupBy(*columns).agg(F.sum("n").alias("n"))
+
+
 def group_summary(
     df: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float] = MEDIAN
 ) -> DataFrame:
@@ -64,5 +69,10 @@ def summarize_counts(
 
 def group_mode(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Each group's most frequent non-null value, the smallest on a tie, null if it has none."""
+    return mode_of_counts(value_counts(df, *keys, column), keys, column)
+
+
+def mode_of_counts(counts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """:func:`group_mode` of rows that :func:`value_counts` has already counted."""
     vote = F.when(F.isnotnull(column), F.struct((-F.col("n")).alias("rank"), column))
-    return value_counts(df, *keys, column).groupBy(*keys).agg(F.min(vote)[column].alias(column))
+    return counts.groupBy(*keys).agg(F.min(vote)[column].alias(column))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentloom.functions.literals import array_literal
+from rentloom.functions.literals import array_literal, ordinal_encode
 from rentloom.functions.numeric import ratio
 from rentloom.limits import MAX_COLUMNS
 from rentloom.operators.aggregates import value_counts
@@ -169,7 +169,24 @@ def one_hot(value: Column | str, categories: Sequence[str]) -> Column:
     return flags.cast("array<int>")
 
 
-def multi_hot(tokens: Column | str, vocabulary: Sequence[str]) -> Column:
-    """An array with a 0/1 flag per vocabulary entry, set for those among the non-null tokens."""
-    flags = F.transform(array_literal(vocabulary, "string"), lambda t: F.array_contains(tokens, t))
-    return flags.cast("array<int>")
+def with_indicators(df: DataFrame, tokens: Column, columns: Mapping[str, str]) -> DataFrame:
+    """Add a 0/1 column, named ``columns[token]``, for each token that the array may hold.
+
+    A row's tokens set bits in a mask, and each column reads one bit. Searching the array once per
+    column instead would be five times slower, and would bloat the generated code.
+    """
+    if not columns:
+        return df
+    positions = {token: position for position, token in enumerate(columns)}
+    masks = f"""transform(sequence(0, {(len(columns) - 1) // 64}), word -> aggregate(
+        _positions, 0L, (mask, at) -> if(at div 64 = word, mask | shiftleft(1L, at), mask)))"""
+    flags = (
+        f"CAST(getbit(get(_masks, {at // 64}), {at % 64}) AS int) AS `{name}`"
+        for at, name in enumerate(columns.values())
+    )
+    return (
+        df.withColumn("_positions", F.transform(tokens, lambda t: ordinal_encode(t, positions)))
+        .withColumn("_masks", F.expr(masks))
+        .selectExpr("*", *flags)
+        .drop("_positions", "_masks")
+    )

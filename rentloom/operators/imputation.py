@@ -8,10 +8,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentloom.operators.aggregates import group_mode, group_summary
+from rentloom.operators.aggregates import group_summary, mode_of_counts, roll_up, value_counts
 from rentloom.operators.lookup import Lookup, with_known
 from rentloom.operators.ordered import nearest_value_join
 from rentloom.parallel import map_together, run_together
+from rentloom.sources.scratch import checkpoint
 
 FILL = "fill"
 
@@ -29,6 +30,9 @@ class Imputer:
     fallback: float | str | None
     fallback_name: str = "overall"
 
+    def or_else(self, fallback: float | str | None) -> Imputer:
+        return replace(self, fallback=fallback)
+
     def apply(
         self, df: DataFrame, source_column: str | None = None, where: Column | bool = True
     ) -> DataFrame:
@@ -71,10 +75,13 @@ def fit_group_mode(
 
     With ``keep_empty_groups``, a group that was seen but never with a value keeps its gaps.
     """
-    observed = with_known(df, keys if keep_empty_groups else [*keys, column])
-    modes = group_mode(observed, keys, column).withColumnRenamed(column, FILL)
+    counts = checkpoint(value_counts(df, *keys, column))
+    observed = with_known(counts, keys if keep_empty_groups else [*keys, column])
+    modes = mode_of_counts(observed, keys, column).withColumnRenamed(column, FILL)
     by_group, overall = run_together(
-        df.sparkSession, lambda: Lookup.of(modes, keys), lambda: overall_mode(df, column)
+        df.sparkSession,
+        lambda: Lookup.of(modes, keys),
+        lambda: mode_of_counts(roll_up(counts, column), [], column).first()[column],
     )
     return Imputer(column, {"group": by_group}, overall)
 
@@ -100,20 +107,11 @@ def fit_group_median(df: DataFrame, column: str, keys: Sequence[str]) -> Imputer
 def fit_nearest_median(df: DataFrame, column: str, keys: Sequence[str], target: str) -> Imputer:
     """Fill with the category whose median ``target`` in the group is nearest the row's own.
 
-    Rows without a target or a median get the most frequent category. The imputer holds answers
-    for the gaps of ``df`` only, so it suits no other table.
+    The imputer holds answers for the gaps of ``df`` only, so it suits no other table. It has no
+    fallback for rows without a target or a median.
     """
-
-    def nearest() -> Lookup:
-        categories = [*keys, column]
-        medians = group_summary(with_known(df, [*categories, target]), categories, target)
-        candidates = medians.select(*keys, F.col("median").alias(target), F.col(column).alias(FILL))
-        gaps = df.where(F.isnull(column))
-        return Lookup.of(nearest_value_join(gaps, candidates, keys, target, FILL), [*keys, target])
-
-    by_target, overall = run_together(df.sparkSession, nearest, lambda: overall_mode(df, column))
-    return Imputer(column, {"nearest": by_target}, overall)
-
-
-def overall_mode(df: DataFrame, column: str) -> float | str | None:
-    return group_mode(df, [], column).first()[column]
+    categories = [*keys, column]
+    medians = group_summary(with_known(df, [*categories, target]), categories, target)
+    candidates = medians.select(*keys, F.col("median").alias(target), F.col(column).alias(FILL))
+    nearest = nearest_value_join(df.where(F.isnull(column)), candidates, keys, target, FILL)
+    return Imputer(column, {"nearest": Lookup.of(nearest, [*keys, target])}, None)

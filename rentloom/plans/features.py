@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from rentloom.functions.descriptions import KITCHEN_FLAGS
 from rentloom.functions.numeric import product
 from rentloom.models.columns import column_name, is_key
-from rentloom.operators.encoding import multi_hot, one_hot
+from rentloom.operators.encoding import with_indicators
 from rentloom.sources.csv_files import read_csv
 
 AMENITY_PREFIX, CONTRACT_PREFIX = "amenity_", "contract_"
@@ -80,19 +80,18 @@ def all_features(tokens: Iterable[str], contract_types: Iterable[str]) -> list[s
 
 def widen(compact: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
     """The ``keep`` columns, then one column per feature. A feature that is unknown is 0."""
-    values = {name: name for name in NUMERIC_FEATURES}
-    for prefix, column, encode in (
-        (AMENITY_PREFIX, "amenities", multi_hot),
-        (CONTRACT_PREFIX, "contract_type", one_hot),
-    ):
-        # Flags are made as one array: an expression each would bloat the generated code.
+    sources = {AMENITY_PREFIX: F.col("amenities"), CONTRACT_PREFIX: F.array("contract_type")}
+    for prefix, tokens in sources.items():
         names = [name for name in features if name.startswith(prefix)]
-        if names:
-            flags = encode(column, [name.removeprefix(prefix) for name in names])
-            compact = compact.withColumn(f"_{column}_flags", flags)
-            values |= {name: f"get(_{column}_flags, {i})" for i, name in enumerate(names)}
-    columns = (f"{values.get(name, 0)} AS `{column_name(name)}`" for name in features)
-    return compact.selectExpr(*keep, *columns)
+        columns = {name.removeprefix(prefix): f"_{column_name(name)}" for name in names}
+        compact = with_indicators(compact, tokens, columns)
+
+    def value(name: str) -> str:
+        if name.startswith(tuple(sources)):
+            return f"`_{column_name(name)}`"
+        return name if name in NUMERIC_FEATURES else "0"
+
+    return compact.selectExpr(*keep, *(f"{value(n)} AS `{column_name(n)}`" for n in features))
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:

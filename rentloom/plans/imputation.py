@@ -12,10 +12,12 @@ from rentloom.functions import codes
 from rentloom.functions.amenities import amenity_flag
 from rentloom.functions.numeric import product, round_clip
 from rentloom.operators import imputation
+from rentloom.operators.aggregates import group_mode
 from rentloom.operators.imputation import Imputer
 from rentloom.operators.sizing import spread
+from rentloom.parallel import run_together
 from rentloom.sources.scratch import materialize
-from rentloom.sources.tables import LISTING_KEY, TRAIN, Source, open_tables
+from rentloom.sources.tables import LISTING_KEY, Source, is_train, open_tables
 
 ENERGY_SCORE = "energy_class_num"
 ENERGY_CODE = "energy_efficiency_class_encoded"
@@ -94,10 +96,16 @@ def impute_conditions_by_rent(spark: SparkSession, data: Source) -> DataFrame:
     """Give a training listing without a condition the one that its own rent suggests.
 
     That is the condition whose median rent, in the listing's zone and energy class, is nearest.
+    Without a rent or a median, it gets the commonest condition of all.
     """
     train = open_tables(spark, data).train
-    train = with_energy(train, fit_energy(train))
-    return _conditions(fit_conditions_by_rent(train).apply(train, "filled_from"))
+    coded = with_energy(train, fit_energy(train))
+    by_rent, commonest = run_together(
+        spark,
+        lambda: fit_conditions_by_rent(coded),
+        lambda: group_mode(train, [], "conditions").first()["conditions"],
+    )
+    return _conditions(by_rent.or_else(commonest).apply(coded, "filled_from"))
 
 
 def impute_conditions_by_mode(spark: SparkSession, data: Source) -> DataFrame:
@@ -129,7 +137,7 @@ def impute_fees_by_building(spark: SparkSession, data: Source) -> DataFrame:
     """Fill building fees with the median by elevator, concierge and garden, else the overall one."""
     buildings = with_building_features(spread(open_tables(spark, data).listings, "listing_id"))
     buildings = materialize(buildings.select(*LISTING_KEY, *_FEE_KEYS, "condominium_fees"))
-    train = buildings.where(F.col("split") == TRAIN)
+    train = buildings.where(is_train())
     medians = imputation.fit_group_median(train, "condominium_fees", _FEE_KEYS)
     filled = medians.apply(buildings, "filled_from")
     return filled.select(*LISTING_KEY, "condominium_fees", "filled_from")

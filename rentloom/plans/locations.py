@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentloom.functions.geodesy import geodesic_distance
-from rentloom.operators.aggregates import value_counts
+from rentloom.operators.aggregates import roll_up, value_counts
 from rentloom.operators.geocoding import known_places, resolve_places
 from rentloom.operators.lookup import Lookup, with_known
 from rentloom.sources.scratch import checkpoint
@@ -44,13 +44,8 @@ def unresolved_zones(spark: SparkSession, data: Source) -> DataFrame:
 
 def sparse_distances(spark: SparkSession, data: Source, min_listings: int = 5) -> DataFrame:
     """Per split, the points on which too few listings lie to learn from, with their distances."""
-    return (
-        with_known(_located_counts(spark, data), ["lat"])
-        .groupBy("split", "lat", "lon")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") < min_listings)
-        .select("split", "lat", "lon", _distance(), "n")
-    )
+    points = roll_up(with_known(_located_counts(spark, data), ["lat"]), "split", "lat", "lon")
+    return points.where(F.col("n") < min_listings).select("split", "lat", "lon", _distance(), "n")
 
 
 def _located_counts(spark: SparkSession, data: Source) -> DataFrame:

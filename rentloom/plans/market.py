@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentloom.functions.literals import ordinal_encode
-from rentloom.operators.aggregates import QUARTILES, group_summary, summarize_counts, value_counts
+from rentloom.operators.aggregates import (
+    QUARTILES,
+    group_summary,
+    roll_up,
+    summarize_counts,
+    value_counts,
+)
 from rentloom.operators.histograms import histogram
 from rentloom.operators.lookup import Lookup, with_known
 from rentloom.operators.ordered import rank_descending, top_k
@@ -136,12 +142,9 @@ def fees_by_building(spark: SparkSession, data: Source) -> DataFrame:
     buildings = with_known(_buildings(spark, data), ["elevator_sign"])
     counts = value_counts(buildings, *_BUILDING_FEATURES, "condominium_fees")
     keys = ["n_keys", *_BUILDING_FEATURES]
-    both_groupings = (
-        counts.withColumn("n_keys", F.explode(F.lit([3, 4])))
-        .withColumn("central_tv", F.when(F.col("n_keys") == 4, F.col("central_tv")))
-        .groupBy(*keys, "condominium_fees")
-        .agg(F.sum("n").alias("n"))
-    )
+    twice = counts.withColumn("n_keys", F.explode(F.lit([3, 4])))
+    twice = twice.withColumn("central_tv", F.when(F.col("n_keys") == 4, F.col("central_tv")))
+    both_groupings = roll_up(twice, *keys, "condominium_fees")
     return summarize_counts(both_groupings, keys, "condominium_fees").select(
         *keys, F.col("median").alias("median_fees"), F.col("n_rows").alias("n")
     )

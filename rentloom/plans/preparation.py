@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +18,12 @@ from rentloom.plans.amenities import MIN_AMENITY_LISTINGS
 from rentloom.plans.availability import plausible_tables
 from rentloom.plans.features import widen, with_interactions
 from rentloom.plans.locations import DISTANCE, zone_distances
-from rentloom.plans.preprocessor import Preprocessor, parse_adverts
+from rentloom.plans.preprocessor import Preprocessor, parse_and_store
 from rentloom.plans.rooms import with_description_fields, with_repaired_rooms
 from rentloom.plans.zones import fit_zones, with_zone_encodings
 from rentloom.sources.csv_files import write_csv
-from rentloom.sources.scratch import materialize, output_folder
-from rentloom.sources.tables import LISTING_KEY, TEST, TRAIN, Source, is_train, open_tables
+from rentloom.sources.scratch import output_folder
+from rentloom.sources.tables import LISTING_KEY, TEST, TRAIN, Source, is_train, open_tables, stack
 
 log = logging.getLogger(__name__)
 
@@ -50,9 +50,6 @@ class Prepared:
     preprocessor: Preprocessor
     distances: Lookup
 
-    def materialized(self) -> Prepared:
-        return replace(self, rows=materialize(self.rows))
-
     def wide(self, split: str) -> DataFrame:
         """One split's id, its rent if it has one, and a column for every feature."""
         keep = ["listing_id", "y"] if split == TRAIN else ["listing_id"]
@@ -85,11 +82,13 @@ def prepare(
     is_wanted = F.col("split").isin(*splits)
 
     def parse_and_fit() -> tuple[DataFrame, Preprocessor]:
-        # Nothing is fitted on descriptions, so those of an unwanted split are not even read.
-        listings = tables.listings.withColumn("description", F.when(is_wanted, F.col("description")))
-        parsed = materialize(parse_adverts(spread(listings, "listing_id")))
-        train = parsed.where(is_train())
-        return parsed, Preprocessor.fit(train, parsed, TRAIN in splits, min_amenity_listings)
+        train, test = run_together(
+            spark,
+            lambda: parse_and_store(tables.train, only_to_fit=TRAIN not in splits),
+            lambda: parse_and_store(tables.test, only_to_fit=TEST not in splits),
+        )
+        both = stack(train, test)
+        return both, Preprocessor.fit(train, both, TRAIN in splits, min_amenity_listings)
 
     def locate() -> Lookup:
         return zone_distances(tables.listings.where(is_wanted), known_places(tables["gazetteer"]))
@@ -111,7 +110,7 @@ def preprocess_listings(
     for whoever maintains the gazetteer. Returns the features in compact form.
     """
     folder = output_folder(spark, output_dir, "preprocess_listings")
-    prepared = prepare(spark, data, min_amenity_listings=min_amenity_listings).materialized()
+    prepared = prepare(spark, data, min_amenity_listings=min_amenity_listings)
     unresolved = prepared.distances.rows.where(F.isnull(DISTANCE)).select("zone")
     run_together(
         spark,

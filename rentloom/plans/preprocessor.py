@@ -17,6 +17,7 @@ from rentloom.operators.encoding import TargetEncoder, Vocabulary
 from rentloom.operators.fitted import load_fitted, lookups_of, map_lookups, save_fitted
 from rentloom.operators.imputation import Imputer
 from rentloom.operators.lookup import Lookup, with_known
+from rentloom.operators.sizing import spread
 from rentloom.parallel import run_together
 from rentloom.plans import imputation
 from rentloom.plans.amenities import MIN_AMENITY_LISTINGS, fit_amenities
@@ -41,8 +42,7 @@ BUSIEST_ZONES = 1000
 def parse_adverts(listings: DataFrame) -> DataFrame:
     """Replace an advert's three free texts by what they say. This needs no fitted state.
 
-    It is by far the costliest step per row and makes rows much smaller, so store its result
-    before fitting on it.
+    It is by far the costliest step per row, and makes the rows much smaller.
     """
     rooms = with_repaired_rooms(with_description_fields(listings))
     return rooms.select(
@@ -53,6 +53,17 @@ def parse_adverts(listings: DataFrame) -> DataFrame:
     )
 
 
+def parse_and_store(listings: DataFrame, only_to_fit: bool = False) -> DataFrame:
+    """Store :func:`parse_adverts` of a table, so that a dozen fits can read it cheaply.
+
+    Nothing is fitted on descriptions, so with ``only_to_fit`` they are not even read.
+    """
+    listings = spread(listings, "listing_id")
+    if only_to_fit:
+        listings = listings.withColumn("description", F.lit(""))
+    return materialize(parse_adverts(listings))
+
+
 @dataclass(frozen=True)
 class Preprocessor:
     """Fitted imputers, zone encodings and vocabularies.
@@ -94,7 +105,7 @@ class Preprocessor:
                 lambda: imputation.fit_conditions_by_mode(coded),
                 lambda: imputation.fit_conditions_by_rent(coded) if for_training else None,
             )
-            return [energy, by_mode, by_rent]
+            return [energy, by_mode, by_rent and by_rent.or_else(by_mode.fallback)]
 
         chained, *independent = run_together(
             spark,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rentloom.operators.lookup import Lookup
 from rentloom.sources import files
 
 _GENERATION = "generation-"
@@ -56,10 +57,10 @@ class KeyedTable:
         if current is None:
             return self._spark.createDataFrame([], self._schema)
         reader = self._spark.read.schema(self._schema)
+        base = reader.parquet(f"{current}/base")
         if not files.exists(self._spark, f"{current}/changes"):
-            return reader.parquet(f"{current}/base")
-        versions = reader.parquet(f"{current}/base", f"{current}/changes")
-        return latest_per_key(versions, self._keys, self._version)
+            return base
+        return self._merge(base, reader.parquet(f"{current}/changes"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows``, which hold each key at most once. Stored newer versions stay in force."""
@@ -83,6 +84,21 @@ class KeyedTable:
         while len(self._own_generations) > 2:
             self._own_generations.pop(0).remove()
 
+    def _merge(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """While the changed keys can be broadcast, the rest of the base is not shuffled."""
+        key_hash = F.xxhash64(*self._keys).alias("_key_hash")
+        changed = Lookup.of(changes.select(key_hash).distinct(), ["_key_hash"])
+        if not changed.fits_broadcast:
+            return latest_per_key(base.unionByName(changes), self._keys, self._version)
+
+        hashed = base.select("*", key_hash)
+        untouched, touched = (
+            hashed.join(F.broadcast(changed.rows), "_key_hash", how).drop("_key_hash")
+            for how in ("left_anti", "left_semi")
+        )
+        merged = latest_per_key(touched.unionByName(changes), self._keys, self._version)
+        return untouched.unionByName(merged)
+
     def _generations(self) -> list[int]:
         return files.numbered_children(self._spark, self._path, _GENERATION)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rentloom.operators.encoding import GROUP, MEAN, RATE, pool_rare, target_totals
 from rentloom.plans.zones import MIN_ZONE_LISTINGS, ZONE_POOL

@@ -6,6 +6,10 @@ state holds every message id; use the RocksDB state store, as ``build_session``
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,8 +58,7 @@ def stream_daily_missing_rates(
         }
         for name in ADVERT_COLUMNS
     }
-    messages = gaps.dropDuplicates(["message_id"])
-    rates = aggregate_each(messages, "column_name", measures, by=["posted_day"])
+    rates = aggregate_each(_once_each(gaps), "column_name", measures, by=["posted_day"])
 
     keys = ["posted_day", "column_name"]
     daily = KeyedTable(spark, f"{folder}/daily_missing_rates", rates.schema, keys, _VERSION)
@@ -83,7 +86,7 @@ def stream_unseen_categories(
     feed = read_stream(tables, "listing_feed")
     messages = feed.select("message_id", "zone", "contract_type", "other_features")
     counts = (
-        _with_categories(messages.dropDuplicates(["message_id"]))
+        _with_categories(_once_each(messages))
         .groupBy(*keys)
         .agg(F.count("*").alias("n_messages"), F.min("message_id").alias("first_message_id"))
     )
@@ -92,6 +95,21 @@ def stream_unseen_categories(
     return unseen.read()
 
 
+def _once_each(messages: DataFrame) -> DataFrame:
+    """Let each message of a stream through the first time that it arrives.
+
+    A stream's ``dropDuplicates`` does not combine rows before its shuffle, so a much-repeated
+    message would swamp one task. Copies are therefore thinned out where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["message_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(["message_id"])
+
+
 def _with_categories(listings: DataFrame) -> DataFrame:
     """Repeat each listing for its zone, its contract type and each of its amenity tokens."""
 
