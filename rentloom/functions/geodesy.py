@@ -51,7 +51,7 @@ def geodesic_distance(lat: Column | str, lon: Column | str, origin: tuple[float,
 
 def distances_km(lats: np.ndarray, lons: np.ndarray, origin: tuple[float, float]) -> np.ndarray:
     """Kilometres from each of the points, given in degrees, to ``origin``."""
-    # Rounding to a micrometre keeps points from lying closer to the equator than the search can see.
+    # Rounded to a micrometre, no point lies closer to the equator than the search can resolve.
     lats, origin_lat = np.round(lats, 11), np.round(origin[0], 11)
     turn = np.abs(lons - origin[1]) % 360
     gap = np.radians(np.minimum(turn, 360 - turn))

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 LABEL = "y"
 KEYS = ("listing_id", "message_id")
 
-
-def is_key(column: str) -> bool:
-    return column in KEYS
+# Columns that may travel with the features without being any.
+_RESERVED = (*KEYS, "zone", LABEL)
 
 
 def column_name(feature: str) -> str:
@@ -22,11 +21,10 @@ def column_name(feature: str) -> str:
     Feature names hold advertisers' text, while Spark ignores case in column names and reads a dot
     as a path. Such characters are percent-encoded, so ``contract_Rent`` is ``contract_%52ent``.
     """
-    is_reserved = feature == LABEL or is_key(feature)
 
     def escaped(character: str) -> str:
         is_plain = character.isprintable() and character.upper().lower() == character
-        if is_plain and character not in '%.`"$' and not is_reserved:
+        if is_plain and character not in '%.`"$' and feature not in _RESERVED:
             return character
         return "".join(f"%{byte:02x}" for byte in character.encode())
 
@@ -34,8 +32,8 @@ def column_name(feature: str) -> str:
 
 
 def feature_names(table: DataFrame) -> list[str]:
-    """The features of a wide table, in order: every column but the label and the keys."""
-    return [unquote(column) for column in table.columns if column != LABEL and not is_key(column)]
+    """The features of a wide table, in the order of its columns."""
+    return [unquote(column) for column in table.columns if column not in _RESERVED]
 
 
 def align(table: DataFrame, features: Sequence[str]) -> Column:

@@ -110,7 +110,7 @@ def with_ordinal(
 
 
 def rank_descending(df: DataFrame, by: str, name: str) -> DataFrame:
-    """Put an ``ordinal`` from 1 after the column ``name``: highest first, nulls last, ties by name."""
+    """Put an ``ordinal`` from 1 after ``name``: highest first, nulls last, ties by name."""
     keyed = df.withColumns({"_is_null": F.isnull(by), "_negated": -F.col(by)})
     ranked = with_ordinal(keyed, ["_is_null", "_negated", name])
     return ranked.select(name, F.col("ordinal").cast("int"), *df.drop(name).columns)

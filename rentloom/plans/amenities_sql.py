@@ -39,9 +39,8 @@ vocabulary AS (
     GROUP BY token HAVING n >= 15)"""
 
 
-KNOWN_AMENITIES = f"""
-    list_sort(list_intersect({CANONICAL_TOKENS}, (SELECT coalesce(list(token), []) FROM vocabulary)))
-"""
+KNOWN_AMENITIES = f"""list_sort(list_intersect(
+    {CANONICAL_TOKENS}, (SELECT coalesce(list(token), []) FROM vocabulary)))"""
 
 ENCODED_AMENITIES = f"""
 WITH {WHOLE}, {vocabulary("listings")}

@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from rentloom.functions.descriptions import KITCHEN_FLAGS
 from rentloom.functions.numeric import product
-from rentloom.models.columns import column_name, is_key
+from rentloom.models.columns import KEYS, column_name
 from rentloom.operators.encoding import with_indicators
 from rentloom.sources.csv_files import read_csv
 
@@ -97,5 +97,5 @@ def widen(compact: DataFrame, keep: Sequence[str], features: Sequence[str]) -> D
 def read_features(spark: SparkSession, path: str) -> DataFrame:
     """Read wide features back from CSV."""
     header = read_csv(spark, path, multi_line=False).columns
-    fields = [StructField(name, LongType() if is_key(name) else DoubleType()) for name in header]
+    fields = [StructField(name, LongType() if name in KEYS else DoubleType()) for name in header]
     return read_csv(spark, path, StructType(fields), multi_line=False)

@@ -14,9 +14,8 @@ from rentloom.sources.tables import Source, open_tables
 # What orders a listing's versions. An original listing has neither, so any message beats it.
 MESSAGE_VERSION = ("posted_at", "message_id")
 
-_STORED = StructType(
-    [LISTING_ID, StructField("status", StringType()), FEED["message_id"], FEED["posted_at"], *ADVERT]
-)
+_STATUS = StructField("status", StringType())
+_STORED = StructType([LISTING_ID, _STATUS, FEED["message_id"], FEED["posted_at"], *ADVERT])
 
 
 def current_messages(feed: DataFrame) -> DataFrame:

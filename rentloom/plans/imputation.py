@@ -46,7 +46,9 @@ def fit_energy(train: DataFrame) -> Imputer:
     )
 
 
-def with_energy(listings: DataFrame, energy: Imputer, source_column: str | None = None) -> DataFrame:
+def with_energy(
+    listings: DataFrame, energy: Imputer, source_column: str | None = None
+) -> DataFrame:
     """Add the filled energy score and its whole code. Conditions must not be filled yet."""
     scores = codes.ENERGY_SCORES.values()
     code = round_clip(F.col(ENERGY_SCORE), min(scores), max(scores))
@@ -134,7 +136,7 @@ def impute_fees_global_median(spark: SparkSession, data: Source) -> DataFrame:
 
 
 def impute_fees_by_building(spark: SparkSession, data: Source) -> DataFrame:
-    """Fill building fees with the median by elevator, concierge and garden, else the overall one."""
+    """Fill fees with the median by elevator, concierge and garden, else with the overall one."""
     buildings = with_building_features(spread(open_tables(spark, data).listings, "listing_id"))
     buildings = materialize(buildings.select(*LISTING_KEY, *_FEE_KEYS, "condominium_fees"))
     train = buildings.where(is_train())

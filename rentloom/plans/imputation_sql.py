@@ -23,14 +23,16 @@ def overall_mode(column: str) -> str:
 
 
 def condition_code(conditions: str) -> str:
-    return f"CASE {conditions} WHEN 'good condition' THEN 0 WHEN 'excellent' THEN 1 WHEN 'new' THEN 2 END"
+    return f"""CASE {conditions}
+        WHEN 'good condition' THEN 0 WHEN 'excellent' THEN 1 WHEN 'new' THEN 2 END"""
 
 
 def _with_energy(source: str) -> str:
     return f"""(
     SELECT s.*, coalesce({ENERGY_SCORE}, c.score, z.score, 4) AS energy_class_num,
            round_even(energy_class_num, 0)::INT AS energy_code,
-           CASE WHEN {ENERGY_SCORE} IS NOT NULL THEN 'own' WHEN c.score IS NOT NULL THEN 'conditions'
+           CASE WHEN {ENERGY_SCORE} IS NOT NULL THEN 'own'
+                WHEN c.score IS NOT NULL THEN 'conditions'
                 WHEN z.score IS NOT NULL THEN 'zone' ELSE 'default' END AS energy_from
     FROM {source} s LEFT JOIN energy_by_conditions c USING (conditions)
          LEFT JOIN energy_by_zone z USING (zone))"""
@@ -74,13 +76,14 @@ floor_modes AS (
     WHERE zone IS NOT NULL AND elevator IS NOT NULL GROUP BY zone, elevator),
 with_floor AS (
     SELECT *, {ELEVATOR_SIGN} AS elevator_sign,
-           CASE WHEN filled_floor = 'Semi-basement' THEN -1 WHEN filled_floor = 'Ground floor' THEN 0
-                WHEN filled_floor = 'Mezzanine' THEN 0.5
+           CASE WHEN filled_floor = 'Semi-basement' THEN -1
+                WHEN filled_floor = 'Ground floor' THEN 0 WHEN filled_floor = 'Mezzanine' THEN 0.5
                 WHEN regexp_full_match(filled_floor, '[1-9]') THEN filled_floor::DOUBLE
            END AS floor_num,
            floor_num * elevator_sign + 0.0 AS floor_effect
     FROM (
-        SELECT s.*, coalesce(floor, if(is_seen, usual_floor, {overall_mode("floor")})) AS filled_floor,
+        SELECT s.*,
+               coalesce(floor, if(is_seen, usual_floor, {overall_mode("floor")})) AS filled_floor,
                CASE WHEN floor IS NOT NULL THEN 'own' WHEN is_seen THEN 'group' ELSE 'overall'
                END AS floor_from
         FROM {source} s LEFT JOIN floor_modes USING (zone, elevator)))"""

@@ -25,7 +25,7 @@ def zone_distances(listings: DataFrame, places: Lookup) -> Lookup:
 
 
 def geocode_zones(spark: SparkSession, data: Source) -> DataFrame:
-    """Find coordinates for each distinct zone: as written, else folded, else by a hyphenated part."""
+    """Locate each distinct zone: as written, else folded, else by a hyphenated part."""
     tables = open_tables(spark, data)
     return resolve_places(tables.listings, "zone", known_places(tables["gazetteer"]))
 
@@ -38,7 +38,7 @@ def listing_distances(spark: SparkSession, data: Source) -> DataFrame:
 
 
 def unresolved_zones(spark: SparkSession, data: Source) -> DataFrame:
-    """Per split, the zones without coordinates, null included, and the listings that they affect."""
+    """Per split, the zones without coordinates, null included, and their numbers of listings."""
     return _located_counts(spark, data).where(F.isnull("lat")).select("split", "zone", "n")
 
 

@@ -6,7 +6,8 @@ converge for a point that lies almost opposite the city centre.
 
 from rentloom.plans.shared_sql import WHOLE, stripped
 
-_FOLDED = r"regexp_replace(strip_accents(lower(zone)), '[^\p{L}\p{N}_\s\x{0b}\x{85}\p{Z}]', '', 'g')"
+_PUNCTUATION = r"[^\p{L}\p{N}_\s\x{0b}\x{85}\p{Z}]"
+_FOLDED = f"regexp_replace(strip_accents(lower(zone)), '{_PUNCTUATION}', '', 'g')"
 
 _DISTANCES = """
 vincenty(place, f, u1, u2, gap, step, turn, arc, cos_sq, cos_mid) AS (
@@ -16,7 +17,8 @@ vincenty(place, f, u1, u2, gap, step, turn, arc, cos_sq, cos_mid) AS (
     FROM geocoded WHERE place IS NOT NULL
     UNION ALL
     SELECT place, f, u1, u2, gap, step + 1,
-           gap + (1 - c) * f * sin_az * (s + c * sin(s) * (m + c * cos(s) * (2 * m * m - 1))), s, q, m
+           gap + (1 - c) * f * sin_az * (s + c * sin(s) * (m + c * cos(s) * (2 * m * m - 1))),
+           s, q, m
     FROM (
         SELECT *, f / 16 * q * (4 + f * (4 - 3 * q)) AS c, cos(s) - 2 * sin(u1) * sin(u2) / q AS m
         FROM (

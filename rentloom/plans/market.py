@@ -123,7 +123,7 @@ def energy_score_means(spark: SparkSession, data: Source) -> DataFrame:
 
 
 def energy_correlations(spark: SparkSession, data: Source, k: int = 20) -> DataFrame:
-    """The ``k`` variables, single conditions and zones included, that best track the energy score."""
+    """The ``k`` variables, single conditions and zones too, that best track the energy score."""
     scored = with_energy_score(open_tables(spark, data).train)
     numbers = [ENERGY_SCORE, "square_meters", "condominium_fees"]
     prefixes = {"conditions": "cond_", "zone": "zone_"}

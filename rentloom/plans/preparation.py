@@ -44,7 +44,7 @@ FEATURE_SOURCES = {
 
 @dataclass(frozen=True)
 class Prepared:
-    """Listings as compact features, with what they were made by."""
+    """The keys, zones, rents and compact features of listings, with what they were made by."""
 
     rows: DataFrame
     preprocessor: Preprocessor
@@ -94,7 +94,8 @@ def prepare(
         return zone_distances(tables.listings.where(is_wanted), known_places(tables["gazetteer"]))
 
     (parsed, preprocessor), distances = run_together(spark, parse_and_fit, locate)
-    rows = preprocessor.apply(parsed.where(is_wanted), distances, LISTING_KEY, ["y"], is_train())
+    wanted = parsed.where(is_wanted)
+    rows = preprocessor.apply(wanted, distances, LISTING_KEY, ["zone", "y"], is_train())
     return Prepared(rows, preprocessor, distances)
 
 
@@ -119,7 +120,7 @@ def preprocess_listings(
         lambda: write_csv(unresolved, f"{folder}/zones_without_distance"),
     )
     log.info("Wrote the features and the zones without a distance to %s", folder)
-    return prepared.rows
+    return prepared.rows.drop("zone")
 
 
 def interaction_features(spark: SparkSession, data: Source) -> DataFrame:

@@ -10,7 +10,7 @@ from rentloom.plans.zones_sql import zones
 
 
 def features(source: str, keys: str, vocabulary_source: str) -> str:
-    """Defines ``features``: the ``keys`` and compact features of ``source``; needs WITH RECURSIVE."""
+    """Defines ``features``: the ``keys`` and features of ``source``; needs WITH RECURSIVE."""
     filled = "coalesce(conditions, if(split = 'train', nearest, commonest), commonest_overall)"
     return f"""
 {vocabulary(vocabulary_source)}, {locations(source)}, {energy("located")},

@@ -16,10 +16,12 @@ tree_nodes AS (SELECT tree_id, unnest(nodes, recursive := true) FROM saved_model
 aligned AS MATERIALIZED (
     SELECT listing_id, feature, feature_index,
            CASE {" ".join(f"WHEN feature = '{name}' THEN {name}" for name in _NUMERIC)}
-                WHEN starts_with(feature, 'amenity_') THEN list_contains(amenities, feature[9:])::INT
+                WHEN starts_with(feature, 'amenity_')
+                THEN list_contains(amenities, feature[9:])::INT
                 WHEN feature = 'contract_' || contract_type THEN 1 ELSE 0 END AS feature_value
     FROM (
-        SELECT *, unnest(names) AS feature, (generate_subscripts(names, 1) - 1)::INT AS feature_index
+        SELECT *, unnest(names) AS feature,
+               (generate_subscripts(names, 1) - 1)::INT AS feature_index
         FROM (SELECT *, (SELECT list_sort(list_distinct(list(feature))) FROM tree_nodes) AS names
               FROM features WHERE {row_filter}))),
 walk AS (
@@ -53,3 +55,8 @@ FROM scores JOIN features USING (listing_id) WHERE split = 'train'"""
         (100, "floor(raw_score * raw_score / 100) * 100"),
     )
 )
+
+ERRORS_BY_ZONE = f"""{WITH_FEATURES}, {scores("y >= 0")}
+SELECT zone, count(*) AS n, avg(y) AS mean_rent, avg(abs(y_predicted - y)) AS mae,
+       avg(y_predicted - y) AS mean_error
+FROM scores JOIN train USING (listing_id) GROUP BY zone"""

@@ -7,8 +7,8 @@ def _profile(split: str) -> str:
     return f"""
     SELECT '{split}' AS split, column_name, ordinal::INT AS ordinal,
            replace(lower(column_type), 'varchar', 'string') AS data_type,
-           CASE WHEN column_type = 'VARCHAR' THEN 'text' WHEN ends_with(column_name, '_id') THEN 'id'
-                ELSE 'numeric' END AS kind,
+           CASE WHEN column_type = 'VARCHAR' THEN 'text'
+                WHEN ends_with(column_name, '_id') THEN 'id' ELSE 'numeric' END AS kind,
            (SELECT count(*) FROM {split}) AS n_rows, n_missing
     FROM (SELECT *, row_number() OVER () AS ordinal FROM (DESCRIBE {split}_raw))
          JOIN (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM {split})
@@ -69,6 +69,7 @@ FROM listings WHERE {name} IS NULL"""
 
 FIRST_LISTINGS = f"""
 WITH {WHOLE}
-SELECT split, listing_id, (row_number() OVER (PARTITION BY split ORDER BY listing_id))::INT AS ordinal,
+SELECT split, listing_id,
+       (row_number() OVER (PARTITION BY split ORDER BY listing_id))::INT AS ordinal,
        y, {ADVERT_COLUMNS}
 FROM listings QUALIFY ordinal <= 5"""

@@ -81,7 +81,7 @@ def broken_room_rules(spark: SparkSession, data: Source) -> DataFrame:
 
 
 def parse_descriptions(spark: SparkSession, data: Source) -> DataFrame:
-    """Every listing's rooms, bathrooms, kitchen types and accessibility, as its text states them."""
+    """Every listing's rooms, bathrooms, kitchen types and accessibility, as its text has them."""
     return _parsed(open_tables(spark, data).listings).select(*LISTING_KEY, *DESCRIPTION_FIELDS)
 
 
@@ -137,7 +137,21 @@ def kitchen_totals(spark: SparkSession, data: Source) -> DataFrame:
 
 def room_count_histograms(spark: SparkSession, data: Source, bins: int = 15) -> DataFrame:
     """Histograms of the training listings' total rooms, bedrooms and other rooms before repair."""
-    counts = _parsed(open_tables(spark, data).train).unpivot([], ROOM_COUNTS, "column_name", "rooms")
+    return _histograms(_parsed(open_tables(spark, data).train), bins)
+
+
+def filled_room_histograms(spark: SparkSession, data: Source, bins: int = 10) -> DataFrame:
+    """Histograms of the repaired room counts of test listings that state a total but no breakdown.
+
+    They show what the repair assumes, so that it can be checked against the stated counts.
+    """
+    repaired = with_repaired_rooms(_parsed(open_tables(spark, data).test))
+    filled = {name: F.when(F.col("parts_filled"), F.col(name)) for name in ROOM_COUNTS}
+    return _histograms(repaired.withColumns(filled), bins)
+
+
+def _histograms(parsed: DataFrame, bins: int) -> DataFrame:
+    counts = parsed.unpivot([], ROOM_COUNTS, "column_name", "rooms")
     return histogram(counts, "rooms", bins, by=["column_name"])
 
 

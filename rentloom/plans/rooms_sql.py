@@ -94,3 +94,10 @@ points AS (
     SELECT label, v::DOUBLE AS v
     FROM (SELECT {_COUNTS} FROM parsed) UNPIVOT (v FOR label IN ({_COUNTS})))
 {histogram(15, "column_name")}"""
+
+FILLED_ROOM_HISTOGRAMS = f"""
+WITH {WHOLE}, {rooms("test")},
+points AS (
+    SELECT label, v::DOUBLE AS v
+    FROM (SELECT {_COUNTS} FROM repaired WHERE lacks_parts) UNPIVOT (v FOR label IN ({_COUNTS})))
+{histogram(10, "column_name")}"""

@@ -27,7 +27,8 @@ entries(lookup, key1, key2, number_value, text_value) AS (
     UNION ALL SELECT 'fee_median', '', '', {MEDIAN_FEE}, NULL
     UNION ALL SELECT 'mean_rent', '', '', avg(y), NULL FROM train
     UNION ALL SELECT 'mean_area', '', '', avg(square_meters), NULL FROM train
-    UNION ALL SELECT 'conditions_mode', zone, energy_code::TEXT, NULL, commonest FROM condition_modes
+    UNION ALL SELECT 'conditions_mode', zone, energy_code::TEXT, NULL, commonest
+              FROM condition_modes
     UNION ALL SELECT 'conditions_overall', '', '', NULL, {overall_mode("conditions")}
     UNION ALL SELECT 'floor_mode', zone, elevator, NULL, usual_floor FROM floor_modes
     UNION ALL SELECT 'floor_overall', '', '', NULL, {overall_mode("floor")})

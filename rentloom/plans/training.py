@@ -31,9 +31,9 @@ SHORT_ROUND_LIMIT = 100
 
 # The settings that the search tries, from cautious to bold.
 TRIALS = (
-    BoostingSettings(max_depth=4, learning_rate=0.02, row_share=0.8, column_share=0.8, l2_penalty=0.5),
-    BoostingSettings(max_depth=5, learning_rate=0.03, row_share=0.8, column_share=0.9, l2_penalty=1.0),
-    BoostingSettings(max_depth=6, learning_rate=0.05, row_share=0.9, column_share=1.0, l2_penalty=1.0),
+    BoostingSettings(max_depth=4, learning_rate=0.02, row_share=0.8, column_share=0.8, l2=0.5),
+    BoostingSettings(max_depth=5, learning_rate=0.03, row_share=0.8, column_share=0.9, l2=1.0),
+    BoostingSettings(max_depth=6, learning_rate=0.05, row_share=0.9, column_share=1.0, l2=1.0),
 )
 
 _TRIAL_RESULTS = """
@@ -106,20 +106,20 @@ def search_models(
         boosted = boost(training_set, root_rent(), settings)
         (val_mae,) = labelled.validation_errors(to_euros(boosted.model.score(labelled.table)))
         name = f"depth{settings.max_depth}_rate{settings.learning_rate}"
-        return Run(name, {**asdict(settings), "n_rounds": boosted.best_round}, val_mae, boosted.model)
+        params = {**asdict(settings), "n_rounds": boosted.best_round}
+        return Run(name, params, val_mae, boosted.model)
 
     runs = map_together(spark, run_trial, trials)
     signature = labelled.table.drop("listing_id", "y").schema.json()
     best = ModelRegistry(spark, registry_dir).record(runs, signature)
     log.info("Best run %s: validation MAE %.2f with %s", best.run_id, best.val_mae, best.params)
 
-    sizes = (training_set.n_fit, training_set.n_validation)
-    shown = ("max_depth", "learning_rate", "row_share", "column_share")
-    rows = [
-        (trial, *map(run.params.get, shown), *sizes, run.params["n_rounds"], run.val_mae, run is best)
-        for trial, run in enumerate(runs, start=1)
-    ]
-    return small_table(spark, rows, _TRIAL_RESULTS)
+    def summary(trial: int, run: Run) -> tuple:
+        shown = map(run.params.get, ("max_depth", "learning_rate", "row_share", "column_share"))
+        sizes = (training_set.n_fit, training_set.n_validation, run.params["n_rounds"])
+        return trial, *shown, *sizes, run.val_mae, run is best
+
+    return small_table(spark, [summary(*each) for each in enumerate(runs, start=1)], _TRIAL_RESULTS)
 
 
 def train_rent_model(

@@ -42,8 +42,10 @@ FROM listings LEFT JOIN (
 
 ZONE_COVERAGE = f"""
 WITH {WHOLE}
-SELECT zone, count(*) FILTER (split = 'train') AS n_train, count(*) FILTER (split = 'test') AS n_test,
-       CASE WHEN n_train >= 5 THEN 'frequent' WHEN n_train > 0 THEN 'rare' ELSE 'unseen' END AS status
+SELECT zone, count(*) FILTER (split = 'train') AS n_train,
+       count(*) FILTER (split = 'test') AS n_test,
+       CASE WHEN n_train >= 5 THEN 'frequent' WHEN n_train > 0 THEN 'rare' ELSE 'unseen'
+       END AS status
 FROM listings WHERE zone IS NOT NULL GROUP BY zone"""
 
 ENCODING_CORRELATION = f"""

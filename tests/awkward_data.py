@@ -20,12 +20,12 @@ VALUES = {
     "contract_type": [
         *(None, "", "rent", "Rent", "rent ", "type", "rent | 3+2", "rent | 3+2", "rent | 6+6"),
         *("rent | students (6 - 36 months)", 'a.b `c` "d", 5% ${e}', "two\nlines", "\U0001f3e0"),
-        "Ａ",
+        "\uff21",
     ],
     "availability": [
         *(None, None, "", "unknown", "available", "available", " Available\xa0", "AVAILABLE\t"),
         *("not available", "available now", "available from", "not available from 01/06/2024"),
-        *("available from 1/2/2024", "Available from  29/02/2024 \n", "5/6/2023 available from"),
+        *("available from 1/2/2024", "Available from\u2003 29/02/2024 \n", "5/6/2023 available from"),
         *("available from 29/02/2023", "available from 31/04/2024", "available from 12/25/2023"),
         *("available from 31/12/2021", "available from 01/01/2022", "available from 31/12/2024"),
         *("available from 01/01/2025", "available from 02/01/2025", "available from 01/01/24"),
@@ -38,33 +38,34 @@ VALUES = {
         *("2 ROOMS, 1 BATHROOM, OPEN KITCHEN and kitchenette", "2\xa0rooms, open\xa0kitchen"),
         "5+ (4 bedrooms, 3 others), 3+ bathrooms, semi-habitable kitchen",
         "2 (2 bedrooms, 8 others), 1 bathroom, unsuitable for disabled",
-        "advert 816751746316 (private), 2 (1 bedroom, 9 others), semi habitable kitchen",
+        "advert 816751746316 (private), 2 (1 bedroom, 9 others), semi\u2009habitable kitchen",
         "999999999 rooms, 999999999 bathrooms, 1234567890 bedrooms, semihabitable kitchen",
-        "\xe9kitchenette, kitchenettes, reopen kitchen, kitchen nook_, ٣ rooms",
+        "\xe9kitchenette, kitchenettes, reopen kitchen, kitchen nook_, \u0663 rooms",
         ' says "hi", \\ back\\"slash\r\nnew\rline\n\ttab \U0001f600 007 bedrooms ',
         "very long " * 3000 + "4 rooms, 2++ bathrooms, kitchenette",
     ],
-    "conditions": [None, None, None, "good condition", "excellent", "new", "New", "", "\xe0 refaire"],
+    "conditions": [None, None, None, "good condition", "excellent", "new", "New", "", "\xe0 voir"],
     "floor": [None, None, "Semi-basement", "Ground floor", "Mezzanine", "1", "9", "10", " 2", ""],
     "elevator": [None, "yes", "yes", "no", "no", "Yes", ""],
     "energy_efficiency_class": [None, None, "a", "c", "d", "d", "g", "A", "unknown", ""],
     "condominium_fees": [None, NAN, -INF, 0.0, -0.0, 50.0, 75.5, 100.0, 100.0, 180.0, 2400.0],
     "zone": [
         *["centro"] * 10,
-        *(None, "", "Centro", "zone_other", "citt\xe0 studi", "città studi", "p.ta romana"),
-        *("nord - sud", "nowhere -\xa0sud", "a - b", "nord – sud", "off the map - nord"),
-        *("far away", "no rents", "no floors", "nowhere", "twin", "\U0001f3e0", "Ａ"),
+        *(None, "", "Centro", "zone_other", "citt\xe0 studi", "citta\u0300 studi", "p.ta romana"),
+        *("nord - sud", "nowhere -\xa0sud", "a - b", "nord \u2013 sud", "off the map - nord"),
+        *("far away", "no rents", "no floors", "nowhere", "twin", "\U0001f3e0", "\uff21"),
     ],
 }
 
 RENTS = [None, NAN, INF, -1.0, 0.0, 800.0, 800.0, 1000.0, 1100.0, 1200.0, 1200.0, 1500.5, 24000.0]
 
 AMENITIES = [
-    *("balcony", "Balcony", "", " ", "full day concierge", "FULL  day\xa0concierge", "shared garden"),
-    *("no shared garden", "centralized tv system", "full day concierge (weekdays)", "pets o.k."),
+    *("balcony", "Balcony", "", " ", "full day concierge", "FULL  day\xa0concierge"),
+    *("shared garden", "no shared garden", "centralized tv system"),
+    *("full day concierge (weekdays)", "pets o.k."),
     *("window frames in double glass / PVCexposure south, east", "double exposure", "metal door"),
     *("window frames in triple glass / wood", "exposure north-west", "window frames", '55" screen'),
-    *("exposure south (window frames in metal) west", "caf\xe9", "\U0001f3ca", "Ａ"),
+    *("exposure south (window frames in metal) west", "caf\xe9", "\U0001f3ca", "\uff21"),
 ]
 
 GAZETTEER = [
@@ -87,7 +88,9 @@ GAZETTEER = [
 ]
 
 
-def split(node: int, feature: str, threshold: float, yes: int, no: int, missing: int, **rest) -> dict:
+def split(
+    node: int, feature: str, threshold: float, yes: int, no: int, missing: int, **rest
+) -> dict:
     children = {"yes_node": yes, "no_node": no, "missing_node": missing}
     return {"node": node, "feature": feature, "threshold": threshold, **children, **rest}
 
@@ -114,10 +117,10 @@ _TREES = [
     *(
         _stump(feature, 0.5, 2.0)
         for feature in (
-            *("amenity_balcony", "amenity_Balcony", "amenity_", "amenity_pets o.k.", "amenity_rare 1"),
-            *("contract_rent", "contract_Rent", "contract_", "contract_type", "contract_two\nlines"),
-            *('contract_a.b `c` "d", 5% ${e}', "contract_only later", "y", "listing_id", "amenities"),
-            *("Square_Meters", "message_id"),
+            *("amenity_balcony", "amenity_Balcony", "amenity_", "amenity_pets o.k."),
+            *("amenity_rare 1", "contract_rent", "contract_Rent", "contract_", "contract_type"),
+            *("contract_two\nlines", 'contract_a.b `c` "d", 5% ${e}', "contract_only later"),
+            *("y", "listing_id", "amenities", "Square_Meters", "message_id"),
         )
     ),
 ]
@@ -161,7 +164,7 @@ def _feed(chance: random.Random) -> list[dict]:
     messages = [
         {
             "message_id": message_id,
-            "listing_id": chance.choice([100, chance.randrange(90, 150), chance.randrange(90, 150)]),
+            "listing_id": 100 if chance.random() < 1 / 3 else chance.randrange(90, 150),
             "posted_at": chance.choice([None, *moments]),
             "received_at": chance.choice(moments) + timedelta(days=10),
             **_advert(chance, True),

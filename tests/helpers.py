@@ -38,7 +38,7 @@ def numbered(*listings: Mapping) -> list[dict]:
 
 
 def rows_of(df: DataFrame, *order: str) -> list[dict]:
-    return sorted(df.toArrow().to_pylist(), key=lambda row: [_sortable(row[key]) for key in order])
+    return _sorted_rows(df.toArrow(), order)
 
 
 def evaluate(spark: SparkSession, function, values: Sequence, data_type: str = "string") -> list:
@@ -93,13 +93,17 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
 
     def in_order(table: pa.Table) -> list[dict]:
-        return sorted(table.to_pylist(), key=lambda row: [_sortable(row[f.name]) for f in exact_first])
+        return _sorted_rows(table, [field.name for field in exact_first])
 
     for got, wanted in zip(in_order(actual), in_order(expected)):
         differing = [name for name in got if not _agree(got[name], wanted[name])]
         assert not differing, f"{differing} differ:\n{got}\n{wanted}"
 
 
+def _sorted_rows(table: pa.Table, order: Sequence[str]) -> list[dict]:
+    return sorted(table.to_pylist(), key=lambda row: [_sortable(row[name]) for name in order])
+
+
 def _sortable(value):
     return (value is not None, round(value, 6) if isinstance(value, float) else value)
 

@@ -63,8 +63,8 @@ def test_codes_match_text_exactly(spark):
 def test_rounding(spark):
     cases = {4.5: 4, 5.5: 6, 0.2: 1, 9.0: 7, None: None}
     check(spark, lambda number: numeric.round_clip(number, 1, 7), cases, "double")
-    check(spark, lambda number: numeric.quantize(number, 50), {1299.0: 1250, 1300.0: 1300}, "double")
-    check(spark, lambda number: numeric.quantize(number, 100, "nearest"), {1299.0: 1300}, "double")
+    check(spark, lambda price: numeric.quantize(price, 50), {1299.0: 1250, 1300.0: 1300}, "double")
+    check(spark, lambda price: numeric.quantize(price, 100, "nearest"), {1299.0: 1300}, "double")
 
 
 def test_products_are_never_negative_zero_or_infinite(spark):
@@ -114,8 +114,8 @@ def test_description_patterns_agree_with_pythons_unicode_rules(spark):
 
     texts = scrambled(
         [
-            *("1", "0", "23456", "٣", "\xb2", " ", "\xa0", " ", "\n", "+", "(", "-", "_"),
-            *("\xe9", "́", "\U00010400", "\U0001f600", " room", "ROOMS", "bathroom"),
+            *("1", "0", "23456", "\u0663", "\xb2", " ", "\xa0", " ", "\n", "+", "(", "-", "_"),
+            *("\xe9", "\u0301", "\U00010400", "\U0001f600", " room", "ROOMS", "bathroom"),
             *("kitchenette", "semi", "habitable kitchen", "semihabitable kitchen"),
         ]
     )
@@ -143,7 +143,7 @@ def test_each_tokenizer_refines_the_one_before(spark):
 
 
 def test_plain_entries_are_cleaned_and_flagged_as_python_would(spark):
-    texts = scrambled(["|", "|", " ", "\t", "\xa0", "　", "Shared", "shared ", "garden", "x"])
+    texts = scrambled(["|", "|", " ", "\t", "\xa0", "\u3000", "Shared", "shared ", "garden", "x"])
     entries = [{" ".join(piece.lower().split()) for piece in each.split("|")} for each in texts]
     tokens = evaluate(spark, amenities.canonical_tokens, texts)
     flags = evaluate(spark, lambda value: amenities.amenity_flag(value, "shared garden"), texts)
@@ -160,7 +160,7 @@ def test_very_long_runs_are_read_to_their_end(spark):
 
 
 def test_folding_drops_accents_and_punctuation(spark):
-    names = ["Citt\xe0 Studi", "città", "p.ta d'oro", "a - b", "\xd8_\xdf 1", "한", ""]
+    names = ["Citt\xe0 Studi", "citt\u00e0", "p.ta d'oro", "a - b", "\xd8_\xdf 1", "\ud55c", ""]
     decomposed = [unicodedata.normalize("NFD", name.lower()) for name in names]
     expected = [re.sub(r"[^\w\s]", "", name) for name in decomposed]
     assert evaluate(spark, text.fold_place_name, [*names, None]) == [*expected, None]

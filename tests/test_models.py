@@ -110,7 +110,8 @@ def test_a_model_without_splits_scores_a_constant_and_explains_nothing(table):
 
 
 def test_an_absent_feature_is_zero_and_the_id_is_never_one(table):
-    stumps = [[split(0, name, 0.5, 1, 2, 2), leaf(1, 1.0), leaf(2, 9.0)] for name in ("z", "listing_id")]
+    leaves = [leaf(1, 1.0), leaf(2, 9.0)]
+    stumps = [[split(0, name, 0.5, 1, 2, 2), *leaves] for name in ("z", "listing_id")]
     assert table.select(Ensemble.from_nodes(stumps).score(table)).distinct().collect() == [(2.0,)]
 
 
@@ -201,7 +202,8 @@ def test_blocks_of_one_are_textbook_boosting(spark):
         expected += 0.5 * stump
     assert score == pytest.approx(expected)
     importance = gain_importance(boosted.model.to_table(spark)).collect()
-    assert sum(row["n_splits"] * row["importance"] for row in importance) == pytest.approx(sum(gains))
+    total_gain = sum(row["n_splits"] * row["importance"] for row in importance)
+    assert total_gain == pytest.approx(sum(gains))
 
 
 def test_boosting_learns_the_signal_and_reports_its_true_losses(spark):
@@ -218,7 +220,8 @@ def test_boosting_learns_the_signal_and_reports_its_true_losses(spark):
     squared = ((F.col("y") - boosted.model.score(table)) ** 2).alias("squared")
     errors = table.select(holdout.is_validation.alias("held_out"), squared)
     measured = dict(errors.groupBy("held_out").agg(F.sqrt(F.avg("squared"))).collect())
-    assert boosted.curve[boosted.best_round - 1][1:] == pytest.approx((measured[False], measured[True]))
+    best = boosted.curve[boosted.best_round - 1]
+    assert (best.train_rmse, best.val_rmse) == pytest.approx((measured[False], measured[True]))
 
 
 def test_training_does_not_depend_on_the_partitioning(spark):
@@ -245,7 +248,7 @@ def test_penalties_shrink_the_leaves(spark):
     free = BoostingSettings(2, 1.0, 1.0, 1.0, 0.0, 0.0, round_limit=1)
     plain, ridge, lasso = (
         np.nansum(np.abs(boost(data, F.col("y"), each).model.trees[1].leaf_value))
-        for each in (free, replace(free, l2_penalty=100), replace(free, l1_penalty=1e9))
+        for each in (free, replace(free, l2=100), replace(free, l1=1e9))
     )
     assert plain > ridge > lasso == 0
 

@@ -54,7 +54,7 @@ def assert_wide_equals_compact(wide, compact, key: str) -> None:
         assert set(flagged(written, names, "contract_")) == {row["contract_type"]} - {None}
 
 
-def test_the_written_features_say_what_the_returned_ones_do(spark, market_dir, awkward_dir, tmp_path):
+def test_the_written_features_equal_the_returned_ones(spark, market_dir, awkward_dir, tmp_path):
     preparation.preprocess_listings(spark, market_dir, str(tmp_path))
     compact = preparation.preprocess_listings(spark, awkward_dir, str(tmp_path))
     train, test = (read_features(spark, str(tmp_path / f"{s}_features")) for s in ("train", "test"))
@@ -69,8 +69,8 @@ def test_the_written_features_say_what_the_returned_ones_do(spark, market_dir, a
     kinds = [name for name in names if name.startswith("contract_")]
     assert kinds == sorted(kinds) and {"contract_Rent", "contract_only later"} < set(kinds)
 
-    unresolved = {zone for (zone,) in read_csv(spark, f"{tmp_path}/zones_without_distance").collect()}
-    assert "nowhere" in unresolved and "centro" not in unresolved
+    unresolved = read_csv(spark, str(tmp_path / "zones_without_distance")).collect()
+    assert ("nowhere",) in unresolved and ("centro",) not in unresolved
 
 
 def test_listings_may_come_as_csv(spark, market_dir, tmp_path):
@@ -80,13 +80,14 @@ def test_listings_may_come_as_csv(spark, market_dir, tmp_path):
     from_parquet = Tables(spark, market_dir, **listings)
     deliveries.export_listings_csv(spark, from_parquet, str(tmp_path))
     from_csv = Tables(spark, str(tmp_path), gazetteer=stored["gazetteer"])
-    assert_same_rows(*(preparation.prepare(spark, t).rows.toArrow() for t in (from_csv, from_parquet)))
+    prepared = [preparation.prepare(spark, tables).rows for tables in (from_csv, from_parquet)]
+    assert_same_rows(*(rows.toArrow() for rows in prepared))
 
 
 def test_busy_and_quiet_zones_may_take_different_joins(spark, market_dir, monkeypatch):
     monkeypatch.setattr(preprocessor, "BUSIEST_ZONES", 5)
     with settings(spark, {BROADCAST_BYTES: 5000}):
-        rows = preparation.prepare(spark, market_dir).rows
+        rows = preparation.prepare(spark, market_dir).rows.drop("zone")
         assert_matches_sql(rows, market_dir, preparation_sql.PREPARED_LISTINGS)
 
 

@@ -19,7 +19,8 @@ from tests.helpers import numbered, read_rows, rows_of, write_tables
 
 def slope_test(listings, column: str) -> tuple[float, float]:
     """Regressing on a 0/1 indicator tests the same thing as the pooled t-test."""
-    rows = listings.select(F.isnotnull("availability").cast("int").alias("present"), column).dropna()
+    present = F.isnotnull("availability").cast("int").alias("present")
+    rows = listings.select(present, column).dropna()
     rows = VectorAssembler(inputCols=["present"], outputCol="features").transform(rows)
     summary = LinearRegression(labelCol=column, solver="normal").fit(rows).summary
     return summary.tValues[0], summary.pValues[0]
@@ -50,8 +51,8 @@ def crowded_dir(tmp_path_factory) -> str:
         {"zone": "hot" if i % 3 else f"z{i % 999}", "y": (i * 7919 % 30011) ** 1.5, "floor": str(i)}
         for i in range(60_000)
     ]
-    folder = tmp_path_factory.mktemp("crowded")
-    return write_tables(folder, train_raw=numbered(*listings[:50_000]), test_raw=numbered(*listings[40_000:]))
+    train, test = numbered(*listings[:50_000]), numbered(*listings[40_000:])
+    return write_tables(tmp_path_factory.mktemp("crowded"), train_raw=train, test_raw=test)
 
 
 @pytest.mark.parametrize("tables", ["crowded_dir", "awkward_dir", "empty_dir"])

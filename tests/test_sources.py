@@ -24,7 +24,7 @@ SOUND = '900,1,40,rent,available,"1 room, ""quiet""",balcony,new,2,yes,NA,,centr
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     chance = random.Random(5)
-    characters = ['"', ",", "\\", "\n", "\r", "\t", " ", "#", "\0", "﻿", "\U0001f600", "NA"]
+    characters = ['"', ",", "\\", "\n", "\r", "\t", " ", "#", "\0", "\ufeff", "\U0001f600", "NA"]
     texts = ["".join(chance.choices(characters, k=chance.randint(1, 5))) for _ in range(3000)]
     rows = [(text, at, chance.random() * 10**at % 7, text) for at, text in enumerate(texts[:300])]
     rows += [(text, at, None, text[::-1]) for at, text in enumerate(texts[300:], start=300)]
@@ -32,7 +32,8 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
 
     for _ in range(2):
         write_csv(table, str(tmp_path / "out"))
-    assert rows_of(read_csv(spark, str(tmp_path / "out"), table.schema), "at") == rows_of(table, "at")
+    by_spark = read_csv(spark, str(tmp_path / "out"), table.schema)
+    assert rows_of(by_spark, "at") == rows_of(table, "at")
 
     by_python = []
     for part in (tmp_path / "out").glob("part-*"):
@@ -67,7 +68,7 @@ def test_lines_keep_their_numbers_when_a_file_is_split_between_tasks(spark, tmp_
 
 
 def test_a_record_may_span_lines_but_a_cut_off_line_swallows_nothing(spark, tmp_path):
-    records = ["a,b", '1,"cut off', "2,sound", '3,"first\n\nsay ""hi""\nlast"', '4,"cut', '"5\n5",x']
+    records = ["a,b", '1,"cut off', "2,ok", '3,"first\n\nsay ""hi""\nlast"', '4,"cut', '"5\n5",x']
     (tmp_path / "a.csv").write_text("\n".join([*records, 'stray",6', "7"]))
     read = rows_of(read_lines(spark, str(tmp_path), 2), "line_no")
     assert [row["line"] for row in read] == [*records, 'stray",6', "7"]
@@ -84,7 +85,8 @@ def test_a_folder_of_deliveries_is_split_into_accepted_and_quarantined(spark, tm
         ingest_csv_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     accepted = rows_of(spark.read.parquet(str(tmp_path / "out/accepted")), "file_name")
     assert [row["description"] for row in accepted] == ['1 room, "quiet"', '1 room,\n"quiet"']
-    assert sorted(spark.read.parquet(str(tmp_path / "out/quarantine")).drop("line_id").collect()) == [
+    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine"))
+    assert sorted(quarantine.drop("line_id").collect()) == [
         ("a.csv", 2, cut_off, "bad_shape"),
         ("a.csv", 5, wordy, "bad_number"),
         ("b.csv", 4, HEADER, "bad_number"),

@@ -147,7 +147,7 @@ def test_area_explains_most_of_the_rent(spark, market_dir):
     assert sizes == sorted(sizes, reverse=True)
 
 
-def test_splitting_first_keeps_validation_rows_out_of_the_fit(spark, market_dir, market, monkeypatch):
+def test_splitting_first_hides_the_validation_rows(spark, market_dir, market, monkeypatch):
     fitted_on, fit = [], experiments.Preprocessor.fit
 
     def counting_fit(rows, **options):
