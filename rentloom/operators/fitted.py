@@ -6,6 +6,7 @@ is saved as one Parquet table per lookup, plus a JSON manifest that is written l
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import fields, is_dataclass, replace
 from typing import Any, TypeVar
@@ -44,12 +45,12 @@ def map_lookups(fitted: Fitted, change: Callable[[Lookup], Lookup]) -> Fitted:
 
 
 def save_fitted(spark: SparkSession, fitted: Any, path: str) -> None:
-    """Save a fitted operator below ``path``, replacing the one that was there."""
-    tables = {}
+    """Save a fitted operator below ``path``. One saved there before holds until this is done."""
+    tables, folder = {}, f"lookups-{uuid.uuid4().hex}"
 
     def describe(part: Any, names: Iterable[str]) -> Any:
         if isinstance(part, Lookup):
-            table = "-".join(names)
+            table = "/".join(names)
             tables[table] = part.rows
             layout = {"schema": part.rows.schema.toDDL(), "keys": part.keys}
             return {"type": "Lookup", "table": table, "n_bytes": part.n_bytes, **layout}
@@ -59,9 +60,9 @@ def save_fitted(spark: SparkSession, fitted: Any, path: str) -> None:
         return part
 
     def write(table: str) -> None:
-        tables[table].write.parquet(f"{path}/{table}", mode="overwrite")
+        tables[table].write.parquet(f"{path}/{table}")
 
-    manifest = describe(fitted, ["lookup"])
+    manifest = describe(fitted, [folder])
     map_together(spark, write, tables)
     files.write_json(spark, f"{path}/{MANIFEST}", manifest)
 

@@ -9,7 +9,7 @@ from rentloom.plans import amenities, availability, locations, market, quality,
 from rentloom.sources.scratch import output_folder
 from rentloom.sources.tables import Source, open_tables, small_table, write_table
 
-# These judge the raw tables, and decide which training listings to drop.
+# These describe the raw tables, before any training listing is dropped.
 WHOLE_REPORTS = {
     "profile_columns": quality.profile_columns,
     "missing_percent_compare": quality.missing_percent_compare,

@@ -97,7 +97,7 @@ class Preprocessor:
         spark = train.sparkSession
         vocabulary_rows = train if vocabulary_rows is None else vocabulary_rows
 
-        def fit_energy_then_conditions() -> list[Imputer | None]:
+        def fit_energy_then_conditions() -> tuple[Imputer, Imputer, Imputer | None]:
             energy = imputation.fit_energy(train)
             coded = imputation.with_energy(train, energy)
             by_mode, by_rent = run_together(
@@ -105,9 +105,9 @@ class Preprocessor:
                 lambda: imputation.fit_conditions_by_mode(coded),
                 lambda: imputation.fit_conditions_by_rent(coded) if for_training else None,
             )
-            return [energy, by_mode, by_rent and by_rent.or_else(by_mode.fallback)]
+            return energy, by_mode, by_rent.or_else(by_mode.fallback) if for_training else None
 
-        chained, *independent = run_together(
+        (energy, by_mode, by_rent), floor, fees, zones, amenities, contract_types = run_together(
             spark,
             fit_energy_then_conditions,
             lambda: imputation.fit_floor(train),
@@ -116,7 +116,7 @@ class Preprocessor:
             lambda: fit_amenities(vocabulary_rows, min_amenity_listings),
             lambda: fit_contract_types(vocabulary_rows),
         )
-        return cls(*chained, *independent)
+        return cls(energy, by_mode, by_rent, floor, fees, zones, amenities, contract_types)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Preprocessor:
@@ -142,30 +142,36 @@ class Preprocessor:
         """Turn parsed adverts into their unique ``row_key``, the ``keep`` columns and features.
 
         ``distances`` must cover the listings' zones. ``is_training`` marks the rows that the
-        preprocessor was fitted on.
-
-        While the lookups can be broadcast, no listing is shuffled. Misspelt zones make them grow
-        with the data, though. Past that point they are cut down to the busiest zones, which hold
-        nearly all listings, and only the listings of the other zones take the shuffled joins.
+        preprocessor was fitted on. While the lookups can be broadcast, no listing is shuffled.
         """
-        kept = [*row_key, *keep, *COMPACT_COLUMNS]
-        known = self.amenities.known_tokens(parsed, "amenities", row_key)
-        known = self.contract_types.known_value(known, "contract_type")
-        if all(lookup.fits_broadcast for lookup in (distances, *lookups_of(self))):
-            return self._look_up(known, distances, is_training).select(*kept)
+        rows = self.amenities.known_tokens(parsed, "amenities", row_key)
+        rows = self.contract_types.known_value(rows, "contract_type")
+        is_small = all(lookup.fits_broadcast for lookup in (distances, *lookups_of(self)))
+        look_up = self._look_up if is_small else self._look_up_by_zone_size
+        return look_up(rows, distances, is_training).select(*row_key, *keep, *COMPACT_COLUMNS)
+
+    def _look_up_by_zone_size(
+        self, rows: DataFrame, distances: Lookup, is_training: Column | bool
+    ) -> DataFrame:
+        """The plan for lookups that misspelt zones have made too large to broadcast.
 
-        sizes = value_counts(with_known(parsed, ["zone"]), "zone")
-        busiest = Lookup.of(sizes.orderBy(F.desc("n"), "zone").limit(BUSIEST_ZONES), ["zone"])
-        marked = busiest.attach(known)
+        The busiest zones hold nearly all listings but few of the lookups' entries. Those entries
+        are broadcast after all, and only the other zones' listings take the shuffled joins.
+        """
+        sizes = value_counts(with_known(rows, ["zone"]), "zone")
+        top = sizes.orderBy(F.desc("n"), "zone").limit(BUSIEST_ZONES)
+        busiest = Lookup.of(top.select("zone", F.lit(True).alias("_is_busy")), ["zone"])
 
         def of_busiest(lookup: Lookup) -> Lookup:
             if "zone" not in lookup.keys:
                 return lookup
-            return Lookup.of(lookup.rows.join(busiest.rows, "zone", "left_semi"), lookup.keys)
+            entries = busiest.attach(lookup.rows).where("_is_busy").drop("_is_busy")
+            return Lookup.of(entries, lookup.keys)
 
-        common, rare = marked.where(F.isnotnull("n")), materialize(marked.where(F.isnull("n")))
-        common = map_lookups(self, of_busiest)._look_up(common, of_busiest(distances), is_training)
-        return common.unionByName(self._look_up(rare, distances, is_training)).select(*kept)
+        marked = busiest.attach(rows)
+        busy, quiet = marked.where("_is_busy"), materialize(marked.where("_is_busy IS NULL"))
+        busy = map_lookups(self, of_busiest)._look_up(busy, of_busiest(distances), is_training)
+        return busy.unionByName(self._look_up(quiet, distances, is_training))
 
     def _look_up(self, rows: DataFrame, distances: Lookup, is_training: Column | bool) -> DataFrame:
         rows = imputation.with_energy(rows, self.energy)

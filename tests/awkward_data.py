@@ -12,6 +12,7 @@ import random
 from datetime import datetime, timedelta
 
 from rentloom.schema import DELIVERED_LISTING
+from tests.helpers import numbered
 
 NAN, INF = float("nan"), float("inf")
 
@@ -25,7 +26,8 @@ VALUES = {
     "availability": [
         *(None, None, "", "unknown", "available", "available", " Available\xa0", "AVAILABLE\t"),
         *("not available", "available now", "available from", "not available from 01/06/2024"),
-        *("available from 1/2/2024", "Available from\u2003 29/02/2024 \n", "5/6/2023 available from"),
+        *("available from 1/2/2024", "Available from\u2003 29/02/2024 \n"),
+        "5/6/2023 available from",
         *("available from 29/02/2023", "available from 31/04/2024", "available from 12/25/2023"),
         *("available from 31/12/2021", "available from 01/01/2022", "available from 31/12/2024"),
         *("available from 01/01/2025", "available from 02/01/2025", "available from 01/01/24"),
@@ -139,6 +141,27 @@ def tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def learnable_tables(seed: int) -> dict[str, list[dict]]:
+    """Awkward adverts whose rents, apart from a few odd ones, follow from area and zone.
+
+    The last ten listings to price are reposts of the first ten.
+    """
+    chance = random.Random(seed)
+
+    def listing(drifts: bool) -> dict:
+        advert, area = _advert(chance, drifts), chance.uniform(25, 150)
+        rent = area * (30 if advert["zone"] == "centro" else 18) + chance.gauss(200, 40)
+        advert["square_meters"] = area if chance.random() < 0.96 else chance.choice([None, NAN])
+        return {"y": rent if chance.random() < 0.96 else chance.choice(RENTS[:5]), **advert}
+
+    train, test = [listing(False) for _ in range(1000)], [listing(True) for _ in range(200)]
+    return {
+        "train_raw": numbered(*train),
+        "test_raw": numbered(*test, *test[:10]),
+        "gazetteer": GAZETTEER,
+    }
+
+
 def _advert(chance: random.Random, drifts: bool = False) -> dict:
     advert = {name: chance.choice(values) for name, values in VALUES.items()}
     pieces = chance.choices(AMENITIES, k=chance.randrange(7))

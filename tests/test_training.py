@@ -11,7 +11,8 @@ import pytest
 from rentloom.models.registry import ModelRegistry
 from rentloom.plans import end_to_end, experiments, explanation, training
 from rentloom.plans.availability import filter_availability_window
-from tests.helpers import csv_lines, read_rows, rows_of
+from tests.awkward_data import learnable_tables
+from tests.helpers import csv_lines, read_rows, rows_of, write_tables
 
 
 class Market:
@@ -36,16 +37,22 @@ class Market:
         pairs = [(self.areas[row["listing_id"]], row["y_predicted"]) for row in prices]
         assert statistics.fmean(p for _, p in pairs) == pytest.approx(self.mean_rent, rel=0.15)
         sized = [pair for pair in pairs if pair[0] is not None and pair[0] > 0]
-        assert statistics.correlation(*zip(*sized)) > 0.3
+        assert statistics.correlation(*zip(*sized)) > 0.6
+        assert [price for _, price in pairs[-10:]] == [price for _, price in pairs[:10]]
 
 
 @pytest.fixture(scope="module")
-def market(spark, market_dir) -> Market:
-    return Market(spark, market_dir)
+def data_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("learnable"), **learnable_tables(seed=2))
 
 
-def test_the_search_records_every_trial_and_saves_the_best(spark, market_dir, market, tmp_path):
-    trials = rows_of(training.train_rent_model(spark, market_dir, str(tmp_path)), "trial")
+@pytest.fixture(scope="module")
+def market(spark, data_dir) -> Market:
+    return Market(spark, data_dir)
+
+
+def test_the_search_records_every_trial_and_saves_the_best(spark, data_dir, market, tmp_path):
+    trials = rows_of(training.train_rent_model(spark, data_dir, str(tmp_path)), "trial")
     market.assert_beaten_by(trials)
     assert [list(row.values())[:5] for row in trials] == [
         [1, 4, 0.02, 0.8, 0.8],
@@ -63,7 +70,7 @@ def test_the_search_records_every_trial_and_saves_the_best(spark, market_dir, ma
     assert not {"y", "listing_id"} & set(model.features)
 
 
-def test_a_stopped_run_resumes_with_its_model(spark, market_dir, market, tmp_path, monkeypatch):
+def test_a_stopped_run_resumes_with_its_model(spark, data_dir, market, tmp_path, monkeypatch):
     def fail(*_):
         (tmp_path / "prices").mkdir()
         (tmp_path / "prices/part-0.csv").write_text("listing_id,y_predicted\n1,0.0\n")
@@ -71,7 +78,7 @@ def test_a_stopped_run_resumes_with_its_model(spark, market_dir, market, tmp_pat
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(end_to_end, "price_features", fail)
-        end_to_end.listings_to_prices(spark, market_dir, str(tmp_path), round_limit=50)
+        end_to_end.listings_to_prices(spark, data_dir, str(tmp_path), round_limit=50)
 
     resumed = end_to_end.listings_to_prices(spark, "/no/such/input", str(tmp_path))
     prices = rows_of(resumed, "listing_id")
@@ -82,7 +89,7 @@ def test_a_stopped_run_resumes_with_its_model(spark, market_dir, market, tmp_pat
     assert {row["best_trial"] for row in prices} == {runs.where("is_best").first()["model_version"]}
 
     run = end_to_end.PricingRun(spark, str(tmp_path))
-    run.prepare(market_dir)
+    run.prepare(data_dir)
     assert [run.is_finished(stage) for stage in end_to_end.STAGES] == [True, False, False]
     with pytest.raises(RuntimeError, match="'train' has not been finished"):
         run.price()
@@ -94,8 +101,8 @@ def test_awkward_listings_are_all_priced(spark, awkward_dir):
     assert all(0 <= row["y_predicted"] < math.inf for row in prices)
 
 
-def test_the_curve_describes_the_model_that_is_saved(spark, market_dir, market, tmp_path):
-    predictions = rows_of(experiments.holdout_predictions(spark, market_dir, str(tmp_path), 60))
+def test_the_curve_describes_the_model_that_is_saved(spark, data_dir, market, tmp_path):
+    predictions = rows_of(experiments.holdout_predictions(spark, data_dir, str(tmp_path), 60))
     held_out = [row for row in predictions if row["subset"] == "validation"]
     assert (len(predictions) - len(held_out), len(held_out)) == market.sizes
     mae = statistics.fmean(abs(row["y"] - row["y_predicted"]) for row in held_out)
@@ -103,15 +110,15 @@ def test_the_curve_describes_the_model_that_is_saved(spark, market_dir, market,
     reported = dict(spark.read.parquet(str(tmp_path / "errors")).collect())
     assert reported["validation"] == pytest.approx(mae)
 
-    curve = rows_of(experiments.early_stopping_curve(spark, market_dir, 60), "round_no")
+    curve = rows_of(experiments.early_stopping_curve(spark, data_dir, 60), "round_no")
     (best,) = [row for row in curve if row["is_best"]]
     assert [row["round_no"] for row in curve] == list(range(1, min(60, best["round_no"] + 50) + 1))
     root_errors = [math.sqrt(row["y"]) - math.sqrt(row["y_predicted"]) for row in held_out]
     assert best["val_rmse"] ** 2 == pytest.approx(statistics.fmean(e * e for e in root_errors))
 
 
-def test_submissions_hold_one_rounded_price_per_line(spark, market_dir, market, tmp_path):
-    submitted = experiments.final_model_submissions(spark, market_dir, str(tmp_path), 50)
+def test_submissions_hold_one_rounded_price_per_line(spark, data_dir, market, tmp_path):
+    submitted = experiments.final_model_submissions(spark, data_dir, str(tmp_path), 50)
     prices = rows_of(submitted, "listing_id")
     market.assert_plausible(prices)
     for step in (50, 100):
@@ -123,8 +130,8 @@ def test_submissions_hold_one_rounded_price_per_line(spark, market_dir, market,
     assert set(errors) == {50, 100} and max(errors.values()) < market.mae_of_mean
 
 
-def test_each_variant_uses_only_its_own_interactions(spark, market_dir, market, tmp_path):
-    results = rows_of(experiments.compare_model_variants(spark, market_dir, str(tmp_path), 50))
+def test_each_variant_uses_only_its_own_interactions(spark, data_dir, market, tmp_path):
+    results = rows_of(experiments.compare_model_variants(spark, data_dir, str(tmp_path), 50))
     market.assert_beaten_by(results)
     assert [(row["variant"], row["n_interactions"]) for row in results] == [
         ("raw_target", 0),
@@ -139,15 +146,15 @@ def test_each_variant_uses_only_its_own_interactions(spark, market_dir, market,
         assert sum(map(len, csv_lines(folder / "test_predictions"))) == len(market.areas)
 
 
-def test_area_explains_most_of_the_rent(spark, market_dir):
-    ranked = rows_of(explanation.trained_model_importance(spark, market_dir, 25), "ordinal")
+def test_area_explains_most_of_the_rent(spark, data_dir):
+    ranked = rows_of(explanation.trained_model_importance(spark, data_dir, 25), "ordinal")
     assert {"square_meters", "zone_x_sqm"} & {row["feature"] for row in ranked[:3]}
     assert all(row["importance"] > 0 and row["n_splits"] > 0 for row in ranked)
     sizes = [row["mean_abs_contribution"] for row in ranked]
     assert sizes == sorted(sizes, reverse=True)
 
 
-def test_splitting_first_hides_the_validation_rows(spark, market_dir, market, monkeypatch):
+def test_splitting_first_hides_the_validation_rows(spark, data_dir, market, monkeypatch):
     fitted_on, fit = [], experiments.Preprocessor.fit
 
     def counting_fit(rows, **options):
@@ -155,14 +162,17 @@ def test_splitting_first_hides_the_validation_rows(spark, market_dir, market, mo
         return fit(rows, **options)
 
     monkeypatch.setattr(experiments.Preprocessor, "fit", counting_fit)
-    results = rows_of(experiments.leak_free_validation(spark, market_dir, 50), "protocol")
+    results = rows_of(experiments.leak_free_validation(spark, data_dir, 50), "protocol")
     assert [row["protocol"] for row in results] == ["prepare_first", "split_first"]
     assert sorted(fitted_on) == [market.sizes[0], sum(market.sizes)]
     market.assert_beaten_by(results)
 
 
-def test_every_family_beats_the_mean_rent(spark, market_dir, market):
-    *models, last = rows_of(experiments.compare_model_families(spark, market_dir, 50), "ordinal")
+@pytest.mark.parametrize("tables", ["data_dir", "market_dir"])
+def test_every_family_beats_the_mean_rent(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    market = Market(spark, data_dir)
+    *models, last = rows_of(experiments.compare_model_families(spark, data_dir, 50), "ordinal")
     assert (last["family"], last["val_mae"]) == ("mean_rent", pytest.approx(market.mae_of_mean))
     assert len(models) == 6
     market.assert_beaten_by(models)
