@@ -21,8 +21,15 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     The steps inherit the caller's job group, so cancelling the caller cancels them too.
     """
+
+    def run(step: Callable[[], Any]) -> Any:
+        # A new thread has no active session, and Spark would plan with default settings there.
+        sessions = getattr(spark._jvm, "org.apache.spark.sql.SparkSession")
+        sessions.setActiveSession(spark._jsparkSession)
+        return step()
+
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(inheritable_thread_target(spark)(run), step) for step in steps]
         return [step.result() for step in running]
 
 
