@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def array_literal(values: Sequence, element_type: str) -> Column:
+def array_literal(values: Iterable, element_type: str) -> Column:
     """A typed constant array, sent to Spark in one piece however long or empty it is."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+    text = F.lit(json.dumps(list(values)))
+    return F.from_json(text, f"array<{element_type}>", {"mode": "FAILFAST"})
 
 
 def ordinal_encode(
-    text: Column | str, codes: Mapping[str, float], code_type: str = "int"
+    text: Column | str, codes: Mapping[str, float | str], code_type: str = "int"
 ) -> Column:
     """Look text up exactly in a code table; anything else, null included, gives null."""
-    table = F.from_json(F.lit(json.dumps(dict(codes))), f"map<string,{code_type}>")
-    return F.try_element_at(table, text)
+    keys, values = array_literal(codes, "string"), array_literal(codes.values(), code_type)
+    return F.try_element_at(F.map_from_arrays(keys, values), text)

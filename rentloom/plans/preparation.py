@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,8 +24,6 @@ from rentloom.sources.csv_files import write_csv
 from rentloom.sources.scratch import output_folder
 from rentloom.sources.tables import LISTING_KEY, TEST, TRAIN, Source, is_train, open_tables, stack
 
-log = logging.getLogger(__name__)
-
 # The features whose gaps are audited, each with the raw column that it is made from.
 FEATURE_SOURCES = {
     "is_available": "availability",
@@ -119,7 +116,6 @@ def preprocess_listings(
         lambda: prepared.write(TEST, folder),
         lambda: write_csv(unresolved, f"{folder}/zones_without_distance"),
     )
-    log.info("Wrote the features and the zones without a distance to %s", folder)
     return prepared.rows.drop("zone")
 
 

@@ -86,13 +86,13 @@ def parse_descriptions(spark: SparkSession, data: Source) -> DataFrame:
 
 
 def repair_room_counts(spark: SparkSession, data: Source) -> DataFrame:
-    """Every listing's room counts after the repairs of :func:`with_repaired_rooms`."""
+    """Every listing's room counts, with missing totals and missing breakdowns filled in."""
     repaired = with_repaired_rooms(_parsed(open_tables(spark, data).listings))
     return repaired.select(*LISTING_KEY, *ROOM_COUNTS)
 
 
 def room_rule_audit(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:
-    """Store the :func:`broken_room_rules` for review, with their number per split and rule."""
+    """Store for review the listings whose room counts break a rule, and count them per rule."""
     folder = output_folder(spark, output_dir, "room_rule_audit")
     broken = write_table(broken_room_rules(spark, data), f"{folder}/broken_room_rules")
     write_table(value_counts(broken, "split", "rule_name"), f"{folder}/room_rule_counts")

@@ -128,7 +128,7 @@ def train_rent_model(
     output_dir: str | None = None,
     round_limit: int = SHORT_ROUND_LIMIT,
 ) -> DataFrame:
-    """Prepare and write the train features, then run :func:`search_models` on them."""
+    """Write the train features, try three boosting settings on them and keep the best model."""
     folder = output_folder(spark, output_dir, "train_rent_model")
     features_path = prepare(spark, data, [TRAIN]).write(TRAIN, folder)
     return search_models(spark, features_path, folder, round_limit)

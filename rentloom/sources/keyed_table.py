@@ -10,8 +10,10 @@ from pyspark.sql.types import StructType
 
 from rentloom.operators.lookup import Lookup
 from rentloom.sources import files
+from rentloom.sources.tables import small_table
 
 _GENERATION = "generation-"
+_LAYOUT_FILE = "layout.json"
 
 # Changes are folded into a new base once they outweigh it or lie in more files than this.
 _MAX_CHANGE_FILES = 10_000
@@ -44,10 +46,16 @@ class KeyedTable:
         keys: Sequence[str],
         version: Sequence[str],
     ):
-        self._spark, self._path, self._schema = spark, path, schema
+        self._spark, self._path = spark, path
+        self._schema = schema if isinstance(schema, str) else schema.toNullable().toDDL()
         self._keys, self._version = keys, version
         self._own_generations: list[files.OwnFolder] = []
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> KeyedTable:
+        """Open a table that has been written, without having to know its layout."""
+        return cls(spark, path, **files.read_json(spark, f"{path}/{_LAYOUT_FILE}"))
+
     @property
     def exists(self) -> bool:
         return self._current() is not None
@@ -55,7 +63,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         current = self._current()
         if current is None:
-            return self._spark.createDataFrame([], self._schema)
+            return small_table(self._spark, [], self._schema)
         reader = self._spark.read.schema(self._schema)
         base = reader.parquet(f"{current}/base")
         if not files.exists(self._spark, f"{current}/changes"):
@@ -76,6 +84,9 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Until they are all written, readers see the old rows."""
+        if not self.exists:
+            layout = {"schema": self._schema, "keys": self._keys, "version": self._version}
+            files.write_json(self._spark, f"{self._path}/{_LAYOUT_FILE}", layout)
         number = max(self._generations(), default=0) + 1
         generation = files.OwnFolder(self._spark, f"{self._path}/{_GENERATION}{number}")
         rows.write.parquet(f"{generation.path}/base")

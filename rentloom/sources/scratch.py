@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import threading
 import uuid
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentloom.sources import files
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -36,7 +39,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """``output_dir`` if the caller gave one, else a new folder for this run of the job."""
-    return output_dir or _new_path(spark, job)
+    folder = output_dir or _new_path(spark, job)
+    log.info("%s writes to %s", job, folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import AtomicType, DoubleType, StructType
 
 from rentloom import schema
 from rentloom.functions.numeric import finite
@@ -131,7 +131,7 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     for field in declared:
         if field.dataType == DoubleType():
             changes[field.name] = finite(F.col(field.name).cast("double"))
-        elif field.dataType != stored[field.name]:
+        elif isinstance(field.dataType, AtomicType) and field.dataType != stored[field.name]:
             changes[field.name] = F.col(field.name).cast(field.dataType)
     return df.withColumns(changes)
 

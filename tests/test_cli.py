@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
-from rentloom.cli import main
+from rentloom.cli import find_jobs, main
 from tests.helpers import csv_lines, read_rows
 
 
@@ -13,6 +15,11 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert "stream_score_listings" in listed and "prepare" not in listed
 
 
+def test_every_job_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    assert [name for name in find_jobs() if f"`{name}`" not in catalogue] == []
+
+
 def test_an_unknown_job_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["run", "rent_by_planet", "--data", "anywhere"])

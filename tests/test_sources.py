@@ -9,6 +9,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from rentloom.limits import BROADCAST_BYTES
 from rentloom.plans.deliveries import ingest_csv_folder, ingest_listing_csv
 from rentloom.schema import DELIVERED_LISTING
 from rentloom.sources.csv_files import read_csv, write_csv
@@ -111,14 +112,19 @@ class TestKeyedTable:
     def open_table(self, spark, tmp_path):
         return lambda: KeyedTable(spark, str(tmp_path), self.SCHEMA, ["key"], ["version"])
 
-    def test_the_newest_version_wins_in_any_order_and_through_compactions(self, spark, open_table):
+    def test_the_newest_version_wins_in_any_order(self, spark, open_table, tmp_path):
         table = open_table()
         assert table.read().count() == 0
         for version in (3, None, 7, 1, 7, 5, 2, 4):
             rows = [(key, version, f"v{version}") for key in ("a", None, f"only {version}")]
             table.upsert(small_table(spark, rows, self.SCHEMA))
-        stored = {row["key"]: row["value"] for row in open_table().read().collect()}
-        assert (stored["a"], stored[None], stored["only 1"], len(stored)) == ("v7", "v7", "v1", 9)
+        assert (tmp_path / "generation-3/changes").exists()
+
+        for broadcast_bytes in (BROADCAST_BYTES.default, 0):
+            with settings(spark, {BROADCAST_BYTES: broadcast_bytes}):
+                rows = KeyedTable.open(spark, str(tmp_path)).read().collect()
+            stored = {row["key"]: row["value"] for row in rows}
+            assert (stored["a"], stored[None], stored["only 1"], len(rows)) == ("v7", "v7", "v1", 9)
 
     def test_a_half_written_generation_is_ignored(self, spark, open_table, tmp_path):
         open_table().upsert(small_table(spark, [("a", 1, "kept")], self.SCHEMA))
@@ -134,7 +140,7 @@ class TestKeyedTable:
         table = open_table()
         for _ in range(4):
             table.replace(rows)
-        assert sorted(path.name[-1] for path in tmp_path.iterdir()) == ["1", "4", "5"]
+        assert sorted(path.name[-1] for path in tmp_path.glob("generation-*")) == ["1", "4", "5"]
 
 
 def session_without_shared_folder(master: str) -> SimpleNamespace:

@@ -9,8 +9,9 @@ import statistics
 import pytest
 
 from rentloom.models.registry import ModelRegistry
-from rentloom.plans import end_to_end, experiments, explanation, training
+from rentloom.plans import end_to_end, experiments, explanation, pricing, training
 from rentloom.plans.availability import filter_availability_window
+from rentloom.sources.tables import Tables
 from tests.awkward_data import learnable_tables
 from tests.helpers import csv_lines, read_rows, rows_of, write_tables
 
@@ -88,6 +89,11 @@ def test_a_stopped_run_resumes_with_its_model(spark, data_dir, market, tmp_path,
     assert runs.count() == 3
     assert {row["best_trial"] for row in prices} == {runs.where("is_best").first()["model_version"]}
 
+    trees = spark.read.parquet(str(tmp_path / "best_model/trees"))
+    deployed = Tables(spark, data_dir, saved_model=trees)
+    served = rows_of(pricing.predict_rents(spark, deployed), "listing_id")
+    assert [row["y_predicted"] for row in served] == [row["y_predicted"] for row in prices]
+
     run = end_to_end.PricingRun(spark, str(tmp_path))
     run.prepare(data_dir)
     assert [run.is_finished(stage) for stage in end_to_end.STAGES] == [True, False, False]
