@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rentloom.limits import BROADCAST_BYTES
 from rentloom.operators.sizing import measure
+from rentloom.sources.scratch import checkpoint
 
 _HASH, _HOT, _SALT = "_key_hash", "_is_hot", "_salt"
 
@@ -53,7 +54,7 @@ def salted_left_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> D
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*keys)
-    counts = measure(df.groupBy(key_hash.alias(_HASH)).count()).rows
+    counts = checkpoint(df.groupBy(key_hash.alias(_HASH)).count())
     n_rows = counts.agg(F.sum("count")).first()[0] or 0
     hot = counts.where(F.col("count") > n_rows / partitions).select(_HASH, F.lit(True).alias(_HOT))
 

@@ -42,29 +42,11 @@ class Holdout:
 
     @classmethod
     def draw(cls, df: DataFrame, id_column: str, share: float, seed: int) -> Holdout:
-        """Hold out exactly ``share`` of the rows, rounded up, without sorting or moving them.
-
-        Each pass counts the lottery numbers by their leading bits and keeps the bucket in which
-        the cut-off lies, until that bucket is small enough to sort.
-        """
+        """Hold out exactly ``share`` of the rows, rounded up, without sorting or moving them."""
         numbers = df.select(lottery_number(id_column, seed).alias("number"))
-        n_rows = n_validation = rank = None
-        for shift in range(64 - _BITS_PER_PASS, 0, -_BITS_PER_PASS):
-            prefix = F.shiftright("number", shift)
-            buckets = sorted(numbers.groupBy(prefix).count().collect())
-            if n_rows is None:
-                n_rows = sum(size for _, size in buckets)
-                rank = n_validation = math.ceil(n_rows * Fraction(str(share)))
-            if rank == 0:
-                return cls(id_column, seed, None, n_rows, 0)
-            for bucket, size in buckets:
-                if rank <= size:
-                    break
-                rank -= size
-            numbers = numbers.where(prefix == bucket)
-            if size <= 1 << _BITS_PER_PASS:
-                break
-        cutoff = numbers.orderBy("number").limit(rank).agg(F.max("number")).first()[0]
+        n_rows = numbers.count()
+        n_validation = math.ceil(n_rows * Fraction(str(share)))
+        cutoff = _nth_smallest(numbers, n_validation, n_rows) if n_validation else None
         return cls(id_column, seed, cutoff, n_rows - n_validation, n_validation)
 
     @property
@@ -75,3 +57,16 @@ class Holdout:
     @property
     def subset(self) -> Column:
         return F.when(self.is_validation, VALIDATION).otherwise(FIT)
+
+
+def _nth_smallest(numbers: DataFrame, n: int, n_rows: int, unknown_bits: int = 64) -> int:
+    """Count the numbers by their leading bits, and search on in the bucket that holds the n-th."""
+    if n_rows <= 1 << _BITS_PER_PASS or unknown_bits < _BITS_PER_PASS:
+        return numbers.orderBy("number").limit(n).agg(F.max("number")).first()[0]
+    unknown_bits -= _BITS_PER_PASS
+    prefix = F.shiftright("number", unknown_bits)
+    for bucket, size in sorted(numbers.groupBy(prefix).count().collect()):
+        if n <= size:
+            return _nth_smallest(numbers.where(prefix == bucket), n, size, unknown_bits)
+        n -= size
+    raise RuntimeError("the rows changed while they were being split")

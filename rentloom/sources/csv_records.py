@@ -30,10 +30,6 @@ _STARTS_INSIDE_QUOTES = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\z'
 _DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
 
-def is_record(line: Column, n_fields: int) -> Column:
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}+\z")
-
-
 def parse_records(df: DataFrame, column: str, schema: StructType) -> DataFrame:
     """Add a ``status`` and the schema's text and floating-point fields, read from ``column``.
 
@@ -44,7 +40,7 @@ def parse_records(df: DataFrame, column: str, schema: StructType) -> DataFrame:
     line = F.col(column)
     raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     values = F.transform(F.transform(raw, _unquote), null_if_marked)
-    split = df.withColumn("_fields", F.when(is_record(line, len(schema)), values))
+    split = df.withColumn("_fields", F.when(_is_record(line, len(schema)), values))
 
     typed, unreadable = {}, []
     for position, field in enumerate(schema):
@@ -65,21 +61,21 @@ def parse_records(df: DataFrame, column: str, schema: StructType) -> DataFrame:
     return checked.select(*df.columns, "status", *accepted)
 
 
-def read_lines(spark: SparkSession, folder: str, n_fields: int) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read a folder of CSV files as ``line_id``, ``file_name``, ``line_no`` and ``line``.
 
-    A sound record with line breaks inside its quotes becomes one row, numbered by its first line.
-    Large files are split between tasks.
+    A record with line breaks inside its quotes becomes one row, numbered by its first line. A line
+    that is a sound record by itself is never taken for part of another. Large files are split
+    between tasks.
     """
-    text = materialize(
-        spark.read.text(folder).select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("_metadata.file_name"),
-            F.col("_metadata.file_block_start"),
-            F.col("value").alias("line"),
-            is_record(F.col("value"), n_fields).alias("is_record"),
-        )
+    lines = spark.read.text(folder, lineSep="\n").select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_name"),
+        F.col("_metadata.file_block_start"),
+        _without_return(F.col("value")).alias("line"),
+        F.col("value").endswith("\r").alias("had_return"),
     )
+    text = materialize(parse_records(lines, "line", schema).drop(*schema.names))
 
     # Ids are consecutive within a block of a file, so one offset per block numbers all lines.
     block = ["file_name", "file_block_start"]
@@ -91,12 +87,10 @@ def read_lines(spark: SparkSession, folder: str, n_fields: int) -> DataFrame:
     )
     line_no = (F.col("line_id") + F.col("offset")).cast("int").alias("line_no")
     numbered = Lookup.of(offsets, block).attach(text)
-
-    whole, fragments = (
-        numbered.where(condition).select("line_id", "file_name", line_no, "line")
-        for condition in ("is_record", "NOT is_record")
-    )
-    return whole.unionByName(_join_fragments(fragments, n_fields))
+    numbered = numbered.select("line_id", "file_name", line_no, "line", "had_return", "status")
+    sound = numbered.where(F.col("status") == OK).drop("had_return", "status")
+    fragments = numbered.where(F.col("status") != OK).drop("status")
+    return sound.unionByName(_join_fragments(fragments, len(schema)))
 
 
 def _join_fragments(fragments: DataFrame, n_fields: int) -> DataFrame:
@@ -117,17 +111,27 @@ def _join_fragments(fragments: DataFrame, n_fields: int) -> DataFrame:
     run = ["file_name", "start"]
     is_closed = F.max(F.when(closes, line_no)) == F.col("start") + F.count("*") - 1
     closed = runs.groupBy(*run).agg(is_closed.alias("is_closed")).where("is_closed")
-    in_order = F.sort_array(F.collect_list(F.struct(line_no, line)))["line"]
+    as_written = F.when(F.col("had_return"), F.concat(line, F.lit("\r"))).otherwise(line)
+    in_order = F.sort_array(F.collect_list(F.struct(line_no, as_written.alias("line"))))["line"]
+    joined = _without_return(F.array_join(in_order, "\n"))
     records = checkpoint(
         runs.join(closed, run, "left_semi")
         .groupBy(*run)
-        .agg(F.min("line_id").alias("line_id"), F.array_join(in_order, "\n").alias("line"))
-        .where(is_record(line, n_fields))
+        .agg(F.min("line_id").alias("line_id"), joined.alias("line"))
+        .where(_is_record(line, n_fields))
     )
-    leftovers = runs.join(records, run, "left_anti").drop("start")
+    leftovers = runs.join(records, run, "left_anti").drop("start", "had_return")
     return leftovers.unionByName(records.withColumnRenamed("start", "line_no"))
 
 
+def _is_record(line: Column, n_fields: int) -> Column:
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}+\z")
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

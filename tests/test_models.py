@@ -12,6 +12,8 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.ml import Estimator
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from rentloom.limits import MAX_MODEL_NODES
@@ -234,6 +236,21 @@ def test_training_does_not_depend_on_the_partitioning(spark):
     assert np.array(first.curve) == pytest.approx(np.array(second.curve))
 
 
+def test_losing_the_cached_residuals_changes_nothing(spark, monkeypatch):
+    _, _, data = training_set(spark, noisy_rows())
+    few = BoostingSettings(round_limit=6, rounds_per_block=2)
+    undisturbed = boost(data, F.col("y"), few)
+
+    def fit_and_lose_cache(forest, rows):
+        fitted = Estimator.fit(forest, rows)
+        spark.catalog.clearCache()
+        return fitted
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", fit_and_lose_cache)
+    disturbed = boost(data, F.col("y"), few)
+    assert np.array(disturbed.curve) == pytest.approx(np.array(undisturbed.curve))
+
+
 @pytest.mark.parametrize("rent_of_null", [0.0, 10.0])
 def test_a_split_learns_where_missing_values_belong(spark, rent_of_null):
     rows = [(0.0, 1.0, 0.0), (10.0, 2.0, 0.0), (rent_of_null, None, 0.0)] * 40

@@ -24,7 +24,7 @@ from rentloom.plans import (
 )
 from rentloom.plans.features import NUMERIC_FEATURES, read_features
 from rentloom.sources.csv_files import read_csv
-from rentloom.sources.tables import Tables
+from rentloom.sources.tables import SCHEMAS, Tables
 from tests import awkward_data
 from tests.helpers import (
     assert_matches_sql,
@@ -84,6 +84,14 @@ def test_listings_may_come_as_csv(spark, market_dir, tmp_path):
     assert_same_rows(*(rows.toArrow() for rows in prepared))
 
 
+def test_prepared_rows_can_be_recomputed_from_the_shared_folder_alone(spark, awkward_dir, tmp_path):
+    data_dir = write_tables(tmp_path, **{name: read_rows(awkward_dir, name) for name in SCHEMAS})
+    rows = preparation.prepare(spark, data_dir).rows.drop("zone")
+    write_tables(tmp_path)
+    spark.catalog.clearCache()
+    assert_matches_sql(rows, awkward_dir, preparation_sql.PREPARED_LISTINGS)
+
+
 def test_busy_and_quiet_zones_may_take_different_joins(spark, market_dir, monkeypatch):
     monkeypatch.setattr(preprocessor, "BUSIEST_ZONES", 5)
     with settings(spark, {BROADCAST_BYTES: 5000}):

@@ -8,6 +8,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql.types import StructType
 
 from rentloom.limits import BROADCAST_BYTES
 from rentloom.plans.deliveries import ingest_csv_folder, ingest_listing_csv
@@ -20,6 +21,7 @@ from rentloom.sources.tables import MissingColumnsError, Tables, small_table
 from tests.helpers import read_rows, rows_of, settings
 
 HEADER = ",".join(DELIVERED_LISTING.names)
+PAIR = StructType().add("number", "double").add("text", "string")
 SOUND = '900,1,40,rent,available,"1 room, ""quiet""",balcony,new,2,yes,NA,,centro'
 
 
@@ -64,18 +66,25 @@ def test_lines_keep_their_numbers_when_a_file_is_split_between_tasks(spark, tmp_
     lines = [f"{number},x" for number in range(1, 3001)]
     (tmp_path / "long.csv").write_text("\r\n".join(lines))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
-        read = rows_of(read_lines(spark, str(tmp_path), 2), "line_no")
+        read = rows_of(read_lines(spark, str(tmp_path), PAIR), "line_no")
     assert [(row["line_no"], row["line"]) for row in read] == list(enumerate(lines, start=1))
 
 
 def test_a_record_may_span_lines_but_a_cut_off_line_swallows_nothing(spark, tmp_path):
     records = ["a,b", '1,"cut off', "2,ok", '3,"first\n\nsay ""hi""\nlast"', '4,"cut', '"5\n5",x']
     (tmp_path / "a.csv").write_text("\n".join([*records, 'stray",6', "7"]))
-    read = rows_of(read_lines(spark, str(tmp_path), 2), "line_no")
+    read = rows_of(read_lines(spark, str(tmp_path), PAIR), "line_no")
     assert [row["line"] for row in read] == [*records, 'stray",6', "7"]
     assert [row["line_no"] for row in read] == [1, 2, 3, 4, 8, 9, 11, 12]
 
 
+def test_quoted_line_ends_and_commas_are_kept_as_written(spark, tmp_path):
+    record = '1,"first\r\nbright, quiet\nold\rmac"'
+    (tmp_path / "a.csv").write_bytes(f"a,b\r\n{record}\r\n2,x\r\n".encode())
+    read = rows_of(read_lines(spark, str(tmp_path), PAIR), "line_no")
+    assert [row["line"] for row in read] == ["a,b", record, "2,x"]
+
+
 def test_a_folder_of_deliveries_is_split_into_accepted_and_quarantined(spark, tmp_path):
     (tmp_path / "in").mkdir()
     cut_off, wordy = SOUND[:30], SOUND.replace("900", "on request")
