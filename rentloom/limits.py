@@ -1,6 +1,6 @@
-"""Size limits that choose between a plan for small data and one for any size.
+"""The limits that depend on the size of the data and of the cluster.
 
-Each is a Spark setting, so it can be tuned per session without touching code.
+Each is a Spark setting, so one change reaches every job of a session.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ BROADCAST_BYTES = Limit("spark.rentloom.broadcastBytes", 64 << 20)
 # The most rows that one task sorts for a rank or a running total. More are cut into ranges.
 ROWS_PER_SLICE = Limit("spark.rentloom.rowsPerSlice", 2_000_000)
 
+# An amenity becomes a feature once this many listings have it. Raise it as the data grows, or
+# misspellings will get columns too.
+MIN_AMENITY_LISTINGS = Limit("spark.rentloom.minAmenityListings", 15)
+
 # The most values of one vocabulary that may be spread into columns of their own.
 MAX_COLUMNS = Limit("spark.rentloom.maxColumns", 10_000)
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentloom.functions import amenities
+from rentloom.limits import MIN_AMENITY_LISTINGS
 from rentloom.operators.aggregates import value_counts
 from rentloom.operators.encoding import Vocabulary
 from rentloom.operators.ordered import top_k
@@ -16,25 +17,18 @@ from rentloom.plans.features import amenity_features, widen
 from rentloom.sources.scratch import materialize, output_folder
 from rentloom.sources.tables import LISTING_KEY, Source, open_tables, write_table
 
-# An amenity becomes a feature once this many listings have it.
-MIN_AMENITY_LISTINGS = 15
 
-
-def fit_amenities(tokenized: DataFrame, min_listings: int = MIN_AMENITY_LISTINGS) -> Vocabulary:
+def fit_amenities(tokenized: DataFrame) -> Vocabulary:
+    min_listings = MIN_AMENITY_LISTINGS.of(tokenized.sparkSession)
     return Vocabulary.fit(tokenized, F.explode("amenities"), min_listings)
 
 
-def encode_amenities(
-    spark: SparkSession,
-    data: Source,
-    output_dir: str | None = None,
-    min_listings: int = MIN_AMENITY_LISTINGS,
-) -> DataFrame:
+def encode_amenities(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:
     """Every listing's frequent amenities, also written as 0/1 columns, most frequent first."""
     listings = spread(open_tables(spark, data).listings, "listing_id")
     tokens = amenities.canonical_tokens("other_features").alias("amenities")
     tokenized = materialize(listings.select(*LISTING_KEY, tokens))
-    vocabulary = fit_amenities(tokenized, min_listings)
+    vocabulary = fit_amenities(tokenized)
 
     flags = widen(tokenized, LISTING_KEY, amenity_features(vocabulary.by_frequency))
     write_table(flags, f"{output_folder(spark, output_dir, 'encode_amenities')}/amenity_flags")
@@ -63,12 +57,11 @@ def amenity_direction_frequencies(spark: SparkSession, data: Source) -> DataFram
     return _frequencies(spark, data, amenities.direction_tokens)
 
 
-def amenity_vocabulary(
-    spark: SparkSession, data: Source, min_listings: int = MIN_AMENITY_LISTINGS
-) -> DataFrame:
+def amenity_vocabulary(spark: SparkSession, data: Source) -> DataFrame:
     """Listings per canonical token, most frequent first, marking those that become features."""
     counts = _frequencies(spark, data, amenities.canonical_tokens)
-    return counts.withColumn("kept", F.col("n") >= min_listings).orderBy(F.desc("n"), "token")
+    is_kept = F.col("n") >= MIN_AMENITY_LISTINGS.of(spark)
+    return counts.withColumn("kept", is_kept).orderBy(F.desc("n"), "token")
 
 
 def amenities_per_listing(spark: SparkSession, data: Source) -> DataFrame:

@@ -13,7 +13,6 @@ from rentloom.operators.lookup import Lookup
 from rentloom.operators.profiling import aggregate_each
 from rentloom.operators.sizing import spread
 from rentloom.parallel import run_together
-from rentloom.plans.amenities import MIN_AMENITY_LISTINGS
 from rentloom.plans.availability import plausible_tables
 from rentloom.plans.features import widen, with_interactions
 from rentloom.plans.locations import DISTANCE, zone_distances
@@ -64,12 +63,7 @@ def features_path(folder: str, split: str) -> str:
     return f"{folder}/{split}_features"
 
 
-def prepare(
-    spark: SparkSession,
-    data: Source,
-    splits: Sequence[str] = (TRAIN, TEST),
-    min_amenity_listings: int = MIN_AMENITY_LISTINGS,
-) -> Prepared:
+def prepare(spark: SparkSession, data: Source, splits: Sequence[str] = (TRAIN, TEST)) -> Prepared:
     """Fit on the plausible training listings and prepare the listings of ``splits``.
 
     Amenities and contract types are taken from train and test together, so that both splits get
@@ -85,7 +79,7 @@ def prepare(
             lambda: parse_and_store(tables.test, only_to_fit=TEST not in splits),
         )
         both = stack(train, test)
-        return both, Preprocessor.fit(train, both, TRAIN in splits, min_amenity_listings)
+        return both, Preprocessor.fit(train, both, for_training=TRAIN in splits)
 
     def locate() -> Lookup:
         return zone_distances(tables.listings.where(is_wanted), known_places(tables["gazetteer"]))
@@ -97,10 +91,7 @@ def prepare(
 
 
 def preprocess_listings(
-    spark: SparkSession,
-    data: Source,
-    output_dir: str | None = None,
-    min_amenity_listings: int = MIN_AMENITY_LISTINGS,
+    spark: SparkSession, data: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Filter, impute, parse and encode train and test listings into the model's features.
 
@@ -108,7 +99,7 @@ def preprocess_listings(
     for whoever maintains the gazetteer. Returns the features in compact form.
     """
     folder = output_folder(spark, output_dir, "preprocess_listings")
-    prepared = prepare(spark, data, min_amenity_listings=min_amenity_listings)
+    prepared = prepare(spark, data)
     unresolved = prepared.distances.rows.where(F.isnull(DISTANCE)).select("zone")
     run_together(
         spark,

@@ -20,7 +20,7 @@ from rentloom.operators.lookup import Lookup, with_known
 from rentloom.operators.sizing import spread
 from rentloom.parallel import run_together
 from rentloom.plans import imputation
-from rentloom.plans.amenities import MIN_AMENITY_LISTINGS, fit_amenities
+from rentloom.plans.amenities import fit_amenities
 from rentloom.plans.contract_types import fit_contract_types
 from rentloom.plans.features import (
     COMPACT_COLUMNS,
@@ -83,11 +83,7 @@ class Preprocessor:
 
     @classmethod
     def fit(
-        cls,
-        train: DataFrame,
-        vocabulary_rows: DataFrame | None = None,
-        for_training: bool = False,
-        min_amenity_listings: int = MIN_AMENITY_LISTINGS,
+        cls, train: DataFrame, vocabulary_rows: DataFrame | None = None, for_training: bool = False
     ) -> Preprocessor:
         """Fit on parsed adverts, running the steps that do not depend on each other together.
 
@@ -113,7 +109,7 @@ class Preprocessor:
             lambda: imputation.fit_floor(train),
             lambda: imputation.fit_fees(train),
             lambda: fit_zones(train),
-            lambda: fit_amenities(vocabulary_rows, min_amenity_listings),
+            lambda: fit_amenities(vocabulary_rows),
             lambda: fit_contract_types(vocabulary_rows),
         )
         return cls(energy, by_mode, by_rent, floor, fees, zones, amenities, contract_types)

@@ -7,7 +7,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-SUCCESS_MARKER = "_SUCCESS"
+# Spark's own success marker will not do, because a cluster can switch it off.
+_COMPLETE_MARKER = "_COMPLETE"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -20,9 +21,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_same(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths are spellings of the same place."""
+    located = (_locate(spark, path) for path in (first, second))
+    return len({file_system.makeQualified(path).toString() for file_system, path in located}) == 1
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Record that a folder has been written to its end."""
+    write_json(spark, f"{path}/{_COMPLETE_MARKER}", True)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark job finished writing the folder."""
-    return exists(spark, f"{path}/{SUCCESS_MARKER}")
+    return exists(spark, f"{path}/{_COMPLETE_MARKER}")
 
 
 def numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:

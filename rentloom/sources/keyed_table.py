@@ -15,7 +15,7 @@ from rentloom.sources.tables import small_table
 _GENERATION = "generation-"
 _LAYOUT_FILE = "layout.json"
 
-# Changes are folded into a new base once they outweigh it or lie in more files than this.
+# Changes are folded into a new base once they are twice its size or this many files more.
 _MAX_CHANGE_FILES = 10_000
 
 
@@ -90,6 +90,7 @@ class KeyedTable:
         number = max(self._generations(), default=0) + 1
         generation = files.OwnFolder(self._spark, f"{self._path}/{_GENERATION}{number}")
         rows.write.parquet(f"{generation.path}/base")
+        files.mark_complete(self._spark, generation.path)
         # The generation before stays for its readers. Those of earlier runs are never removed.
         self._own_generations.append(generation)
         while len(self._own_generations) > 2:
@@ -115,5 +116,4 @@ class KeyedTable:
 
     def _current(self) -> str | None:
         newest_first = (f"{self._path}/{_GENERATION}{n}" for n in reversed(self._generations()))
-        complete = (path for path in newest_first if files.is_complete(self._spark, f"{path}/base"))
-        return next(complete, None)
+        return next((path for path in newest_first if files.is_complete(self._spark, path)), None)

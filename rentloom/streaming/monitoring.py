@@ -81,6 +81,7 @@ def stream_unseen_categories(
     if not files.is_complete(spark, known_path):
         in_train = _with_categories(spread(tables.train, "listing_id"))
         write_table(in_train.select(*keys).distinct(), known_path)
+        files.mark_complete(spark, known_path)
     known = spark.read.parquet(known_path)
 
     feed = read_stream(tables, "listing_feed")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from rentloom.limits import BROADCAST_BYTES
-from rentloom.plans.deliveries import ingest_csv_folder, ingest_listing_csv
+from rentloom.plans.deliveries import export_listings_csv, ingest_csv_folder, ingest_listing_csv
 from rentloom.schema import DELIVERED_LISTING
 from rentloom.sources.csv_files import read_csv, write_csv
 from rentloom.sources.csv_records import read_lines
@@ -62,6 +62,13 @@ def test_an_absent_column_or_table_is_named(spark, market_dir, tmp_path):
         Tables(spark, str(tmp_path))["test_raw"]
 
 
+def test_an_export_never_replaces_its_input(spark, tmp_path):
+    (tmp_path / "train_raw.csv").write_text(HEADER)
+    with pytest.raises(ValueError, match="data folder"):
+        export_listings_csv(spark, str(tmp_path), f"file:{tmp_path}/")
+    assert (tmp_path / "train_raw.csv").read_text() == HEADER
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split_between_tasks(spark, tmp_path):
     lines = [f"{number},x" for number in range(1, 3001)]
     (tmp_path / "long.csv").write_text("\r\n".join(lines))
