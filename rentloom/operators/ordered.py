@@ -61,11 +61,15 @@ class Running:
 
 
 def with_running(
-    df: DataFrame, groups: Sequence[str], order: Sequence[str], **running: Running
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    min_slices: int = 1,
+    **running: Running,
 ) -> DataFrame:
     """Add the named running aggregates. ``order`` must tell the rows of a group apart."""
     measured = measure(df.withColumn(_SLICE, F.lit(0)))
-    n_slices = math.ceil(measured.n_rows / ROWS_PER_SLICE.of(df.sparkSession))
+    n_slices = max(math.ceil(measured.n_rows / ROWS_PER_SLICE.of(df.sparkSession)), min_slices)
     rows = measured.rows
     if n_slices > 1:
         # Range bounds come from a sample, so the slice numbers are stored before they are used.

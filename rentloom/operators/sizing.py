@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    NumericType,
+    StringType,
+    StructField,
+)
 
 from rentloom.sources.scratch import checkpoint
 
 _BYTES_PER_FIELD = 16
+_LISTENER_PATIENCE_SECONDS = 2
 
 
 @dataclass(frozen=True)
@@ -23,19 +32,39 @@ class Measured:
 
 
 def measure(df: DataFrame) -> Measured:
-    """Checkpoint a table of scalar columns, counting its rows and bytes in the same pass."""
-    nested = [field.name for field in df.schema if not isinstance(field.dataType, AtomicType)]
-    if nested:
-        raise TypeError(f"cannot measure nested columns: {', '.join(nested)}")
-    texts = [f.name for f in df.schema if isinstance(f.dataType, (StringType, BinaryType))]
-    lengths = [F.sum(F.octet_length(name)).alias(f"bytes_{i}") for i, name in enumerate(texts)]
+    """Checkpoint a table, counting its rows and bytes in the same pass.
+
+    The counts arrive through a listener event, which a busy session may drop. The stored rows are
+    then counted in a second pass.
+    """
+    lengths = [length for field in df.schema if (length := _varying_bytes(field)) is not None]
+    totals = [F.count("*").alias("n_rows")]
+    totals += [F.sum(length).alias(f"bytes_{i}") for i, length in enumerate(lengths)]
 
     observation = Observation()
-    rows = checkpoint(df.observe(observation, F.count("*").alias("n_rows"), *lengths))
-    sizes = observation.get
+    rows = checkpoint(df.observe(observation, *totals))
+    sizes = observation.get if _has_arrived(observation) else rows.agg(*totals).first().asDict()
     n_rows = sizes.pop("n_rows")
-    text_bytes = sum(size or 0 for size in sizes.values())
-    return Measured(rows, n_rows, n_rows * len(df.columns) * _BYTES_PER_FIELD + text_bytes)
+    varying_bytes = sum(size or 0 for size in sizes.values())
+    return Measured(rows, n_rows, n_rows * len(df.columns) * _BYTES_PER_FIELD + varying_bytes)
+
+
+def _varying_bytes(field: StructField) -> Column | None:
+    kind = field.dataType
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.octet_length(field.name)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return F.array_size(field.name) * _BYTES_PER_FIELD
+    if isinstance(kind, AtomicType):
+        return None
+    raise TypeError(f"cannot measure nested columns: {field.name}")
+
+
+def _has_arrived(observation: Observation) -> bool:
+    result, deadline = observation._jo.future(), time.monotonic() + _LISTENER_PATIENCE_SECONDS
+    while not result.isCompleted() and time.monotonic() < deadline:
+        time.sleep(0.002)
+    return result.isCompleted()
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

@@ -7,7 +7,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,7 @@ from rentloom.sources import files
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _choosing_folder = threading.Lock()
 
@@ -57,11 +58,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now into Parquet. Best for large results whose readers need few columns."""
-    path = f"{scratch_folder(df.sparkSession)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def materialize(df: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute ``df`` now into Parquet. Best for large results whose readers need few columns.
+
+    With ``free_shuffles``, Spark gives back the disk of the query's shuffles as soon as it ends,
+    rather than at some later garbage collection.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_folder(spark)}/table"
+    with _switched_on(spark, _SHUFFLE_CLEANUP) if free_shuffles else nullcontext():
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
@@ -74,5 +81,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _new_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/rentloom/{purpose}-{uuid.uuid4().hex}"
