@@ -94,7 +94,7 @@ def _grow(examples: Examples, is_target: np.ndarray, rows: np.ndarray) -> list[C
     """Add the most informative condition until the rule is pure or none helps."""
     conditions = []
     while not is_target[rows].all():
-        offers = (_best_cut(name, values[rows], is_target[rows]) for name, values in examples.items())
+        offers = (_best_cut(name, examples[name][rows], is_target[rows]) for name in examples)
         gain, _, condition = max(offers, key=lambda offer: offer[:2])
         if gain <= 0:
             break

@@ -70,7 +70,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     rules = learn_quality_rules(docs, read_table(spark, data_dir, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judge_quality(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+    verdict = ("base_failed", "kept", "rejected_by")
+    return judge_quality(docs, rules).select("doc_id", *counts, *verdict)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,9 @@ def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
-def packing_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_layout(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of every piece of every document among sequences of 4096 tokens."""
     pieces = document_pieces(_documents(spark, data_dir), tokenizer_dir)
     return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)

@@ -98,7 +98,7 @@ class _Fusion:
         self._languages, self._smoothing = array_literal(languages, "string"), smoothing
         sums = (F.coalesce(F.sum(F.col("votes")[i]), F.lit(0.0)) for i in range(len(languages)))
         self._total = F.array(*sums).cast("array<double>")
-        votes = voters.agg(self._total, F.count("*")).first()[0]
+        votes = voters.agg(self._total).first()[0]
         shares = [(vote + 1) / (sum(votes) + len(votes)) for vote in votes]
         self.overall = array_literal(shares, "double")
         self.ones = array_literal([1.0] * len(votes), "double")
@@ -108,7 +108,8 @@ class _Fusion:
         return _normalized(weights)
 
     def likeliest(self, shares: str) -> Column:
-        return F.get(self._languages, (F.array_position(shares, F.array_max(shares)) - 1).cast("int"))
+        position = F.array_position(shares, F.array_max(shares)).cast("int")
+        return F.get(self._languages, position - 1)
 
     def declarations(self, voters: DataFrame) -> Lookup:
         """By Bayes' rule, P(declaration | language) is in proportion to these ``odds``."""
@@ -136,7 +137,7 @@ class _Fusion:
         for level in ("domain", "suffix"):
             totals = hosts.groupBy(level).agg(self._total.alias(f"{level}_votes"))
             placed = Lookup.of(totals, [level]).attach(placed)
-        priors = placed.select("host", F.col("votes").alias("host_votes"), of_domain.alias("of_domain"))
+        priors = placed.select("host", "votes", of_domain).toDF("host", "host_votes", "of_domain")
         return Lookup.of(priors, ["host"])
 
     def _hinted(self, language: Column) -> Column:

@@ -151,10 +151,11 @@ def build_sequences(placed: DataFrame) -> DataFrame:
 
 def _with_rank(pieces: DataFrame, n_groups: int) -> DataFrame:
     """Rank the pieces of each length from 0, salted so that no task sorts a whole length."""
-    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.lit(n_groups)))
+    identity = ["row.doc_id", "row.piece"]
+    salted = pieces.withColumn("salt", F.pmod(F.xxhash64(*identity), F.lit(n_groups)))
     sizes = salted.groupBy("length", "salt").count()
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt").rowsBetween(*BEFORE))
     starts = sizes.select("length", "salt", F.coalesce(earlier, F.lit(0)).alias("n_earlier"))
-    in_group = Window.partitionBy("length", "salt").orderBy("row.doc_id", "row.piece")
-    ranked = salted.withColumn("nth", F.row_number().over(in_group)).join(starts, ["length", "salt"])
+    nth = F.row_number().over(Window.partitionBy("length", "salt").orderBy(identity))
+    ranked = salted.withColumn("nth", nth).join(starts, ["length", "salt"])
     return ranked.select("length", "row", (F.col("n_earlier") + F.col("nth") - 1).alias("rank"))

@@ -67,9 +67,9 @@ def format_preferences(
 
     Repeated rows count once, and turns that tie on their number are ordered by role and text. A
     null turn number comes first, a null role is 'unknown' and a null text is empty. Texts of any
-    length are written whole and unescaped. Rows without a ``conv_id`` belong to no pair and are left
-    out. A missing side, or one that only begins the other, gives an empty completion. Other columns
-    are ignored. Empty tables give an empty result.
+    length are written whole and unescaped. Rows without a ``conv_id`` belong to no pair and are
+    left out. A missing side, or one that only begins the other, gives an empty completion. Other
+    columns are ignored. Empty tables give an empty result.
     """
     turns = _turns(chosen, "chosen", turns_per_part).unionByName(
         _turns(rejected, "rejected", turns_per_part), allowMissingColumns=True
@@ -109,4 +109,4 @@ def _turns(rows: DataFrame, side: str, turns_per_part: int) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
     )
     part = quotient(F.greatest(number, F.lit(0)), turns_per_part)
-    return rows.where(F.isnotnull("conv_id")).select("conv_id", part.alias("part"), turn.alias(side))
+    return rows.dropna(subset="conv_id").select("conv_id", part.alias("part"), turn.alias(side))

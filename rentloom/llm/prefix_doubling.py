@@ -85,15 +85,15 @@ def _first_ranks(strings: DataFrame, depth: int) -> DataFrame:
             counts = lengths - depth + 1
             windows = sliding_window_view(np.frombuffer(b"".join(contents), np.uint8), depth)
             heads = windows[arrays.ranges(arrays.offsets_of(lengths)[:-1], counts)]
-            prefix = pa.Array.from_buffers(pa.binary(depth), len(heads), [None, pa.py_buffer(heads)])
+            buffers = [None, pa.py_buffer(heads)]
+            prefix = pa.Array.from_buffers(pa.binary(depth), len(heads), buffers)
             position = arrays.ranges(np.array(positions), counts)
             yield shard, pa.record_batch({"position": position, "prefix": prefix})
 
     def route(records: pa.RecordBatch) -> np.ndarray:
         prefix = records["prefix"]
-        data = np.frombuffer(prefix.buffers()[1], np.uint8, len(prefix) * depth, prefix.offset * depth)
-        weights = arrays.scramble(np.arange(1, depth + 1))
-        return np.einsum("ij,j->i", data.reshape(-1, depth), weights)
+        data = np.ndarray((len(prefix), depth), "u1", prefix.buffers()[1], prefix.offset * depth)
+        return np.einsum("ij,j->i", data, arrays.scramble(np.arange(1, depth + 1)))
 
     def settle(records: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
         positions = records["position"].to_numpy()

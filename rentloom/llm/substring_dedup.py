@@ -69,8 +69,8 @@ class _SuperKmers:
         """The minimiser, text, first word and number of words of each super-k-mer."""
         hashes, phrase = words.hashes(), max(self.window // 3, 1)
         firsts, texts = words.windows(self.window)
-        minima = arrays.window_minima(arrays.window_hashes(hashes, phrase), self.window - phrase + 1)
-        minimisers = minima.view(np.int64)[firsts]
+        phrases = arrays.window_hashes(hashes, phrase)
+        minimisers = arrays.window_minima(phrases, self.window - phrase + 1).view(np.int64)[firsts]
         starts, lengths = arrays.runs(minimisers, texts)
         is_hot = np.isin(minimisers[starts], self.hot)
         if is_hot.any():

@@ -2,7 +2,7 @@
 
 Ranking costs many bytes of shuffle per position, so positions that cannot matter are left out
 first. Copies of a whole text are ranked once. And a window that has a winnowing fingerprint all to
-itself is unique (Schleimer et al., 2003), so only the regions around shared fingerprints are ranked.
+itself is unique (Schleimer et al., 2003), so only the regions around shared ones are ranked.
 """
 
 from __future__ import annotations
@@ -67,7 +67,9 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 100) -> DataFrame:
     marked = documents.attach(docs, of_firsts).withColumn("removed_spans", removed)
     starts = F.array_prepend(F.col("removed_spans").end, 0)
     kept = _byte_slices(starts, F.array_append(F.col("removed_spans").start, n_bytes))
-    return marked.withColumn("kept_bytes", F.concat_ws("", kept.cast("array<string>")).cast("binary"))
+    # Spark joins only strings, but does so bytewise, whether or not they are valid UTF-8.
+    joined = F.concat_ws("", kept.cast("array<string>"))
+    return marked.withColumn("kept_bytes", joined.cast("binary"))
 
 
 def _shared_regions(texts: DataFrame, n_bytes: int, min_length: int) -> DataFrame:
@@ -129,9 +131,9 @@ def _cut_pieces(texts: DataFrame, regions: DataFrame, min_length: int) -> DataFr
         offset=Running.total(F.col("end") - F.col("start") + 1, BEFORE),
     )
     position = position_at(F.col("offset"), BUCKET_BYTES.of(spark)).alias("position")
-    listed = laid_out.groupBy(KEY).agg(F.collect_list(F.struct("start", "end", position)).alias("at"))
-    at = F.col("at")
-    with_data = F.arrays_zip("at", _byte_slices(at.start, at.end).alias("data"))
+    places = F.collect_list(F.struct("start", "end", position))
+    listed = laid_out.groupBy(KEY).agg(places.alias("at"))
+    with_data = F.arrays_zip("at", _byte_slices(F.col("at.start"), F.col("at.end")).alias("data"))
     cut = texts.join(listed, KEY).dropDuplicates(KEY).select(*KEY, F.inline(with_data))
     return materialize(cut.select(*KEY, "at.start", "at.position", "data"), free_shuffles=True)
 

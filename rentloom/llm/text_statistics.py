@@ -43,7 +43,7 @@ def text_statistics(text: Column | str) -> Column:
 
 def _statistics(texts: pa.Array) -> pa.Array:
     words, lines = Words.of(texts), Words.of(texts, separators=b"\n")
-    has_word = np.searchsorted(words.starts, lines.starts) < np.searchsorted(words.starts, lines.ends)
+    has_word = words.starts.searchsorted(lines.starts) < words.starts.searchsorted(lines.ends)
     n_lines = arrays.sums_between(has_word, lines.bounds)
     word_keys = _keys_within_texts(words)
     counts = {

@@ -38,8 +38,8 @@ def tokenize_in_pieces(
 ) -> DataFrame:
     """Tokenize each text, append ``end_id`` and cut the ids into pieces of ``max_length``.
 
-    Returns ``doc_id``, ``piece`` from 0, ``start`` within the document, ``length`` and ``ids``, which
-    ``numpy.frombuffer(ids, ID_TYPE)`` reads. The tokenizer is a ``tokenizers`` JSON file, which the
+    Returns ``doc_id``, ``piece`` from 0, ``start`` within the document, ``length`` and ``ids``, for
+    ``numpy.frombuffer(ids, ID_TYPE)``. The tokenizer is a ``tokenizers`` JSON file, which the
     executors need not have. It must ignore spacing, which lets each distinct word be encoded once.
 
     A null or empty text gives one piece with the end id alone. Texts of any length are read whole.

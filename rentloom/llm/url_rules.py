@@ -32,9 +32,9 @@ _UNIVERSAL_TOKEN = ""
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the winning ``pattern`` and its ``verdict``.
 
-    ``rules`` has the columns of ``RULES``. The highest priority wins, then the longest pattern, then
-    allow over block, then the pattern that sorts first. Where no rule fits, ``pattern`` is null and
-    the verdict is ``default``. Only the host is compared without regard to case.
+    ``rules`` has the columns of ``RULES``. The highest priority wins, then the longest pattern,
+    then allow over block, then the pattern that sorts first. Where no rule fits, ``pattern`` is
+    null and the verdict is ``default``. Only the host is compared without regard to case.
 
     An address that is null or lacks ``://`` has an empty host and path. Addresses of any length are
     read whole, and repeated ones get the same verdict. A rule with a null verdict, or a null or
@@ -55,10 +55,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         .select("address", "winner.pattern", "winner.verdict")
     )
 
-    rows = pages.drop("host", "path", "pattern", "verdict").select(F.struct("*").alias("row"), address)
+    rows = pages.drop("host", "path", "pattern", "verdict")
     return (
         Lookup.of(winners, ["address"])
-        .attach(rows)
+        .attach(rows.select(F.struct("*").alias("row"), address))
         .select(
             "row.*",
             url_host("row.url").alias("host"),
@@ -70,7 +70,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
 
 def index_rules(rules: DataFrame, token_counts: DataFrame) -> Lookup:
-    """Each rule with its ``regex``, under the ``token`` of its own that has the lowest ``count``."""
+    """Each rule with its ``regex``, under its own ``token`` with the lowest ``count``."""
     priority = F.coalesce(F.col("priority").cast("long"), F.lit(0)).alias("priority")
     usable = rules.select("pattern", "verdict", priority).dropna().where(F.col("pattern") != "")
     spelled_out = F.regexp_extract_all("pattern", F.lit(_WHOLE_TOKEN), 0)
