@@ -3,7 +3,7 @@
 A task sends each bucket one compressed parcel of records. Before that it settles what it can on
 its own, so a record that fills a third of the corpus leaves each sender once. With more buckets
 than ``FAN_OUT``, parcels would shrink to single records, so they take several hops instead, each
-of which narrows down the bucket and settles again.
+of which narrows down the bucket.
 """
 
 from __future__ import annotations
@@ -39,9 +39,6 @@ _PARCELS = "bucket long, sender long, parcel binary"
 # Records that one sender holds at once, after the sender's number.
 Load = tuple[int, pa.RecordBatch]
 
-# A sender, its findings, and the records that have to travel on, if any.
-_Outcome = tuple[int, pa.RecordBatch, pa.RecordBatch | None]
-
 
 def bucket_count(spark: SparkSession, n_bytes: int) -> int:
     """How many buckets records of this total size need."""
@@ -56,11 +53,10 @@ def in_loads(records: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[Load]:
         held.append(batch)
         n_held += batch.nbytes
         if n_held >= n_bytes:
-            load, held, n_held = pa.concat_batches(held), [], 0
-            yield sender, load
-            sender += 1 << 32
+            yield sender, _drained(held)
+            sender, n_held = sender + (1 << 32), 0
     if held:
-        yield sender, pa.concat_batches(held)
+        yield sender, _drained(held)
 
 
 @dataclass(frozen=True)
@@ -69,7 +65,8 @@ class BucketExchange:
 
     ``route`` gives each record a 64-bit number; records with equal numbers meet. ``settle`` takes
     some records and returns its findings, with the columns ``findings``, and the records that
-    still have to meet the others. It sees records in the order of their senders.
+    still have to meet the others. It is called on each load, and then in each bucket, where
+    records arrive in the order of their senders.
     """
 
     route: Callable[[pa.RecordBatch], np.ndarray]
@@ -85,14 +82,21 @@ class BucketExchange:
             raise ValueError(f"{FAN_OUT.setting} must be at least 2")
 
         def send(width: int, batches: Batches) -> Batches:
-            loads = produce(batches)
-            return self._post(((sender, *self.settle(load)) for sender, load in loads), width)
+            for sender, load in produce(batches):
+                findings, load = self.settle(load)
+                yield from _forward(sender, findings)
+                yield from self._post(sender, load, width)
 
         def relay(width: int, batches: Batches) -> Batches:
-            return self._post(self._open(batches, bucket_bytes), width)
+            for (bucket, lane), arrivals in _opened(batches):
+                if bucket < 0:
+                    yield from (p for findings in arrivals for p in _forward(lane, findings))
+                else:
+                    yield from self._post(lane, pa.concat_batches(list(arrivals)), width)
 
         def receive(batches: Batches) -> Batches:
-            return (findings for _, findings, _ in self._open(batches, bucket_bytes))
+            for (bucket, _), arrivals in _opened(batches):
+                yield from arrivals if bucket < 0 else self._settle_all(arrivals, bucket_bytes)
 
         width = min(fan_out, n_buckets)
         parcels = rows.mapInArrow(partial(send, width), _PARCELS)
@@ -102,46 +106,55 @@ class BucketExchange:
             parcels = _delivered(lanes).mapInArrow(partial(relay, width), _PARCELS)
         return _delivered(parcels.withColumn("lane", F.lit(0))).mapInArrow(receive, self.findings)
 
-    def _post(self, outcomes: Iterable[_Outcome], width: int) -> Batches:
-        """Parcel records out to ``width`` buckets. Findings ride along in negative buckets."""
-        for sender, findings, records in outcomes:
-            parcels = {}
-            if findings.num_rows:
-                parcels[-1 - TaskContext.get().partitionId()] = _pack(findings)
-            if records is not None:
-                shares = (scramble(self.route(records)) >> np.uint64(33)).astype(np.int64)
-                buckets = (shares * width >> 31).astype(np.min_scalar_type(width))
-                order = np.argsort(buckets, kind="stable")
-                for start, length in zip(*runs(buckets[order])):
-                    members = order[start : start + length]
-                    parcels[int(buckets[members[0]])] = _pack(records.take(members))
-            if parcels:
-                senders, contents = [sender] * len(parcels), list(parcels.values())
-                yield pa.record_batch({"bucket": [*parcels], "sender": senders, "parcel": contents})
-
-    def _open(self, batches: Batches, bucket_bytes: int) -> Iterator[_Outcome]:
-        """Settle one bucket after the other, an overfull one in several steps."""
-        parcels = (
-            parcel
-            for batch in batches
-            for parcel in zip(batch["bucket"].tolist(), batch["lane"].tolist(), batch["parcel"])
-        )
-        for (bucket, lane), group in groupby(parcels, itemgetter(0, 1)):
-            arrivals = (_unpack(content) for _, _, content in group)
-            if bucket < 0:
-                yield from ((lane, findings, None) for findings in arrivals)
-                continue
-            held, n_unsettled = [], 0
-            for records in arrivals:
-                held.append(records)
-                n_unsettled += records.nbytes
-                if n_unsettled > max(2 * bucket_bytes, held[0].nbytes):
-                    findings, left = self.settle(pa.concat_batches(held))
-                    held, n_unsettled = [left], 0
-                    yield lane, findings, None
-            load = pa.concat_batches(held)
-            held.clear()
-            yield lane, *self.settle(load)
+    def _post(self, sender: int, records: pa.RecordBatch, width: int) -> Batches:
+        """Parcel records out to ``width`` buckets, which are ranges of their scrambled routes."""
+        shares = (scramble(self.route(records)) >> np.uint64(33)).astype(np.int64)
+        buckets = (shares * width >> 31).astype(np.min_scalar_type(width))
+        order = np.argsort(buckets, kind="stable")
+        groups = (order[start : start + n] for start, n in zip(*runs(buckets[order])))
+        return _parcels(sender, {int(buckets[at[0]]): _pack(records.take(at)) for at in groups})
+
+    def _settle_all(self, arrivals: Batches, bucket_bytes: int) -> Batches:
+        """The findings of one bucket. An overfull one is settled in several steps."""
+        held, n_unsettled = [], 0
+        for records in arrivals:
+            held.append(records)
+            n_unsettled += records.nbytes
+            if n_unsettled > max(2 * bucket_bytes, held[0].nbytes):
+                findings, left = self.settle(_drained(held))
+                held, n_unsettled = [left], 0
+                yield findings
+        yield self.settle(_drained(held))[0]
+
+
+def _drained(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Unite the batches and empty the list, so that their memory is free again."""
+    united = pa.concat_batches(held)
+    held.clear()
+    return united
+
+
+def _forward(sender: int, findings: pa.RecordBatch) -> Batches:
+    """Findings ride along with the records, in negative buckets."""
+    bucket = -1 - TaskContext.get().partitionId()
+    return _parcels(sender, {bucket: _pack(findings)} if findings.num_rows else {})
+
+
+def _parcels(sender: int, contents: dict[int, bytes]) -> Batches:
+    if contents:
+        columns = [list(contents), [sender] * len(contents), list(contents.values())]
+        yield pa.record_batch(columns, ["bucket", "sender", "parcel"])
+
+
+def _opened(batches: Batches) -> Iterator[tuple[tuple[int, int], Batches]]:
+    """The contents of delivered parcels, by bucket and lane."""
+    parcels = (
+        parcel
+        for batch in batches
+        for parcel in zip(batch["bucket"].tolist(), batch["lane"].tolist(), batch["parcel"])
+    )
+    for address, group in groupby(parcels, itemgetter(0, 1)):
+        yield address, (_unpack(content) for _, _, content in group)
 
 
 def _delivered(parcels: DataFrame) -> DataFrame:
