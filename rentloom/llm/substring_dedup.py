@@ -48,8 +48,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     if window < 1:
         raise ValueError("window must be at least 1")
     spans = _repeated_spans(identified(docs).where(F.isnotnull("doc_id")), window)
+    found = materialize(span_lists(spans, "removed_spans"), free_shuffles=True)
     listed = F.coalesce("removed_spans", F.array().cast(SPAN_LIST))
-    marked = attach(docs, span_lists(spans, "removed_spans")).withColumn("removed_spans", listed)
+    marked = attach(docs, found).withColumn("removed_spans", listed)
     cut = text_udf(_cut_out, "n_words long, kept_text string")("text", "removed_spans")
     return marked.withColumns({"n_words": cut.n_words, "kept_text": cut.kept_text})
 
