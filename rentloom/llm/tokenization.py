@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from itertools import islice
+import re
+import string
 from pathlib import Path
 
 import numpy as np
@@ -13,19 +14,19 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rentloom.llm.arrays import Batches, offsets_of, ranges
-from rentloom.llm.words import Words, binary_array, sliced
+from rentloom.llm.word_memo import memo_per_worker
+from rentloom.llm.words import Words, sliced
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 # How a piece's ``ids`` are stored.
 ID_TYPE = np.dtype("<u4")
 
-# Each Python worker remembers the ids of this many words, in about 150 MB.
-_MAX_REMEMBERED_WORDS = 1_000_000
-_MAX_REMEMBERED_LENGTH = 32
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
-_WORDS_PER_CALL = 256
-_SPACING_PROBE = "Two  words,\nit's\ta 12 test. "
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_LATIN_WORD = re.compile(f"[{_LATIN_LETTERS}]+")
+_PROBE = f"Two  words,\nit's\ta 12 test. {_LATIN_LETTERS}; a{'b'.join(string.punctuation)} "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,7 +41,8 @@ def tokenize_in_pieces(
 
     Returns ``doc_id``, ``piece`` from 0, ``start`` within the document, ``length`` and ``ids``, for
     ``numpy.frombuffer(ids, ID_TYPE)``. The tokenizer is a ``tokenizers`` JSON file, which the
-    executors need not have. It must ignore spacing, which lets each distinct word be encoded once.
+    executors need not have. Each distinct word is encoded once, so one whose ids depend on the
+    spacing between words is refused.
 
     A null or empty text gives one piece with the end id alone. Texts of any length are read whole.
     Every row is tokenized, whatever its id and however often it repeats. Other columns are
@@ -49,15 +51,12 @@ def tokenize_in_pieces(
     if max_length < 1:
         raise ValueError("max_length must be at least 1")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    _WordEncoder(definition).check_spacing()
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    marks = _WordEncoder(definition).separable_marks()
+    memo = memo_per_worker(docs.sparkSession, _WordEncoder, definition=definition)
 
     def cut(batches: Batches) -> Batches:
-        # A worker keeps a broadcast value between tasks, and with it the words that it has learnt.
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = _WordEncoder(shared.value["definition"])
         for batch in sliced(batches):
-            ids, bounds = shared.value["encoder"].encode(batch["text"])
+            ids, bounds = memo().apply(_split_at_marks(batch["text"], marks))
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             n_pieces = -(-sizes // max_length)
             rows = np.repeat(np.arange(len(sizes)), n_pieces)
@@ -69,7 +68,7 @@ def tokenize_in_pieces(
                     "piece": piece.astype(np.int32),
                     "start": piece * max_length,
                     "length": length,
-                    "ids": binary_array(ids, offsets_of(length)),
+                    "ids": _binary_array(ids, offsets_of(length)),
                 }
             )
 
@@ -78,52 +77,51 @@ def tokenize_in_pieces(
 
 
 class _WordEncoder:
-    """A tokenizer that is asked about each distinct word once."""
+    """The ids of a word.
+
+    Most of a tokenizer's time goes into normalizing and splitting. A run of Latin letters needs no
+    splitting and is normalized letter by letter, so it goes straight to the tokenizer's model.
+    """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-
-    def check_spacing(self) -> None:
-        def ids_of(text: str) -> list[int]:
-            return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-        if ids_of(_SPACING_PROBE) != [i for word in _SPACING_PROBE.split() for i in ids_of(word)]:
-            raise ValueError("the tokenizer's ids depend on the white space between words")
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets of the texts among them."""
-        words = Words.of(texts)
-        numbers, vocabulary = words.numbered()
-        encoded = self._look_up(vocabulary.to_numpy(zero_copy_only=False))
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        n_ids = sizes[numbers]
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[ranges(offsets_of(sizes)[numbers], n_ids)]
-        return ids, offsets_of(n_ids)[words.bounds]
-
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(encoded) if ids is None]
-        if len(self._known) + len(missing) > _MAX_REMEMBERED_WORDS:
-            # Common words turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _MAX_REMEMBERED_WORDS // 2))
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            new = words[places].tolist()
-            for at, word, ids in zip(places, new, self._encode_together(new)):
-                encoded[at] = ids
-                if len(word) <= _MAX_REMEMBERED_LENGTH:
-                    self._known[word] = ids
-        return encoded
-
-    def _encode_together(self, words: list[bytes]) -> list[bytes]:
-        """One call for many words takes half the time of a call for each."""
-        line = b" ".join(words).decode()
-        encoding = self._tokenizer.encode(line, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        word_starts = offsets_of(np.array([len(word) + 1 for word in line.split(" ")]))
-        token_starts = [start for start, _ in encoding.offsets]
-        cuts = (np.searchsorted(token_starts, word_starts) * ID_TYPE.itemsize).tolist()
-        return [ids[low:high] for low, high in zip(cuts, cuts[1:])]
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._merge = tokenizer.model.tokenize
+        self._spelling = {ord(letter): self._prepared(letter) for letter in _LATIN_LETTERS}
+
+    def __call__(self, word: bytes) -> list[int]:
+        text = word.decode()
+        if _LATIN_WORD.fullmatch(text):
+            return [token.id for token in self._merge(text.translate(self._spelling))]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def separable_marks(self) -> bytes:
+        """The punctuation that can be encoded apart from a letter before it."""
+        special = "".join(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
+        marks = "".join(mark for mark in string.punctuation if mark not in special).encode()
+        words = _split_at_marks(pa.array([_PROBE]), marks).spellings(slice(None))
+        if [token for word in words for token in self(word)] != self(_PROBE.encode()):
+            raise ValueError("the tokenizer must split words at white space and punctuation alone")
+        return marks
+
+    def _prepared(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(letter) if normalizer else letter
+        return splitter.pre_tokenize_str(normal)[0][0] if splitter else normal
+
+
+def _split_at_marks(texts: pa.Array, marks: bytes) -> Words:
+    """Words, cut wherever a mark follows a letter, which leaves far fewer distinct ones."""
+    words = Words.of(texts)
+    is_mark = words.data.tobytes().translate(bytes(byte in marks for byte in range(256)))
+    cuts = np.flatnonzero(np.frombuffer(is_mark, bool))
+    cuts = cuts[_IS_LETTER[words.data[cuts - 1]]]
+    in_word = words.starts.searchsorted(cuts) - 1
+    starts, ends = np.insert(words.starts, in_word + 1, cuts), np.insert(words.ends, in_word, cuts)
+    return Words(words.data, starts, ends, words.bounds + in_word.searchsorted(words.bounds))
+
+
+def _binary_array(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer((offsets * ids.itemsize).astype(np.int32)), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

@@ -11,16 +11,13 @@ import re
 from collections import deque
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from rentloom.llm.arrays import sums_between
+from rentloom.llm.word_memo import WordFunction, memo_per_worker
 from rentloom.llm.words import Words, text_udf
 
 COUNTS = ("n_words", "n_tokens", "n_unknown")
@@ -111,23 +108,25 @@ def count_word_pieces(docs: DataFrame, automaton: PieceAutomaton) -> DataFrame:
     counted alone, whatever its id and however often it repeats. The new columns replace any of the
     same name. An empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(automaton))
-    count = text_udf(partial(_count_texts, shared), ", ".join(f"{name} long" for name in COUNTS))
-    counts = count("text")
+    memo = memo_per_worker(docs.sparkSession, _stretch_counter, **vars(automaton))
+
+    def count_texts(texts: pa.Array) -> pa.Array:
+        stretches = Words.of(texts)
+        counts = memo().apply(stretches)[0].reshape(-1, len(COUNTS))
+        totals = [sums_between(column, stretches.bounds) for column in counts.T]
+        return pa.StructArray.from_arrays(totals, COUNTS)
+
+    counts = text_udf(count_texts, ", ".join(f"{name} long" for name in COUNTS))("text")
     return docs.withColumns({name: counts[name] for name in COUNTS})
 
 
-def _count_texts(shared: Broadcast, texts: pa.Array) -> pa.Array:
-    """Run the automaton once for each distinct stretch between white space."""
-    count, stretches = PieceAutomaton(**shared.value).count, Words.of(texts)
+def _stretch_counter(**automaton: list) -> WordFunction:
+    """The function that gives the ``COUNTS`` of a stretch of text between white space."""
+    count = PieceAutomaton(**automaton).count
 
     def counts_of(stretch: bytes) -> tuple[int, int, int]:
         sizes = list(map(count, _WORD.findall(stretch.decode(errors="replace"))))
         n_unknown = sizes.count(None)
         return len(sizes), sum(filter(None, sizes)) + n_unknown, n_unknown
 
-    numbers, distinct = stretches.numbered()
-    spellings = distinct.to_numpy(zero_copy_only=False)
-    table = np.fromiter(map(counts_of, spellings), (np.int64, len(COUNTS)), len(spellings))
-    totals = [sums_between(column[numbers], stretches.bounds) for column in table.T]
-    return pa.StructArray.from_arrays(totals, COUNTS)
+    return counts_of

@@ -13,14 +13,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from rentloom.llm.arrays import Batches, offsets_of, ranges, runs
+from rentloom.llm.arrays import Batches, changes, offsets_of, ranges, runs, scramble
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
 
 # A task works through whole texts in slices of about this size, which bounds its arrays.
 _SLICE_BYTES = 1 << 20
 
-_PHRASES_AT_ONCE = 1 << 16
+_PHRASES_AT_ONCE = 1 << 13
+
+# Masks that keep the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
+_LONG_MARK = 0xFF << 56
 
 
 def _slices(texts: pa.Array) -> Iterator[slice]:
@@ -51,12 +55,6 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(lines.buffers()[2], np.uint8, offsets[-1]), offsets
 
 
-def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The stretches of ``data`` between consecutive offsets as byte strings, without a copy."""
-    buffers = [None, pa.py_buffer((offsets * data.itemsize).astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
 @dataclass(frozen=True)
 class Words:
     """Word ``i`` is ``data[starts[i]:ends[i]]``. Those of text ``t`` start at ``bounds[t]``."""
@@ -91,18 +89,34 @@ class Words:
         n_windows = np.maximum(self.counts - width + 1, 0)
         return ranges(self.bounds[:-1], n_windows), np.repeat(np.arange(len(n_windows)), n_windows)
 
-    def numbered(self) -> tuple[np.ndarray, pa.Array]:
-        """Each word's place in the vocabulary of this batch, and that vocabulary."""
-        edges = np.append(np.column_stack((self.starts, self.ends)).ravel(), len(self.data))
-        words_and_gaps = binary_array(self.data, edges)
-        encoded = words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)).dictionary_encode()
-        return encoded.indices.to_numpy(), encoded.dictionary
-
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every batch."""
-        ids, vocabulary = self.numbered()
-        spellings = vocabulary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[ids]
+        heads, tails, is_long = self.halves()
+        tails[is_long] = [xxhash.xxh3_64_intdigest(word) for word in self.spellings(is_long)]
+        return hash_halves(heads, tails)
+
+    def numbered(self) -> tuple[np.ndarray, np.ndarray]:
+        """Number the distinct words: each word's number, and for each number one such word."""
+        heads, tails, is_long = self.halves()
+        long_words: dict[bytes, int] = {}
+        tails[is_long] = [
+            long_words.setdefault(word, _LONG_MARK + len(long_words))
+            for word in self.spellings(is_long)
+        ]
+        hashes = hash_halves(heads, tails)
+        order = np.argsort(hashes)
+        is_new = changes(heads[order], tails[order])
+        if is_new.sum() > changes(hashes[order]).sum():
+            # Different words share a hash, so equal ones may not have come together.
+            order = np.lexsort((heads, tails))
+            is_new = changes(heads[order], tails[order])
+        numbers = np.empty(len(order), dtype=np.int32)
+        numbers[order] = np.cumsum(is_new) - 1
+        return numbers, order[is_new]
+
+    def spellings(self, which: np.ndarray | slice) -> list[bytes]:
+        data, edges = self.data.tobytes(), (self.starts[which].tolist(), self.ends[which].tolist())
+        return [data[start:end] for start, end in zip(*edges)]
 
     def phrases(self, firsts: np.ndarray, lengths: np.ndarray) -> Iterator[list[bytes]]:
         """Stretches of words, each joined by single spaces, in lists of bounded length."""
@@ -117,3 +131,15 @@ class Words:
             part = slice(at, at + _PHRASES_AT_ONCE)
             lows, highs = offsets[firsts[part]], offsets[firsts[part] + lengths[part]] - 1
             yield [joined[low:high] for low, high in zip(lows.tolist(), highs.tolist())]
+
+    def halves(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's bytes and length in two numbers, and which words are too long for that."""
+        eights = np.ndarray(len(self.data) + 8, "<u8", self.data.tobytes() + bytes(16), strides=1)
+        lengths = self.ends - self.starts
+        heads = eights[self.starts] & _FIRST_BYTES.take(lengths, mode="clip")
+        tails = eights[self.starts + 8] & _FIRST_BYTES.take(lengths - 8, mode="clip")
+        return heads, tails | lengths.view(np.uint64) << np.uint64(56), lengths > 15
+
+
+def hash_halves(heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
+    return scramble(scramble(heads) ^ tails)

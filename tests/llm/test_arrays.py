@@ -9,6 +9,8 @@ from rentloom.llm import arrays
 from rentloom.llm.words import Words
 from tests.llm.corpora import words_of
 
+TEXTS = st.lists(st.sampled_from([*"ab é\x00 \n\t\r", "seven77", "eight888"])).map("".join)
+
 
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 2), max_size=40), st.integers(1, 14))
@@ -25,14 +27,21 @@ def test_sliding_windows_agree_with_slices(values, width):
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text("ab é\x00 \n\t\r"), min_size=1, max_size=6))
+@given(st.lists(st.none() | TEXTS, min_size=1, max_size=6))
 def test_words_are_the_runs_between_white_space(texts):
     words = Words.of(pa.array(["skipped", *texts])[1:])
     expected = [word.encode() for text in texts for word in words_of(text)]
-    ids, vocabulary = words.numbered()
-    assert vocabulary.take(ids).to_pylist() == expected
+    numbers, examples = words.numbered()
+    assert words.spellings(examples[numbers]) == expected
+    assert len(examples) == len(set(expected)) == len(set(words.hashes()))
     assert words.counts.tolist() == [len(words_of(text)) for text in texts]
 
     firsts, _ = words.windows(2)
     pairs = [pair for some in words.phrases(firsts, np.full(len(firsts), 2)) for pair in some]
     assert pairs == [b" ".join(expected[first : first + 2]) for first in firsts]
+
+
+def test_words_are_numbered_exactly_even_if_all_hashes_collide(monkeypatch):
+    monkeypatch.setattr("rentloom.llm.words.hash_halves", lambda heads, _: np.zeros_like(heads))
+    numbers, _ = Words.of(pa.array(["a b a c b"])).numbered()
+    assert numbers.tolist() == [0, 1, 0, 2, 1]

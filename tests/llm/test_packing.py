@@ -75,7 +75,7 @@ def test_the_plan_does_not_grow_with_the_corpus():
 
 def test_odd_documents_come_back_out_of_their_sequences(spark):
     rng = random.Random(1)
-    alphabet = [*"aZÉßİΣ'.,1 \n\x1c\x85 ́　\x00😀", "'s", "<|endoftext|>"]
+    alphabet = [*"aZÉßİΣ'.,1 \n\x1c\x85\xa0\u0301\u3000\x00😀", "'s", "<|endoftext|>"]
     rows = odd_documents() + [(1000 + i, "".join(rng.choices(alphabet, k=60))) for i in range(200)]
     pieces = tokenize_in_pieces(documents(spark, rows), tokenizer_file(VOCABULARY), 1, 256)
     placed = pack_pieces(pieces, 256)
