@@ -6,7 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -59,15 +58,29 @@ def is_repeated(values: np.ndarray) -> np.ndarray:
 
 
 def sort_windows(ids: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sort the windows ``ids[start:start + width]`` by their whole content.
+    """Sort the windows ``ids[start:start + width]`` so that exactly equal ones lie together.
 
-    Returns the order, and how many times each distinct window occurs along it.
+    Returns the order, and how many times each distinct window occurs along it. The order is that
+    of their hashes, unless different windows turn out to share one.
     """
     if not len(starts):
         return starts, starts
-    windows = sliding_window_view(ids, width)[starts].view(f"S{width * ids.itemsize}").ravel()
-    order = np.argsort(windows, kind="stable")
-    return order, runs(windows[order])[1]
+    whole = f"S{width * ids.itemsize}"
+    windows = np.ndarray(len(ids) - width + 1, whole, ids, strides=ids.itemsize)
+    hashes = (byte_hashes if ids.itemsize == 1 else window_hashes)(ids, width)[starts]
+    order = np.argsort(hashes)
+    is_new = changes(hashes[order])
+    alike = np.flatnonzero(~is_new)
+    if windows[starts[order[alike]]].tobytes() != windows[starts[order[alike - 1]]].tobytes():
+        order = np.argsort(windows[starts])
+        is_new = changes(windows[starts[order]])
+    return order, np.diff(np.flatnonzero(is_new), append=len(order))
+
+
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The stretches of ``data`` between consecutive offsets as byte strings, without a copy."""
+    buffers = [None, pa.py_buffer((offsets * data.itemsize).astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -90,6 +103,18 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
+def byte_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """Like :func:`window_hashes` for bytes, but faster for reading eight of them at a time."""
+    if not 8 <= width <= len(data):
+        return window_hashes(data, width)
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1).copy()
+    hashes = eights[width - 8 :] * np.uint64(HASH_BASE)
+    for offset in range(0, width - 8, 8):
+        hashes += eights[offset : offset + len(hashes)]
+        hashes *= np.uint64(HASH_BASE)
+    return hashes
+
+
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of every window of ``width`` consecutive values."""
     covered = 1

@@ -63,13 +63,13 @@ def in_loads(records: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[Load]:
 class BucketExchange:
     """What to do with records.
 
-    ``route`` gives each record a 64-bit number; records with equal numbers meet. ``settle`` takes
-    some records and returns its findings, with the columns ``findings``, and the records that
-    still have to meet the others. It is called on each load, and then in each bucket, where
-    records arrive in the order of their senders.
+    Records meet if they are equal in the 64-bit column ``route``. ``settle`` takes some records and
+    returns its findings, with the columns ``findings``, and the records that still have to meet the
+    others. It is called on each load, and then in each bucket, where records arrive in the order
+    of their senders.
     """
 
-    route: Callable[[pa.RecordBatch], np.ndarray]
+    route: str
     settle: Callable[[pa.RecordBatch], tuple[pa.RecordBatch, pa.RecordBatch]]
     findings: str
 
@@ -108,7 +108,7 @@ class BucketExchange:
 
     def _post(self, sender: int, records: pa.RecordBatch, width: int) -> Batches:
         """Parcel records out to ``width`` buckets, which are ranges of their scrambled routes."""
-        shares = (scramble(self.route(records)) >> np.uint64(33)).astype(np.int64)
+        shares = (scramble(records[self.route].to_numpy()) >> np.uint64(33)).astype(np.int64)
         buckets = (shares * width >> 31).astype(np.min_scalar_type(width))
         order = np.argsort(buckets, kind="stable")
         groups = (order[start : start + n] for start, n in zip(*runs(buckets[order])))

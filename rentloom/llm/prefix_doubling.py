@@ -17,14 +17,15 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rentloom.llm import arrays
 from rentloom.llm.arrays import Batches
-from rentloom.llm.buckets import BucketExchange, Load, bucket_count
+from rentloom.llm.buckets import BucketExchange, Load
 from rentloom.llm.expressions import quotient
+from rentloom.llm.minimisers import NONE_HOT, plan_buckets, super_kmers
+from rentloom.llm.words import text_bytes
 from rentloom.sources.scratch import materialize
 
 # The first ranks come from comparing up to this many bytes directly.
@@ -38,6 +39,7 @@ _BLOCK_BITS = 8
 
 _RUNS_AT_ONCE = 4096
 _UNIQUE = np.iinfo(np.int64).max
+_RANK_COLUMNS = ["position", "length", "rank"]
 _RANKS = "position long, length long, rank long"
 
 
@@ -75,38 +77,53 @@ def repeated_positions(strings: DataFrame, depth: int) -> DataFrame:
 
 
 def _first_ranks(strings: DataFrame, depth: int) -> DataFrame:
-    """Rank the positions by their first bytes. Shards are sent in order, so firsts come first."""
+    """Rank the positions by their first bytes, which travel as super-k-mers.
 
-    def prefixes(batches: Batches) -> Iterator[Load]:
+    Shards are sent in order, so a bucket sees the first occurrence of a prefix first.
+    """
+
+    def cut(batches: Batches, hot: np.ndarray) -> Iterator[tuple]:
         rows = (row for b in batches for row in zip(b["position"].tolist(), b["data"].tolist()))
         for shard, members in groupby(rows, lambda row: row[0] >> _SHARD_SHIFT):
-            positions, contents = zip(*members)
-            lengths = np.array([len(content) for content in contents])
-            counts = lengths - depth + 1
-            windows = sliding_window_view(np.frombuffer(b"".join(contents), np.uint8), depth)
-            heads = windows[arrays.ranges(arrays.offsets_of(lengths)[:-1], counts)]
-            buffers = [None, pa.py_buffer(heads)]
-            prefix = pa.Array.from_buffers(pa.binary(depth), len(heads), buffers)
-            position = arrays.ranges(np.array(positions), counts)
-            yield shard, pa.record_batch({"position": position, "prefix": prefix})
-
-    def route(records: pa.RecordBatch) -> np.ndarray:
-        prefix = records["prefix"]
-        data = np.ndarray((len(prefix), depth), "u1", prefix.buffers()[1], prefix.offset * depth)
-        return np.einsum("ij,j->i", data, arrays.scramble(np.arange(1, depth + 1)))
-
-    def settle(records: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-        positions = records["position"].to_numpy()
-        classes = records["prefix"].dictionary_encode().indices.to_numpy()
-        ranks, is_first = _rank_classes(positions, classes)
-        return ranks, records.filter(is_first)
-
-    spark = strings.sparkSession
-    n_positions = strings.agg(F.sum(F.length("data"))).first()[0] or 0
+            origins, contents = zip(*members)
+            data = np.frombuffer(b"".join(contents), np.uint8)
+            offsets = arrays.offsets_of(np.array([len(content) for content in contents]))
+            firsts = arrays.ranges(offsets[:-1], np.diff(offsets) - depth + 1)
+            hashes = partial(arrays.byte_hashes, data)
+            minimisers, at, n_windows = super_kmers(hashes, firsts, depth, depth // 2, hot)
+            starts = firsts[at]
+            shifts = (origins - offsets[:-1])[offsets.searchsorted(starts, "right") - 1]
+            yield shard, data, starts, starts + shifts, minimisers, n_windows + depth - 1
+
+    def loads(batches: Batches) -> Iterator[Load]:
+        for shard, data, starts, positions, minimisers, sizes in cut(batches, hot):
+            runs = arrays.binary_array(data[arrays.ranges(starts, sizes)], arrays.offsets_of(sizes))
+            yield shard, pa.record_batch({"position": positions, "route": minimisers, "data": runs})
+
     shards = strings.select("position", "data").repartition(F.shiftright("position", _SHARD_SHIFT))
-    n_buckets = bucket_count(spark, n_positions * (depth + 8))
-    exchange = BucketExchange(route, settle, _RANKS)
-    return exchange.run(shards.sortWithinPartitions("position"), prefixes, n_buckets)
+    shards = shards.sortWithinPartitions("position")
+    n_buckets, hot = plan_buckets(shards, lambda rows: (one[-2:] for one in cut(rows, NONE_HOT)))
+    exchange = BucketExchange("route", partial(_rank_prefixes, depth=depth), _RANKS)
+    return exchange.run(shards, loads, n_buckets)
+
+
+def _rank_prefixes(records: pa.RecordBatch, depth: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The ranks among these super-k-mers, and those with the first occurrence of a prefix."""
+    position, route = arrays.columns(records, "position", "route")
+    rivals = np.flatnonzero(arrays.is_repeated(route))
+    encoded = records["data"].take(rivals).dictionary_encode()
+    data, offsets = text_bytes(encoded.dictionary)
+    n_prefixes, kinds = np.diff(offsets) - depth, encoded.indices.to_numpy()
+    firsts = arrays.ranges(offsets[:-1], n_prefixes)
+    order, counts = arrays.sort_windows(data, firsts, depth)
+    classes = np.empty(len(data), dtype=np.int32)
+    classes[firsts[order]] = np.repeat(np.arange(len(counts)), counts)
+
+    classes = classes[arrays.ranges(offsets[kinds], n_prefixes[kinds])]
+    ranks, leads = _rank_runs(position[rivals], n_prefixes[kinds], classes)
+    is_open = np.ones(records.num_rows, dtype=bool)
+    is_open[rivals] = leads
+    return ranks, records.filter(is_open)
 
 
 def _paired(ranks: DataFrame, offset: int) -> DataFrame:
@@ -124,7 +141,7 @@ def _paired(ranks: DataFrame, offset: int) -> DataFrame:
         starts, lengths = arrays.runs(at - np.arange(len(at)), first - at, block, gap)
         pairs = pa.record_batch(
             [at[starts] + base, lengths, first[starts], second[starts]],
-            names=["position", "length", "rank", "next_rank"],
+            names=[*_RANK_COLUMNS, "next_rank"],
         )
         in_order = pairs.take(np.lexsort((gap[starts], block[starts])))
         found = [pa.table(part) for parts in _rerank([in_order]) for part in parts]
@@ -162,19 +179,26 @@ def _rerank(batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]
             position, length, rank, next_rank = arrays.columns(pairs, *pairs.column_names)
             key = np.cumsum(arrays.changes(rank >> _BLOCK_BITS, next_rank - rank))
             classes = arrays.ranges((key << _BLOCK_BITS) + rank % (1 << _BLOCK_BITS), length)
-            ranks, is_first = _rank_classes(arrays.ranges(position, length), classes)
-            leads = np.logical_or.reduceat(is_first, arrays.offsets_of(length)[:-1])
+            ranks, leads = _rank_runs(position, length, classes)
             carried = [pairs.filter(leads & (key == key[-1]))]
             yield ranks, new.filter(leads[-new.num_rows :])
 
 
-def _rank_classes(positions: np.ndarray, classes: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
-    """Runs of ranks for the positions that are not alone in their class, and which are first."""
-    sizes = np.bincount(classes)
+def _rank_runs(
+    starts: np.ndarray, lengths: np.ndarray, classes: np.ndarray
+) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Rank runs of positions by the first position in each one's class.
+
+    Returns the ranks of the positions that are not alone, and marks the runs that hold a first.
+    """
+    positions, sizes = arrays.ranges(starts, lengths), np.bincount(classes)
     firsts = np.full(len(sizes), _UNIQUE)
     np.minimum.at(firsts, classes, positions)
-    ranks, is_shared = firsts[classes], sizes[classes] > 1
-    position, rank = positions[is_shared], ranks[is_shared]
-    starts, lengths = arrays.runs(position - np.arange(len(position)), rank - position)
-    found = pa.record_batch({"position": position[starts], "length": lengths, "rank": rank[starts]})
-    return found, ranks == positions
+    behind, is_shared = positions - firsts.take(classes), (sizes > 1).take(classes)
+    run_starts = arrays.offsets_of(lengths)[:-1]
+    is_cut = arrays.changes(behind, is_shared)
+    is_cut[run_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    position, length = positions[cuts], np.diff(cuts, append=len(positions))
+    ranks = pa.record_batch([position, length, position - behind[cuts]], _RANK_COLUMNS)
+    return ranks.filter(is_shared[cuts]), np.logical_or.reduceat(behind == 0, run_starts)

@@ -1,15 +1,14 @@
 """Remove passages that an earlier document already holds, by super-k-mer partitioning.
 
-A window's minimiser is the smallest hash among its short phrases, so equal windows have equal
-minimisers. Consecutive windows that share one form a super-k-mer, which travels to the minimiser's
-bucket as a single string. There the windows are sorted by their words, so hashes only ever decide
-where a window goes, never whether it repeats (Deorowicz et al., 2015).
+Consecutive windows of words that share a minimiser travel to that minimiser's bucket as one string.
+There the windows are sorted by their words and counted, so hashes only ever decide where a window
+goes, never whether it repeats.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +17,12 @@ from pyspark.sql import functions as F
 
 from rentloom.llm import arrays
 from rentloom.llm.arrays import Batches
-from rentloom.llm.buckets import BUCKET_BYTES, BucketExchange, Load, bucket_count, in_loads
+from rentloom.llm.buckets import BUCKET_BYTES, BucketExchange, in_loads
 from rentloom.llm.documents import KEY, SPAN_LIST, SPANS, attach, identified, span_lists, spans_in
+from rentloom.llm.minimisers import NONE_HOT, plan_buckets, super_kmers
 from rentloom.llm.words import WHITESPACE, Words, sliced, text_udf
 from rentloom.sources.scratch import materialize
 
-# Bounds the list of hot minimisers that every task gets, to 8 MiB. Any further ones just make
-# their buckets larger than planned.
-_MAX_HOT_MINIMISERS = 1 << 20
-
-# What a super-k-mer takes besides its words.
-_RECORD_BYTES = 28
-
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     """Cut out each word in a run of ``window`` words that a smaller ``doc_id`` also has.
@@ -45,8 +38,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     Repeats within one document, or among rows of one id, are kept. A row with a null id is left
     alone and removes nothing from others. An empty table gives an empty result.
     """
-    if window < 1:
-        raise ValueError("window must be at least 1")
+    if window < 2:
+        raise ValueError("window must be at least 2")
     spans = _repeated_spans(identified(docs).where(F.isnotnull("doc_id")), window)
     found = materialize(span_lists(spans, "removed_spans"), free_shuffles=True)
     listed = F.coalesce("removed_spans", F.array().cast(SPAN_LIST))
@@ -55,89 +48,52 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     return marked.withColumns({"n_words": cut.n_words, "kept_text": cut.kept_text})
 
 
-@dataclass(frozen=True)
-class _SuperKmers:
-    """Cuts texts into super-k-mers and counts their windows.
-
-    A window whose minimiser is ``hot`` takes the hash of all its words as its minimiser instead.
-    That spreads the many contexts of a common phrase over all buckets.
-    """
-
-    window: int
-    hot: np.ndarray = field(default_factory=lambda: np.empty(0, dtype=np.int64))
-
-    def _locate(self, words: Words) -> tuple[np.ndarray, ...]:
+def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
+    def locate(words: Words, hot: np.ndarray) -> tuple[np.ndarray, ...]:
         """The minimiser, text, first word and number of words of each super-k-mer."""
-        hashes, phrase = words.hashes(), max(self.window // 3, 1)
-        firsts, texts = words.windows(self.window)
-        phrases = arrays.window_hashes(hashes, phrase)
-        minimisers = arrays.window_minima(phrases, self.window - phrase + 1).view(np.int64)[firsts]
-        starts, lengths = arrays.runs(minimisers, texts)
-        is_hot = np.isin(minimisers[starts], self.hot)
-        if is_hot.any():
-            alone = arrays.ranges(starts[is_hot], lengths[is_hot])
-            whole = arrays.window_hashes(hashes, self.window).view(np.int64)
-            minimisers[alone] = whole[firsts[alone]]
-            starts, lengths = arrays.runs(minimisers, texts)
-        return minimisers[starts], texts[starts], firsts[starts], lengths + self.window - 1
-
-    def weigh(self, batches: Batches) -> Batches:
-        """The bytes bound for each minimiser that a slice repeats, and under null all bytes."""
+        firsts, rows = words.windows(window)
+        hashes = partial(arrays.window_hashes, words.hashes())
+        minimisers, at, n_windows = super_kmers(hashes, firsts, window, max(window // 3, 1), hot)
+        return minimisers, rows[at], firsts[at], n_windows + window - 1
+
+    def weigh(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for docs in sliced(batches):
             words = Words.of(docs["text"])
-            minimisers, _, firsts, lengths = self._locate(words)
-            sizes = words.ends[firsts + lengths - 1] - words.starts[firsts] + _RECORD_BYTES
-            weights = pa.record_batch({"minimiser": minimisers, "n_bytes": sizes})
-            yield weights.filter(arrays.is_repeated(minimisers))
-            yield pa.record_batch([[None], [sizes.sum()]], schema=weights.schema)
+            minimisers, _, firsts, lengths = locate(words, NONE_HOT)
+            yield minimisers, words.ends[firsts + lengths - 1] - words.starts[firsts]
 
-    def cut(self, batches: Batches) -> Batches:
+    def cut(batches: Batches) -> Batches:
         for docs in sliced(batches):
             words = Words.of(docs["text"])
-            minimisers, texts, firsts, lengths = self._locate(words)
-            places = docs.select(KEY).take(texts)
-            places = places.append_column("start", pa.array(firsts - words.bounds[texts], "int32"))
+            minimisers, rows, firsts, lengths = locate(words, hot)
+            places = spans_in(docs, rows, firsts - words.bounds[rows], lengths).drop_columns("end")
             places = places.append_column("minimiser", pa.array(minimisers))
             for phrases in words.phrases(firsts, lengths):
                 yield places[: len(phrases)].append_column("words", pa.array(phrases, pa.binary()))
                 places = places[len(phrases) :]
 
-    def count(self, records: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-        """The spans that a smaller id holds too, and the super-k-mers with any other window."""
-        rivals = np.flatnonzero(arrays.is_repeated(records["minimiser"].to_numpy()))
-        words = Words.of(records["words"].take(rivals))
-        firsts, texts = words.windows(self.window)
-        order, counts = arrays.sort_windows(words.numbered()[0], firsts, self.window)
-        ids = records["doc_id"].to_numpy()[rivals[texts[order]]]
-        earliest = np.minimum.reduceat(ids, arrays.offsets_of(counts)[:-1])
-        later = np.sort(order[ids > np.repeat(earliest, counts)])
-
-        starts, n_windows = arrays.runs(later - np.arange(len(later)), texts[later])
-        firsts, texts = firsts[later[starts]], texts[later[starts]]
-        start = records["start"].to_numpy()[rivals[texts]] + firsts - words.bounds[texts]
-        n_words = n_windows + self.window - 1
-        is_open = np.ones(records.num_rows, dtype=bool)
-        is_open[rivals[texts[n_words == words.counts[texts]]]] = False
-        return spans_in(records, rivals[texts], start, n_words), records.filter(is_open)
-
-
-def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
-    """A first pass sizes the buckets and finds the minimisers that would fill one on their own."""
-    spark, plain = texts.sparkSession, _SuperKmers(window)
-    weights = texts.select("text").mapInArrow(plain.weigh, "minimiser long, n_bytes long")
-    totals = materialize(weights.groupBy("minimiser").agg(F.sum("n_bytes").alias("n_bytes")))
-    n_bytes = totals.agg(F.max("n_bytes")).first()[0] or 0
-    n_buckets = bucket_count(spark, n_bytes)
-    heavy = totals.where(F.isnotnull("minimiser") & (F.col("n_bytes") > n_bytes / n_buckets))
-    heaviest = heavy.orderBy(F.desc("n_bytes")).limit(min(n_buckets, _MAX_HOT_MINIMISERS))
-    super_kmers = replace(plain, hot=heaviest.toArrow()["minimiser"].to_numpy())
-    load_bytes = BUCKET_BYTES.of(spark)
-
-    def produce(batches: Batches) -> Iterator[Load]:
-        return in_loads(super_kmers.cut(batches), load_bytes)
-
-    exchange = BucketExchange(lambda some: some["minimiser"].to_numpy(), super_kmers.count, SPANS)
-    return exchange.run(texts, produce, n_buckets)
+    n_buckets, hot = plan_buckets(texts.select("text"), weigh)
+    load_bytes = BUCKET_BYTES.of(texts.sparkSession)
+    exchange = BucketExchange("minimiser", partial(_count_windows, window=window), SPANS)
+    return exchange.run(texts, lambda batches: in_loads(cut(batches), load_bytes), n_buckets)
+
+
+def _count_windows(records: pa.RecordBatch, window: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The spans that a smaller id holds too, and the super-k-mers with any other window."""
+    rivals = np.flatnonzero(arrays.is_repeated(records["minimiser"].to_numpy()))
+    words = Words.of(records["words"].take(rivals))
+    firsts, texts = words.windows(window)
+    order, counts = arrays.sort_windows(words.numbered()[0], firsts, window)
+    ids = records["doc_id"].to_numpy()[rivals[texts[order]]]
+    earliest = np.minimum.reduceat(ids, arrays.offsets_of(counts)[:-1])
+    later = np.sort(order[ids > np.repeat(earliest, counts)])
+
+    starts, n_windows = arrays.runs(firsts[later] - np.arange(len(later)))
+    firsts, texts, n_words = firsts[later[starts]], texts[later[starts]], n_windows + window - 1
+    start = records["start"].to_numpy()[rivals[texts]] + firsts - words.bounds[texts]
+    is_open = np.ones(records.num_rows, dtype=bool)
+    is_open[rivals[texts[n_words == words.counts[texts]]]] = False
+    return spans_in(records, rivals[texts], start, n_words), records.filter(is_open)
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -25,7 +25,7 @@ from rentloom.operators.ordered import BEFORE, Running, with_running
 from rentloom.sources.scratch import materialize
 
 # Long texts are fingerprinted and ranked in overlapping pieces of this many windows.
-_PIECE_WINDOWS = 1 << 16
+_PIECE_WINDOWS = 1 << 15
 
 _MAX_FINGERPRINTED_BYTES = 32
 _FINGERPRINT_RECORD_BYTES = 28
@@ -45,8 +45,8 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 100) -> DataFrame:
     one document; different texts of one id are ordered by their checksums. A row with a null id
     is left alone and removes nothing from others. An empty table gives an empty result.
     """
-    if not 1 <= min_length <= _PIECE_WINDOWS:
-        raise ValueError(f"min_length must be between 1 and {_PIECE_WINDOWS}")
+    if not 2 <= min_length <= _PIECE_WINDOWS:
+        raise ValueError(f"min_length must be between 2 and {_PIECE_WINDOWS}")
     n_bytes = F.octet_length(documents.text_or_empty())
     can_repeat = F.isnotnull("doc_id") & (n_bytes >= min_length)
     texts = documents.identified(docs).where(can_repeat)
@@ -79,41 +79,44 @@ def _shared_regions(texts: DataFrame, n_bytes: int, min_length: int) -> DataFram
     gram = min((min_length + 1) // 2, _MAX_FINGERPRINTED_BYTES)
 
     def produce(batches: Batches) -> Iterator[Load]:
-        found = (some for docs in sliced(batches) for some in _winnow(docs, min_length, gram))
-        return in_loads(found, load_bytes)
+        return in_loads((_winnow(docs, min_length, gram) for docs in sliced(batches)), load_bytes)
 
     def settle(records: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-        distinct = np.unique_all(records["fingerprint"].to_numpy())
-        shared = records.filter(distinct.counts[distinct.inverse_indices] > 1)
-        return shared.drop_columns("fingerprint"), records.take(np.sort(distinct.indices))
+        fingerprints = records["fingerprint"].to_numpy()
+        is_shared = arrays.is_repeated(fingerprints)
+        travels, shared = ~is_shared, np.flatnonzero(is_shared)
+        travels[shared[np.unique(fingerprints[shared], return_index=True)[1]]] = True
+        return records.drop_columns("fingerprint").filter(is_shared), records.filter(travels)
 
     n_fingerprints = 2 * n_bytes // (min_length - gram + 2)
     n_buckets = bucket_count(spark, n_fingerprints * _FINGERPRINT_RECORD_BYTES)
-    exchange = BucketExchange(lambda records: records["fingerprint"].to_numpy(), settle, SPANS)
+    exchange = BucketExchange("fingerprint", settle, SPANS)
     # In a fixed order, a task that is run again settles and sends the same records as before.
     return documents.merge_spans(exchange.run(texts.sortWithinPartitions(KEY), produce, n_buckets))
 
 
-def _winnow(docs: pa.RecordBatch, min_length: int, gram: int) -> Batches:
+def _winnow(docs: pa.RecordBatch, min_length: int, gram: int) -> pa.RecordBatch:
     """One span for each run of windows whose smallest hash of ``gram`` bytes is at one place."""
     data, offsets = text_bytes(docs["text"])
     stops = offsets[1:] - min_length
     limits = np.concatenate((offsets, stops))
-    place_bits = np.uint64(2 * _PIECE_WINDOWS - 1)
+    places = np.arange(2 * _PIECE_WINDOWS, dtype=np.uint32)
+    found = []
     for first in range(0, len(data) - min_length, _PIECE_WINDOWS):
-        hashes = arrays.window_hashes(data[first : first + _PIECE_WINDOWS + min_length - 1], gram)
-        placed = (hashes & ~place_bits) | np.arange(len(hashes), dtype=np.uint64)
+        hashes = arrays.byte_hashes(data[first : first + _PIECE_WINDOWS + min_length - 1], gram)
+        # With a hash's leading bits above its place, a minimum also tells where it was found.
+        placed = (hashes.view("<u4")[1::2] & ~places[-1]) | places[: len(hashes)]
         smallest = arrays.window_minima(placed, min_length - gram + 1)
-        last = first + len(smallest)
-        cuts = np.union1d(first + arrays.runs(smallest)[0], np.clip(limits, first, last))
+        is_cut = np.append(arrays.changes(smallest), True)
+        is_cut[np.clip(limits - first, 0, len(smallest))] = True
+        cuts = first + np.flatnonzero(is_cut)
         rows = np.searchsorted(offsets, cuts[:-1], side="right") - 1
         is_whole = cuts[:-1] < stops[rows]
         starts, ends, rows = cuts[:-1][is_whole], cuts[1:][is_whole], rows[is_whole]
-        spans = documents.spans_in(
-            docs, rows, starts - offsets[rows], ends - starts + min_length - 1
-        )
-        fingerprints = hashes[smallest[starts - first] & place_bits]
-        yield spans.append_column("fingerprint", pa.array(fingerprints))
+        found.append((rows, starts, ends, hashes[smallest[starts - first] & places[-1]]))
+    rows, starts, ends, fingerprints = map(np.concatenate, zip(*found))
+    spans = documents.spans_in(docs, rows, starts - offsets[rows], ends - starts + min_length - 1)
+    return spans.append_column("fingerprint", pa.array(fingerprints))
 
 
 def _cut_pieces(texts: DataFrame, regions: DataFrame, min_length: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rentloom.llm.arrays import Batches, offsets_of, ranges
+from rentloom.llm.arrays import Batches, binary_array, offsets_of, ranges
 from rentloom.llm.word_memo import memo_per_worker
 from rentloom.llm.words import Words, sliced
 
@@ -68,7 +68,7 @@ def tokenize_in_pieces(
                     "piece": piece.astype(np.int32),
                     "start": piece * max_length,
                     "length": length,
-                    "ids": _binary_array(ids, offsets_of(length)),
+                    "ids": binary_array(ids, offsets_of(length)),
                 }
             )
 
@@ -120,8 +120,3 @@ def _split_at_marks(texts: pa.Array, marks: bytes) -> Words:
     in_word = words.starts.searchsorted(cuts) - 1
     starts, ends = np.insert(words.starts, in_word + 1, cuts), np.insert(words.ends, in_word, cuts)
     return Words(words.data, starts, ends, words.bounds + in_word.searchsorted(words.bounds))
-
-
-def _binary_array(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer((offsets * ids.itemsize).astype(np.int32)), pa.py_buffer(ids)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

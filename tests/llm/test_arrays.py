@@ -45,3 +45,9 @@ def test_words_are_numbered_exactly_even_if_all_hashes_collide(monkeypatch):
     monkeypatch.setattr("rentloom.llm.words.hash_halves", lambda heads, _: np.zeros_like(heads))
     numbers, _ = Words.of(pa.array(["a b a c b"])).numbered()
     assert numbers.tolist() == [0, 1, 0, 2, 1]
+
+
+def test_windows_are_counted_exactly_even_if_all_hashes_collide(monkeypatch):
+    monkeypatch.setattr(arrays, "window_hashes", lambda ids, width: np.zeros(len(ids)))
+    order, counts = arrays.sort_windows(np.array([1, 2, 1, 2, 3]), np.arange(4), 2)
+    assert (sorted(order[:2]), counts.tolist()) == ([0, 2], [2, 1, 1])
