@@ -92,7 +92,8 @@ def test_odd_documents_come_back_out_of_their_sequences(spark):
 def test_a_very_common_length_and_impossible_ones(spark):
     lengths = [3] * 10_000 + [7] * 50 + [None, 0, 11]
     rows = [(i, 0, length, "mine", "mine") for i, length in enumerate(lengths)]
-    pieces = small_table(spark, rows, "doc_id long, piece int, length int, offset string, salt string")
+    schema = "doc_id long, piece int, length int, offset string, salt string"
+    pieces = small_table(spark, rows, schema)
     placed = tuples(pack_pieces(pieces, 10), "sequence_id", "offset", "length", "salt")
     assert [row[2:] for row in placed if row[0] is None] == [(n, "mine") for n in (0, 11, None)]
     used = fills((row[:3] for row in placed if row[0] is not None), 10)

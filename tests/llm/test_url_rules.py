@@ -79,9 +79,9 @@ def test_the_index_finds_what_trying_every_rule_finds(spark, broadcast_bytes):
 
 
 def test_a_rule_is_indexed_under_its_rarest_whole_token(spark):
-    patterns = {"||shop.com/cart^": "cart", "||shop.com/cart": "shop", "^new^com^": "new", "a*b": ""}
+    patterns = {"||shop.com/buy^": "buy", "||shop.com/buy": "shop", "^new^com^": "new", "a*b": ""}
     rules = small_table(spark, [(pattern, "block", 0) for pattern in patterns], RULES)
-    counts = small_table(spark, [("com", 90), ("shop", 9), ("cart", 2)], "token string, count long")
+    counts = small_table(spark, [("com", 90), ("shop", 9), ("buy", 2)], "token string, count long")
     assert dict(tuples(index_rules(rules, counts).rows, "pattern", "token")) == patterns
 
 
