@@ -68,7 +68,7 @@ def save_fitted(spark: SparkSession, fitted: Any, path: str) -> None:
 
 
 def is_saved(spark: SparkSession, path: str) -> bool:
-    return files.exists(spark, f"{path}/{MANIFEST}")
+    return files.try_read_json(spark, f"{path}/{MANIFEST}") is not None
 
 
 def load_fitted(spark: SparkSession, path: str, kind: type[Fitted]) -> Fitted:

@@ -29,7 +29,7 @@ def keep_plausible(listings: DataFrame, window: tuple[date, date] = PLAUSIBLE_DA
 def plausible_tables(spark: SparkSession, data: Source) -> Tables:
     """The input tables as modelling sees them: without implausibly dated training listings."""
     tables = open_tables(spark, data)
-    return tables.with_train(keep_plausible(tables.train))
+    return tables.narrowed(train_raw=keep_plausible(tables.train))
 
 
 def parse_availability(spark: SparkSession, data: Source) -> DataFrame:

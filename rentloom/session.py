@@ -20,7 +20,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Preparation alone generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Sizes are measured through listener events, which a full queue would drop.
+    # Sizes arrive through listener events, and take a second pass if a full queue drops them.
     "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     # The streams remember every message id, which must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -37,15 +37,20 @@ def write_in_order(
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    multi_line: bool = True,
+    infer_types: bool = False,
 ) -> DataFrame:
-    """Read headered CSV, failing on a malformed record. Without a schema every column is text.
+    """Read headered CSV, failing on a malformed record.
 
+    Without a schema every column is text, unless ``infer_types`` asks for a pass to find better.
     A file whose values may hold line breaks cannot be split between tasks, so turn ``multi_line``
     off where they cannot.
     """
     reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
-    return reader.csv(path, schema=schema, header=True, mode="FAILFAST")
+    return reader.csv(path, schema=schema, header=True, mode="FAILFAST", inferSchema=infer_types)
 
 
 def null_if_marked(text: Column) -> Column:

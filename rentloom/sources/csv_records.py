@@ -12,24 +12,41 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import DoubleType, NumericType, StringType, StructField, StructType
 
+from rentloom.functions.literals import array_literal
 from rentloom.functions.numeric import finite
 from rentloom.operators.lookup import Lookup
 from rentloom.operators.ordered import BEFORE, Running, with_running
-from rentloom.sources.csv_files import null_if_marked
+from rentloom.sources import files
+from rentloom.sources.csv_files import null_if_marked, read_csv
 from rentloom.sources.scratch import checkpoint, materialize
 
 OK, BAD_SHAPE, BAD_NUMBER = "ok", "bad_shape", "bad_number"
 
+# The columns that put the rows of :func:`read_table` in the order of the files.
+FILE_ORDER = ("_file_name", "_line_no")
+
 # The quantifiers are possessive, so matching takes linear time and no stack.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 _STARTS_INSIDE_QUOTES = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\z'
+_QUOTED_STRETCH = r'"[^"]*+"?'
 _DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
 
+def fields_of(line: Column, n_fields: int | None = None) -> Column:
+    """A record's fields without their quotes, or null for broken quoting or another count."""
+    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(_is_record(line, n_fields), F.transform(raw, _unquote))
+
+
+def as_number(text: Column) -> Column:
+    """The value of a finite decimal number, which may have spaces around it; else null."""
+    return finite(F.when(text.rlike(_DECIMAL_NUMBER), text.cast("double")))
+
+
 def parse_records(df: DataFrame, column: str, schema: StructType) -> DataFrame:
     """Add a ``status`` and the schema's text and floating-point fields, read from ``column``.
 
@@ -38,16 +55,13 @@ def parse_records(df: DataFrame, column: str, schema: StructType) -> DataFrame:
     that is 'ok' has values.
     """
     line = F.col(column)
-    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    values = F.transform(F.transform(raw, _unquote), null_if_marked)
-    split = df.withColumn("_fields", F.when(_is_record(line, len(schema)), values))
+    split = df.withColumn("_fields", F.transform(fields_of(line, len(schema)), null_if_marked))
 
     typed, unreadable = {}, []
     for position, field in enumerate(schema):
         typed[field.name] = text = F.get("_fields", position)
         if isinstance(field.dataType, NumericType):
-            number = F.when(text.rlike(_DECIMAL_NUMBER), text.cast(field.dataType))
-            typed[field.name] = finite(number)
+            typed[field.name] = as_number(text).cast(field.dataType)
             unreadable.append(text.isNotNull() & F.isnull(field.name))
 
     status = (
@@ -61,21 +75,27 @@ def parse_records(df: DataFrame, column: str, schema: StructType) -> DataFrame:
     return checked.select(*df.columns, "status", *accepted)
 
 
-def read_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
     """Read a folder of CSV files as ``line_id``, ``file_name``, ``line_no`` and ``line``.
 
-    A record with line breaks inside its quotes becomes one row, numbered by its first line. A line
-    that is a sound record by itself is never taken for part of another. Large files are split
-    between tasks.
+    A file in a subfolder is named by its path below ``folder``. A record with line breaks inside
+    its quotes becomes one row, numbered by its first line. A line that is a sound record of the
+    schema by itself is never taken for part of another. Large files are split between tasks.
     """
+    # Spark gives the path as a URI, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    below = F.regexp_extract(path, rf"(?s)\Q{files.absolute(spark, folder)}\E/(.*)", 1)
     lines = spark.read.text(folder, lineSep="\n").select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name"),
+        F.when(below == "", path).otherwise(below).alias("file_name"),
         F.col("_metadata.file_block_start"),
         _without_return(F.col("value")).alias("line"),
         F.col("value").endswith("\r").alias("had_return"),
     )
-    text = materialize(parse_records(lines, "line", schema).drop(*schema.names))
+    if schema is None:
+        text = materialize(lines.withColumn("status", F.lit(BAD_SHAPE)))
+    else:
+        text = materialize(parse_records(lines, "line", schema).drop(*schema.names))
 
     # Ids are consecutive within a block of a file, so one offset per block numbers all lines.
     block = ["file_name", "file_block_start"]
@@ -90,10 +110,39 @@ def read_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFram
     numbered = numbered.select("line_id", "file_name", line_no, "line", "had_return", "status")
     sound = numbered.where(F.col("status") == OK).drop("had_return", "status")
     fragments = numbered.where(F.col("status") != OK).drop("status")
-    return sound.unionByName(_join_fragments(fragments, len(schema)))
+    return sound.unionByName(_join_fragments(fragments, schema and len(schema)))
+
+
+def read_table(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """Read CSV files with one and the same header as text columns, followed by ``FILE_ORDER``.
+
+    Large files are split between tasks, and a malformed record fails the job. The declared
+    columns get their missing-value markers nulled, and the numeric ones among them help to tell a
+    record from a line inside quotes.
+    """
+    names = read_csv(spark, path, multi_line=False).columns
+    numeric = {field.name for field in declared if isinstance(field.dataType, NumericType)}
+    kinds = (DoubleType() if name in numeric else StringType() for name in names)
+    layout = StructType([StructField(f"_field_{at}", kind) for at, kind in enumerate(kinds)])
+
+    fields, is_header = fields_of(F.col("line"), len(names)), F.col("line_no") == 1
+    complaint = F.format_string("%s is malformed in line %d", "file_name", "line_no")
+    is_sound = F.when(is_header, fields == array_literal(names, "string")).otherwise(True)
+    checked = F.coalesce(F.when(is_sound, fields), F.raise_error(complaint))
+    record = F.explode(F.filter(F.array(checked), lambda _: ~is_header)).alias("fields")
+    lines = read_lines(spark, path, layout).where(F.col("line") != "")
+
+    def value(at: int) -> Column:
+        text = F.get("fields", at)
+        return null_if_marked(text) if names[at] in declared.names else text
+
+    records = lines.select("file_name", "line_no", record)
+    return records.select(*map(value, range(len(names))), "file_name", "line_no").toDF(
+        *names, *FILE_ORDER
+    )
 
 
-def _join_fragments(fragments: DataFrame, n_fields: int) -> DataFrame:
+def _join_fragments(fragments: DataFrame, n_fields: int | None) -> DataFrame:
     """Join the runs of lines that together form a record, and leave the other lines as they are."""
     line, line_no = F.col("line"), F.col("line_no")
     is_unbalanced = F.regexp_count(line, F.lit('"')) % 2 == 1
@@ -107,9 +156,13 @@ def _join_fragments(fragments: DataFrame, n_fields: int) -> DataFrame:
         .drop("previous")
     )
 
-    # Only a gapless run that ends by closing its quotes is gathered, so a group is one record.
+    # A run is gathered only once it is known to be one record: gapless, closed and of right width.
     run = ["file_name", "start"]
     is_closed = F.max(F.when(closes, line_no)) == F.col("start") + F.count("*") - 1
+    if n_fields is not None:
+        as_opened = F.when(line_no == F.col("start"), line).otherwise(F.concat(F.lit('"'), line))
+        n_commas = F.regexp_count(F.regexp_replace(as_opened, _QUOTED_STRETCH, ""), F.lit(","))
+        is_closed &= F.sum(n_commas) == n_fields - 1
     closed = runs.groupBy(*run).agg(is_closed.alias("is_closed")).where("is_closed")
     as_written = F.when(F.col("had_return"), F.concat(line, F.lit("\r"))).otherwise(line)
     in_order = F.sort_array(F.collect_list(F.struct(line_no, as_written.alias("line"))))["line"]
@@ -124,8 +177,9 @@ def _join_fragments(fragments: DataFrame, n_fields: int) -> DataFrame:
     return leftovers.unionByName(records.withColumnRenamed("start", "line_no"))
 
 
-def _is_record(line: Column, n_fields: int) -> Column:
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}+\z")
+def _is_record(line: Column, n_fields: int | None) -> Column:
+    repeats = "*" if n_fields is None else f"{{{n_fields - 1}}}"
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){repeats}+\z")
 
 
 def _without_return(line: Column) -> Column:

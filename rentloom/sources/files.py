@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark's own success marker will not do, because a cluster can switch it off.
 _COMPLETE_MARKER = "_COMPLETE"
@@ -21,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path from its file system's root, without scheme and authority."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
 def is_same(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are spellings of the same place."""
     located = (_locate(spark, path) for path in (first, second))
@@ -53,15 +60,31 @@ def usage(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when files are added to a table, or it is rewritten or moved."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return f"{status.getPath().toString()} {usage(spark, path)} {status.getModificationTime()}"
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write a small JSON document, such as a manifest, replacing an earlier one."""
+    """Write a small JSON document, such as a manifest. An earlier one holds until it is done."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
+    _, draft = _locate(spark, f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft)
     try:
         stream.write(json.dumps(document, indent=2).encode())
     finally:
         stream.close()
 
+    # Unlike a file system's own rename, that of a file context may replace its target.
+    option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(option, 1)
+    overwrite[0] = option.OVERWRITE
+    contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    context = contexts.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(file_system.makeQualified(draft), file_system.makeQualified(location), overwrite)
+
 
 def read_json(spark: SparkSession, path: str) -> Any:
     file_system, location = _locate(spark, path)
@@ -74,8 +97,16 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def try_read_json(spark: SparkSession, path: str) -> Any:
+    """The document, or None if it is absent or was cut off."""
+    try:
+        return read_json(spark, path)
+    except (FileNotFoundError, json.JSONDecodeError):
+        return None
+
+
 class OwnFolder:
-    """A folder that this run has just created: the only kind that the library ever removes."""
+    """A folder that this run has just created, and so may remove."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -89,3 +120,15 @@ class OwnFolder:
 
     def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._location)
+
+
+class OwnCheckpoint:
+    """A checkpoint that this run has just written, and so may remove."""
+
+    def __init__(self, df: DataFrame):
+        self.rows = df.checkpoint()
+        path = self.rows._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        self._file_system, self._location = _locate(df.sparkSession, path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)

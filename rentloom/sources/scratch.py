@@ -6,7 +6,7 @@ import logging
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +58,25 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def rolling_checkpoint() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`checkpoint` for loops. Each result is valid until the next, or the block's end."""
+    written: list[files.OwnCheckpoint] = []
+
+    def advance(df: DataFrame) -> DataFrame:
+        shared_folder(df.sparkSession)
+        written.append(files.OwnCheckpoint(df))
+        if len(written) > 1:
+            written.pop(0).remove()
+        return written[0].rows
+
+    try:
+        yield advance
+    finally:
+        for last in written:
+            last.remove()
+
+
 def materialize(df: DataFrame, free_shuffles: bool = False) -> DataFrame:
     """Compute ``df`` now into Parquet. Best for large results whose readers need few columns.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from rentloom import schema
 from rentloom.functions.numeric import finite
 from rentloom.operators.ordered import with_ordinal
 from rentloom.sources import files
-from rentloom.sources.csv_files import null_if_marked, read_csv
+from rentloom.sources.csv_records import FILE_ORDER, read_table
 from rentloom.sources.scratch import materialize
 
 TRAIN, TEST = "train", "test"
@@ -45,7 +46,8 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str | None = None, **frames: DataFrame):
         self.spark = spark
         self.data_dir = data_dir
-        self._frames = {name: conform(frame, name) for name, frame in frames.items()}
+        self.given = {name: conform(frame, name) for name, frame in frames.items()}
+        self._frames = dict(self.given)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -65,18 +67,29 @@ class Tables:
         """Train and test listings together, tagged by ``split``. Test rows have a null rent."""
         return stack(self.train, self.test)
 
-    def with_train(self, train: DataFrame) -> Tables:
-        """These tables, with rows taken from ``self.train`` as the training listings."""
+    def narrowed(self, **frames: DataFrame) -> Tables:
+        """These tables, with some replaced by rows that were derived from them."""
         narrowed = Tables(self.spark, self.data_dir)
-        narrowed._frames = {**self._frames, "train_raw": train}
+        narrowed.given, narrowed._frames = self.given | frames, self._frames | frames
         return narrowed
 
+    def fingerprint(self, name: str) -> str:
+        """A text that stays the same only if the table does. A DataFrame cannot promise that."""
+        if name in self.given:
+            return uuid.uuid4().hex
+        return files.fingerprint(self.spark, self._path(name))
+
     def _read(self, name: str) -> DataFrame:
+        path = self._path(name)
+        if path.endswith(".csv"):
+            return _read_csv_table(self.spark, path, name)
+        return conform(self.spark.read.parquet(path), name)
+
+    def _path(self, name: str) -> str:
         parquet, csv = (f"{self.data_dir}/{name}.{suffix}" for suffix in ("parquet", "csv"))
-        if files.exists(self.spark, parquet):
-            return conform(self.spark.read.parquet(parquet), name)
-        if files.exists(self.spark, csv):
-            return _read_csv_table(self.spark, csv, name)
+        for path in (parquet, csv):
+            if files.exists(self.spark, path):
+                return path
         raise FileNotFoundError(f"neither {parquet} nor {csv} exists")
 
 
@@ -138,11 +151,8 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 def _read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Parse a CSV table once into Parquet. Listings without ids are numbered in file order."""
-    text = read_csv(spark, path)
-    if SCHEMAS[name][0] == schema.LISTING_ID and "listing_id" not in text.columns:
-        order = {"_file": F.input_file_name(), "_position": F.monotonically_increasing_id()}
-        numbered = with_ordinal(text.withColumns(order), list(order), name="listing_id")
-        text = numbered.select(F.col("listing_id").cast("string"), *text.columns)
-    present = [column for column in SCHEMAS[name].names if column in text.columns]
-    values = text.withColumns({column: null_if_marked(F.col(column)) for column in present})
-    return materialize(conform(values, name))
+    text = read_table(spark, path, SCHEMAS[name])
+    columns = text.drop(*FILE_ORDER).columns
+    if SCHEMAS[name][0] == schema.LISTING_ID and "listing_id" not in columns:
+        text, columns = with_ordinal(text, FILE_ORDER, name="listing_id"), ["listing_id", *columns]
+    return materialize(conform(text.select(*(f"`{column}`" for column in columns)), name))

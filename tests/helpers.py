@@ -76,8 +76,9 @@ def settings(spark: SparkSession, values: Mapping[Limit | str, object]) -> Itera
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                database.register(path.stem, pq.read_table(path))
         return database.sql(statement).to_arrow_table()
 
 

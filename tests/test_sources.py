@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from rentloom.limits import BROADCAST_BYTES
 from rentloom.plans.deliveries import export_listings_csv, ingest_csv_folder, ingest_listing_csv
 from rentloom.schema import DELIVERED_LISTING
+from rentloom.sources import files
 from rentloom.sources.csv_files import read_csv, write_csv
 from rentloom.sources.csv_records import read_lines
 from rentloom.sources.keyed_table import KeyedTable
@@ -54,6 +55,47 @@ def test_a_csv_table_without_ids_is_numbered_in_file_order(spark, tmp_path):
     assert train[0]["energy_efficiency_class"] is None
 
 
+def test_a_csv_table_is_split_between_tasks_despite_its_line_breaks(spark, tmp_path):
+    records = [SOUND.replace("900", str(rent)).replace(", ", ",\n") for rent in range(200)]
+    (tmp_path / "train_raw.csv").write_text("\n".join([HEADER, *records]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
+        train = rows_of(Tables(spark, str(tmp_path)).train, "listing_id")
+    assert [row["y"] for row in train] == list(range(200))
+    assert {row["description"] for row in train} == {'1 room,\n"quiet"'}
+
+
+def test_a_malformed_csv_table_names_the_line(spark, tmp_path):
+    (tmp_path / "gazetteer.csv").write_text("place,lat,lon\na,1,2\nb,1\n")
+    with pytest.raises(Exception, match="gazetteer.csv is malformed in line 3"):
+        Tables(spark, str(tmp_path))["gazetteer"]
+
+
+def test_csv_types_are_inferred_on_request(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b,c\n1,1.5,x\n")
+    inferred = read_csv(spark, str(tmp_path), infer_types=True)
+    assert dict(inferred.dtypes) == {"a": "int", "b": "double", "c": "string"}
+
+
+def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path):
+    for day in (1, 2):
+        (tmp_path / f"day={day}").mkdir()
+        (tmp_path / f"day={day}/new +.csv").write_text(f"a,b\n{day},x\n")
+    read = rows_of(read_lines(spark, str(tmp_path), PAIR).where("line_no = 2"), "line")
+    assert [(row["file_name"], row["line"]) for row in read] == [
+        ("day=1/new +.csv", "1,x"),
+        ("day=2/new +.csv", "2,x"),
+    ]
+
+
+def test_a_document_outlives_a_failed_attempt_to_replace_it(spark, tmp_path):
+    path = str(tmp_path / "manifest.json")
+    for document in ("first", ["second"]):
+        files.write_json(spark, path, document)
+    with pytest.raises(TypeError):
+        files.write_json(spark, path, object())
+    assert files.read_json(spark, path) == ["second"]
+
+
 def test_an_absent_column_or_table_is_named(spark, market_dir, tmp_path):
     train = Tables(spark, market_dir).train
     with pytest.raises(MissingColumnsError, match="train_raw .* floor, zone"):
