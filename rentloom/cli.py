@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rentloom import plans, streaming
-from rentloom.models.boosting import ROUND_LIMIT
+from rentloom.models.boosting import ROUND_LIMIT, ROUNDS_PER_BLOCK
 from rentloom.plans.deliveries import ingest_csv_folder
 from rentloom.plans.end_to_end import PricingRun
 from rentloom.session import build_session
@@ -45,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "prepare":
         PricingRun(spark, args.output).prepare(args.data)
     elif args.command == "train":
-        PricingRun(spark, args.output).train(args.round_limit)
+        PricingRun(spark, args.output).train(args.round_limit, args.rounds_per_block)
     elif args.command == "price":
         PricingRun(spark, args.output).price()
     elif args.command == "ingest":
@@ -56,7 +56,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run_job(spark: SparkSession, job: Callable[..., DataFrame], args: argparse.Namespace) -> None:
     accepted = inspect.signature(job).parameters
-    options = {"output_dir": args.output, "round_limit": args.round_limit}
+    options = {
+        "output_dir": args.output,
+        "round_limit": args.round_limit,
+        "rounds_per_block": args.rounds_per_block,
+    }
     result = job(spark, args.data, **{k: v for k, v in options.items() if k in accepted})
     if args.output is not None and "output_dir" not in accepted:
         result = write_table(result, f"{args.output}/{args.job}")
@@ -94,4 +98,10 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
         command.add_argument(
             "--round-limit", type=int, default=ROUND_LIMIT, help="most boosting rounds per model"
         )
+        command.add_argument(
+            "--rounds-per-block",
+            type=int,
+            default=ROUNDS_PER_BLOCK,
+            help="trees grown on the same residuals; 1 is textbook boosting, and far slower",
+        )
     return parser

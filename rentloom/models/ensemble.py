@@ -66,10 +66,14 @@ class Ensemble:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Ensemble:
         features = files.read_json(spark, f"{path}/{_FEATURES_FILE}")
+        if features is None:
+            raise MalformedModelError(f"the model in {path} was only half saved")
         return cls.from_table(spark.read.schema(TREES).parquet(f"{path}/trees"), features)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the ``trees`` table and the feature names below ``path``."""
+        # The old names are voided first, so that a stop never pairs them with the new trees.
+        files.write_json(spark, f"{path}/{_FEATURES_FILE}", None)
         self.to_table(spark).coalesce(1).write.parquet(f"{path}/trees", mode="overwrite")
         files.write_json(spark, f"{path}/{_FEATURES_FILE}", self.features)
 
@@ -79,7 +83,14 @@ class Ensemble:
 
     def score(self, table: DataFrame) -> Column:
         """The raw score of each row of a wide feature table, whose columns are matched by name."""
-        return sum_of_trees(align(table, self.features), len(self.features), self.trees)
+        trees, n_features = self.trees, len(self.features)
+
+        @F.arrow_udf(DoubleType())
+        def raw_score(rows: pa.Array) -> pa.Array:
+            columns = as_columns(rows, n_features)
+            return pa.array(sum((tree.predict(columns) for tree in trees), np.zeros(len(rows))))
+
+        return raw_score(align(table, self.features))
 
     def _nodes(self, tree: Tree) -> list[Node]:
         def known(number: float) -> float | None:
@@ -97,18 +108,6 @@ class Ensemble:
         return nodes
 
 
-def sum_of_trees(features: Column | str, n_features: int, trees: Sequence[Tree]) -> Column:
-    """Evaluate trees on an array column. Each task scores its own rows, so nothing is shuffled."""
-    trees = tuple(trees)
-
-    @F.arrow_udf(DoubleType())
-    def raw_score(rows: pa.Array) -> pa.Array:
-        columns = as_columns(rows, n_features)
-        return pa.array(sum((tree.predict(columns) for tree in trees), np.zeros(len(rows))))
-
-    return raw_score(features)
-
-
 def compile_tree(nodes: Sequence[Node], positions: Mapping[Any, int]) -> Tree:
     """Turn a tree's nodes into arrays, or raise :class:`MalformedModelError`."""
     nodes = sorted(nodes, key=lambda node: node["node"] != 0)

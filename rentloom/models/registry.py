@@ -15,6 +15,7 @@ from rentloom.sources import files
 from rentloom.sources.tables import small_table
 
 _VERSION = "version-"
+_BEST_VERSION_FILE = "best_version.json"
 _RUNS = """
     run_id string, run_name string, params map<string, string>, val_mae double, signature string,
     model_name string, model_version int, is_best boolean
@@ -33,9 +34,10 @@ class Run:
 
 
 class ModelRegistry:
-    """Holds the ``runs`` table, ``models/<name>/version-N`` and the latest ``best_model``.
+    """Holds the ``runs`` table, ``models/<name>/version-N`` and a copy of the ``best_model``.
 
-    One search at a time may write to it.
+    Versions never change, and one small file names the best, so a search that stops halfway leaves
+    the earlier best in force. One search at a time may write to the folder.
     """
 
     def __init__(self, spark: SparkSession, path: str, model_name: str = "rent_model"):
@@ -52,6 +54,9 @@ class ModelRegistry:
         paths[f"{self._path}/best_model"] = best
         map_together(self._spark, lambda path: paths[path].model.save(self._spark, path), paths)
 
+        best_version = next(version for version, run in versions.items() if run is best)
+        files.write_json(self._spark, f"{self._path}/{_BEST_VERSION_FILE}", best_version)
+
         # The runs come last, so that none of them names a model that is not there.
         rows = [
             (
@@ -79,8 +84,8 @@ class ModelRegistry:
 
     def load(self, version: int | None = None) -> Ensemble:
         """A numbered version, or by default the best model of the latest search."""
-        path = f"{self._path}/best_model" if version is None else self._version_path(version)
-        return Ensemble.load(self._spark, path)
+        version = version or files.read_json(self._spark, f"{self._path}/{_BEST_VERSION_FILE}")
+        return Ensemble.load(self._spark, self._version_path(version))
 
     def _version_path(self, version: int) -> str:
         return f"{self._path}/models/{self._model_name}/{_VERSION}{version}"

@@ -51,3 +51,12 @@ def as_columns(rows: pa.Array, n_features: int) -> np.ndarray:
     """A batch of feature arrays as a matrix of features by rows, with NaN for null."""
     values = rows.flatten().to_numpy(zero_copy_only=False)
     return np.ascontiguousarray(values.reshape(len(rows), n_features).T)
+
+
+def sparse_as_columns(vectors: pa.StructArray, n_features: int) -> np.ndarray:
+    """A batch of sparse vectors as a matrix of features by rows."""
+    indices, values = vectors.field("indices"), vectors.field("values")
+    rows = np.repeat(np.arange(len(vectors)), indices.value_lengths())
+    columns = np.zeros((n_features, len(vectors)))
+    columns[indices.flatten().to_numpy(), rows] = values.flatten().to_numpy()
+    return columns

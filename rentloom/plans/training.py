@@ -9,7 +9,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentloom.models.boosting import ROUND_LIMIT, BoostingSettings, boost
+from rentloom.models.boosting import ROUND_LIMIT, ROUNDS_PER_BLOCK, BoostingSettings, boost
 from rentloom.models.columns import feature_names
 from rentloom.models.registry import ModelRegistry, Run
 from rentloom.models.training_set import TrainingSet
@@ -25,10 +25,6 @@ log = logging.getLogger(__name__)
 VALIDATION_SHARE = 0.2
 SEED = 42
 
-# The jobs that go from raw listings to a trained model in one call default to this short budget,
-# which answers in seconds. Pass ``ROUND_LIMIT``, as the command line does, for a model to deploy.
-SHORT_ROUND_LIMIT = 100
-
 # The settings that the search tries, from cautious to bold.
 TRIALS = (
     BoostingSettings(max_depth=4, learning_rate=0.02, row_share=0.8, column_share=0.8, l2=0.5),
@@ -91,6 +87,7 @@ def search_models(
     features_path: str,
     registry_dir: str,
     round_limit: int = ROUND_LIMIT,
+    rounds_per_block: int = ROUNDS_PER_BLOCK,
     trials: Sequence[BoostingSettings] = TRIALS,
 ) -> DataFrame:
     """Train every trial on written train features, record them all and save the best model.
@@ -102,7 +99,7 @@ def search_models(
     training_set = labelled.training_set()
 
     def run_trial(settings: BoostingSettings) -> Run:
-        settings = replace(settings, round_limit=round_limit)
+        settings = replace(settings, round_limit=round_limit, rounds_per_block=rounds_per_block)
         boosted = boost(training_set, root_rent(), settings)
         (val_mae,) = labelled.validation_errors(to_euros(boosted.model.score(labelled.table)))
         name = f"depth{settings.max_depth}_rate{settings.learning_rate}"
@@ -126,12 +123,13 @@ def train_rent_model(
     spark: SparkSession,
     data: Source,
     output_dir: str | None = None,
-    round_limit: int = SHORT_ROUND_LIMIT,
+    round_limit: int = ROUND_LIMIT,
+    rounds_per_block: int = ROUNDS_PER_BLOCK,
 ) -> DataFrame:
     """Write the train features, try three boosting settings on them and keep the best model."""
     folder = output_folder(spark, output_dir, "train_rent_model")
     features_path = prepare(spark, data, [TRAIN]).write(TRAIN, folder)
-    return search_models(spark, features_path, folder, round_limit)
+    return search_models(spark, features_path, folder, round_limit, rounds_per_block)
 
 
 def split_train_validation(spark: SparkSession, data: Source) -> DataFrame:

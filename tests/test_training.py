@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 import math
 import statistics
 
 import pytest
 
+from rentloom.cli import find_jobs
+from rentloom.models.baselines import RivalSettings
+from rentloom.models.boosting import BoostingSettings
 from rentloom.models.registry import ModelRegistry
 from rentloom.plans import end_to_end, experiments, explanation, pricing, training
 from rentloom.plans.availability import filter_availability_window
@@ -53,7 +57,7 @@ def market(spark, data_dir) -> Market:
 
 
 def test_the_search_records_every_trial_and_saves_the_best(spark, data_dir, market, tmp_path):
-    trials = rows_of(training.train_rent_model(spark, data_dir, str(tmp_path)), "trial")
+    trials = rows_of(training.train_rent_model(spark, data_dir, str(tmp_path), 100), "trial")
     market.assert_beaten_by(trials)
     assert [list(row.values())[:5] for row in trials] == [
         [1, 4, 0.02, 0.8, 0.8],
@@ -81,7 +85,10 @@ def test_a_stopped_run_resumes_with_its_model(spark, data_dir, market, tmp_path,
         patch.setattr(end_to_end, "price_features", fail)
         end_to_end.listings_to_prices(spark, data_dir, str(tmp_path), round_limit=50)
 
-    resumed = end_to_end.listings_to_prices(spark, "/no/such/input", str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.delattr(end_to_end, "preprocess_listings")
+        patch.delattr(end_to_end, "search_models")
+        resumed = end_to_end.listings_to_prices(spark, data_dir, str(tmp_path), round_limit=50)
     prices = rows_of(resumed, "listing_id")
     market.assert_plausible(prices)
     assert all(row["y_predicted"] % 50 == 0 for row in prices)
@@ -101,6 +108,30 @@ def test_a_stopped_run_resumes_with_its_model(spark, data_dir, market, tmp_path,
         run.price()
 
 
+def test_other_input_or_parameters_redo_their_stages(spark, tmp_path, monkeypatch):
+    ran, trials = [], spark.sql("SELECT 1 AS trial, true AS is_best")
+    for stage in ("preprocess_listings", "search_models", "price_features"):
+        monkeypatch.setattr(end_to_end, stage, lambda *_, s=stage, **__: ran.append(s) or trials)
+    monkeypatch.setattr(end_to_end.PricingRun, "prices", lambda run: None)
+
+    def n_stages_run(**parameters) -> int:
+        ran.clear()
+        end_to_end.listings_to_prices(spark, data_dir, str(tmp_path / "out"), **parameters)
+        return len(ran)
+
+    data_dir = write_tables(tmp_path / "data")
+    assert [n_stages_run(), n_stages_run(), n_stages_run(round_limit=7)] == [3, 0, 2]
+    write_tables(tmp_path / "data", test_raw=[{"listing_id": 1}])
+    assert n_stages_run(round_limit=7) == 3
+
+
+def test_every_training_job_defaults_to_the_full_budget():
+    parameters = (inspect.signature(job).parameters for job in find_jobs().values())
+    limits = [each["round_limit"].default for each in parameters if "round_limit" in each]
+    assert limits == [1000] * 11
+    assert {trial.patience for trial in (BoostingSettings(), *training.TRIALS)} == {50}
+
+
 def test_awkward_listings_are_all_priced(spark, awkward_dir):
     prices = rows_of(end_to_end.listings_to_prices(spark, awkward_dir, round_limit=5))
     assert len(prices) == len(read_rows(awkward_dir, "test_raw"))
@@ -178,7 +209,12 @@ def test_splitting_first_hides_the_validation_rows(spark, data_dir, market, monk
 def test_every_family_beats_the_mean_rent(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     market = Market(spark, data_dir)
-    *models, last = rows_of(experiments.compare_model_families(spark, data_dir, 50), "ordinal")
+    sizes = RivalSettings(forest_trees=20, forest_depth=9, booster_depth=3)
+    ranked = experiments.compare_model_families(spark, data_dir, 50, rival_settings=sizes)
+    *models, last = rows_of(ranked, "ordinal")
+    n_trees = {row["family"]: row["n_trees"] for row in models}
+    assert (n_trees["ridge"], n_trees["random_forest"]) == (0, 20)
+    assert 1 < n_trees["mllib_gbt"] <= 50 and 1 < n_trees["boosted_trees"] <= 50
     assert (last["family"], last["val_mae"]) == ("mean_rent", pytest.approx(market.mae_of_mean))
     assert len(models) == 6
     market.assert_beaten_by(models)
