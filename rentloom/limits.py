@@ -29,7 +29,8 @@ ROWS_PER_SLICE = Limit("spark.rentloom.rowsPerSlice", 2_000_000)
 # misspellings will get columns too.
 MIN_AMENITY_LISTINGS = Limit("spark.rentloom.minAmenityListings", 15)
 
-# The most values of one vocabulary that may be spread into columns of their own.
+# The most values of one vocabulary that are put into a plan. More are joined instead, and a job
+# that writes a column for each of them warns.
 MAX_COLUMNS = Limit("spark.rentloom.maxColumns", 10_000)
 
 # The most input that one batch of a stream takes on, so a backlog is worked off in steps.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -79,6 +80,12 @@ class TargetEncoder:
         groups = replace(totals, rows=totals.rows.select(column, MEAN, RATE))
         return cls(column, pool, groups, *overall)
 
+    @property
+    def entries(self) -> Lookup:
+        """The groups as :meth:`apply` attaches them, unless a caller has done so before."""
+        entry = F.struct(F.col(self.column).alias(GROUP), MEAN, RATE).alias("_encoding")
+        return replace(self.groups, rows=self.groups.rows.select(self.column, entry))
+
     def apply(
         self, df: DataFrame, group: str, mean: str, rate: str, fill_gaps: Column | bool = True
     ) -> DataFrame:
@@ -87,8 +94,6 @@ class TargetEncoder:
         Where ``fill_gaps`` holds, a group without a mean gets the overall mean target, and one
         without a rate the overall mean target divided by the overall mean size.
         """
-        entry = F.struct(F.col(self.column).alias(GROUP), MEAN, RATE).alias("_encoding")
-        entries = replace(self.groups, rows=self.groups.rows.select(self.column, entry))
         found = F.col("_encoding")
         has_rate = self.mean_target is not None and self.mean_size
         overall_rate = self.mean_target / self.mean_size if has_rate else None
@@ -102,7 +107,7 @@ class TargetEncoder:
             mean: encoded(MEAN, self.pool_mean, self.mean_target),
             rate: encoded(RATE, self.pool_rate, overall_rate),
         }
-        return entries.attach(df).withColumns(columns).drop("_encoding")
+        return self.entries.ensure_attached(df).withColumns(columns).drop("_encoding")
 
 
 @dataclass(frozen=True)
@@ -127,10 +132,8 @@ class Vocabulary:
     def by_frequency(self) -> list[str]:
         """The values, most frequent first and then by code point, to make columns from."""
         if not self.fits_columns:
-            raise ValueError(
-                f"{self.size} values are too many to give each a column; "
-                f"ask for a higher minimum count or raise {MAX_COLUMNS.setting}"
-            )
+            message = f"a column for each of {self.size} values is slow; raise the minimum count"
+            warnings.warn(message, stacklevel=2)
         entries = self.counts.rows.collect()
         return [entry[VALUE] for entry in sorted(entries, key=lambda e: (-e["n"], e[VALUE]))]
 
@@ -178,15 +181,18 @@ def with_indicators(df: DataFrame, tokens: Column, columns: Mapping[str, str]) -
     if not columns:
         return df
     positions = {token: position for position, token in enumerate(columns)}
-    masks = f"""transform(sequence(0, {(len(columns) - 1) // 64}), word -> aggregate(
-        _positions, 0L, (mask, at) -> if(at div 64 = word, mask | shiftleft(1L, at), mask)))"""
+    # The masks are listed, because Spark cannot hand nested lambdas on to a Python function.
+    masks = (
+        f"aggregate(_positions, 0L, (mask, at) -> mask | if(at div 64 = {word}, 1L << at, 0L))"
+        for word in range((len(columns) + 63) // 64)
+    )
     flags = (
         f"CAST(getbit(get(_masks, {at // 64}), {at % 64}) AS int) AS `{name}`"
         for at, name in enumerate(columns.values())
     )
     return (
         df.withColumn("_positions", F.transform(tokens, lambda t: ordinal_encode(t, positions)))
-        .withColumn("_masks", F.expr(masks))
+        .withColumn("_masks", F.array(*map(F.expr, masks)))
         .selectExpr("*", *flags)
         .drop("_positions", "_masks")
     )

@@ -33,6 +33,13 @@ class Imputer:
     def or_else(self, fallback: float | str | None) -> Imputer:
         return replace(self, fallback=fallback)
 
+    def entries(self, name: str) -> Lookup:
+        """A level as :meth:`apply` attaches it, unless a caller has done so before."""
+        level = self.levels[name]
+        # The struct tells an entry whose value is null from no entry at all.
+        entry = F.struct(FILL).alias(self._entry_column(name))
+        return replace(level, rows=level.rows.select(*level.keys, entry))
+
     def apply(
         self, df: DataFrame, source_column: str | None = None, where: Column | bool = True
     ) -> DataFrame:
@@ -43,18 +50,19 @@ class Imputer:
         own = F.col(self.column)
         stays = own.isNotNull() | ~F.lit(where)
         value, source = F.when(stays, own), F.when(stays, "own")
-        for name, level in self.levels.items():
-            # The struct tells an entry whose value is null from no entry at all.
-            entries = level.rows.select(*level.keys, F.struct(FILL).alias(f"_{name}_entry"))
-            df = replace(level, rows=entries).attach(df)
-            entry = F.col(f"_{name}_entry")
+        for name in self.levels:
+            df = self.entries(name).ensure_attached(df)
+            entry = F.col(self._entry_column(name))
             value = value.when(entry.isNotNull(), entry[FILL])
             source = source.when(entry.isNotNull(), name)
 
         filled = {self.column: value.otherwise(self.fallback)}
         if source_column is not None:
             filled[source_column] = source.otherwise(self.fallback_name)
-        return df.withColumns(filled).drop(*(f"_{name}_entry" for name in self.levels))
+        return df.withColumns(filled).drop(*map(self._entry_column, self.levels))
+
+    def _entry_column(self, level: str) -> str:
+        return f"_{self.column}_by_{level}"
 
 
 def fit_mean_cascade(df: DataFrame, column: str, levels: Sequence[str], default: float) -> Imputer:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,13 +17,42 @@ from rentloom.sources.scratch import checkpoint
 _HASH, _HOT, _SALT = "_key_hash", "_is_hot", "_salt"
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of some columns, null included, that would each overfill a shuffle partition.
+
+    There are fewer of them than partitions, so their hashes can be broadcast.
+    """
+
+    columns: tuple[str, ...]
+    hashes: DataFrame
+    partitions: int
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame, columns: Sequence[str]) -> HotKeys:
+        """Find them in a stored table that has each value's number of rows in ``n``."""
+        partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_rows = counts.agg(F.sum("n")).first()[0] or 0
+        hot = counts.where(F.col("n") > n_rows / partitions)
+        hashes = hot.select(F.xxhash64(*columns).alias(_HASH), F.lit(True).alias(_HOT))
+        return cls(tuple(columns), checkpoint(hashes.distinct()), partitions)
+
+    def mark(self, df: DataFrame) -> DataFrame:
+        hashed = df.withColumn(_HASH, F.xxhash64(*self.columns))
+        return hashed.join(F.broadcast(self.hashes), _HASH, "left").drop(_HASH)
+
+
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with at most one row per key, and an upper bound on its size."""
+    """A stored table of entries by key, and an upper bound on its size.
+
+    ``hot_keys``, which may cover just some of the keys, spares a shuffled join its count of them.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
     n_bytes: int
+    hot_keys: HotKeys | None = None
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str]) -> Lookup:
@@ -35,6 +64,11 @@ class Lookup:
     def fits_broadcast(self) -> bool:
         return self.n_bytes <= BROADCAST_BYTES.of(self.rows.sparkSession)
 
+    def merge(self, other: Lookup) -> Lookup:
+        """One lookup with the columns of two that have the same keys, to be attached at once."""
+        rows = self.rows.join(other.rows, list(self.keys), "full")
+        return replace(self, rows=rows, n_bytes=self.n_bytes + other.n_bytes)
+
     def attach(self, df: DataFrame) -> DataFrame:
         """Add the lookup's other columns to every row of ``df``; null and unseen keys get nulls.
 
@@ -43,29 +77,26 @@ class Lookup:
         """
         if self.fits_broadcast:
             return df.join(F.broadcast(self.rows), list(self.keys), "left")
-        return salted_left_join(df, self.rows, self.keys)
+        return salted_left_join(df, self.rows, self.keys, self.hot_keys)
 
+    def ensure_attached(self, df: DataFrame) -> DataFrame:
+        return df if set(self.rows.columns) <= set(df.columns) else self.attach(df)
 
-def salted_left_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join that spreads each hot key of ``df``, null included, over all partitions.
 
-    A key is hot if it alone would more than fill a shuffle partition. There are fewer such keys
-    than partitions, and only their lookup rows are replicated.
-    """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
-    counts = checkpoint(df.groupBy(key_hash.alias(_HASH)).count())
-    n_rows = counts.agg(F.sum("count")).first()[0] or 0
-    hot = counts.where(F.col("count") > n_rows / partitions).select(_HASH, F.lit(True).alias(_HOT))
-
-    def marked(side: DataFrame) -> DataFrame:
-        return side.withColumn(_HASH, key_hash).join(F.broadcast(hot), _HASH, "left").drop(_HASH)
+def salted_left_join(
+    df: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
+    """Left join that spreads each hot key of ``df`` over all partitions.
 
+    Only the lookup rows of those keys are replicated.
+    """
+    if hot is None:
+        hot = HotKeys.of_counts(checkpoint(df.groupBy(*keys).agg(F.count("*").alias("n"))), keys)
     # Salting by input partition also splits rows that are exact copies of each other.
-    one_salt = F.when(F.col(_HOT), F.spark_partition_id() % partitions).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(F.col(_HOT), partitions - 1).otherwise(0))
-    left = marked(df).withColumn(_SALT, one_salt).drop(_HOT)
-    right = marked(lookup).withColumn(_SALT, F.explode(every_salt)).drop(_HOT)
+    one_salt = F.when(F.col(_HOT), F.spark_partition_id() % hot.partitions).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(F.col(_HOT), hot.partitions - 1).otherwise(0))
+    left = hot.mark(df).withColumn(_SALT, one_salt).drop(_HOT)
+    right = hot.mark(lookup).withColumn(_SALT, F.explode(every_salt)).drop(_HOT)
     return left.join(right.hint("merge"), [*keys, _SALT], "left").drop(_SALT)
 
 

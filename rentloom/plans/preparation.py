@@ -46,16 +46,16 @@ class Prepared:
     preprocessor: Preprocessor
     distances: Lookup
 
-    def wide(self, split: str) -> DataFrame:
-        """One split's id, its rent if it has one, and a column for every feature."""
+    def wide(self, split: str, features: Sequence[str] | None = None) -> DataFrame:
+        """One split's id, its rent if it has one, and a column for these or else all features."""
         keep = ["listing_id", "y"] if split == TRAIN else ["listing_id"]
         rows = self.rows.where(F.col("split") == split)
-        return widen(rows, keep, self.preprocessor.feature_names)
+        return widen(rows, keep, self.preprocessor.feature_names if features is None else features)
 
-    def write(self, split: str, folder: str) -> str:
+    def write(self, split: str, folder: str, features: Sequence[str] | None = None) -> str:
         """Write one split's wide features as CSV below ``folder``, and return their path."""
         path = features_path(folder, split)
-        write_csv(self.wide(split), path)
+        write_csv(self.wide(split, features), path)
         return path
 
 

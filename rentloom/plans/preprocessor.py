@@ -13,27 +13,29 @@ from rentloom.functions.amenities import canonical_tokens
 from rentloom.functions.availability import is_available
 from rentloom.functions.descriptions import DESCRIPTION_FIELDS
 from rentloom.operators.aggregates import value_counts
-from rentloom.operators.encoding import TargetEncoder, Vocabulary
+from rentloom.operators.encoding import VALUE, TargetEncoder, Vocabulary
 from rentloom.operators.fitted import load_fitted, lookups_of, map_lookups, save_fitted
 from rentloom.operators.imputation import Imputer
-from rentloom.operators.lookup import Lookup, with_known
+from rentloom.operators.lookup import HotKeys, Lookup, with_known
 from rentloom.operators.sizing import spread
 from rentloom.parallel import run_together
 from rentloom.plans import imputation
 from rentloom.plans.amenities import fit_amenities
 from rentloom.plans.contract_types import fit_contract_types
 from rentloom.plans.features import (
+    AMENITY_PREFIX,
     COMPACT_COLUMNS,
+    CONTRACT_PREFIX,
     MODEL_INTERACTIONS,
+    NUMERIC_FEATURES,
     all_features,
     with_interactions,
 )
 from rentloom.plans.rooms import with_description_fields, with_repaired_rooms
 from rentloom.plans.zones import fit_zones, with_zone_encodings
-from rentloom.sources import files
-from rentloom.sources.scratch import materialize
-
-FEATURE_NAMES_FILE = "feature_names.json"
+from rentloom.sources.csv_files import write_csv
+from rentloom.sources.scratch import checkpoint, materialize
+from rentloom.sources.tables import small_table
 
 # When the zone lookups outgrow a broadcast, the entries of this many zones are still broadcast.
 BUSIEST_ZONES = 1000
@@ -119,9 +121,12 @@ class Preprocessor:
         return load_fitted(spark, path, cls)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Save the state and the ordered feature names. Loading needs no training rows."""
-        files.write_json(spark, f"{path}/{FEATURE_NAMES_FILE}", self.feature_names)
+        """Save the state, which loads without any training rows, and then ``feature_names``.
+
+        The names are a CSV list in order, for other readers; a loaded state derives its own.
+        """
         save_fitted(spark, replace(self, conditions_by_rent=None), path)
+        write_csv(self._feature_list(spark), f"{path}/feature_names")
 
     @property
     def feature_names(self) -> list[str]:
@@ -146,6 +151,18 @@ class Preprocessor:
         look_up = self._look_up if is_small else self._look_up_by_zone_size
         return look_up(rows, distances, is_training).select(*row_key, *keep, *COMPACT_COLUMNS)
 
+    def _feature_list(self, spark: SparkSession) -> DataFrame:
+        """:attr:`feature_names` as a sorted table, for vocabularies of any size."""
+        numeric = [(COMPACT_COLUMNS.index(name), 0, name) for name in NUMERIC_FEATURES]
+        names = small_table(spark, numeric, "place int, rank long, feature string")
+        for column, prefix, vocabulary, rank in (
+            ("amenities", AMENITY_PREFIX, self.amenities, -F.col("n")),
+            ("contract_type", CONTRACT_PREFIX, self.contract_types, F.lit(0)),
+        ):
+            place, name = F.lit(COMPACT_COLUMNS.index(column)), F.concat(F.lit(prefix), VALUE)
+            names = names.union(vocabulary.counts.rows.select(place, rank, name))
+        return names.orderBy(names.columns).select("feature")
+
     def _look_up_by_zone_size(
         self, rows: DataFrame, distances: Lookup, is_training: Column | bool
     ) -> DataFrame:
@@ -154,9 +171,11 @@ class Preprocessor:
         The busiest zones hold nearly all listings but few of the lookups' entries. Those entries
         are broadcast after all, and only the other zones' listings take the shuffled joins.
         """
-        sizes = value_counts(with_known(rows, ["zone"]), "zone")
-        top = sizes.orderBy(F.desc("n"), "zone").limit(BUSIEST_ZONES)
+        sizes = checkpoint(value_counts(rows, "zone"))
+        top = with_known(sizes, ["zone"]).orderBy(F.desc("n"), "zone").limit(BUSIEST_ZONES)
         busiest = Lookup.of(top.select("zone", F.lit(True).alias("_is_busy")), ["zone"])
+        if not busiest.fits_broadcast:
+            return self._look_up_shuffled(rows, sizes, distances, is_training)
 
         def of_busiest(lookup: Lookup) -> Lookup:
             if "zone" not in lookup.keys:
@@ -164,10 +183,33 @@ class Preprocessor:
             entries = busiest.attach(lookup.rows).where("_is_busy").drop("_is_busy")
             return Lookup.of(entries, lookup.keys)
 
-        marked = busiest.attach(rows)
-        busy, quiet = marked.where("_is_busy"), materialize(marked.where("_is_busy IS NULL"))
+        busy = busiest.attach(rows).where("_is_busy")
         busy = map_lookups(self, of_busiest)._look_up(busy, of_busiest(distances), is_training)
-        return busy.unionByName(self._look_up(quiet, distances, is_training))
+        quiet = (busiest.attach(table).where("_is_busy IS NULL") for table in (rows, sizes))
+        return busy.unionByName(self._look_up_shuffled(*quiet, distances, is_training))
+
+    def _look_up_shuffled(
+        self, rows: DataFrame, zone_sizes: DataFrame, distances: Lookup, is_training: Column | bool
+    ) -> DataFrame:
+        """Shuffle every listing once, for all that its zone decides. Only gaps need more joins."""
+        hot_zones = HotKeys.of_counts(zone_sizes, ["zone"])
+
+        def salted(lookup: Lookup) -> Lookup:
+            # A hot zone has an entry for every rent, which are too many to replicate.
+            is_by_zone = "zone" in lookup.keys and "y" not in lookup.keys
+            return replace(lookup, hot_keys=hot_zones) if is_by_zone else lookup
+
+        energy = self.energy.entries("zone")
+        by_zone = salted(energy.merge(self.zones.entries).merge(distances))
+        located = materialize(imputation.with_energy_score(by_zone.attach(rows)))
+
+        imputers = {name: part for name, part in vars(self).items() if isinstance(part, Imputer)}
+        has_gap = F.greatest(*(F.isnull(part.column) for part in imputers.values() if part.levels))
+        joinless = replace(self, **{n: replace(part, levels={}) for n, part in imputers.items()})
+        complete = located.where(~has_gap).drop(energy.rows.columns[-1])
+        return joinless._look_up(complete, distances, is_training).unionByName(
+            map_lookups(self, salted)._look_up(located.where(has_gap), distances, is_training)
+        )
 
     def _look_up(self, rows: DataFrame, distances: Lookup, is_training: Column | bool) -> DataFrame:
         rows = imputation.with_energy(rows, self.energy)
@@ -177,4 +219,4 @@ class Preprocessor:
         rows = rows.withColumn("conditions_encoded", codes.condition_code("conditions"))
         rows = imputation.with_floor_features(self.floor.apply(rows))
         rows = with_zone_encodings(self.fees.apply(rows), self.zones, is_training)
-        return with_interactions(distances.attach(rows), MODEL_INTERACTIONS)
+        return with_interactions(distances.ensure_attached(rows), MODEL_INTERACTIONS)

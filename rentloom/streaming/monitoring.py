@@ -21,7 +21,7 @@ from rentloom.operators.sizing import spread
 from rentloom.schema import ADVERT_COLUMNS
 from rentloom.sources import files
 from rentloom.sources.keyed_table import KeyedTable
-from rentloom.sources.scratch import output_folder
+from rentloom.sources.scratch import cached, output_folder
 from rentloom.sources.tables import Source, open_tables, write_table
 from rentloom.streaming.runner import catch_up, read_stream
 
@@ -72,18 +72,12 @@ def stream_unseen_categories(
     """Keep the table ``unseen_categories``: zones, contract types and amenities new to training.
 
     Messages are counted per category first, so the comparison with training handles one row per
-    category, however many messages hold it.
+    category, however many messages hold it. When the training listings change, all the counts so
+    far are compared with them anew.
     """
     folder = output_folder(spark, output_dir, "stream_unseen_categories")
     tables = open_tables(spark, data)
     keys = ["kind", "category"]
-    known_path = f"{folder}/training_categories"
-    if not files.is_complete(spark, known_path):
-        in_train = _with_categories(spread(tables.train, "listing_id"))
-        write_table(in_train.select(*keys).distinct(), known_path)
-        files.mark_complete(spark, known_path)
-    known = spark.read.parquet(known_path)
-
     feed = read_stream(tables, "listing_feed")
     messages = feed.select("message_id", "zone", "contract_type", "other_features")
     counts = (
@@ -91,8 +85,28 @@ def stream_unseen_categories(
         .groupBy(*keys)
         .agg(F.count("*").alias("n_messages"), F.min("message_id").alias("first_message_id"))
     )
-    unseen = KeyedTable(spark, f"{folder}/unseen_categories", counts.schema, keys, _VERSION)
-    catch_up(counts, folder, lambda changed, _: unseen.upsert(changed.join(known, keys, "anti")))
+    every, unseen = (
+        KeyedTable(spark, f"{folder}/{name}", counts.schema, keys, _VERSION)
+        for name in ("feed_categories", "unseen_categories")
+    )
+
+    known_path, receipt = f"{folder}/training_categories", f"{folder}/training_fingerprint.json"
+    fingerprint = tables.fingerprint("train_raw")
+    if files.try_read_json(spark, receipt) != fingerprint:
+        files.write_json(spark, receipt, None)
+        in_train = _with_categories(spread(tables.train, "listing_id"))
+        renewed = write_table(in_train.select(*keys).distinct(), known_path)
+        if every.exists:
+            unseen.replace(every.read().join(renewed, keys, "anti"))
+        files.write_json(spark, receipt, fingerprint)
+    known = spark.read.parquet(known_path)
+
+    def store(changed: DataFrame, _: int) -> None:
+        with cached(changed):
+            every.upsert(changed)
+            unseen.upsert(changed.join(known, keys, "anti"))
+
+    catch_up(counts, folder, store)
     return unseen.read()
 
 

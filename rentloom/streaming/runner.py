@@ -11,7 +11,11 @@ from rentloom.sources.tables import SCHEMAS, Tables, conform
 
 
 def read_stream(tables: Tables, name: str) -> DataFrame:
-    """The Parquet files of a table as they arrive, with the table's declared schema."""
+    """The Parquet files of a table as they arrive, or the stream that stands in for the table."""
+    if name in tables.given:
+        if not tables[name].isStreaming:
+            raise ValueError(f"only a streaming DataFrame can stand in for {name} in this job")
+        return tables[name]
     reader = tables.spark.readStream.schema(SCHEMAS[name])
     reader = reader.option("maxBytesPerTrigger", STREAM_BATCH_BYTES.of(tables.spark))
     # By default Spark would ignore a file that is a week older than the newest one.

@@ -10,9 +10,9 @@ from rentloom.operators.geocoding import known_places
 from rentloom.plans.features import widen
 from rentloom.plans.feed import MESSAGE_VERSION, current_messages
 from rentloom.plans.locations import zone_distances
-from rentloom.plans.preprocessor import Preprocessor
+from rentloom.plans.preprocessor import Preprocessor, parse_adverts
 from rentloom.plans.pricing import with_prices
-from rentloom.plans.serving import fit_and_save_state, prepare_messages, state_path
+from rentloom.plans.serving import MESSAGE_KEY, fit_and_save_state, state_path
 from rentloom.sources.keyed_table import KeyedTable
 from rentloom.sources.scratch import cached, output_folder
 from rentloom.sources.tables import Source, open_tables
@@ -44,9 +44,9 @@ def stream_score_listings(
     versioned_key = ["listing_id", *MESSAGE_VERSION]
 
     def store(batch: DataFrame, _: int) -> None:
-        with cached(current_messages(batch)) as messages:
+        with cached(parse_adverts(current_messages(batch))) as messages:
             distances = zone_distances(messages, places)
-            features = prepare_messages(messages, state, distances, keep=["posted_at"])
+            features = state.apply(messages, distances, MESSAGE_KEY, keep=["posted_at"])
             priced = with_prices(widen(features, versioned_key, model.features), model)
             prices.upsert(priced.select(*versioned_key, "raw_score", "y_predicted"))
 

@@ -6,12 +6,14 @@ import itertools
 import math
 import random
 from dataclasses import replace
+from pathlib import Path
 from urllib.parse import unquote
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import SparkContext
 from pyspark.ml import Estimator
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
@@ -24,9 +26,10 @@ from rentloom.models.registry import ModelRegistry, Run
 from rentloom.models.shapley import contributions
 from rentloom.models.training_set import TrainingSet
 from rentloom.operators.sampling import Holdout
+from rentloom.plans.features import widen
 from rentloom.sources.tables import small_table
 from tests.awkward_data import leaf, split
-from tests.helpers import rows_of, settings
+from tests.helpers import physical_plan, rows_of, settings
 
 FEATURES = ("a", "b", "c", "d", "e")
 
@@ -168,6 +171,28 @@ def test_the_registry_keeps_earlier_searches_and_prefers_the_first_of_equals(spa
     assert (logged[2]["run_id"], logged[2]["params"]) == (best.run_id, [("value", "3.0")])
 
 
+def test_a_search_that_stops_while_saving_leaves_the_best_model(spark, tmp_path, monkeypatch):
+    def search(value: float) -> None:
+        registry.record([Run("leaf", {}, 1.0, Ensemble.from_nodes([[leaf(0, value)]]))], "inputs")
+
+    registry = ModelRegistry(spark, str(tmp_path))
+    search(1.0)
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Ensemble, "to_table")
+        search(2.0)
+    assert registry.load().trees[0].leaf_value == [1.0]
+    with pytest.raises(MalformedModelError, match="half saved"):
+        Ensemble.load(spark, str(tmp_path / "best_model"))
+
+
+def test_a_model_of_a_single_flag_scores_straight_from_the_tokens(spark):
+    model = Ensemble.from_nodes([[split(0, "amenity_a", 0.5, 1, 2, 1), leaf(1, 1.0), leaf(2, 2.0)]])
+    rows = [(["a"], None), ([], None)]
+    compact = small_table(spark, rows, "amenities array<string>, contract_type string")
+    wide = widen(compact.repartition(2), [], model.features)
+    assert sorted(wide.select(model.score(wide)).collect()) == [(1.0,), (2.0,)]
+
+
 @given(st.text())
 def test_column_names_can_be_read_back_whatever_their_case(feature):
     assert unquote(column_name(feature).upper().lower()) == feature
@@ -226,29 +251,47 @@ def test_boosting_learns_the_signal_and_reports_its_true_losses(spark):
     assert (best.train_rmse, best.val_rmse) == pytest.approx((measured[False], measured[True]))
 
 
-def test_training_does_not_depend_on_the_partitioning(spark):
-    few = BoostingSettings(round_limit=6, rounds_per_block=4)
-    first, second = (
-        boost(training_set(spark, noisy_rows(), partitions)[2], F.col("y"), few)
-        for partitions in (1, 7)
-    )
-    assert len(first.curve) == 6
-    assert np.array(first.curve) == pytest.approx(np.array(second.curve))
+def test_training_depends_on_neither_partitioning_nor_cluster_size(spark, monkeypatch):
+    few, curves = BoostingSettings(max_depth=3, round_limit=6, rounds_per_block=4), []
+    for cores in (1, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        _, _, data = training_set(spark, noisy_rows(10_000), partitions=cores)
+        assert data.rows.rdd.getNumPartitions() == 3
+        curves.append(np.array(boost(data, F.col("y"), few).curve))
+    assert len(curves[0]) == 6
+    assert curves[0] == pytest.approx(curves[1])
 
 
-def test_losing_the_cached_residuals_changes_nothing(spark, monkeypatch):
+def test_zeros_are_not_stored(spark):
+    _, _, data = training_set(spark, [(1.0, 0.0, 5.0), (1.0, -0.0, 0.0)])
+    assert sorted(row["slots"].values.tolist() for row in data.rows.collect()) == [[], [5.0]]
+
+
+def test_every_block_starts_from_one_stored_table_alone(spark, monkeypatch):
     _, _, data = training_set(spark, noisy_rows())
-    few = BoostingSettings(round_limit=6, rounds_per_block=2)
-    undisturbed = boost(data, F.col("y"), few)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before, plans, n_checkpoints = set(folder.iterdir()), [], []
 
     def fit_and_lose_cache(forest, rows):
-        fitted = Estimator.fit(forest, rows)
+        plans.append(physical_plan(rows))
+        n_checkpoints.append(len(set(folder.iterdir()) - before))
         spark.catalog.clearCache()
-        return fitted
+        return Estimator.fit(forest, rows)
 
     monkeypatch.setattr(RandomForestRegressor, "fit", fit_and_lose_cache)
-    disturbed = boost(data, F.col("y"), few)
-    assert np.array(disturbed.curve) == pytest.approx(np.array(undisturbed.curve))
+    boost(data, F.col("y"), BoostingSettings(max_depth=2, round_limit=8, rounds_per_block=2))
+    assert len(plans) == 4 and max(n_checkpoints) <= 2
+    assert all("ExistingRDD" in plan and "Arrow" not in plan for plan in plans)
+
+
+def test_the_default_blocks_are_about_as_accurate_as_textbook_boosting(spark):
+    _, _, data = training_set(spark, noisy_rows())
+    default = BoostingSettings(round_limit=30)
+    in_blocks, one_by_one = (
+        boost(data, F.col("y"), each).curve[-1].val_rmse
+        for each in (default, replace(default, rounds_per_block=1))
+    )
+    assert in_blocks < 1.03 * one_by_one
 
 
 @pytest.mark.parametrize("rent_of_null", [0.0, 10.0])

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import json
+import re
 from collections import Counter
 
 import pytest
 
-from rentloom.limits import BROADCAST_BYTES
+from rentloom.limits import BROADCAST_BYTES, MAX_COLUMNS
 from rentloom.models.columns import column_name, feature_names
 from rentloom.models.ensemble import MalformedModelError
+from rentloom.operators.lookup import HotKeys
 from rentloom.plans import (
     amenities,
     contract_types,
@@ -19,17 +20,20 @@ from rentloom.plans import (
     preparation_sql,
     preprocessor,
     pricing,
+    pricing_sql,
     serving,
     serving_sql,
 )
 from rentloom.plans.features import NUMERIC_FEATURES, read_features
 from rentloom.sources.csv_files import read_csv
 from rentloom.sources.tables import SCHEMAS, Tables
+from rentloom.streaming import results_sql, scoring
 from tests import awkward_data
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
     csv_lines,
+    physical_plan,
     read_rows,
     rows_of,
     settings,
@@ -99,6 +103,40 @@ def test_busy_and_quiet_zones_may_take_different_joins(spark, market_dir, monkey
         assert_matches_sql(rows, market_dir, preparation_sql.PREPARED_LISTINGS)
 
 
+def test_without_broadcasts_only_listings_with_gaps_are_shuffled_again(
+    spark, market_dir, monkeypatch
+):
+    stored, counted = [], []
+    store, count = preprocessor.materialize, HotKeys.of_counts
+    monkeypatch.setattr(preprocessor, "materialize", lambda df: stored.append(df) or store(df))
+    monkeypatch.setattr(HotKeys, "of_counts", lambda df, by: counted.append(by) or count(df, by))
+    with settings(spark, {BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        rows = preparation.prepare(spark, market_dir, ["test"]).rows
+        every_listing, afterwards = physical_plan(stored[-1]), physical_plan(rows)
+
+    def n_salted_joins(plan: str) -> int:
+        return len(re.findall("SortMergeJoin.*_salt", plan))
+
+    complete, with_gaps = afterwards.split("FileScan", 1)
+    assert list(map(n_salted_joins, (every_listing, complete, with_gaps))) == [1, 0, 3]
+    assert sum("zone" in keys for keys in counted) == 1
+
+
+@pytest.mark.filterwarnings("error:a column for each")
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (serving.fit_preprocessing_state, serving_sql.STATE_ENTRIES),
+        (pricing.predict_rents, pricing_sql.PREDICTED_RENTS),
+        (scoring.stream_score_listings, results_sql.CURRENT_PRICES),
+    ],
+    ids=["state", "batch", "stream"],
+)
+def test_pricing_never_needs_a_column_for_every_amenity(spark, awkward_dir, job, statement):
+    with settings(spark, {MAX_COLUMNS: 2}):
+        assert_matches_sql(job(spark, awkward_dir), awkward_dir, statement)
+
+
 def test_the_encoders_write_one_column_per_value(spark, awkward_dir, tmp_path):
     key = ("split", "listing_id")
     tokens = rows_of(amenities.encode_amenities(spark, awkward_dir, str(tmp_path)), *key)
@@ -124,7 +162,8 @@ def test_a_saved_state_works_without_the_training_rows(spark, awkward_dir, tmp_p
     assert_matches_sql(compact, awkward_dir, serving_sql.PREPARED_MESSAGES)
 
     wide = read_features(spark, str(tmp_path / "feed_features"))
-    assert feature_names(wide) == json.loads((state_dir / "feature_names.json").read_text())
+    saved = read_csv(spark, str(state_dir / "feature_names")).collect()
+    assert feature_names(wide) == [row["feature"] for row in saved]
     assert "contract_only later" not in wide.columns
     assert_wide_equals_compact(wide, compact, "message_id")
 
