@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentloom.parallel import map_together
+from rentloom.operators.sizing import spread
+from rentloom.parallel import map_together, run_together
 from rentloom.plans import amenities, availability, locations, market, quality, rooms
-from rentloom.sources.scratch import output_folder
-from rentloom.sources.tables import Source, open_tables, small_table, write_table
+from rentloom.sources.scratch import materialize, output_folder
+from rentloom.sources.tables import Source, Tables, open_tables, small_table, write_table
 
-# These describe the raw tables, before any training listing is dropped.
+# These, like the two profiles, describe the raw tables, before any training listing is dropped.
 WHOLE_REPORTS = {
-    "profile_columns": quality.profile_columns,
-    "missing_percent_compare": quality.missing_percent_compare,
     "missingness_rent_ttest": quality.missingness_rent_ttest,
     "missing_availability_by_category": quality.missing_availability_by_category,
     "missingness_ttest_sweep": quality.missingness_ttest_sweep,
@@ -43,13 +42,35 @@ def explore_listings(spark: SparkSession, data: Source, output_dir: str | None =
     """
     folder = output_folder(spark, output_dir, "explore_listings")
     whole = open_tables(spark, data)
-    bases = {"whole": whole, "filtered": availability.plausible_tables(spark, whole)}
-    reports = FILTERED_REPORTS | WHOLE_REPORTS
+    index = []
 
-    def write_report(name: str) -> tuple[str, str, int]:
-        basis = "whole" if name in WHOLE_REPORTS else "filtered"
-        written = write_table(reports[name](spark, bases[basis]), f"{folder}/{name}")
-        return name, basis, written.count()
+    def write(name: str, basis: str, report: DataFrame) -> DataFrame:
+        written = write_table(report, f"{folder}/{name}")
+        index.append((name, basis, written.count()))
+        return written
 
-    index = map_together(spark, write_report, reports)
-    return small_table(spark, index, "report string, basis string, n_rows bigint")
+    def write_all(reports: dict, basis: str, tables: Tables) -> None:
+        map_together(spark, lambda name: write(name, basis, reports[name](spark, tables)), reports)
+
+    def write_profiles() -> None:
+        profile = write("profile_columns", "whole", quality.profile_columns(spark, whole))
+        write("missing_percent_compare", "whole", quality.missing_percentages(profile))
+
+    run_together(
+        spark,
+        lambda: write_all(FILTERED_REPORTS, "filtered", _filtered_base(whole)),
+        lambda: write_all(WHOLE_REPORTS, "whole", whole),
+        write_profiles,
+    )
+    return small_table(spark, sorted(index), "report string, basis string, n_rows bigint")
+
+
+def _filtered_base(whole: Tables) -> Tables:
+    """The plausible listings, stored with their description fields so that both are parsed once."""
+
+    def store(listings: DataFrame) -> DataFrame:
+        return materialize(rooms.with_description_fields(spread(listings, "listing_id")))
+
+    plausible = availability.keep_plausible(whole.train)
+    train, test = map_together(whole.spark, store, [plausible, whole.test])
+    return whole.narrowed(train_raw=train, test_raw=test)

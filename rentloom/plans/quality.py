@@ -34,10 +34,13 @@ def profile_columns(spark: SparkSession, data: Source) -> DataFrame:
 
 def missing_percent_compare(spark: SparkSession, data: Source) -> DataFrame:
     """The percentage missing in train beside that in test, for each column with any gap."""
+    return missing_percentages(profile_columns(spark, data))
+
+
+def missing_percentages(profile: DataFrame) -> DataFrame:
     missing_pct = percent("n_missing", "n_rows")
     return (
-        profile_columns(spark, data)
-        .where(F.col("n_missing") > 0)
+        profile.where(F.col("n_missing") > 0)
         .groupBy("column_name")
         .agg(
             F.max(F.when(is_train(), missing_pct)).alias("train_pct"),

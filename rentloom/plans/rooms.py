@@ -156,6 +156,9 @@ def _histograms(parsed: DataFrame, bins: int) -> DataFrame:
 
 
 def _parsed(listings: DataFrame) -> DataFrame:
+    """The listings with their description fields, which a stored base may hold already."""
+    if {*DESCRIPTION_FIELDS, "says_single_room"} <= set(listings.columns):
+        return listings
     return with_description_fields(spread(listings, "listing_id"))
 
 
