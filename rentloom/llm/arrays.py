@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 
-Batches = Iterator[pa.RecordBatch]
-
 # The odd number nearest to 2**64 over the golden ratio.
 HASH_BASE = 0x9E3779B97F4A7C15
 

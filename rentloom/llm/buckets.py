@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentloom.limits import Limit
-from rentloom.llm.arrays import Batches, runs, scramble
+from rentloom.llm.arrays import runs, scramble
+from rentloom.llm.batches import Batches, map_batches
 from rentloom.llm.expressions import quotient
 
-# The records that a task aims to hold at once. Its working memory is about ten times as much.
+# The records that a task aims to hold at once. Its working memory is about five times as much.
 BUCKET_BYTES = Limit("spark.rentloom.llm.bucketBytes", 16 << 20)
 
 # The most parcels that one load of records is split into.
@@ -34,6 +35,9 @@ FAN_OUT = Limit("spark.rentloom.llm.fanOut", 2048)
 # Several buckets per shuffle partition even out the chance of their hashes.
 _BUCKETS_PER_PARTITION = 4
 
+# Settling takes many times the memory of its records, so they are settled in this many parts.
+_PARTS = 4
+
 _PARCELS = "bucket long, sender long, parcel binary"
 
 # Records that one sender holds at once, after the sender's number.
@@ -83,7 +87,7 @@ class BucketExchange:
 
         def send(width: int, batches: Batches) -> Batches:
             for sender, load in produce(batches):
-                findings, load = self.settle(load)
+                findings, load = self._settle_in_parts(load)
                 yield from _forward(sender, findings)
                 yield from self._post(sender, load, width)
 
@@ -99,7 +103,7 @@ class BucketExchange:
                 yield from arrivals if bucket < 0 else self._settle_all(arrivals, bucket_bytes)
 
         width = min(fan_out, n_buckets)
-        parcels = rows.mapInArrow(partial(send, width), _PARCELS)
+        parcels = map_batches(rows, partial(send, width), _PARCELS)
         while width < n_buckets:
             width = min(width * fan_out, n_buckets)
             lanes = parcels.withColumn("lane", quotient(F.col("sender"), fan_out))
@@ -114,6 +118,11 @@ class BucketExchange:
         groups = (order[start : start + n] for start, n in zip(*runs(buckets[order])))
         return _parcels(sender, {int(buckets[at[0]]): _pack(records.take(at)) for at in groups})
 
+    def _settle_in_parts(self, records: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+        part = scramble(records[self.route].to_numpy()) % np.uint64(_PARTS)
+        findings, left = zip(*(self.settle(records.filter(part == n)) for n in range(_PARTS)))
+        return pa.concat_batches(findings), pa.concat_batches(left)
+
     def _settle_all(self, arrivals: Batches, bucket_bytes: int) -> Batches:
         """The findings of one bucket. An overfull one is settled in several steps."""
         held, n_unsettled = [], 0
@@ -121,10 +130,10 @@ class BucketExchange:
             held.append(records)
             n_unsettled += records.nbytes
             if n_unsettled > max(2 * bucket_bytes, held[0].nbytes):
-                findings, left = self.settle(_drained(held))
+                findings, left = self._settle_in_parts(_drained(held))
                 held, n_unsettled = [left], 0
                 yield findings
-        yield self.settle(_drained(held))[0]
+        yield self._settle_in_parts(_drained(held))[0]
 
 
 def _drained(held: list[pa.RecordBatch]) -> pa.RecordBatch:

@@ -22,8 +22,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from rentloom.limits import Limit
 from rentloom.llm import arrays
+from rentloom.llm.batches import text_udf
 from rentloom.llm.tiling import Tile, greedy_tiles
-from rentloom.llm.words import Words, text_udf
+from rentloom.llm.words import Words
 from rentloom.sources.scratch import materialize
 
 # The benchmark text that is indexed and broadcast at once. An index is about four times as large.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.llm import arrays
-from rentloom.llm.arrays import Batches
+from rentloom.llm.batches import Batches, map_batches
 from rentloom.llm.buckets import bucket_count
 from rentloom.sources.scratch import materialize
 
@@ -73,7 +73,7 @@ def plan_buckets(
             yield repeated
             yield pa.record_batch([[None], [sizes.sum()]], schema=repeated.schema)
 
-    weights = rows.mapInArrow(tally, "minimiser long, n_bytes long")
+    weights = map_batches(rows, tally, "minimiser long, n_bytes long")
     totals = materialize(weights.groupBy("minimiser").agg(F.sum("n_bytes").alias("n_bytes")))
     n_bytes = totals.agg(F.max("n_bytes")).first()[0] or 0
     n_buckets = bucket_count(rows.sparkSession, n_bytes)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rentloom.llm import arrays
-from rentloom.llm.arrays import Batches
+from rentloom.llm.batches import Batches
 from rentloom.llm.buckets import BucketExchange, Load
 from rentloom.llm.expressions import quotient
 from rentloom.llm.minimisers import NONE_HOT, plan_buckets, super_kmers

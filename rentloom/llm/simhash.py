@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.llm.arrays import ranges
+from rentloom.llm.batches import text_udf
 from rentloom.llm.components import connected_components
 from rentloom.llm.documents import KEY, identified, one_row_of_each
 from rentloom.llm.pivots import close_pairs
-from rentloom.llm.words import Words, text_udf
+from rentloom.llm.words import Words
 from rentloom.sources.scratch import materialize
 
 _SEED = 42

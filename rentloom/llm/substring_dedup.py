@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.llm import arrays
-from rentloom.llm.arrays import Batches
+from rentloom.llm.batches import Batches, sliced, text_udf
 from rentloom.llm.buckets import BUCKET_BYTES, BucketExchange, in_loads
 from rentloom.llm.documents import SPAN_LIST, SPANS, attach, identified, span_lists, spans_in
 from rentloom.llm.minimisers import NONE_HOT, plan_buckets, super_kmers
-from rentloom.llm.words import WHITESPACE, Words, sliced, text_udf
+from rentloom.llm.words import WHITESPACE, Words
 from rentloom.sources.scratch import materialize
 
 

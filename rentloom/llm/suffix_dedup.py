@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.llm import arrays, documents
-from rentloom.llm.arrays import Batches
+from rentloom.llm.batches import Batches, sliced
 from rentloom.llm.buckets import BUCKET_BYTES, BucketExchange, Load, bucket_count, in_loads
 from rentloom.llm.documents import KEY, SPAN_LIST, SPANS
 from rentloom.llm.expressions import bound
 from rentloom.llm.prefix_doubling import by_shard, position_at, repeated_positions
-from rentloom.llm.words import sliced, text_bytes
+from rentloom.llm.words import text_bytes
 from rentloom.operators.ordered import BEFORE, Running, with_running
 from rentloom.sources.scratch import materialize
 

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from rentloom.llm import arrays
-from rentloom.llm.words import WHITESPACE, Words, text_bytes, text_udf
+from rentloom.llm.batches import text_udf
+from rentloom.llm.words import WHITESPACE, Words, text_bytes
 
 _REPEAT_WINDOW = 5
 

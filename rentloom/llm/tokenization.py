@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rentloom.llm.arrays import Batches, binary_array, offsets_of, ranges
+from rentloom.llm.arrays import binary_array, offsets_of, ranges
+from rentloom.llm.batches import Batches, map_batches, sliced
 from rentloom.llm.word_memo import memo_per_worker
-from rentloom.llm.words import Words, sliced
+from rentloom.llm.words import Words
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -73,7 +74,7 @@ def tokenize_in_pieces(
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(cut, PIECES)
+    return map_batches(texts, cut, PIECES)
 
 
 class _WordEncoder:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.llm import arrays
-from rentloom.llm.arrays import Batches
-from rentloom.llm.words import sliced, text_bytes, text_udf
+from rentloom.llm.batches import Batches, map_batches, sliced, text_udf
+from rentloom.llm.words import text_bytes
 
 # Trigrams are hashed into this many bins per language, which bounds the model.
 _BIN_BITS = 16
@@ -59,7 +59,7 @@ class TrigramModel:
                 seen = np.flatnonzero(counts)
                 yield pa.record_batch({"cell": first_cell[language] + seen, "n": counts[seen]})
 
-        cells = labelled.mapInArrow(tally, "cell long, n long").groupBy("cell")
+        cells = map_batches(labelled, tally, "cell long, n long").groupBy("cell")
         cell, n = arrays.columns(cells.agg(F.sum("n").alias("n")).toArrow(), "cell", "n")
         counts = np.zeros((len(languages), _N_BINS))
         counts.flat[cell], counts[:, _IGNORED] = n, 0

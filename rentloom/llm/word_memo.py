@@ -15,8 +15,8 @@ from rentloom.llm.words import Words, hash_halves
 
 WordFunction = Callable[[bytes], Sequence[int]]
 
-# The table takes 96 MiB, and the remembered numbers at most 32 MiB.
-_SLOT_BITS = 22
+# The table takes 48 MiB, and the remembered numbers at most 32 MiB.
+_SLOT_BITS = 21
 _MAX_NUMBERS = 1 << 23
 
 

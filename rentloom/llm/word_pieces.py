@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from rentloom.llm.arrays import sums_between
+from rentloom.llm.batches import text_udf
 from rentloom.llm.word_memo import WordFunction, memo_per_worker
-from rentloom.llm.words import Words, text_udf
+from rentloom.llm.words import Words
 
 COUNTS = ("n_words", "n_tokens", "n_unknown")
 

@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from rentloom.llm.arrays import Batches, changes, offsets_of, ranges, runs, scramble
+from rentloom.llm.arrays import changes, offsets_of, ranges, runs, scramble
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
 
-# A task works through whole texts in slices of about this size, which bounds its arrays.
-_SLICE_BYTES = 1 << 20
-
 _PHRASES_AT_ONCE = 1 << 13
 
 # Masks that keep the first 0 to 8 bytes of a little-endian number.
@@ -27,27 +21,6 @@ _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 _LONG_MARK = 0xFF << 56
 
 
-def _slices(texts: pa.Array) -> Iterator[slice]:
-    lengths = pc.binary_length(texts).fill_null(0).to_numpy()
-    for start, length in zip(*runs(offsets_of(lengths)[:-1] // _SLICE_BYTES)):
-        yield slice(int(start), int(start + length))
-
-
-def sliced(batches: Batches) -> Batches:
-    """The same rows, in batches that hold one slice of the column ``text`` each."""
-    return (batch[part] for batch in batches for part in _slices(batch["text"]))
-
-
-def text_udf(kernel: Callable[..., pa.Array], return_type: DataType | str) -> Callable[..., Column]:
-    """A column function that applies ``kernel`` to slices of texts and of any further columns."""
-
-    def by_slices(texts: pa.Array, *others: pa.Array) -> pa.Array:
-        parts = list(_slices(texts)) or [slice(0, 0)]
-        return pa.concat_arrays([kernel(texts[p], *(o[p] for o in others)) for p in parts])
-
-    return F.arrow_udf(by_slices, return_type)
-
-
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 of all texts, each followed by a line feed, and their offsets. Null is empty."""
     lines = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b"\n")
