@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = ["doc_id", "checksum"]
+_JOIN_KEY = ["id_or_zero", "has_no_id", "checksum"]
 
 # Stretches of documents, one per row or listed per document. Each excludes its end.
 SPANS = "doc_id long, checksum int, start int, end int"
@@ -30,20 +31,25 @@ def identified(docs: DataFrame) -> DataFrame:
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Left-join a table with one row per key. Its other columns replace any of the same name."""
     added = [name for name in findings.columns if name not in KEY]
-    rows = _keyed_rows(docs.drop(*added))
-    found = findings.select(F.struct(*KEY).alias("key"), *added)
-    return rows.join(found, "key", "left").select("row.*", *added)
+    found = findings.select(*_join_key(*map(F.col, KEY)), *added)
+    return _keyed_rows(docs.drop(*added)).join(found, _JOIN_KEY, "left").select("row.*", *added)
 
 
 def one_row_of_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One whole row for each of the distinct ``keys``."""
-    rows = _keyed_rows(docs).dropDuplicates(["key"])
-    return rows.join(keys.select(F.struct(*KEY).alias("key")), "key").select("row.*")
+    wanted = keys.select(*_join_key(*map(F.col, KEY)))
+    return _keyed_rows(docs).dropDuplicates(_JOIN_KEY).join(wanted, _JOIN_KEY).select("row.*")
 
 
 def _keyed_rows(docs: DataFrame) -> DataFrame:
-    """Wrapped up, the caller's columns cannot clash with ours, and a null id equals itself."""
-    return docs.select(F.struct(*_key_columns()).alias("key"), F.struct("*").alias("row"))
+    """Wrapped up, the caller's columns cannot clash with ours."""
+    return docs.select(*_join_key(*_key_columns()), F.struct("*").alias("row"))
+
+
+def _join_key(doc_id: Column, checksum: Column) -> list[Column]:
+    """The key without nulls, in plain columns, so that a join can reuse an earlier shuffle."""
+    parts = (F.zeroifnull(doc_id), doc_id.isNull(), checksum)
+    return [part.alias(name) for part, name in zip(parts, _JOIN_KEY)]
 
 
 def _key_columns() -> list[Column]:
