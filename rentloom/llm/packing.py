@@ -23,9 +23,6 @@ from rentloom.operators.ordered import BEFORE
 from rentloom.sources.scratch import materialize
 from rentloom.sources.tables import small_table
 
-# The pieces of one length are ranked in groups of about this many.
-_PIECES_PER_GROUP = 4096
-
 _PLACEMENTS = """
     length long, first_rank long, n_pieces long, first_sequence long, per_sequence long, offset long
 """
@@ -119,7 +116,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     histogram = dict(fitting.groupBy("length").count().collect())
     plan = small_table(pieces.sparkSession, plan_packing(histogram, capacity), _PLACEMENTS)
 
-    n_groups = math.ceil(max(histogram.values(), default=1) / _PIECES_PER_GROUP)
+    # The root bounds both the pieces that are ranked together and the groups that are summed up.
+    n_groups = math.isqrt(max(histogram.values(), default=1))
     nth = F.col("rank") - F.col("first_rank")
     placed = (
         _with_rank(fitting, n_groups)
