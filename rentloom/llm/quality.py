@@ -13,12 +13,13 @@ from rentloom.operators.sampling import lottery_number
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
-# What rules may speak of besides the number of words: each a count over another.
+# What rules may speak of besides the number of words: each a count over another. None of them
+# drifts with a text's length, so rules learnt on ordinary texts do not turn against very long ones.
 _RATIOS = {
     "mean_word_length": ("word_chars", "n_words"),
     "symbols_per_word": ("n_symbols", "n_words"),
     "stops_per_word": ("n_stops", "n_words"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
+    "echo_word_share": ("n_echo_words", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "digit_share": ("n_digits", "word_chars"),
     "capital_share": ("n_capitals", "word_chars"),

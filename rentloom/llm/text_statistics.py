@@ -28,7 +28,7 @@ STATISTICS = (
     *_BYTE_COUNTS,
     "n_lines",
     "n_dup_lines",
-    "n_distinct_words",
+    "n_echo_words",
     "n_repeat_words",
 )
 
@@ -37,7 +37,8 @@ def text_statistics(text: Column | str) -> Column:
     """A struct of the counts in ``STATISTICS``, all of them zero for a null text.
 
     Words are separated by ASCII white space, and only lines with a word count. ``n_dup_lines`` are
-    equal to an earlier line. ``n_repeat_words`` lie in a run of five words that the text has twice.
+    equal to an earlier line, and ``n_echo_words`` to the word just before. ``n_repeat_words`` lie
+    in a run of five words that the text has twice.
     """
     return text_udf(_statistics, ", ".join(f"{name} long" for name in STATISTICS))(text)
 
@@ -52,7 +53,7 @@ def _statistics(texts: pa.Array) -> pa.Array:
         **_byte_counts(texts),
         "n_lines": n_lines,
         "n_dup_lines": n_lines - _count_distinct(_keys_within_texts(lines)[has_word], len(texts)),
-        "n_distinct_words": _count_distinct(word_keys, len(texts)),
+        "n_echo_words": arrays.sums_between(~arrays.changes(word_keys), words.bounds),
         "n_repeat_words": arrays.sums_between(_in_repeats(words, word_keys), words.bounds),
     }
     return pa.StructArray.from_arrays([counts[name] for name in STATISTICS], STATISTICS)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from rentloom.llm.arrays import changes, offsets_of, ranges, runs, scramble
+from rentloom.llm.arrays import changes, offsets_of, ranges, scramble
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
 

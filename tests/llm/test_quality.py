@@ -90,6 +90,15 @@ def test_learning_ignores_unusable_labels(spark):
     assert list(map(str, learnt.rules)) == ["digit_share > 0.5"]
 
 
+def test_a_rule_against_stutter_spares_a_long_text_with_few_distinct_words(spark):
+    rng = random.Random(2)
+    rows = [(i, " ".join(f"{word} {word}" for word in prose(rng, 20).split())) for i in range(15)]
+    rows += [(i, prose(rng, 40)) for i in range(15, 40)] + [(40, prose(rng, 30_000, "abcd"))]
+    docs, labels = documents(spark, rows), [(i, int(i >= 15)) for i in range(40)]
+    kept = drop_poor_quality(docs, learn_quality_rules(docs, small_table(spark, labels, LABELS)))
+    assert tuples(kept, "doc_id") == [(i,) for i in range(15, 41)]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     rules = learn_quality_rules(docs, small_table(spark, [], LABELS))
