@@ -106,12 +106,14 @@ def test_busy_and_quiet_zones_may_take_different_joins(spark, market_dir, monkey
 def test_without_broadcasts_only_listings_with_gaps_are_shuffled_again(
     spark, market_dir, monkeypatch
 ):
+    fitted = preparation.prepare(spark, market_dir, ["test"])
+    parsed = preprocessor.parse_and_store(Tables(spark, market_dir).test)
     stored, counted = [], []
     store, count = preprocessor.materialize, HotKeys.of_counts
     monkeypatch.setattr(preprocessor, "materialize", lambda df: stored.append(df) or store(df))
     monkeypatch.setattr(HotKeys, "of_counts", lambda df, by: counted.append(by) or count(df, by))
     with settings(spark, {BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
-        rows = preparation.prepare(spark, market_dir, ["test"]).rows
+        rows = fitted.preprocessor.apply(parsed, fitted.distances, ["listing_id"])
         every_listing, afterwards = physical_plan(stored[-1]), physical_plan(rows)
 
     def n_salted_joins(plan: str) -> int:
@@ -119,7 +121,7 @@ def test_without_broadcasts_only_listings_with_gaps_are_shuffled_again(
 
     complete, with_gaps = afterwards.split("FileScan", 1)
     assert list(map(n_salted_joins, (every_listing, complete, with_gaps))) == [1, 0, 3]
-    assert sum("zone" in keys for keys in counted) == 1
+    assert [keys for keys in counted if "zone" in keys] == [["zone"]]
 
 
 @pytest.mark.filterwarnings("error:a column for each")
