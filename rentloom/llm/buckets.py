@@ -9,7 +9,7 @@ of which narrows down the bucket.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -78,9 +78,16 @@ class BucketExchange:
     findings: str
 
     def run(
-        self, rows: DataFrame, produce: Callable[[Batches], Iterator[Load]], n_buckets: int
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        produce: Callable[[Batches], Iterator[Load]],
+        n_buckets: int,
     ) -> DataFrame:
-        """All findings about the records that ``produce`` makes of the rows. They may repeat."""
+        """All findings about the records that ``produce`` makes of the rows. They may repeat.
+
+        A task takes its rows in ``order``, so that if it is run again, it sends the same parcels.
+        """
         fan_out, bucket_bytes = FAN_OUT.of(rows.sparkSession), BUCKET_BYTES.of(rows.sparkSession)
         if fan_out < 2:
             raise ValueError(f"{FAN_OUT.setting} must be at least 2")
@@ -103,7 +110,7 @@ class BucketExchange:
                 yield from arrivals if bucket < 0 else self._settle_all(arrivals, bucket_bytes)
 
         width = min(fan_out, n_buckets)
-        parcels = map_batches(rows, partial(send, width), _PARCELS)
+        parcels = map_batches(rows.sortWithinPartitions(*order), partial(send, width), _PARCELS)
         while width < n_buckets:
             width = min(width * fan_out, n_buckets)
             lanes = parcels.withColumn("lane", quotient(F.col("sender"), fan_out))

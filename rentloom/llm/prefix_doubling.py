@@ -104,7 +104,7 @@ def _first_ranks(strings: DataFrame, depth: int) -> DataFrame:
     shards = shards.sortWithinPartitions("position")
     n_buckets, hot = plan_buckets(shards, lambda rows: (one[-2:] for one in cut(rows, NONE_HOT)))
     exchange = BucketExchange("route", partial(_rank_prefixes, depth=depth), _RANKS)
-    return exchange.run(shards, loads, n_buckets)
+    return exchange.run(shards, ["position"], loads, n_buckets)
 
 
 def _rank_prefixes(records: pa.RecordBatch, depth: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:

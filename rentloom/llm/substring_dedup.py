@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rentloom.llm import arrays
 from rentloom.llm.batches import Batches, sliced, text_udf
 from rentloom.llm.buckets import BUCKET_BYTES, BucketExchange, in_loads
-from rentloom.llm.documents import SPAN_LIST, SPANS, attach, identified, span_lists, spans_in
+from rentloom.llm.documents import KEY, SPAN_LIST, SPANS, attach, identified, span_lists, spans_in
 from rentloom.llm.minimisers import NONE_HOT, plan_buckets, super_kmers
 from rentloom.llm.words import WHITESPACE, Words
 from rentloom.sources.scratch import materialize
@@ -75,12 +75,13 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     n_buckets, hot = plan_buckets(texts.select("text"), weigh)
     load_bytes = BUCKET_BYTES.of(texts.sparkSession)
     exchange = BucketExchange("minimiser", partial(_count_windows, window=window), SPANS)
-    return exchange.run(texts, lambda batches: in_loads(cut(batches), load_bytes), n_buckets)
+    return exchange.run(texts, KEY, lambda batches: in_loads(cut(batches), load_bytes), n_buckets)
 
 
 def _count_windows(records: pa.RecordBatch, window: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """The spans that a smaller id holds too, and the super-k-mers with any other window."""
-    rivals = np.flatnonzero(arrays.is_repeated(records["minimiser"].to_numpy()))
+    is_open = ~arrays.is_repeated(records["minimiser"].to_numpy())
+    rivals = _once_per_place(records, np.flatnonzero(~is_open))
     words = Words.of(records["words"].take(rivals))
     firsts, texts = words.windows(window)
     order, counts = arrays.sort_windows(words.numbered()[0], firsts, window)
@@ -91,11 +92,17 @@ def _count_windows(records: pa.RecordBatch, window: int) -> tuple[pa.RecordBatch
     starts, n_windows = arrays.runs(firsts[later] - np.arange(len(later)))
     firsts, texts, n_words = firsts[later[starts]], texts[later[starts]], n_windows + window - 1
     start = records["start"].to_numpy()[rivals[texts]] + firsts - words.bounds[texts]
-    is_open = np.ones(records.num_rows, dtype=bool)
-    is_open[rivals[texts[n_words == words.counts[texts]]]] = False
+    is_open[np.delete(rivals, texts[n_words == words.counts[texts]])] = True
     return spans_in(records, rivals[texts], start, n_words), records.filter(is_open)
 
 
+def _once_per_place(records: pa.RecordBatch, rows: np.ndarray) -> np.ndarray:
+    """These rows without the further copies that repeats of a whole input row have made."""
+    place = [column[rows] for column in arrays.columns(records, "start", *KEY)]
+    order = np.lexsort(place)
+    return rows[order[arrays.changes(*(column[order] for column in place))]]
+
+
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Count the words, and drop each span with the white space that follows it."""
     words, data = Words.of(texts), texts.cast(pa.binary())

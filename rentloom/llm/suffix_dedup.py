@@ -91,8 +91,7 @@ def _shared_regions(texts: DataFrame, n_bytes: int, min_length: int) -> DataFram
     n_fingerprints = 2 * n_bytes // (min_length - gram + 2)
     n_buckets = bucket_count(spark, n_fingerprints * _FINGERPRINT_RECORD_BYTES)
     exchange = BucketExchange("fingerprint", settle, SPANS)
-    # In a fixed order, a task that is run again settles and sends the same records as before.
-    return documents.merge_spans(exchange.run(texts.sortWithinPartitions(KEY), produce, n_buckets))
+    return documents.merge_spans(exchange.run(texts, KEY, produce, n_buckets))
 
 
 def _winnow(docs: pa.RecordBatch, min_length: int, gram: int) -> pa.RecordBatch:
@@ -137,7 +136,7 @@ def _cut_pieces(texts: DataFrame, regions: DataFrame, min_length: int) -> DataFr
     places = F.collect_list(F.struct("start", "end", position))
     listed = laid_out.groupBy(KEY).agg(places.alias("at"))
     with_data = F.arrays_zip("at", _byte_slices(F.col("at.start"), F.col("at.end")).alias("data"))
-    cut = texts.join(listed, KEY).dropDuplicates(KEY).select(*KEY, F.inline(with_data))
+    cut = texts.dropDuplicates(KEY).join(listed, KEY).select(*KEY, F.inline(with_data))
     return materialize(cut.select(*KEY, "at.start", "at.position", "data"), free_shuffles=True)
 
 
