@@ -113,6 +113,7 @@ def test_other_input_or_parameters_redo_their_stages(spark, tmp_path, monkeypatc
     for stage in ("preprocess_listings", "search_models", "price_features"):
         monkeypatch.setattr(end_to_end, stage, lambda *_, s=stage, **__: ran.append(s) or trials)
     monkeypatch.setattr(end_to_end.PricingRun, "prices", lambda run: None)
+    monkeypatch.setattr(ModelRegistry, "load", lambda registry: None)
 
     def n_stages_run(**parameters) -> int:
         ran.clear()
