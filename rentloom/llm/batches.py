@@ -21,7 +21,9 @@ _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 <
 _SLICE_BYTES = 1 << 20
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: DataType | str
+) -> DataFrame:
     _keep_batches_small(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 

@@ -2,40 +2,84 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentloom.limits import Limit
+from rentloom.llm.arrays import changes
+from rentloom.llm.batches import Batches, map_batches
+from rentloom.llm.buckets import BUCKET_BYTES, in_loads
 from rentloom.sources.scratch import materialize
 
+# The links that a task aims to contract on its own before each pass.
+LINKS_PER_TASK = Limit("spark.rentloom.llm.linksPerTask", 400_000)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` but the smallest of its component, with that smallest as ``root``.
 
-    ``links`` has two columns of any one ordered type. In each pass a node takes its smallest
-    neighbour as its parent. The link to the parent jumps on to the grandparent, and every other
-    link moves up to the parents of its ends (Liu and Tarjan, 2019). Links never multiply, paths
-    halve, and the passes end when every component is a star.
+    ``links`` has two columns of integers, or of structs of them. In each pass, tasks first turn
+    their own links into stars. Then a node takes its smallest neighbour as its parent. The link to
+    the parent jumps on to the grandparent, and every other link moves up to the parents of its
+    ends (Liu and Tarjan, 2019). Links never multiply, paths halve, and the passes end when every
+    component is a star.
     """
-    links = materialize(_downhill(links, *map(F.col, links.columns)).distinct())
+    spark = links.sparkSession
+    load_bytes = BUCKET_BYTES.of(spark)
+
+    def contract(batches: Batches) -> Batches:
+        return (_as_stars(load) for _, load in in_loads(batches, load_bytes))
+
+    links = materialize(_downhill(links, *map(F.col, links.columns)))
+    n_links = links.count()
     while True:
-        # Once stored, both sides of the joins are plain scans, so Spark can split a hub's rows.
-        parents = materialize(links.groupBy("high").agg(F.min("low").alias("parent")))
-        with_parents = links.join(parents, "high").join(
-            parents.toDF("low", "low_parent"), "low", "left"
-        )
-        is_to_parent = F.col("low") == F.col("parent")
-        moved = _downhill(
-            with_parents,
-            F.when(is_to_parent, F.col("high")).otherwise(F.col("parent")),
-            F.coalesce("low_parent", "low"),
-            (~is_to_parent | F.isnotnull("low_parent")).alias("has_moved"),
-        )
-        links = materialize(moved.groupBy("high", "low").agg(F.max("has_moved").alias("has_moved")))
-        if links.where("has_moved").isEmpty():
-            return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+        parts = links.coalesce(max(math.ceil(n_links / LINKS_PER_TASK.of(spark)), 1))
+        links = materialize(_move_up(materialize(map_batches(parts, contract, links.schema))))
+        n_links, has_moved = links.agg(F.count("*"), F.max("has_moved")).first()
         links = links.drop("has_moved")
+        if not has_moved:
+            return links.toDF("node", "root")
+
+
+def _move_up(links: DataFrame) -> DataFrame:
+    # Once stored, both sides of the joins are plain scans, so Spark can split a hub's rows.
+    parents = materialize(links.groupBy("high").agg(F.min("low").alias("parent")))
+    of_low = parents.toDF("low", "low_parent")
+    is_to_parent = F.col("low") == F.col("parent")
+    moved = _downhill(
+        links.join(parents, "high").join(of_low, "low", "left"),
+        F.when(is_to_parent, F.col("high")).otherwise(F.col("parent")),
+        F.coalesce("low_parent", "low"),
+        (~is_to_parent | F.isnotnull("low_parent")).alias("has_moved"),
+    )
+    return moved.groupBy("high", "low").agg(F.max("has_moved").alias("has_moved"))
 
 
 def _downhill(rows: DataFrame, one: Column, other: Column, *more: Column) -> DataFrame:
     ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     return rows.select(*ends, *more).where(F.col("high") != F.col("low"))
+
+
+def _as_stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    """Links from each node straight to the smallest one that these links connect it with."""
+    ends = pa.concat_arrays(links.columns)
+    columns = pa.table({"end": ends}).flatten().columns
+    fields = [column.cast("int64").fill_null(-(1 << 63)).to_numpy() for column in columns]
+    order = np.lexsort(fields[::-1])
+    is_new = changes(*(field[order] for field in fields))
+    numbers = np.empty(len(ends), dtype=np.intp)
+    numbers[order] = np.cumsum(is_new) - 1
+
+    nodes, pairs = ends.take(order[is_new]), numbers.reshape(2, -1)
+    roots = np.arange(len(nodes))
+    while (pairs[0] != pairs[1]).any():
+        np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        pairs = roots[pairs]
+    members = np.flatnonzero(roots != np.arange(len(nodes)))
+    return pa.record_batch([nodes.take(members), nodes.take(roots[members])], links.schema.names)

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from rentloom.llm import jobs
-from rentloom.llm.components import connected_components
+from rentloom.llm.components import LINKS_PER_TASK, connected_components
 from rentloom.llm.pivots import MAX_CELL_SIZE, close_pairs
 from rentloom.llm.simhash import drop_near_copies, near_copy_groups
 from rentloom.sources.tables import small_table
@@ -74,10 +74,13 @@ def test_pivots_lose_no_pair_of_a_dense_cluster(spark, max_distance, cell_size):
     assert {(left.fingerprint, right.fingerprint) for left, right in pairs} == expected
 
 
-def test_components_of_a_shuffled_path_and_a_star(spark):
+@pytest.mark.parametrize("links_per_task", [1000, 10])
+def test_components_of_a_shuffled_path_and_a_star(spark, links_per_task):
     path = random.Random(3).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((150, leaf) for leaf in range(100, 200)), (7, 7), (300, 300)]
-    roots = connected_components(small_table(spark, links, "a long, b long"))
+    limits = {LINKS_PER_TASK: links_per_task, "spark.sql.adaptive.enabled": False}
+    with settings(spark, limits):
+        roots = connected_components(small_table(spark, links, "a long, b long").repartition(8))
     expected = dict.fromkeys(range(1, 40), 0) | dict.fromkeys(range(101, 200), 100)
     assert dict(roots.collect()) == expected
 
