@@ -74,19 +74,10 @@ def format_preferences(
     turns = _turns(chosen, "chosen", turns_per_part).unionByName(
         _turns(rejected, "rejected", turns_per_part), allowMissingColumns=True
     )
-    parts = turns.groupBy("conv_id", "part").agg(
-        *(F.sort_array(F.collect_set(side)).alias(side) for side in SIDES)
-    )
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(*BEFORE)
-    past_the_fork = (
-        parts.select("conv_id", "part", (F.col("chosen") != F.col("rejected")).alias("differs"))
-        .select("conv_id", "part", F.max("differs").over(earlier).alias("has_forked"))
-        .where("has_forked")
-    )
-
     agreement = F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other))
     n_common = F.array_position(F.array_append(agreement, False), False) - 1
-    measured = parts.join(past_the_fork, ["conv_id", "part"], "left").withColumn(
+    parts = _gathered(turns).join(_past_the_fork(turns), ["conv_id", "part"], "left")
+    measured = parts.withColumn(
         "n_prompt_turns", F.when(F.col("has_forked"), 0).otherwise(n_common).cast("int")
     )
     n_prompt = F.col("n_prompt_turns")
@@ -101,6 +92,23 @@ def format_preferences(
     ).withColumn("is_trainable", F.least(F.size("chosen_mask"), F.size("rejected_mask")) > 0)
 
 
+def _gathered(turns: DataFrame) -> DataFrame:
+    sides = (F.sort_array(F.collect_set(side)).alias(side) for side in SIDES)
+    return turns.groupBy("conv_id", "part").agg(*sides)
+
+
+def _past_the_fork(turns: DataFrame) -> DataFrame:
+    """The parts that follow one in which the sides differ. Only digests of turns are shuffled."""
+    digests = turns.withColumns({side: F.unhex(F.sha2(F.to_json(side), 256)) for side in SIDES})
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(*BEFORE)
+    return (
+        _gathered(digests)
+        .select("conv_id", "part", (F.col("chosen") != F.col("rejected")).alias("differs"))
+        .select("conv_id", "part", F.max("differs").over(earlier).alias("has_forked"))
+        .where("has_forked")
+    )
+
+
 def _turns(rows: DataFrame, side: str, turns_per_part: int) -> DataFrame:
     number = F.col("turn").cast("long")
     turn = F.struct(
