@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.llm.web import url_host, url_path, url_tail
-from rentloom.operators.lookup import Lookup
+from rentloom.operators.lookup import Lookup, salted_left_join
 
 RULES = "pattern string, verdict string, priority int"
 ALLOW, BLOCK = "allow", "block"
@@ -55,17 +55,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         .select("address", "winner.pattern", "winner.verdict")
     )
 
-    rows = pages.drop("host", "path", "pattern", "verdict")
-    return (
-        Lookup.of(winners, ["address"])
-        .attach(rows.select(F.struct("*").alias("row"), address))
-        .select(
-            "row.*",
-            url_host("row.url").alias("host"),
-            url_path("row.url").alias("path"),
-            "pattern",
-            F.coalesce("verdict", F.lit(default)).alias("verdict"),
-        )
+    others = pages.drop("host", "path", "pattern", "verdict")
+    rows = others.select(F.struct("*").alias("row"), address)
+    return salted_left_join(rows, winners, ["address"]).select(
+        "row.*",
+        url_host("row.url").alias("host"),
+        url_path("row.url").alias("path"),
+        "pattern",
+        F.coalesce("verdict", F.lit(default)).alias("verdict"),
     )
 
 
