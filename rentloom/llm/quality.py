@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.llm.decision_list import DecisionList
 from rentloom.llm.text_statistics import STATISTICS, text_statistics
-from rentloom.operators.sampling import lottery_number
+from rentloom.operators.sampling import Holdout, lottery_number
+from rentloom.sources.scratch import materialize
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -37,18 +40,17 @@ def learn_quality_rules(
     with a null id or quality, or without a document, are ignored, and a document labelled both
     ways counts as good. Without examples of both kinds the list is empty and rejects nothing.
     """
-    number = lottery_number("doc_id", seed)
     verdicts = labels.select("doc_id", "quality").dropna().groupBy("doc_id")
-    usable = verdicts.agg((F.max("quality") == 0).alias("is_poor")).join(
-        docs.select("doc_id").distinct(), "doc_id"
-    )
-    sample = F.broadcast(usable.orderBy(number).limit(max_examples))
-    labelled = docs.select("doc_id", "text").join(sample, "doc_id")
+    verdicts = verdicts.agg((F.max("quality") == 0).alias("is_poor"))
+    usable = materialize(verdicts.join(docs.select("doc_id").distinct(), "doc_id"))
+    share = Fraction(max_examples, max(usable.count(), max_examples))
+    sample = usable.where(Holdout.draw(usable, "doc_id", share, seed).is_validation)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
     counts = text_statistics("text")
     features = _features(counts)
     described = labelled.select(
-        number.alias("number"),
+        lottery_number("doc_id", seed).alias("number"),
         "is_poor",
         _fails_base(counts).alias("base_failed"),
         *(value.alias(name) for name, value in features.items()),
