@@ -18,6 +18,7 @@ from rentloom.llm.components import connected_components
 from rentloom.llm.documents import KEY, identified, one_row_of_each
 from rentloom.llm.pivots import close_pairs
 from rentloom.llm.words import Words
+from rentloom.operators.lookup import HotKeys, salted_left_join
 from rentloom.sources.scratch import materialize
 
 _SEED = 42
@@ -42,37 +43,46 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int
     """For each row its ``doc_id``, ``fingerprint`` and ``component_id``.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is
-    the smallest id that links lead to. Equal fingerprints are searched once, however many.
+    the smallest id that links lead to. Equal fingerprints are searched once, however many, and
+    the rows of a very common one are spread over all tasks when they fetch their component.
 
     Null and empty texts are linked like any other, and texts of any length are read whole. Repeated
     rows each get a row. A null id links too, but names no component, so ``component_id`` is null
     only where all ids are. Other columns are ignored. An empty table gives an empty result.
     """
-    rooted = _with_roots(docs, shingle_words, max_distance)
-    return rooted.select("doc_id", "fingerprint", F.col("root.first_id").alias("component_id"))
+    rows = materialize(_fingerprinted(docs, shingle_words))
+    points = _first_of_each_fingerprint(rows)
+    components = points.join(_outranked(points, max_distance), "fingerprint", "left").select(
+        "fingerprint", F.coalesce("root_id", "doc_id").alias("component_id")
+    )
+    hot = HotKeys.of_counts(points, ["fingerprint"])
+    grouped = salted_left_join(rows.drop("checksum"), components, ["fingerprint"], hot)
+    return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep one whole row of each group of :func:`near_copy_groups`: one with the smallest id."""
-    seniority = F.struct(F.isnull("doc_id"), *KEY)
-    groups = _with_roots(docs, shingle_words, max_distance).groupBy("root")
-    eldest = groups.agg(F.min(seniority).alias("eldest")).select("eldest.doc_id", "eldest.checksum")
+    points = _first_of_each_fingerprint(_fingerprinted(docs, shingle_words))
+    eldest = points.join(_outranked(points, max_distance), "fingerprint", "left_anti")
     return one_row_of_each(docs, eldest)
 
 
-def _with_roots(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's key and fingerprint, and as ``root`` the first of its group's fingerprints."""
-    fingerprint = simhash("text", shingle_words).alias("fingerprint")
-    rows = materialize(identified(docs).select(*KEY, fingerprint))
-    firsts = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    points = materialize(
-        firsts.select(F.isnull("first_id").alias("has_no_id"), "first_id", "fingerprint")
-    )
-    roots = connected_components(close_pairs(points, max_distance))
-    rooted = points.join(roots.select("node.fingerprint", "root"), "fingerprint", "left").select(
-        "fingerprint", F.coalesce("root", F.struct(*points.columns)).alias("root")
-    )
-    return rows.join(materialize(rooted), "fingerprint")
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    return identified(docs).select(*KEY, simhash("text", shingle_words).alias("fingerprint"))
+
+
+def _first_of_each_fingerprint(rows: DataFrame) -> DataFrame:
+    """Each distinct fingerprint with the key of its first document, and its ``n`` rows."""
+    first = F.min(F.struct(F.isnull("doc_id").alias("has_no_id"), *KEY)).alias("first")
+    copies = rows.groupBy("fingerprint").agg(first, F.count("*").alias("n"))
+    return materialize(copies.select("first.*", "fingerprint", "n"))
+
+
+def _outranked(points: DataFrame, max_distance: int) -> DataFrame:
+    """Each fingerprint but the first of its group, with that one's document as ``root_id``."""
+    links = close_pairs(points.select("has_no_id", "doc_id", "fingerprint"), max_distance)
+    roots = connected_components(links)
+    return roots.select("node.fingerprint", F.col("root.doc_id").alias("root_id"))
 
 
 def _fingerprints(texts: pa.Array, width: int) -> pa.Array:
