@@ -25,6 +25,8 @@ def spark():
 @pytest.fixture(scope="session")
 def market_dir() -> str:
     """Realistic listings, 1,500 for training and 400 to price."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
