@@ -8,6 +8,7 @@ from dataclasses import replace
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from rentloom.llm.arrays import offsets_of, ranges
@@ -66,7 +67,14 @@ def memo_per_worker(
 
     def own_memo() -> WordMemo:
         if "memo" not in shared.value:
+            _release_freed_memory()
             shared.value["memo"] = WordMemo(build(**shared.value["arguments"]))
         return shared.value["memo"]
 
     return own_memo
+
+
+def _release_freed_memory() -> None:
+    """A worker's allocators keep what earlier jobs have freed, and a memo would come on top."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
