@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from rentloom.llm import jobs
 from rentloom.llm.components import LINKS_PER_TASK, connected_components
@@ -104,3 +106,13 @@ def test_the_job_shows_fingerprints_in_hex(spark, market_dir):
     expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in groups_of(rows)]
     result = jobs.near_copies(spark, market_dir)
     assert tuples(result, *result.columns) == in_order(expected)
+
+
+def test_the_copies_of_one_text_do_not_land_in_one_task(spark):
+    docs = documents(spark, [(doc_id, "all the same words") for doc_id in range(400)], partitions=8)
+    many_tasks = {"spark.sql.adaptive.enabled": False, "spark.sql.files.maxPartitionBytes": 1 << 20}
+    with settings(spark, many_tasks):
+        groups = near_copy_groups(docs).withColumn("task", F.spark_partition_id())
+        sizes = Counter(tuples(groups, "component_id", "task"))
+    assert {component for component, _ in sizes} == {0}
+    assert max(sizes.values()) < sizes.total() == 400
