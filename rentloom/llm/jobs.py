@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentloom.llm.decontamination import find_contamination
 from rentloom.llm.documents import covered_by, text_or_empty
+from rentloom.llm.expressions import quotient
+from rentloom.llm.infilling import Sentinels, fill_in_middle
 from rentloom.llm.language import identify_languages
+from rentloom.llm.neighbours import GraphIndex
 from rentloom.llm.packing import pack_pieces
+from rentloom.llm.periodic_runs import collapse_periodic_runs, most_repeated
 from rentloom.llm.quality import judge_quality, learn_quality_rules
 from rentloom.llm.simhash import near_copy_groups
 from rentloom.llm.substring_dedup import remove_repeated_passages
@@ -97,12 +101,11 @@ def packing_layout(
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 13 words that earlier documents have."""
-    spaced = F.regexp_replace(text_or_empty("kept_text"), r"\s(?:\s+|(?<! ))", " ")
     return remove_repeated_passages(_documents(spark, data_dir), window=13).select(
         "doc_id",
         "n_words",
         covered_by("removed_spans").alias("n_removed"),
-        F.sha2(F.trim(spaced), 256).alias("kept_sha256"),
+        _digest_of_words("kept_text").alias("kept_sha256"),
     )
 
 
@@ -134,6 +137,53 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def summarize_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of loops, its most repeated one, and digests of the whole result."""
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n"))
+
+    exponent = quotient(1000 * F.col("strongest.length"), F.col("strongest.period"))
+    return (
+        collapse_periodic_runs(docs, min_words=6, min_repeats=4)
+        .withColumn("strongest", most_repeated("runs"))
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "strongest.*",
+            exponent.alias("exponent_milli"),
+            F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+            _digest_of_words("kept_text").alias("collapsed_sha256"),
+        )
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the round trip."""
+    restored = Sentinels().restore(F.col("output"), F.col("form"))
+    return fill_in_middle(_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Among all embeddings, the ten nearest to each one whose id is a multiple of 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return GraphIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def _digest_of_words(column: str) -> Column:
+    """The SHA-256 of a text's words, joined by single spaces."""
+    spaced = F.regexp_replace(text_or_empty(column), r"\s(?:\s+|(?<! ))", " ")
+    return F.sha2(F.trim(spaced), 256)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"), "doc_id")
 

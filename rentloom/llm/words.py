@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from rentloom.llm.arrays import changes, offsets_of, ranges, scramble
+from rentloom.llm.arrays import changes, offsets_of, ranges, runs, scramble
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
 
@@ -116,3 +116,24 @@ class Words:
 
 def hash_halves(heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
     return scramble(scramble(heads) ^ tails)
+
+
+def without_words(texts: pa.Array, words: Words, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts without these stretches of their ``words``, and null for those that lose none.
+
+    Stretches may overlap. A word goes with the white space that follows it, or at the end of a
+    text with that before it too.
+    """
+    order = np.argsort(firsts)
+    firsts, ends = firsts[order], np.maximum.accumulate(ends[order])
+    rows = np.searchsorted(words.bounds, firsts, side="right") - 1
+    data, kept = texts.cast(pa.binary()), [None] * len(texts)
+    for at, n_cuts in zip(*runs(rows)):
+        row, own = rows[at], slice(at, at + n_cuts)
+        text, starts = data[row].as_py(), words.starts[words.bounds[row] : words.bounds[row + 1]]
+        indent = len(text) - len(text.lstrip(WHITESPACE))
+        places = np.append(starts - starts[0] + indent, len(text))
+        lows, highs = (places[edges[own] - words.bounds[row]].tolist() for edges in (ends, firsts))
+        rest = b"".join(text[low:high] for low, high in zip([0, *lows], [*highs, None]))
+        kept[row] = rest.rstrip(WHITESPACE) if lows[-1] == len(text) else rest
+    return pa.array(kept, pa.binary()).view(pa.string())
