@@ -22,6 +22,9 @@ class Limit:
 # The largest lookup that is broadcast. Larger ones are joined through a salted shuffle.
 BROADCAST_BYTES = Limit("spark.rentloom.broadcastBytes", 64 << 20)
 
+# The most 64-bit words of a Bloom filter. Every executor gets a copy, of about 40 bytes a word.
+KEY_FILTER_WORDS = Limit("spark.rentloom.keyFilterWords", 1 << 21)
+
 # The most rows that one task sorts for a rank or a running total. More are cut into ranges.
 ROWS_PER_SLICE = Limit("spark.rentloom.rowsPerSlice", 2_000_000)
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     NumericType,
     StringType,
     StructField,
+    StructType,
 )
 
 from rentloom.sources.scratch import checkpoint
@@ -37,26 +38,39 @@ def measure(df: DataFrame) -> Measured:
     The counts arrive through a listener event, which a busy session may drop. The stored rows are
     then counted in a second pass.
     """
+    observation = Observation()
+    rows = checkpoint(df.observe(observation, *_totals(df)))
+    return _measured(rows, observation.get) if _has_arrived(observation) else measure_stored(rows)
+
+
+def measure_stored(rows: DataFrame) -> Measured:
+    """Count the rows and bytes of a table that is stored already."""
+    return _measured(rows, rows.agg(*_totals(rows)).first().asDict())
+
+
+def _totals(df: DataFrame) -> list[Column]:
     lengths = [length for field in df.schema if (length := _varying_bytes(field)) is not None]
-    totals = [F.count("*").alias("n_rows")]
-    totals += [F.sum(length).alias(f"bytes_{i}") for i, length in enumerate(lengths)]
+    sums = (F.sum(length).alias(f"bytes_{i}") for i, length in enumerate(lengths))
+    return [F.count("*").alias("n_rows"), *sums]
 
-    observation = Observation()
-    rows = checkpoint(df.observe(observation, *totals))
-    sizes = observation.get if _has_arrived(observation) else rows.agg(*totals).first().asDict()
-    n_rows = sizes.pop("n_rows")
-    varying_bytes = sum(size or 0 for size in sizes.values())
-    return Measured(rows, n_rows, n_rows * len(df.columns) * _BYTES_PER_FIELD + varying_bytes)
+
+def _measured(rows: DataFrame, totals: dict[str, int | None]) -> Measured:
+    n_rows = totals.pop("n_rows")
+    varying_bytes = sum(size or 0 for size in totals.values())
+    return Measured(rows, n_rows, n_rows * len(rows.columns) * _BYTES_PER_FIELD + varying_bytes)
 
 
 def _varying_bytes(field: StructField) -> Column | None:
     kind = field.dataType
     if isinstance(kind, (StringType, BinaryType)):
         return F.octet_length(field.name)
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        return F.array_size(field.name) * _BYTES_PER_FIELD
     if isinstance(kind, AtomicType):
         return None
+    if isinstance(kind, ArrayType):
+        element = kind.elementType
+        parts = [one.dataType for one in element] if isinstance(element, StructType) else [element]
+        if all(isinstance(part, NumericType) for part in parts):
+            return F.array_size(field.name).cast("long") * len(parts) * _BYTES_PER_FIELD
     raise TypeError(f"cannot measure nested columns: {field.name}")
 
 

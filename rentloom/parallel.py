@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import Context, copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -22,14 +23,15 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     The steps inherit the caller's job group, so cancelling the caller cancels them too.
     """
 
-    def run(step: Callable[[], Any]) -> Any:
+    def run(step: Callable[[], Any], context: Context) -> Any:
         # A new thread has no active session, and Spark would plan with default settings there.
         sessions = getattr(spark._jvm, "org.apache.spark.sql.SparkSession")
         sessions.setActiveSession(spark._jsparkSession)
-        return step()
+        return context.run(step)
 
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(run), step) for step in steps]
+        inheriting = (inheritable_thread_target(spark)(partial(run, step)) for step in steps)
+        running = [pool.submit(step, copy_context()) for step in inheriting]
         return [step.result() for step in running]
 
 

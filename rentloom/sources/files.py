@@ -28,10 +28,15 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one full spelling of a path, with its scheme and authority."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_same(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are spellings of the same place."""
-    located = (_locate(spark, path) for path in (first, second))
-    return len({file_system.makeQualified(path).toString() for file_system, path in located}) == 1
+    return qualified(spark, first) == qualified(spark, second)
 
 
 def mark_complete(spark: SparkSession, path: str) -> None:

@@ -8,6 +8,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, nullcontext
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +18,29 @@ log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 
 _choosing_folder = threading.Lock()
+_open_space: ContextVar[ScratchSpace | None] = ContextVar("open_space", default=None)
+
+
+class ScratchSpace:
+    """Keeps track of the scratch folders that are made while it is open, to remove them early."""
+
+    def __init__(self) -> None:
+        self.folders: list[files.OwnFolder] = []
+
+    def __enter__(self) -> ScratchSpace:
+        self._opening = _open_space.set(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _open_space.reset(self._opening)
+
+    def release(self) -> None:
+        """Remove the folders. Whatever was stored in them must have had its last reader."""
+        while self.folders:
+            self.folders.pop().remove()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,9 +68,11 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that lasts as long as the application."""
+    """A new, empty folder that lasts until its :class:`ScratchSpace` or the application ends."""
     folder = files.OwnFolder(spark, _new_path(spark, "scratch"))
     folder.remove_at_exit()
+    if (space := _open_space.get()) is not None:
+        space.folders.append(folder)
     return folder.path
 
 
@@ -90,6 +114,26 @@ def materialize(df: DataFrame, free_shuffles: bool = False) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_in_buckets(df: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """Like :func:`materialize`, but a later join on ``key`` moves only its other side.
+
+    Nothing is shuffled here either: each task writes a sorted file for every bucket that it has
+    rows of. Only a catalog can declare buckets, so the table is listed there for a moment.
+    """
+    spark, name = df.sparkSession, f"rentloom_{uuid.uuid4().hex}"
+    path = files.qualified(spark, f"{scratch_folder(spark)}/table")
+    writer = df.write.bucketBy(min(n_buckets, max_buckets(spark)), key).sortBy(key)
+    writer.saveAsTable(name, "parquet", path=path)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def max_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get(_MAX_BUCKETS))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of a block that reads it more than once."""

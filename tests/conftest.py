@@ -15,6 +15,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # Keeps the session's in-memory totals exact after every task, for ``shuffled_bytes``.
+        "spark.ui.liveUpdate.period": "0",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
