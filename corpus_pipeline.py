@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages that hand on through Parquet.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder, in
-which it finds the quality labels and the benchmark. Odd rows, such as null texts or repeated ids,
-fare as the operator of each stage describes, and no documents at all give an empty result.
+which it finds the quality labels and the benchmark. Every stage reads texts whole, and gives an
+empty result for no documents. All but the last hand on any further columns, whatever their names.
 """
 
 from __future__ import annotations
@@ -21,36 +21,50 @@ from rentloom.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the fixed rules or those learnt from the labels."""
+    """Drop the documents that fail the fixed rules or those learnt from the labels.
+
+    Null and empty texts fail. Each row is judged by its text alone, so repeats share a verdict.
+    """
     return drop_poor_quality(docs, learn_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies.
+
+    Null and empty texts form one group. Of repeated rows one stays, and a null id comes last.
+    """
     return drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what earlier documents hold, and count ``n_chars`` anew where a text changed.
 
-    Every document stays, even one that loses all its words.
+    Every row stays, even one that loses all its words. Null and empty texts and rows without an id
+    are unchanged, and rows of one id take nothing from each other.
     """
-    wrapped = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    shortened = F.col("row").withField("text", F.col("kept_text"))
-    if "n_chars" in docs.columns:
+    wrapped = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
+    columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("kept_text")}
+    if "n_chars" in columns:
         n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
-        shortened = shortened.withField("n_chars", n_chars)
-    row = F.when(F.size("removed_spans") > 0, shortened).otherwise(F.col("row"))
-    return remove_repeated_passages(wrapped, window=13).select(row.alias("row")).select("row.*")
+        is_cut = F.size("removed_spans") > 0
+        columns["n_chars"] = F.when(is_cut, n_chars).otherwise(columns["n_chars"])
+    shortened = remove_repeated_passages(wrapped, window=13)
+    return shortened.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item.
+
+    Null and empty texts stay. Each row is judged by its text alone, so repeats share a verdict.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is one piece with just the end id. Every row is packed, repeats included.
+    """
     placed = pack_pieces(document_pieces(docs), SEQUENCE_TOKENS)
     return placed.select(*placed.drop("ids").columns, "ids")
 

@@ -11,6 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentloom.operators.key_filter import KeyFilter
+from rentloom.operators.lookup import Lookup
+from rentloom.operators.sizing import measure_stored
+
 KEY = ["doc_id", "checksum"]
 _JOIN_KEY = ["id_or_zero", "has_no_id", "checksum"]
 
@@ -29,10 +33,20 @@ def identified(docs: DataFrame) -> DataFrame:
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Left-join a table with one row per key. Its other columns replace any of the same name."""
+    """Left-join a stored table with one row per key, whose other columns replace their namesakes.
+
+    Findings of a small measured size are broadcast. Otherwise the documents that have some are
+    shuffled, and a Bloom filter lets the others bypass the join.
+    """
     added = [name for name in findings.columns if name not in KEY]
-    found = findings.select(*_join_key(*map(F.col, KEY)), *added)
-    return _keyed_rows(docs.drop(*added)).join(found, _JOIN_KEY, "left").select("row.*", *added)
+    found = measure_stored(findings.select(*_join_key(*map(F.col, KEY)), *added))
+    lookup = Lookup(found.rows, tuple(_JOIN_KEY), found.n_bytes)
+    rows = _keyed_rows(docs.drop(*added))
+    if lookup.fits_broadcast:
+        return lookup.attach(rows).select("row.*", *added)
+    touched = KeyFilter.of(found.rows, _JOIN_KEY, found.n_rows)
+    joined = lookup.attach(touched.passing(rows)).unionByName(touched.stopped(rows), True)
+    return joined.select("row.*", *added)
 
 
 def one_row_of_each(docs: DataFrame, keys: DataFrame) -> DataFrame:

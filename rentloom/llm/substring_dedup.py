@@ -20,7 +20,7 @@ from rentloom.llm.batches import Batches, sliced, text_udf
 from rentloom.llm.buckets import BUCKET_BYTES, BucketExchange, in_loads
 from rentloom.llm.documents import KEY, SPAN_LIST, SPANS, attach, identified, span_lists, spans_in
 from rentloom.llm.minimisers import NONE_HOT, plan_buckets, super_kmers
-from rentloom.llm.words import WHITESPACE, Words
+from rentloom.llm.words import Words, without_words
 from rentloom.sources.scratch import materialize
 
 
@@ -44,8 +44,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     found = materialize(span_lists(spans, "removed_spans"), free_shuffles=True)
     listed = F.coalesce("removed_spans", F.array().cast(SPAN_LIST))
     marked = attach(docs, found).withColumn("removed_spans", listed)
-    cut = text_udf(_cut_out, "n_words long, kept_text string")("text", "removed_spans")
-    return marked.withColumns({"n_words": cut.n_words, "kept_text": cut.kept_text})
+    touched = F.when(F.size("removed_spans") > 0, F.col("text"))
+    shortened = text_udf(_cut_out, "string")(touched, "removed_spans")
+    n_words = text_udf(lambda texts: pa.array(Words.of(texts).counts), "long")("text")
+    return marked.withColumns({"n_words": n_words, "kept_text": F.coalesce(shortened, "text")})
 
 
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
@@ -104,20 +106,7 @@ def _once_per_place(records: pa.RecordBatch, rows: np.ndarray) -> np.ndarray:
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Count the words, and drop each span with the white space that follows it."""
-    words, data = Words.of(texts), texts.cast(pa.binary())
-    is_cut = spans.value_lengths().to_numpy() > 0
-    shortened = []
-    for row in np.flatnonzero(is_cut):
-        text = data[row].as_py()
-        starts = words.starts[words.bounds[row] : words.bounds[row + 1]]
-        indent = len(text) - len(text.lstrip(WHITESPACE))
-        places = np.append(starts - starts[0] + indent, len(text))
-        cuts = [places[span[edge]] for span in spans[row].as_py() for edge in ("start", "end")]
-        kept = b"".join(text[low:high] for low, high in zip([0, *cuts[1::2]], [*cuts[::2], None]))
-        shortened.append(kept.rstrip(WHITESPACE) if cuts[-1] == len(text) else kept)
-    sources = np.where(is_cut, len(data) + np.cumsum(is_cut) - 1, np.arange(len(data)))
-    kept_texts = pa.concat_arrays([data, pa.array(shortened, pa.binary())]).take(sources)
-    return pa.StructArray.from_arrays(
-        [words.counts, kept_texts.view(pa.string())], ["n_words", "kept_text"]
-    )
+    words = Words.of(texts)
+    origins = np.repeat(words.bounds[:-1], spans.value_lengths())
+    firsts, ends = (origins + spans.flatten().field(edge).to_numpy() for edge in ("start", "end"))
+    return without_words(texts, words, firsts, ends)
