@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 
 from rentloom.llm.expressions import quotient
 from rentloom.operators.ordered import BEFORE
-from rentloom.sources.scratch import materialize
+from rentloom.sources.scratch import materialize_in_buckets
 from rentloom.sources.tables import small_table
 
+# The places of this many stored pieces travel back to them as one row.
+_SEATS_PER_PART = 1 << 13
+
 _PLACEMENTS = """
     length long, first_rank long, n_pieces long, first_sequence long, per_sequence long, offset long
 """
@@ -106,37 +109,29 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     leave no gaps. Pieces of equal length are told apart by id, so the result does not depend on
     partitioning. Null ids and repeated rows are placed like any other. A piece whose length is
     null, below 1 or above ``capacity`` gets nulls. An empty table gives an empty result.
-    """
-    length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
-    wrapped = pieces.drop("sequence_id", "offset").select(
-        length.alias("length"), F.struct("*").alias("row")
-    )
-    stored = materialize(wrapped)
-    fitting = stored.where(F.isnotnull("length"))
-    histogram = dict(fitting.groupBy("length").count().collect())
-    plan = small_table(pieces.sparkSession, plan_packing(histogram, capacity), _PLACEMENTS)
 
-    # The root bounds both the pieces that are ranked together and the groups that are summed up.
-    n_groups = math.isqrt(max(histogram.values(), default=1))
-    nth = F.col("rank") - F.col("first_rank")
-    placed = (
-        _with_rank(fitting, n_groups)
-        .join(F.broadcast(plan), "length")
-        .where((nth >= 0) & (nth < F.col("n_pieces")))
-        .select(
-            "row",
-            (F.col("first_sequence") + quotient(nth, F.col("per_sequence"))).alias("id"),
-            (F.col("offset") + nth % F.col("per_sequence") * F.col("length")).alias("offset"),
-        )
+    Only those three columns are shuffled. Others, such as token ids, stay where they are stored.
+    """
+    stored = _stored_in_parts(pieces.drop("sequence_id", "offset"))
+    length = F.col("row.length").cast("long")
+    sizes = stored.select("part", "seat", "row.doc_id", "row.piece", length.alias("length"))
+    fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
+    places = _places(sizes.where(fits), capacity).unionByName(sizes.where(~fits), True)
+
+    in_order = F.sort_array(F.collect_list(F.struct("seat", "sequence_id", "offset")))
+    by_part = places.groupBy("part").agg(in_order.alias("places"))
+    own = F.get("places", F.col("seat").cast("int"))
+    return stored.join(by_part.hint("shuffle_hash"), "part").select(
+        "row.*", own.sequence_id.alias("sequence_id"), own.offset.alias("offset")
     )
-    everything = placed.unionByName(stored.where(F.isnull("length")).select("row"), True)
-    return everything.select("row.*", F.col("id").alias("sequence_id"), "offset")
 
 
 def build_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` that mask attention.
 
-    A sequence has at most as many pieces as tokens, so no group outgrows the capacity.
+    A sequence has at most as many pieces as tokens, so no group outgrows the capacity. Pieces
+    without a place are left out, null ids are listed as such, and other columns are ignored. An
+    empty table gives an empty result.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     ids = F.aggregate(parts.ids, F.lit(b""), lambda before, more: F.concat(before, more))
@@ -147,13 +142,44 @@ def build_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def _stored_in_parts(pieces: DataFrame) -> DataFrame:
+    """Store each ``row`` at a ``seat`` in a ``part``. A join on the parts does not move them."""
+    # These numbers rise by one within a task, from a multiple of any small power of two.
+    rows = pieces.select(F.monotonically_increasing_id().alias("at"), F.struct("*").alias("row"))
+    part, seat = quotient(F.col("at"), _SEATS_PER_PART), F.col("at") % _SEATS_PER_PART
+    n_buckets = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = rows.select(part.alias("part"), seat.alias("seat"), "row")
+    return materialize_in_buckets(parts, "part", n_buckets)
+
+
+def _places(sizes: DataFrame, capacity: int) -> DataFrame:
+    histogram = dict(sizes.groupBy("length").count().collect())
+    plan = small_table(sizes.sparkSession, plan_packing(histogram, capacity), _PLACEMENTS)
+
+    # The root bounds both the pieces that are ranked together and the groups that are summed up.
+    n_groups = math.isqrt(max(histogram.values(), default=1))
+    nth = F.col("rank") - F.col("first_rank")
+    return (
+        _with_rank(sizes, n_groups)
+        .join(F.broadcast(plan), "length")
+        .where((nth >= 0) & (nth < F.col("n_pieces")))
+        .select(
+            "part",
+            "seat",
+            (F.col("first_sequence") + quotient(nth, F.col("per_sequence"))).alias("sequence_id"),
+            (F.col("offset") + nth % F.col("per_sequence") * F.col("length")).alias("offset"),
+        )
+    )
+
+
 def _with_rank(pieces: DataFrame, n_groups: int) -> DataFrame:
     """Rank the pieces of each length from 0, salted so that no task sorts a whole length."""
-    identity = ["row.doc_id", "row.piece"]
+    identity = ["doc_id", "piece"]
     salted = pieces.withColumn("salt", F.pmod(F.xxhash64(*identity), F.lit(n_groups)))
     sizes = salted.groupBy("length", "salt").count()
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt").rowsBetween(*BEFORE))
     starts = sizes.select("length", "salt", F.coalesce(earlier, F.lit(0)).alias("n_earlier"))
-    nth = F.row_number().over(Window.partitionBy("length", "salt").orderBy(identity))
+    group = Window.partitionBy("length", "salt")
+    nth = F.row_number().over(group.orderBy(*identity, "part", "seat"))
     ranked = salted.withColumn("nth", nth).join(starts, ["length", "salt"])
-    return ranked.select("length", "row", (F.col("n_earlier") + F.col("nth") - 1).alias("rank"))
+    return ranked.withColumn("rank", F.col("n_earlier") + F.col("nth") - 1)

@@ -13,8 +13,9 @@ from tokenizers import Tokenizer
 from rentloom.llm import jobs
 from rentloom.llm.packing import build_sequences, pack_pieces, plan_packing
 from rentloom.llm.tokenization import ID_TYPE, tokenize_in_pieces, tokenizer_file
+from rentloom.sources.scratch import materialize
 from rentloom.sources.tables import small_table
-from tests.helpers import read_rows
+from tests.helpers import read_rows, shuffled_bytes
 from tests.llm.corpora import documents, in_order, odd_documents, tuples
 
 VOCABULARY = "word_bpe_49k.json"
@@ -106,7 +107,20 @@ def test_a_tokenizer_that_reads_spacing_is_refused(spark):
 
 
 def test_no_documents(spark):
-    assert pack_pieces(jobs.document_pieces(documents(spark, [])), 8).collect() == []
+    placed = pack_pieces(jobs.document_pieces(documents(spark, [])), 8)
+    assert placed.collect() == build_sequences(placed).collect() == []
+
+
+def test_token_ids_are_never_shuffled_and_places_ignore_the_partitioning(spark):
+    rng = random.Random(0)
+    rows = [(i, 0, rng.randint(1, 9), rng.randbytes(1000)) for i in range(20_000)]
+    pieces = small_table(spark, rows, "doc_id long, piece int, length long, ids binary")
+    layouts = []
+    for stored in (materialize(pieces.coalesce(1)), materialize(pieces.repartition(5))):
+        before = shuffled_bytes(spark)
+        layouts.append(tuples(pack_pieces(stored, 10), "doc_id", "ids", "sequence_id", "offset"))
+        assert shuffled_bytes(spark) - before < 200 * len(rows)
+    assert layouts[0] == layouts[1]
 
 
 def test_the_job_wastes_at_most_a_sequence(spark, market_dir):
