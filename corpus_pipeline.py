@@ -17,7 +17,7 @@ from rentloom.llm.quality import drop_poor_quality, learn_quality_rules
 from rentloom.llm.simhash import drop_near_copies
 from rentloom.llm.substring_dedup import remove_repeated_passages
 from rentloom.operators.sizing import spread
-from rentloom.sources.scratch import materialize
+from rentloom.sources.scratch import ScratchSpace, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,8 +79,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result in the cluster's shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``, storing each result in the cluster's shared folder.
+
+    Once a result is stored, its stage's scratch tables and the result before it are removed.
+    """
+    docs, spent = read_table(spark, sf_dir, "documents"), ScratchSpace()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, spread(docs, "doc_id"), sf_dir), free_shuffles=True)
+        with spent:
+            result = stage(spark, spread(docs, "doc_id"), sf_dir)
+        with ScratchSpace() as stored:
+            docs = materialize(result, free_shuffles=True)
+        spent.release()
+        spent = stored
     return docs

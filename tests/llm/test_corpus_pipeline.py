@@ -1,15 +1,18 @@
 from __future__ import annotations
 
 import random
+from itertools import count
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rentloom.llm.jobs import read_table
 from rentloom.sources.scratch import materialize
-from tests.llm.corpora import prose, tuples, with_clashing_columns
+from tests.llm.corpora import in_order, prose, tuples, with_clashing_columns
+from tests.llm.test_packing import pieces_of
 
 RNG = random.Random(0)
 PASSAGE, QUESTION, OWN_PART = prose(RNG, 60), prose(RNG, 30), prose(RNG, 200)
@@ -51,7 +54,39 @@ def test_each_stage_makes_its_own_cut(spark, tmp_path):
     assert {doc_id for doc_id, _ in pieces} == set(expected)
 
 
+ODD = [(1, None), (2, ""), (3, " \n"), (4, CLEAN[0]), (4, CLEAN[0]), (5, CLEAN[0])]
+ODD += [(None, CLEAN[1]), (6, f"{prose(RNG, 300_000)} {QUESTION}")]
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality_rules", ODD[3:]),
+        ("simhash_near_dedup", [ODD[0], ODD[3], *ODD[6:]]),
+        ("substring_dedup", [*ODD[:5], (5, ""), *ODD[6:]]),
+        ("benchmark_decontamination", ODD[:-1]),
+    ],
+)
+def test_a_stage_alone_on_odd_rows(spark, tmp_path, name, expected):
+    folder = write_corpus(tmp_path, ODD)
+    docs = read_table(spark, folder, "documents").withColumn("a.b", F.lit("mine"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, with_clashing_columns(docs), folder)
+    assert tuples(result, "doc_id", "text", "n_chars", "`a.b`", "row") == in_order(
+        (doc_id, text, len(text or ""), "mine", "mine") for doc_id, text in expected
+    )
+
+
+def test_packing_alone_on_odd_rows(spark, tmp_path):
+    folder = write_corpus(tmp_path, ODD)
+    docs = with_clashing_columns(read_table(spark, folder, "documents"))
+    packed = corpus_pipeline.pack(spark, docs, folder).where("sequence_id IS NOT NULL")
+    assert tuples(packed, "doc_id", "piece", "start", "length", "ids") == pieces_of(ODD, 4096)
+
+
 @pytest.mark.parametrize("texts", [[], [(1, CLEAN[1]), (2, CLEAN[1]), (3, None)]])
-def test_a_whole_run(spark, tmp_path, texts):
+def test_a_whole_run_leaves_only_its_result_stored(spark, tmp_path, monkeypatch, texts):
+    paths = (str(tmp_path / "scratch" / str(number)) for number in count())
+    monkeypatch.setattr("rentloom.sources.scratch._new_path", lambda *_: next(paths))
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, texts))
     assert tuples(packed, "doc_id", "sequence_id", "offset") == [(1, 0, 0)] * bool(texts)
+    assert len(list((tmp_path / "scratch").iterdir())) == 1
