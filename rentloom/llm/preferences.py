@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentloom.llm.expressions import quotient
-from rentloom.operators.ordered import BEFORE
+from rentloom.llm.expressions import bound
+from rentloom.operators.lookup import Lookup
+from rentloom.operators.ordered import with_ordinal
+from rentloom.sources.scratch import materialize
 
 SIDES = ("chosen", "rejected")
 UNKNOWN_ROLE = "unknown"
@@ -29,13 +31,6 @@ class ChatTemplate:
 
     def loss_spans(self, turns: Column) -> Column:
         """The stretches of :meth:`render` that are trained on, in characters from 0."""
-        starts = F.aggregate(
-            turns,
-            F.array(F.lit(0)),
-            lambda seen, turn: F.array_append(
-                seen, F.element_at(seen, -1) + F.length(self._written(turn))
-            ),
-        )
 
         def span(turn: Column, start: Column) -> Column:
             first = start + F.length(turn.role) + len(self.before_role + self.after_role)
@@ -43,7 +38,8 @@ class ChatTemplate:
             is_trained = turn.role == self.trained_role
             return F.when(is_trained, F.struct(first.alias("start"), end.alias("end")))
 
-        return F.array_compact(F.zip_with(turns, starts, span))
+        lengths = F.transform(turns, lambda turn: F.length(self._written(turn)))
+        return F.array_compact(F.zip_with(turns, bound(lengths, _sums_before), span))
 
     def _written(self, turn: Column) -> Column:
         opening = F.lit(self.before_role), turn.role, F.lit(self.after_role)
@@ -51,70 +47,117 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
-    turns_per_part: int = 1024,
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
-    """Render the turns that both sides of a ``conv_id`` begin with once, as the ``prompt``.
-
-    Both tables have ``conv_id``, ``turn``, ``role`` and ``text``, and two turns are the same if the
-    last three are. Each side's further turns become ``chosen`` and ``rejected``, with the spans to
-    train on in ``chosen_mask`` and ``rejected_mask``. ``is_trainable`` says that both have some.
+    """One row per ``conv_id``, with the turns that both its sides begin with as the ``prompt``.
+
+    Both tables have ``conv_id``, ``turn``, ``role`` and ``text``. Turn numbers only order a side;
+    the sides are compared place by place, by role and text. Each side's further turns become
+    ``chosen`` and ``rejected``, with the spans to train on in ``chosen_mask`` and
+    ``rejected_mask``. ``is_trainable`` says that both have some. A pair has to fit one row, like
+    a document; :func:`format_preference_turns` has no such need.
+
+    Repeated rows count once, and are dropped before the shuffle. Turns that tie on their number
+    are ordered by role and text. A null turn number comes first, a null role is 'unknown' and a
+    null text is empty. Texts are written whole and unescaped. Rows without a ``conv_id`` belong to
+    no pair and are left out. A missing side, or one that only begins the other, gives an empty
+    completion. Other columns are ignored. Empty tables give an empty result.
+    """
 
-    A pair is one row with ``part`` 0, unless its turn numbers reach ``turns_per_part``. Then it has
-    several, whose columns continue each other, so that no task gathers an endless conversation.
+    def said(side: str) -> Column:
+        own = F.when(F.col("side") == side, F.struct("number", "role", "text"))
+        in_order = F.sort_array(F.collect_set(own))
+        return F.transform(in_order, lambda turn: turn.dropFields("number")).alias(side)
 
-    Repeated rows count once, and turns that tie on their number are ordered by role and text. A
-    null turn number comes first, a null role is 'unknown' and a null text is empty. Texts of any
-    length are written whole and unescaped. Rows without a ``conv_id`` belong to no pair and are
-    left out. A missing side, or one that only begins the other, gives an empty completion. Other
-    columns are ignored. Empty tables give an empty result.
-    """
-    turns = _turns(chosen, "chosen", turns_per_part).unionByName(
-        _turns(rejected, "rejected", turns_per_part), allowMissingColumns=True
-    )
     agreement = F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other))
     n_common = F.array_position(F.array_append(agreement, False), False) - 1
-    parts = _gathered(turns).join(_past_the_fork(turns), ["conv_id", "part"], "left")
-    measured = parts.withColumn(
-        "n_prompt_turns", F.when(F.col("has_forked"), 0).otherwise(n_common).cast("int")
-    )
+    pairs = _turns(chosen, rejected).groupBy("conv_id").agg(*map(said, SIDES))
     n_prompt = F.col("n_prompt_turns")
     rest = {side: F.slice(side, n_prompt + 1, F.size(side)) for side in SIDES}
-    return measured.select(
-        "conv_id",
-        "part",
-        n_prompt,
-        template.render(F.slice("chosen", 1, n_prompt)).alias("prompt"),
-        *(template.render(rest[side]).alias(side) for side in SIDES),
-        *(template.loss_spans(rest[side]).alias(f"{side}_mask") for side in SIDES),
-    ).withColumn("is_trainable", F.least(F.size("chosen_mask"), F.size("rejected_mask")) > 0)
+    return (
+        pairs.withColumn("n_prompt_turns", n_common.cast("int"))
+        .select(
+            "conv_id",
+            n_prompt,
+            template.render(F.slice("chosen", 1, n_prompt)).alias("prompt"),
+            *(template.render(rest[side]).alias(side) for side in SIDES),
+            *(template.loss_spans(rest[side]).alias(f"{side}_mask") for side in SIDES),
+        )
+        .withColumn("is_trainable", F.least(F.size("chosen_mask"), F.size("rejected_mask")) > 0)
+    )
 
 
-def _gathered(turns: DataFrame) -> DataFrame:
-    sides = (F.sort_array(F.collect_set(side)).alias(side) for side in SIDES)
-    return turns.groupBy("conv_id", "part").agg(*sides)
+def format_preference_turns(
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
+    """The result of :func:`format_preferences` with one row per turn, for endless conversations.
 
+    A row has its ``section`` ('prompt', 'chosen' or 'rejected'), its ``position`` from 1, its
+    rendered ``text``, the ``mask`` within that text, and its pair's ``is_trainable``. No task ever
+    holds a whole conversation, even one that has a third of all turns.
+    """
+    turns = _turns(chosen, rejected).distinct()
+    placed = with_ordinal(turns, ["number", "role", "text"], ["conv_id", "side"], "position")
+    placed, position = materialize(placed), F.col("position")
+
+    digest = F.sha2(F.to_json(F.struct("role", "text")), 256)
+    is_trained = F.col("role") == template.trained_role
+    places = placed.groupBy("conv_id", "position").agg(
+        ((F.count("*") == len(SIDES)) & (F.min(digest) == F.max(digest))).alias("agrees"),
+        *(F.bool_or(is_trained & (F.col("side") == side)).alias(side) for side in SIDES),
+    )
+    fork = F.coalesce(F.min(F.when(~F.col("agrees"), position)), F.max(position) + 1)
+    last_trained = (F.max(F.when(F.col(side), position).otherwise(0)) for side in SIDES)
+    pairs = places.groupBy("conv_id").agg(
+        fork.alias("fork"), (F.least(*last_trained) >= fork).alias("is_trainable")
+    )
 
-def _past_the_fork(turns: DataFrame) -> DataFrame:
-    """The parts that follow one in which the sides differ. Only digests of turns are shuffled."""
-    digests = turns.withColumns({side: F.unhex(F.sha2(F.to_json(side), 256)) for side in SIDES})
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(*BEFORE)
+    in_prompt, turn = position < F.col("fork"), F.array(F.struct("role", "text"))
     return (
-        _gathered(digests)
-        .select("conv_id", "part", (F.col("chosen") != F.col("rejected")).alias("differs"))
-        .select("conv_id", "part", F.max("differs").over(earlier).alias("has_forked"))
-        .where("has_forked")
+        Lookup.of(pairs, ["conv_id"])
+        .attach(placed)
+        .where(~in_prompt | (F.col("side") == SIDES[0]))
+        .select(
+            "conv_id",
+            F.when(in_prompt, "prompt").otherwise(F.col("side")).alias("section"),
+            "position",
+            template.render(turn).alias("text"),
+            template.loss_spans(F.filter(turn, lambda _: ~in_prompt)).alias("mask"),
+            "is_trainable",
+        )
     )
 
 
-def _turns(rows: DataFrame, side: str, turns_per_part: int) -> DataFrame:
-    number = F.col("turn").cast("long")
-    turn = F.struct(
-        number.alias("number"),
-        F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
+def _turns(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+    one, other = (
+        rows.where(F.isnotnull("conv_id")).select(
+            "conv_id",
+            F.lit(side).alias("side"),
+            F.col("turn").cast("long").alias("number"),
+            F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
+            F.coalesce("text", F.lit("")).alias("text"),
+        )
+        for side, rows in zip(SIDES, (chosen, rejected))
     )
-    part = quotient(F.greatest(number, F.lit(0)), turns_per_part)
-    return rows.dropna(subset="conv_id").select("conv_id", part.alias("part"), turn.alias(side))
+    return one.unionByName(other)
+
+
+def _sums_before(lengths: Column) -> Column:
+    """For each entry the sum of those before it.
+
+    Appending copies an array, so the sums are built in blocks as long as the root of their number.
+    """
+
+    def running(values: Column, first: Column) -> Column:
+        def extended(sums: Column, value: Column) -> Column:
+            return F.array_append(sums, F.element_at(sums, -1) + value)
+
+        return F.slice(F.aggregate(values, F.array(first), extended), 1, F.size(values))
+
+    def within(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: a + b))
+        return F.flatten(F.zip_with(blocks, running(totals, F.lit(0)), running))
+
+    width = F.sqrt(F.size(lengths)).cast("int") + 1
+    starts = F.sequence(F.lit(1), F.size(lengths) + 1, width)
+    return bound(F.transform(starts, lambda start: F.slice(lengths, start, width)), within)

@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import math
+import os
+import random
+from itertools import count
+
 import pytest
 
-from rentloom.llm.preferences import ChatTemplate, format_preferences
+from rentloom.limits import ROWS_PER_SLICE
+from rentloom.llm.preferences import (
+    SIDES,
+    ChatTemplate,
+    format_preference_turns,
+    format_preferences,
+)
 from rentloom.sources.tables import small_table
-from tests.helpers import physical_plan, rows_of
+from tests.helpers import physical_plan, rows_of, settings
 from tests.llm.corpora import with_clashing_columns
 
 TEMPLATE = ChatTemplate(before_role="[", after_role="]", end_mark="$", after_turn=";")
@@ -57,23 +68,100 @@ def turns(spark, conversations):
     return with_clashing_columns(table).repartition(3)
 
 
-@pytest.mark.parametrize("turns_per_part", [1024, 1])
-def test_prompts_completions_and_masks(spark, turns_per_part):
-    sides = turns(spark, CHOSEN), turns(spark, REJECTED)
-    rows = rows_of(format_preferences(*sides, TEMPLATE, turns_per_part), "conv_id", "part")
+def as_pair(row) -> tuple:
+    trained = (
+        [row[side][span["start"] : span["end"]] for span in row[f"{side}_mask"]] for side in SIDES
+    )
+    return row["prompt"], row["chosen"], row["rejected"], *trained
+
+
+def pair_by_hand(conv_id, *sides) -> dict:
+    """The whole row of a pair, from its two lists of turns."""
+
+    def said(side):
+        plain = {(-math.inf if n is None else n, r or "unknown", t or "") for n, r, t in side}
+        return [turn[1:] for turn in sorted(plain)]
+
+    def written(some):
+        text, mask = "", []
+        for role, words in some:
+            start, text = len(text) + len(role) + 2, f"{text}[{role}]{words}$;"
+            mask += [{"start": start, "end": len(text) - 1}] * (role == "assistant")
+        return text, mask
+
+    prompt = os.path.commonprefix(list(map(said, sides)))
+    row = {"conv_id": conv_id, "n_prompt_turns": len(prompt), "prompt": written(prompt)[0]}
+    for name, side in zip(SIDES, sides):
+        row[name], row[f"{name}_mask"] = written(said(side)[len(prompt) :])
+    return row | {"is_trainable": bool(row["chosen_mask"] and row["rejected_mask"])}
 
-    def joined(conv_id):
-        parts = [row for row in rows if row["conv_id"] == conv_id]
-        texts = ("".join(row[name] for row in parts) for name in ("prompt", "chosen", "rejected"))
-        trained = (
-            [row[side][s["start"] : s["end"]] for row in parts for s in row[f"{side}_mask"]]
-            for side in ("chosen", "rejected")
-        )
-        return *texts, *trained
 
-    assert {row["conv_id"]: joined(row["conv_id"]) for row in rows} == EXPECTED
+def random_pairs(n_pairs: int) -> list[dict]:
+    """Two sides that share a beginning, each numbered in a way of its own."""
+    rng, sides = random.Random(0), [{}, {}]
+
+    def talk(n):
+        roles = rng.choices(["user", "assistant", None], [4, 4, 1], k=n)
+        return [(role, rng.choice(["a", "b", "😀 é", "", None])) for role in roles]
+
+    for conv_id in range(n_pairs):
+        shared = talk(rng.choice([0, 1, 2, 5, 30]))
+        for side in sides:
+            numbers = count(rng.choice([0, 1, -7, 1020]), rng.choice([1, 1, 1000]))
+            own = [(n, *turn) for n, turn in zip(numbers, shared + talk(rng.choice([0, 1, 3, 20])))]
+            own += rng.sample(own, min(len(own), rng.choice([0, 0, 2])))
+            own += [(rng.choice([None, 1]), *turn) for turn in talk(rng.choice([0, 0, 0, 1]))]
+            side[conv_id] = own
+    return sides
+
+
+def test_prompts_completions_and_masks(spark):
+    rows = rows_of(format_preferences(turns(spark, CHOSEN), turns(spark, REJECTED), TEMPLATE))
+    assert len(rows) == len(EXPECTED) and {row["conv_id"]: as_pair(row) for row in rows} == EXPECTED
     assert {row["conv_id"] for row in rows if row["is_trainable"]} == {1, 2}
-    assert (len(rows) == len(EXPECTED)) == (turns_per_part > 1)
+
+
+def test_turn_numbers_only_give_the_order(spark):
+    def dialogues(answer, numberings):
+        said = [("user", "Q"), ("assistant", "A"), ("user", "R"), ("assistant", answer)]
+        numbered = ([(n, *turn) for n, turn in zip(numbers, said)] for numbers in numberings)
+        return turns(spark, dict(enumerate(numbered)))
+
+    chosen = dialogues("Good", [(1000, 2000, 3000, 4000), (0, 1, 2, 1023), (0, 1, 2, 3)])
+    rejected = dialogues("Bad", [(1000, 2000, 3000, 4000), (0, 1, 2, 1024), (1, 2, 3, 4)])
+    rows = rows_of(format_preferences(chosen, rejected, TEMPLATE))
+    prompt = "[user]Q$;[assistant]A$;[user]R$;"
+    pair = prompt, "[assistant]Good$;", "[assistant]Bad$;", ["Good$"], ["Bad$"]
+    assert [(as_pair(row), row["is_trainable"]) for row in rows] == [(pair, True)] * 3
+
+
+def test_random_pairs_and_a_very_long_one(spark):
+    chosen, rejected = random_pairs(300)
+    chosen[300] = [(n, ("user", "assistant")[n % 2], str(n)) for n in range(30_000)]
+    rejected[300] = [*chosen[300][:2001], (2001, "assistant", "no")]
+    found = format_preferences(turns(spark, chosen), turns(spark, rejected), TEMPLATE)
+    present = (i for i in chosen if chosen[i] or rejected[i])
+    assert rows_of(found, "conv_id") == [pair_by_hand(i, chosen[i], rejected[i]) for i in present]
+
+
+def test_a_row_per_turn_says_the_same_when_conversations_span_tasks(spark):
+    chosen, rejected = random_pairs(60)
+    chosen[60] = [(n, ("user", "assistant")[n % 2], str(n)) for n in range(1000)]
+    rejected[60] = [*chosen[60][:701], (701, "assistant", "no")]
+    with settings(spark, {ROWS_PER_SLICE: 400}):
+        result = format_preference_turns(turns(spark, chosen), turns(spark, rejected), TEMPLATE)
+    found = {}
+    for row in rows_of(result, "position"):
+        texts, trained, flags = found.setdefault(row["conv_id"], ([""] * 3, ([], [], []), set()))
+        at = ("prompt", *SIDES).index(row["section"])
+        texts[at] += row["text"]
+        trained[at].extend(row["text"][span["start"] : span["end"]] for span in row["mask"])
+        flags.add(row["is_trainable"])
+    for i in (i for i in chosen if chosen[i] or rejected[i]):
+        pair = pair_by_hand(i, chosen[i], rejected[i])
+        *texts, in_chosen, in_rejected = as_pair(pair)
+        assert found.pop(i) == (texts, ([], in_chosen, in_rejected), {pair["is_trainable"]})
+    assert not found
 
 
 def test_no_python_runs_on_the_executors(spark):
@@ -81,5 +169,6 @@ def test_no_python_runs_on_the_executors(spark):
     assert "Python" not in plan and "Arrow" not in plan
 
 
-def test_no_conversations(spark):
-    assert format_preferences(turns(spark, {}), turns(spark, {})).collect() == []
+@pytest.mark.parametrize("layout", [format_preferences, format_preference_turns])
+def test_no_conversations(spark, layout):
+    assert layout(turns(spark, {}), turns(spark, {})).collect() == []
