@@ -8,9 +8,9 @@ of an item tiles could cover, and only the pairs that might reach the threshold
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -53,25 +53,36 @@ def find_contamination(
     rows, while a repeated item counts once. Other columns are ignored. If either table is empty,
     so is the result.
     """
-    found = (
-        docs.select("doc_id", F.inline(leaks))
-        for leaks in _leaks_by_block(benchmark, min_match, min_coverage)
-    )
-    return reduce(DataFrame.unionByName, found)
+
+    def add(found: DataFrame | None, leaks: Column) -> DataFrame:
+        more = docs.select("doc_id", F.inline(leaks))
+        return more if found is None else found.unionByName(more)
+
+    return _fold_blocks(add, None, benchmark, min_match, min_coverage)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
 ) -> DataFrame:
     """The whole rows for which :func:`find_contamination` finds nothing."""
-    for block, leaks in enumerate(_leaks_by_block(benchmark, min_match, min_coverage)):
-        # Storing the rows between blocks means that no task needs two indexes at once.
-        docs = (materialize(docs) if block else docs).where(F.size(leaks) == 0)
-    return docs
+
+    def sift(kept: DataFrame, leaks: Column) -> DataFrame:
+        return kept.where(F.size(leaks) == 0)
+
+    return _fold_blocks(sift, docs, benchmark, min_match, min_coverage)
 
 
-def _leaks_by_block(benchmark: DataFrame, min_match: int, min_coverage: float) -> Iterator[Column]:
-    """For each block of the benchmark, the list of its items that the column ``text`` holds."""
+def _fold_blocks(
+    step: Callable[[DataFrame, Column], DataFrame],
+    result: DataFrame | None,
+    benchmark: DataFrame,
+    min_match: int,
+    min_coverage: float,
+) -> DataFrame:
+    """Give ``step``, for each block of the benchmark, the list of its items that ``text`` holds.
+
+    The result is stored between blocks, so that no more than one index is ever broadcast.
+    """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be at least 1, and min_coverage above 0 and at most 1")
     spark = benchmark.sparkSession
@@ -83,7 +94,12 @@ def _leaks_by_block(benchmark: DataFrame, min_match: int, min_coverage: float) -
         members = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
         index = _SeedIndex.of(members.dropna(subset="text").toArrow(), min_match)
         shared = spark.sparkContext.broadcast(vars(index))
-        yield text_udf(partial(_find_leaks, shared, min_coverage), from_arrow_type(_LEAKS))(text)
+        find_leaks = text_udf(partial(_find_leaks, shared, min_coverage), from_arrow_type(_LEAKS))
+        result = step(result, find_leaks(text))
+        if block + 1 < n_blocks:
+            result = materialize(result)
+            shared.destroy()
+    return result
 
 
 def _tokenize(texts: pa.Array) -> Words:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rentloom.llm.web import url_host, url_path, url_tail
 from rentloom.operators.lookup import Lookup, salted_left_join
+from rentloom.sources.scratch import materialize
 
 RULES = "pattern string, verdict string, priority int"
 ALLOW, BLOCK = "allow", "block"
@@ -43,13 +44,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     """
     address = F.concat(F.lit("."), url_host("url"), url_tail("url")).alias("address")
     own_tokens = F.array_distinct(F.regexp_extract_all("address", F.lit(_TOKEN), 0))
-    tokens = pages.select(address).withColumn(
-        "token", F.explode(F.array_append(own_tokens, _UNIVERSAL_TOKEN))
-    )
+    addresses = materialize(pages.select(address).distinct())
+    tokens = addresses.withColumn("token", F.explode(F.array_append(own_tokens, _UNIVERSAL_TOKEN)))
     candidates = index_rules(rules, tokens.groupBy("token").count()).attach(tokens)
+    # Unlike regexp_like, regexp_instr compiles again only when the next row's rule differs.
+    by_rule = materialize(candidates.where(F.isnotnull("regex")).sortWithinPartitions("regex"))
     precedence = F.struct(-F.col("priority"), -F.length("pattern"), "verdict", "pattern")
     winners = (
-        candidates.where(F.regexp_like("address", "regex"))
+        by_rule.where(F.regexp_instr("address", "regex", 0) > 0)
         .groupBy("address")
         .agg(F.min(precedence).alias("winner"))
         .select("address", "winner.pattern", "winner.verdict")

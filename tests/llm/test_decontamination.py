@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import random
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -15,10 +15,10 @@ from rentloom.llm.decontamination import (
     drop_contaminated,
     find_contamination,
 )
-from rentloom.llm.tiling import greedy_tiles
+from rentloom.llm.tiling import Tile, greedy_tiles
 from rentloom.sources.tables import small_table
 from tests.helpers import physical_plan, read_rows, settings
-from tests.llm.corpora import documents, prose, tuples
+from tests.llm.corpora import documents, in_order, prose, tuples
 
 RNG = random.Random(0)
 QUESTION = [f"q{i}é" for i in range(20)]
@@ -92,6 +92,29 @@ def test_reordered_and_restyled_items_are_found(spark, block_bytes):
     assert tuples(kept, "doc_id", "text") == CLEAN
 
 
+@pytest.mark.parametrize(("min_match", "min_coverage"), [(4, 0.5), (2, 0.8)])
+def test_seeds_lose_no_pair_that_tiling_all_pairs_finds(spark, min_match, min_coverage):
+    rng, tokens = random.Random(min_match), "abcde"
+    items = [rng.choices(tokens, k=rng.randint(3, 24)) for _ in range(15)]
+
+    def with_shuffled_parts_of(item):
+        cuts = [0, *sorted(rng.choices(range(len(item)), k=3)), len(item)]
+        parts = [item[low:high] for low, high in pairwise(cuts) if rng.random() < 0.75]
+        parts += [rng.choices(tokens, k=rng.randint(0, 12)) for _ in range(3)]
+        return [token for part in rng.sample(parts, len(parts)) for token in part]
+
+    texts, expected = [with_shuffled_parts_of(rng.choice(items)) for _ in range(80)], []
+    for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        tiles = [Tile(*tile) for tile in sorted(tiles_by_brute_force(item, text, min_match))]
+        if (coverage := sum(tile.length for tile in tiles) / len(item)) >= min_coverage:
+            expected.append((doc_id, item_id, coverage, [tile._asdict() for tile in tiles]))
+
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    items = small_table(spark, list(enumerate(map(" ".join, items))), "item_id long, text string")
+    found = find_contamination(docs, items, min_match, min_coverage)
+    assert tuples(found, *found.columns) == in_order(expected) and 30 < len(expected) < 600
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], ITEMS), (LEAKING[1:], [])])
 def test_an_empty_table_finds_nothing(spark, rows, items):
     benchmark = small_table(spark, items, "item_id long, text string")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,47 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark,
         assert text_language == (language if case in ("de", "fr", "fr by text") else None)
 
 
+def test_the_posterior_equals_one_worked_out_page_by_page(spark, model):
+    rng = random.Random(4)
+    hosts = [None, *(f"{n}.{site}" for n in "ab" for site in ("x.com", "y.com", "x.fr", "y.fr"))]
+    choices = hosts, ["de", "fr", "xx", ""], ["de", "fr", "fr", None]
+    drawn = [tuple(map(rng.choice, choices)) for _ in range(80)]
+    htmls = [page(language, declared, n_words=1) for _, declared, language in drawn]
+    logs = np.array(evaluate(spark, lambda h: model.log_likelihoods(web.page_content(h)), htmls))
+
+    def shares(weights):
+        return weights / weights.sum()
+
+    votes = np.array([shares(np.exp(one)) * one.any() for one in logs])
+    overall = shares(votes.sum(axis=0) + 1)
+
+    def hinted(code):
+        return shares(0.8 * (np.array(model.languages) == code) + 0.2 * overall)
+
+    def smoothed(is_voting, broader):
+        return shares(votes[is_voting].sum(axis=0) + 5 * broader)
+
+    def under(ending):
+        return np.array([f".{host}".endswith(f".{ending}") for host, _, _ in drawn])
+
+    expected = {}
+    for at, (host, declared, _) in enumerate(drawn):
+        prior, odds = overall, 1
+        if host:
+            domain, suffix = host[2:], host[4:]
+            prior = smoothed(under(suffix) & ~under(domain), hinted(suffix))
+            prior = smoothed(under(domain) & ~under(host), prior)
+            prior = smoothed(under(host) & (np.arange(len(drawn)) != at), prior)
+        if declared:
+            odds = smoothed([other[1] == declared for other in drawn], hinted(declared)) / overall
+        posterior = shares(np.exp(logs[at]) * prior * odds)
+        expected[str(at)] = model.languages[posterior.argmax()], pytest.approx(posterior.max())
+
+    rows = [(str(at), host and f"http://{host}/", htmls[at]) for at, (host, *_) in enumerate(drawn)]
+    found = tuples(identify_languages(pages(spark, rows), model), "case", "language", "confidence")
+    assert {row[0]: row[1:] for row in found} == expected
+
+
 def test_a_page_is_not_its_own_prior_and_ties_go_to_the_first_language(spark, model):
     result = identify_languages(pages(spark, [("alone", "http://a.com/", page(None))]), model)
     assert tuples(result, "language", "confidence") == [("de", 0.5)]

@@ -5,7 +5,6 @@ import random
 from fractions import Fraction
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -91,7 +90,8 @@ def test_the_summary_of_odd_documents(spark):
 
 
 def test_collapsing_leaves_other_spacing_and_columns(spark):
-    rows = [(1, " so\tno  no no\nno no no  way "), (2, "a b " * 4 + "a\n"), (3, "no " * 5), (4, None)]
+    rows = [(1, " so\tno  no no\nno no no  way "), (2, "a b " * 4 + "a\n")]
+    rows += [(3, "no " * 5), (4, None)]
     result = collapse_periodic_runs(documents(spark, rows, partitions=1))
     assert tuples(result, "doc_id", "runs", "kept_text", "start") == [
         (1, [{"start": 1, "length": 6, "period": 1}], " so\tno  way ", "mine"),

@@ -1,17 +1,22 @@
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rentloom.llm import jobs
-from rentloom.llm.decision_list import Condition, DecisionList, Rule
+from rentloom.llm.decision_list import Condition, DecisionList, Rule, _best_cut
 from rentloom.llm.quality import drop_poor_quality, judge_quality, learn_quality_rules
 from rentloom.sources.tables import small_table
+from tests.helpers import read_rows
 from tests.llm.corpora import documents, in_order, odd_documents, prose, tuples, words_of
 
 LABELS = "doc_id long, quality int"
@@ -58,6 +63,20 @@ def test_covering_recovers_two_conjunctions_through_noise():
     assert sum(len(rule.conditions) for rule in learnt.rules) <= 6
 
 
+@given(st.lists(st.tuples(st.integers(-5, 5), st.booleans()), min_size=1))
+def test_the_best_cut_is_that_of_an_exhaustive_search(examples):
+    values, is_target = map(np.array, zip(*examples, (0.5, True)))
+
+    def gain(is_covered):
+        n_hits = (is_covered & is_target).sum()
+        return n_hits and n_hits * math.log2(n_hits / is_covered.sum() / is_target.mean())
+
+    cuts = np.unique(values)[:-1]
+    best = max(gain(side) for cut in cuts for side in (values <= cut, values > cut))
+    claimed, _, condition = _best_cut("x", values, is_target)
+    assert (claimed, gain(condition.holds({"x": values}))) == pytest.approx((best, best))
+
+
 def test_one_class_teaches_nothing():
     for value in (False, True):
         assert DecisionList.learn({"a": np.arange(30.0)}, np.full(30, value)).rules == ()
@@ -114,3 +133,11 @@ def test_held_out_labels_are_predicted(spark):
     outcomes = Counter(tuples(unseen, "quality", "kept"))
     assert outcomes[0, False] > 9 * outcomes[0, True]
     assert outcomes[1, True] > 99 * outcomes[1, False]
+
+
+def test_the_job_counts_and_judges_every_document(spark, market_dir):
+    result, docs = jobs.quality_verdicts(spark, market_dir), read_rows(market_dir, "documents")
+    found = tuples(result, "doc_id", *COUNTS, "base_failed", "rejected_by", "kept")
+    expected = in_order((doc["doc_id"], *counts_and_base(doc["text"])) for doc in docs)
+    assert [row[:-2] for row in found] == expected
+    assert all(kept == (not failed and rule is None) for *_, failed, rule, kept in found)
