@@ -32,7 +32,7 @@ BUCKET_BYTES = Limit("spark.rentloom.llm.bucketBytes", 16 << 20)
 # The most parcels that one load of records is split into.
 FAN_OUT = Limit("spark.rentloom.llm.fanOut", 2048)
 
-# Several buckets per shuffle partition even out the chance of their hashes.
+# Several buckets per task even out their sizes.
 _BUCKETS_PER_PARTITION = 4
 
 # Settling takes many times the memory of its records, so they are settled in this many parts.
@@ -50,6 +50,12 @@ def bucket_count(spark: SparkSession, n_bytes: int) -> int:
     return max(math.ceil(n_bytes / BUCKET_BYTES.of(spark)), _BUCKETS_PER_PARTITION * partitions)
 
 
+def task_count(spark: SparkSession, n_bytes: int) -> int:
+    """How many tasks share records of this total size, so that no task grows with the corpus."""
+    n_tasks = math.ceil(n_bytes / BUCKET_BYTES.of(spark) / _BUCKETS_PER_PARTITION)
+    return max(n_tasks, spark.sparkContext.defaultParallelism)
+
+
 def in_loads(records: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[Load]:
     """Gather the records of the running task into loads of about ``n_bytes``."""
     sender, held, n_held = TaskContext.get().partitionId(), [], 0
@@ -82,13 +88,16 @@ class BucketExchange:
         rows: DataFrame,
         order: Sequence[str],
         produce: Callable[[Batches], Iterator[Load]],
-        n_buckets: int,
+        n_bytes: int,
     ) -> DataFrame:
         """All findings about the records that ``produce`` makes of the rows. They may repeat.
 
-        A task takes its rows in ``order``, so that if it is run again, it sends the same parcels.
+        ``n_bytes`` is the size of all records. A task takes its rows in ``order``, so that if it is
+        run again, it sends the same parcels.
         """
-        fan_out, bucket_bytes = FAN_OUT.of(rows.sparkSession), BUCKET_BYTES.of(rows.sparkSession)
+        spark = rows.sparkSession
+        fan_out, bucket_bytes = FAN_OUT.of(spark), BUCKET_BYTES.of(spark)
+        n_buckets, n_tasks = bucket_count(spark, n_bytes), task_count(spark, n_bytes)
         if fan_out < 2:
             raise ValueError(f"{FAN_OUT.setting} must be at least 2")
 
@@ -114,8 +123,9 @@ class BucketExchange:
         while width < n_buckets:
             width = min(width * fan_out, n_buckets)
             lanes = parcels.withColumn("lane", quotient(F.col("sender"), fan_out))
-            parcels = _delivered(lanes).mapInArrow(partial(relay, width), _PARCELS)
-        return _delivered(parcels.withColumn("lane", F.lit(0))).mapInArrow(receive, self.findings)
+            parcels = _delivered(lanes, n_tasks).mapInArrow(partial(relay, width), _PARCELS)
+        arrived = _delivered(parcels.withColumn("lane", F.lit(0)), n_tasks)
+        return arrived.mapInArrow(receive, self.findings)
 
     def _post(self, sender: int, records: pa.RecordBatch, width: int) -> Batches:
         """Parcel records out to ``width`` buckets, which are ranges of their scrambled routes."""
@@ -173,8 +183,10 @@ def _opened(batches: Batches) -> Iterator[tuple[tuple[int, int], Batches]]:
         yield address, (_unpack(content) for _, _, content in group)
 
 
-def _delivered(parcels: DataFrame) -> DataFrame:
-    return parcels.repartition("bucket", "lane").sortWithinPartitions("bucket", "sender")
+def _delivered(parcels: DataFrame, n_tasks: int) -> DataFrame:
+    """Buckets are dealt out in turn. Hashing them would give some tasks twice their share."""
+    task = F.pmod(F.col("bucket") + F.hash("lane"), F.lit(n_tasks)).cast("int")
+    return parcels.repartitionById(n_tasks, task).sortWithinPartitions("bucket", "sender")
 
 
 def _pack(records: pa.RecordBatch) -> bytes:

@@ -7,16 +7,18 @@ minimiser is a super-k-mer.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.llm import arrays
 from rentloom.llm.batches import Batches, map_batches
-from rentloom.llm.buckets import bucket_count
+from rentloom.llm.buckets import BUCKET_BYTES
 from rentloom.sources.scratch import materialize
 
 NONE_HOT = np.empty(0, dtype=np.int64)
@@ -25,6 +27,10 @@ NONE_HOT = np.empty(0, dtype=np.int64)
 # their buckets larger than planned.
 _MAX_HOT = 1 << 20
 
+# A minimiser is hot from this share of a bucket on. At that weight it has been reported in about
+# so many steps, for a standard error of an eighth.
+_HOT_SHARE, _STEPS_TO_HOT = 0.25, 64
+
 # What a super-k-mer takes besides its text.
 _RECORD_BYTES = 24
 
@@ -56,27 +62,33 @@ def super_kmers(
     return minimisers[starts], starts, lengths
 
 
-def plan_buckets(
+def weigh_minimisers(
     rows: DataFrame, weigh: Callable[[Batches], Iterator[tuple[np.ndarray, np.ndarray]]]
 ) -> tuple[int, np.ndarray]:
-    """The number of buckets, and the hot minimisers that would fill one on their own.
+    """The size of all super-k-mers, and the hot minimisers that would each crowd a bucket.
 
-    ``weigh`` gives the minimisers and text sizes of the rows' super-k-mers, many at a time.
+    ``weigh`` gives the minimisers and text sizes of the rows' super-k-mers, many at a time. Tasks
+    report weights in coarse steps, rounded up or down at random so that the sums are unbiased. Few
+    rare minimisers are shuffled that way, yet one that is thin in every task still adds up. The
+    outcome only decides where windows are sent, never which of them repeat.
     """
+    hot_bytes = BUCKET_BYTES.of(rows.sparkSession) * _HOT_SHARE
+    step = math.ceil(hot_bytes / _STEPS_TO_HOT)
 
     def tally(batches: Batches) -> Batches:
+        chance = np.random.default_rng(TaskContext.get().partitionId())
         for minimisers, sizes in weigh(batches):
             order, sizes = np.argsort(minimisers), sizes + _RECORD_BYTES
-            starts, counts = arrays.runs(minimisers[order])
-            totals = [minimisers[order[starts]], np.add.reduceat(sizes[order], starts)]
-            repeated = pa.record_batch(totals, ["minimiser", "n_bytes"]).filter(counts > 1)
-            yield repeated
-            yield pa.record_batch([[None], [sizes.sum()]], schema=repeated.schema)
+            starts, _ = arrays.runs(minimisers[order])
+            exact = np.add.reduceat(sizes[order], starts)
+            rounded = (exact + chance.integers(step, size=len(exact))) // step * step
+            weights = pa.record_batch({"minimiser": minimisers[order[starts]], "n_bytes": rounded})
+            yield weights.filter(rounded > 0)
+            yield pa.record_batch([[None], [sizes.sum()]], schema=weights.schema)
 
     weights = map_batches(rows, tally, "minimiser long, n_bytes long")
     totals = materialize(weights.groupBy("minimiser").agg(F.sum("n_bytes").alias("n_bytes")))
-    n_bytes = totals.agg(F.max("n_bytes")).first()[0] or 0
-    n_buckets = bucket_count(rows.sparkSession, n_bytes)
-    heavy = totals.where(F.isnotnull("minimiser") & (F.col("n_bytes") > n_bytes / n_buckets))
-    heaviest = heavy.orderBy(F.desc("n_bytes")).limit(min(n_buckets, _MAX_HOT))
-    return n_buckets, heaviest.toArrow()["minimiser"].to_numpy()
+    n_bytes = totals.where(F.isnull("minimiser")).agg(F.sum("n_bytes")).first()[0] or 0
+    heavy = totals.where(F.isnotnull("minimiser") & (F.col("n_bytes") > hot_bytes))
+    heaviest = heavy.orderBy(F.desc("n_bytes")).limit(min(math.ceil(n_bytes / hot_bytes), _MAX_HOT))
+    return n_bytes, heaviest.toArrow()["minimiser"].to_numpy()

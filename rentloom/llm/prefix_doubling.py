@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from rentloom.llm import arrays
 from rentloom.llm.batches import Batches
-from rentloom.llm.buckets import BucketExchange, Load
+from rentloom.llm.buckets import BUCKET_BYTES, BucketExchange, Load, task_count
 from rentloom.llm.expressions import quotient
-from rentloom.llm.minimisers import NONE_HOT, plan_buckets, super_kmers
+from rentloom.llm.minimisers import NONE_HOT, super_kmers, weigh_minimisers
 from rentloom.llm.words import text_bytes
 from rentloom.sources.scratch import materialize
 
@@ -49,11 +49,17 @@ def position_at(offset: Column, bucket_bytes: int) -> Column:
     return F.shiftleft(quotient(offset, shard_size), _SHARD_SHIFT) + offset % shard_size
 
 
-def by_shard(rows: DataFrame) -> GroupedData:
-    return rows.withColumn("shard", F.shiftright("position", _SHARD_SHIFT)).groupBy("shard")
+def shard_tasks(strings: DataFrame) -> int:
+    """How many tasks the shards of these strings need. Spelt out, a shard fills a bucket."""
+    spark, last = strings.sparkSession, strings.agg(F.max("position")).first()[0] or 0
+    return task_count(spark, ((last >> _SHARD_SHIFT) + 1) * BUCKET_BYTES.of(spark))
 
 
-def repeated_positions(strings: DataFrame, depth: int) -> DataFrame:
+def by_shard(rows: DataFrame, n_tasks: int) -> GroupedData:
+    return _dealt(rows, n_tasks).groupBy("shard")
+
+
+def repeated_positions(strings: DataFrame, depth: int, n_tasks: int) -> DataFrame:
     """The runs of positions whose next ``depth`` bytes also start at an earlier position.
 
     ``strings`` is a stored table of short byte strings ``data``, each at least ``depth`` long, and
@@ -63,20 +69,25 @@ def repeated_positions(strings: DataFrame, depth: int) -> DataFrame:
     while depths[0] > _MAX_FIRST_DEPTH:
         depths.insert(0, (depths[0] + 1) // 2)
 
-    ranks = _first_ranks(strings, depths[0])
+    ranks = _first_ranks(strings, depths[0], n_tasks)
     for reached, wanted in zip(depths, depths[1:]):
-        paired = materialize(_paired(ranks, wanted - reached), free_shuffles=True)
+        paired = materialize(_paired(ranks, wanted - reached, n_tasks), free_shuffles=True)
         pairs = paired.where(F.isnotnull("next_rank"))
         ranks = paired.where(F.isnull("next_rank")).drop("next_rank")
         if pairs.isEmpty():
             break
         key = [F.shiftright("rank", _BLOCK_BITS), F.col("next_rank") - F.col("rank")]
-        in_order = pairs.repartition(*key).sortWithinPartitions(*key, "position")
+        in_order = pairs.repartition(n_tasks, *key).sortWithinPartitions(*key, "position")
         ranks = ranks.unionByName(in_order.mapInArrow(_new_ranks, _RANKS))
     return ranks.where(F.col("rank") < F.col("position")).drop("rank")
 
 
-def _first_ranks(strings: DataFrame, depth: int) -> DataFrame:
+def _dealt(rows: DataFrame, n_tasks: int) -> DataFrame:
+    shard = F.shiftright("position", _SHARD_SHIFT).cast("int")
+    return rows.withColumn("shard", shard).repartitionById(n_tasks, "shard")
+
+
+def _first_ranks(strings: DataFrame, depth: int, n_tasks: int) -> DataFrame:
     """Rank the positions by their first bytes, which travel as super-k-mers.
 
     Shards are sent in order, so a bucket sees the first occurrence of a prefix first.
@@ -100,11 +111,10 @@ def _first_ranks(strings: DataFrame, depth: int) -> DataFrame:
             runs = arrays.binary_array(data[arrays.ranges(starts, sizes)], arrays.offsets_of(sizes))
             yield shard, pa.record_batch({"position": positions, "route": minimisers, "data": runs})
 
-    shards = strings.select("position", "data").repartition(F.shiftright("position", _SHARD_SHIFT))
-    shards = shards.sortWithinPartitions("position")
-    n_buckets, hot = plan_buckets(shards, lambda rows: (one[-2:] for one in cut(rows, NONE_HOT)))
+    shards = _dealt(strings, n_tasks).select("position", "data").sortWithinPartitions("position")
+    n_bytes, hot = weigh_minimisers(shards, lambda rows: (one[-2:] for one in cut(rows, NONE_HOT)))
     exchange = BucketExchange("route", partial(_rank_prefixes, depth=depth), _RANKS)
-    return exchange.run(shards, ["position"], loads, n_buckets)
+    return exchange.run(shards, ["position"], loads, n_bytes)
 
 
 def _rank_prefixes(records: pa.RecordBatch, depth: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
@@ -126,7 +136,7 @@ def _rank_prefixes(records: pa.RecordBatch, depth: int) -> tuple[pa.RecordBatch,
     return ranks, records.filter(is_open)
 
 
-def _paired(ranks: DataFrame, offset: int) -> DataFrame:
+def _paired(ranks: DataFrame, offset: int, n_tasks: int) -> DataFrame:
     """Pair each rank with the one ``offset`` further on, and rerank within the shard at once.
 
     Only a shard's first occurrence of a pair goes on to the sort, which keeps hot passages out of
@@ -147,7 +157,7 @@ def _paired(ranks: DataFrame, offset: int) -> DataFrame:
         found = [pa.table(part) for parts in _rerank([in_order]) for part in parts]
         return pa.concat_tables([pa.table(pairs[:0]), *found], promote_options="default")
 
-    return by_shard(ranks).applyInArrow(pair_up, f"{_RANKS}, next_rank long")
+    return by_shard(ranks, n_tasks).applyInArrow(pair_up, f"{_RANKS}, next_rank long")
 
 
 def _spell_out(shard: pa.Table, padding: int) -> tuple[int, np.ndarray]:

@@ -19,7 +19,7 @@ from rentloom.llm import arrays
 from rentloom.llm.batches import Batches, sliced, text_udf
 from rentloom.llm.buckets import BUCKET_BYTES, BucketExchange, in_loads
 from rentloom.llm.documents import KEY, SPAN_LIST, SPANS, attach, identified, span_lists, spans_in
-from rentloom.llm.minimisers import NONE_HOT, plan_buckets, super_kmers
+from rentloom.llm.minimisers import NONE_HOT, super_kmers, weigh_minimisers
 from rentloom.llm.words import Words, without_words
 from rentloom.sources.scratch import materialize
 
@@ -74,10 +74,10 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
                 yield places[: len(phrases)].append_column("words", pa.array(phrases, pa.binary()))
                 places = places[len(phrases) :]
 
-    n_buckets, hot = plan_buckets(texts.select("text"), weigh)
+    n_bytes, hot = weigh_minimisers(texts.select("text"), weigh)
     load_bytes = BUCKET_BYTES.of(texts.sparkSession)
     exchange = BucketExchange("minimiser", partial(_count_windows, window=window), SPANS)
-    return exchange.run(texts, KEY, lambda batches: in_loads(cut(batches), load_bytes), n_buckets)
+    return exchange.run(texts, KEY, lambda batches: in_loads(cut(batches), load_bytes), n_bytes)
 
 
 def _count_windows(records: pa.RecordBatch, window: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from rentloom.llm import arrays, documents
 from rentloom.llm.batches import Batches, sliced
-from rentloom.llm.buckets import BUCKET_BYTES, BucketExchange, Load, bucket_count, in_loads
+from rentloom.llm.buckets import BUCKET_BYTES, BucketExchange, Load, in_loads
 from rentloom.llm.documents import KEY, SPAN_LIST, SPANS
 from rentloom.llm.expressions import bound
-from rentloom.llm.prefix_doubling import by_shard, position_at, repeated_positions
+from rentloom.llm.prefix_doubling import by_shard, position_at, repeated_positions, shard_tasks
 from rentloom.llm.words import text_bytes
 from rentloom.operators.ordered import BEFORE, Running, with_running
 from rentloom.sources.scratch import materialize
@@ -56,7 +56,7 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 100) -> DataFrame:
 
     total = firsts.agg(F.sum("n_bytes")).first()[0] or 0
     pieces = _cut_pieces(texts, _shared_regions(originals, total, min_length), min_length)
-    spans = _in_documents(repeated_positions(pieces, min_length), pieces, min_length)
+    spans = _repeated_spans(pieces, min_length)
 
     nothing = F.array().cast(SPAN_LIST)
     everything = F.array(F.struct(F.lit(0).alias("start"), n_bytes.alias("end")))
@@ -89,9 +89,9 @@ def _shared_regions(texts: DataFrame, n_bytes: int, min_length: int) -> DataFram
         return records.drop_columns("fingerprint").filter(is_shared), records.filter(travels)
 
     n_fingerprints = 2 * n_bytes // (min_length - gram + 2)
-    n_buckets = bucket_count(spark, n_fingerprints * _FINGERPRINT_RECORD_BYTES)
+    record_bytes = n_fingerprints * _FINGERPRINT_RECORD_BYTES
     exchange = BucketExchange("fingerprint", settle, SPANS)
-    return documents.merge_spans(exchange.run(texts, KEY, produce, n_buckets))
+    return documents.merge_spans(exchange.run(texts, KEY, produce, record_bytes))
 
 
 def _winnow(docs: pa.RecordBatch, min_length: int, gram: int) -> pa.RecordBatch:
@@ -140,8 +140,8 @@ def _cut_pieces(texts: DataFrame, regions: DataFrame, min_length: int) -> DataFr
     return materialize(cut.select(*KEY, "at.start", "at.position", "data"), free_shuffles=True)
 
 
-def _in_documents(repeats: DataFrame, pieces: DataFrame, min_length: int) -> DataFrame:
-    """The spans that the windows at runs of positions cover."""
+def _repeated_spans(pieces: DataFrame, min_length: int) -> DataFrame:
+    """The spans of documents that the pieces' repeated windows cover."""
 
     def locate(found: pa.Table, places: pa.Table) -> pa.Table:
         places = places.sort_by("position")
@@ -151,7 +151,9 @@ def _in_documents(repeats: DataFrame, pieces: DataFrame, min_length: int) -> Dat
         start = starts[rows] + position - origins[rows]
         return documents.spans_in(places, rows, start, length + min_length - 1)
 
-    return by_shard(repeats).cogroup(by_shard(pieces.drop("data"))).applyInArrow(locate, SPANS)
+    n_tasks = shard_tasks(pieces)
+    repeats = by_shard(repeated_positions(pieces, min_length, n_tasks), n_tasks)
+    return repeats.cogroup(by_shard(pieces.drop("data"), n_tasks)).applyInArrow(locate, SPANS)
 
 
 def _byte_slices(starts: Column, ends: Column) -> Column:
