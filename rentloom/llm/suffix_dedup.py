@@ -21,6 +21,7 @@ from rentloom.llm.documents import KEY, SPAN_LIST, SPANS
 from rentloom.llm.expressions import bound
 from rentloom.llm.prefix_doubling import by_shard, position_at, repeated_positions, shard_tasks
 from rentloom.llm.words import text_bytes
+from rentloom.operators.key_filter import KeyFilter
 from rentloom.operators.ordered import BEFORE, Running, with_running
 from rentloom.sources.scratch import materialize
 
@@ -50,21 +51,13 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 100) -> DataFrame:
     n_bytes = F.octet_length(documents.text_or_empty())
     can_repeat = F.isnotnull("doc_id") & (n_bytes >= min_length)
     texts = documents.identified(docs).where(can_repeat)
-    same_text = texts.groupBy(F.sha2("text", 256), "checksum", n_bytes.alias("n_bytes"))
-    firsts = materialize(same_text.agg(F.min("doc_id").alias("doc_id")).select(*KEY, "n_bytes"))
-    originals = texts.dropDuplicates(KEY).join(firsts.select(KEY), KEY)
-
-    total = firsts.agg(F.sum("n_bytes")).first()[0] or 0
+    originals, copies, total = _apart_from_copies(texts)
     pieces = _cut_pieces(texts, _shared_regions(originals, total, min_length), min_length)
-    spans = _repeated_spans(pieces, min_length)
+    spans = _repeated_spans(pieces, min_length).unionByName(copies)
 
-    nothing = F.array().cast(SPAN_LIST)
-    everything = F.array(F.struct(F.lit(0).alias("start"), n_bytes.alias("end")))
-    of_firsts = firsts.join(documents.span_lists(spans, "removed_spans"), KEY, "left").select(
-        *KEY, F.coalesce("removed_spans", nothing).alias("removed_spans")
-    )
-    removed = F.coalesce("removed_spans", F.when(can_repeat, everything), nothing)
-    marked = documents.attach(docs, of_firsts).withColumn("removed_spans", removed)
+    found = materialize(documents.span_lists(spans, "removed_spans"), free_shuffles=True)
+    removed = F.coalesce("removed_spans", F.array().cast(SPAN_LIST))
+    marked = documents.attach(docs, found).withColumn("removed_spans", removed)
     starts = F.array_prepend(F.col("removed_spans").end, 0)
     kept = _byte_slices(starts, F.array_append(F.col("removed_spans").start, n_bytes))
     # Spark joins only strings, but does so bytewise, whether or not they are valid UTF-8.
@@ -72,6 +65,26 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 100) -> DataFrame:
     return marked.withColumn("kept_bytes", joined.cast("binary"))
 
 
+def _apart_from_copies(texts: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """One row for the first of each text, the later copies as whole spans, and the firsts' size.
+
+    Digests tell which is which, so the only texts that are shuffled are those of repeated rows.
+    """
+    same_text = [F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("end")]
+    listed = materialize(texts.groupBy(*KEY, *same_text).count())
+    firsts = listed.groupBy("digest", "checksum", "end").agg(F.min("doc_id").alias("doc_id"))
+    sorted_out = listed.join(firsts.select(*KEY, F.lit(True).alias("is_first")), KEY, "left")
+    unusual = sorted_out.fillna(False, "is_first").where(~F.col("is_first") | (F.col("count") > 1))
+    unusual = materialize(unusual.select(*KEY, "is_first", "end"))
+
+    marked = documents.attach(texts, unusual.drop("end"))
+    originals = marked.where("is_first IS NULL")
+    if not unusual.where("is_first").isEmpty():
+        originals = originals.unionByName(marked.where("is_first").dropDuplicates(KEY))
+    copies = unusual.where("NOT is_first").select(*KEY, F.lit(0).alias("start"), "end")
+    return originals.drop("is_first"), copies, firsts.agg(F.sum("end")).first()[0] or 0
+
+
 def _shared_regions(texts: DataFrame, n_bytes: int, min_length: int) -> DataFrame:
     """Spans that hold every window with a second occurrence, and few others."""
     spark = texts.sparkSession
@@ -134,9 +147,10 @@ def _cut_pieces(texts: DataFrame, regions: DataFrame, min_length: int) -> DataFr
     )
     position = position_at(F.col("offset"), BUCKET_BYTES.of(spark)).alias("position")
     places = F.collect_list(F.struct("start", "end", position))
-    listed = laid_out.groupBy(KEY).agg(places.alias("at"))
+    listed = materialize(laid_out.groupBy(KEY).agg(places.alias("at")))
+    wanted = KeyFilter.of(listed, KEY, listed.count()).passing(texts)
     with_data = F.arrays_zip("at", _byte_slices(F.col("at.start"), F.col("at.end")).alias("data"))
-    cut = texts.dropDuplicates(KEY).join(listed, KEY).select(*KEY, F.inline(with_data))
+    cut = wanted.dropDuplicates(KEY).join(listed, KEY).select(*KEY, F.inline(with_data))
     return materialize(cut.select(*KEY, "at.start", "at.position", "data"), free_shuffles=True)
 
 
