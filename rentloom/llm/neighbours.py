@@ -67,9 +67,9 @@ class GraphIndex:
         n_shards = _count_parts(vectors, shard_components)
         sharded = vectors.withColumn("shard", _part_of_id(n_shards))
         kind = vectors.schema["embedding"].dataType.simpleString()
-        nodes = _grouped(sharded, n_shards, "shard").applyInArrow(
+        nodes = _in_tasks(sharded, F.col("shard"), n_shards).applyInArrow(
             lambda rows: _build_shard(rows, degree, beam),
-            f"shard long, size int, embedding {kind}, "
+            f"shard int, size int, embedding {kind}, "
             "node int, vec_ids array<long>, neighbours array<int>",
         )
         return cls(materialize(nodes, free_shuffles=True), n_shards, degree, shard_components)
@@ -85,7 +85,7 @@ class GraphIndex:
         layout = {name: value for name, value in vars(self).items() if name != "nodes"}
         files.write_json(self.nodes.sparkSession, f"{path}/layout.json", layout)
 
-    def search(self, queries: DataFrame, k: int = 10, beam: int = 160) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 10, beam: int = 256) -> DataFrame:
         """Each query's ``k`` nearest rows found, as ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         Queries have the columns of the indexed rows and take part by the same rule. A query never
@@ -100,7 +100,7 @@ class GraphIndex:
         """The true answer to :meth:`search`, from the distance to every vector."""
         return self._nearest(queries, k, _all_nodes)
 
-    def recall(self, queries: DataFrame, k: int = 10, beam: int = 160) -> float | None:
+    def recall(self, queries: DataFrame, k: int = 10, beam: int = 256) -> float | None:
         """The share of the true neighbours that :meth:`search` finds; None if there are none."""
         found = self.search(queries, k, beam).select("query_id", "vec_id", F.lit(1).alias("hit"))
         both = self.search_exhaustively(queries, k).join(found, ["query_id", "vec_id"], "left")
@@ -113,7 +113,7 @@ class GraphIndex:
         n_blocks = _count_parts(queries, self.shard_components)
         asked = queries.withColumns({"shard": _each(self.n_shards), "block": _part_of_id(n_blocks)})
         shards, blocks = (
-            _grouped(side, self.n_shards * n_blocks, "shard", "block")
+            _in_tasks(side, F.col("shard") * n_blocks + F.col("block"), self.n_shards * n_blocks)
             for side in (self.nodes.withColumn("block", _each(n_blocks)), asked)
         )
         answers = shards.cogroup(blocks).applyInArrow(
@@ -142,17 +142,16 @@ def _count_parts(vectors: DataFrame, part_components: int) -> int:
 
 
 def _part_of_id(n_parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(n_parts))
+    return F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int")
 
 
 def _each(n_parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1).cast("long")))
+    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
 
 
-def _grouped(rows: DataFrame, n_groups: int, *keys: str) -> GroupedData:
-    """Spare partitions make it rare for two groups to be hashed to the same task."""
-    n_partitions = n_groups + 4 * rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n_partitions, *keys, "size").groupBy(*keys, "size")
+def _in_tasks(rows: DataFrame, task: Column, n_tasks: int) -> GroupedData:
+    """Within a task, the vectors of each length are a group of their own."""
+    return rows.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", "size")
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
