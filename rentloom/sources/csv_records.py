@@ -27,6 +27,9 @@ OK, BAD_SHAPE, BAD_NUMBER = "ok", "bad_shape", "bad_number"
 # The columns that put the rows of :func:`read_table` in the order of the files.
 FILE_ORDER = ("_file_name", "_line_no")
 
+_LINE = ("line_id", "file_name", "line_no", "line")
+_FILE_WIDTH = ["file_name", "width"]
+
 # The quantifiers are possessive, so matching takes linear time and no stack.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
@@ -35,6 +38,10 @@ _STARTS_INSIDE_QUOTES = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\z'
 _QUOTED_STRETCH = r'"[^"]*+"?'
 _DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
+# Lines inside quotes that are as wide as the header are taken for records once they have this many
+# commas between them. Fewer may well be chance.
+_TELLING_COMMAS = 4
+
 
 def fields_of(line: Column, n_fields: int | None = None) -> Column:
     """A record's fields without their quotes, or null for broken quoting or another count."""
@@ -80,7 +87,8 @@ def read_lines(spark: SparkSession, folder: str, schema: StructType | None = Non
 
     A file in a subfolder is named by its path below ``folder``. A record with line breaks inside
     its quotes becomes one row, numbered by its first line. A line that is a sound record of the
-    schema by itself is never taken for part of another. Large files are split between tasks.
+    schema by itself is never taken for part of another. Without a schema, each file's header says
+    how wide its records are. Large files are split between tasks.
     """
     # Spark gives the path as a URI, in which a plus sign stands for itself.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
@@ -92,6 +100,7 @@ def read_lines(spark: SparkSession, folder: str, schema: StructType | None = Non
         _without_return(F.col("value")).alias("line"),
         F.col("value").endswith("\r").alias("had_return"),
     )
+    lines = lines.withColumn("is_unbalanced", F.regexp_count("line", F.lit('"')) % 2 == 1)
     if schema is None:
         text = materialize(lines.withColumn("status", F.lit(BAD_SHAPE)))
     else:
@@ -100,17 +109,26 @@ def read_lines(spark: SparkSession, folder: str, schema: StructType | None = Non
     # Ids are consecutive within a block of a file, so one offset per block numbers all lines.
     block = ["file_name", "file_block_start"]
     so_far = Window.partitionBy("file_name").orderBy("file_block_start")
-    offsets = (
-        text.groupBy(*block)
-        .agg(F.count("*").alias("n"), F.max("line_id").alias("last_id"))
-        .select(*block, (F.sum("n").over(so_far) - F.col("last_id")).alias("offset"))
+    unbalanced = F.when(F.col("is_unbalanced"), F.col("line_id"))
+    blocks = text.groupBy(*block).agg(
+        F.count("*"), F.max("line_id"), F.min(unbalanced), F.max(unbalanced)
     )
-    line_no = (F.col("line_id") + F.col("offset")).cast("int").alias("line_no")
-    numbered = Lookup.of(offsets, block).attach(text)
-    numbered = numbered.select("line_id", "file_name", line_no, "line", "had_return", "status")
-    sound = numbered.where(F.col("status") == OK).drop("had_return", "status")
-    fragments = numbered.where(F.col("status") != OK).drop("status")
-    return sound.unionByName(_join_fragments(fragments, schema and len(schema)))
+    blocks = blocks.toDF(*block, "n", "last_id", "first", "last")
+    blocks = blocks.withColumn("offset", F.sum("n").over(so_far) - F.col("last_id"))
+    # Only the lines from a file's first unbalanced one to its last can be parts of a record.
+    in_file, offset = Window.partitionBy("file_name"), F.col("offset")
+    first = F.min(F.col("first") + offset).over(in_file).alias("first")
+    last = F.max(F.col("last") + offset).over(in_file).alias("last")
+    offsets = Lookup.of(blocks.select(*block, offset, first, last), block)
+
+    numbered = offsets.attach(text).withColumn("line_no", (F.col("line_id") + offset).cast("int"))
+    if offsets.rows.where(F.isnotnull("first")).isEmpty():
+        return numbered.select(*_LINE)
+    is_whole = (F.col("status") == OK) | F.isnull("first")
+    is_whole |= ~F.col("line_no").between(F.col("first"), F.col("last"))
+    fragments = numbered.where(~is_whole).select(*_LINE, "had_return", "is_unbalanced")
+    joined = _join_fragments(fragments, numbered, schema and len(schema))
+    return numbered.where(is_whole).select(*_LINE).unionByName(joined)
 
 
 def read_table(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
@@ -142,10 +160,9 @@ def read_table(spark: SparkSession, path: str, declared: StructType) -> DataFram
     )
 
 
-def _join_fragments(fragments: DataFrame, n_fields: int | None) -> DataFrame:
+def _join_fragments(fragments: DataFrame, all_lines: DataFrame, n_fields: int | None) -> DataFrame:
     """Join the runs of lines that together form a record, and leave the other lines as they are."""
-    line, line_no = F.col("line"), F.col("line_no")
-    is_unbalanced = F.regexp_count(line, F.lit('"')) % 2 == 1
+    line, line_no, is_unbalanced = map(F.col, ("line", "line_no", "is_unbalanced"))
     closes = line.rlike(_STARTS_INSIDE_QUOTES)
     marker = F.struct(line_no, line.rlike(_ENDS_INSIDE_QUOTES).alias("opens"))
     previous = Running.maximum(F.when(is_unbalanced, marker), BEFORE)
@@ -159,11 +176,14 @@ def _join_fragments(fragments: DataFrame, n_fields: int | None) -> DataFrame:
     # A run is gathered only once it is known to be one record: gapless, closed and of right width.
     run = ["file_name", "start"]
     is_closed = F.max(F.when(closes, line_no)) == F.col("start") + F.count("*") - 1
-    if n_fields is not None:
-        as_opened = F.when(line_no == F.col("start"), line).otherwise(F.concat(F.lit('"'), line))
-        n_commas = F.regexp_count(F.regexp_replace(as_opened, _QUOTED_STRETCH, ""), F.lit(","))
-        is_closed &= F.sum(n_commas) == n_fields - 1
-    closed = runs.groupBy(*run).agg(is_closed.alias("is_closed")).where("is_closed")
+    as_opened = F.when(line_no == F.col("start"), line).otherwise(F.concat(F.lit('"'), line))
+    n_commas = F.regexp_count(F.regexp_replace(as_opened, _QUOTED_STRETCH, ""), F.lit(","))
+    closed = runs.groupBy(*run).agg(is_closed, F.sum(n_commas) + 1, F.count("*") - 2)
+    closed = closed.toDF(*run, "is_closed", "width", "n_inner").where("is_closed AND n_inner >= 0")
+    if n_fields is None:
+        closed = _fitting_their_headers(checkpoint(closed), runs, all_lines)
+    else:
+        closed = closed.where(F.col("width") == n_fields)
     as_written = F.when(F.col("had_return"), F.concat(line, F.lit("\r"))).otherwise(line)
     in_order = F.sort_array(F.collect_list(F.struct(line_no, as_written.alias("line"))))["line"]
     joined = _without_return(F.array_join(in_order, "\n"))
@@ -173,10 +193,26 @@ def _join_fragments(fragments: DataFrame, n_fields: int | None) -> DataFrame:
         .agg(F.min("line_id").alias("line_id"), joined.alias("line"))
         .where(_is_record(line, n_fields))
     )
-    leftovers = runs.join(records, run, "left_anti").drop("start", "had_return")
+    leftovers = runs.join(records, run, "left_anti").select(*_LINE)
     return leftovers.unionByName(records.withColumnRenamed("start", "line_no"))
 
 
+def _fitting_their_headers(closed: DataFrame, runs: DataFrame, all_lines: DataFrame) -> DataFrame:
+    """The closed runs that are as wide as their file's header, unless they swallow records.
+
+    A cut-off line and a later stray quote may happen to add up to the right width. Most of the
+    lines between them are then records of that width by themselves.
+    """
+    width = F.when(F.col("line") != "", F.array_size(fields_of(F.col("line")))).alias("width")
+    singles = all_lines.select("file_name", F.col("line_no").alias("start"), width).dropna()
+    spanning = closed.where("n_inner < width").select(*singles.columns)
+    headers = singles.union(spanning).groupBy("file_name")
+    fitting = closed.join(headers.agg(F.min_by("width", "start").alias("width")), _FILE_WIDTH)
+    alike = runs.groupBy("file_name", "start", width).agg(F.count("*").alias("n_alike"))
+    swallows = F.expr(f"2 * n_alike > n_inner AND n_alike * (width - 1) >= {_TELLING_COMMAS}")
+    return fitting.join(alike, [*_FILE_WIDTH, "start"], "left").fillna(0).where(~swallows)
+
+
 def _is_record(line: Column, n_fields: int | None) -> Column:
     repeats = "*" if n_fields is None else f"{{{n_fields - 1}}}"
     return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){repeats}+\z")

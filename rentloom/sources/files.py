@@ -6,7 +6,8 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
 
 # Spark's own success marker will not do, because a cluster can switch it off.
 _COMPLETE_MARKER = "_COMPLETE"
@@ -58,6 +59,17 @@ def numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
     return sorted(int(suffix) for suffix in suffixes if suffix.isdigit())
 
 
+def next_numbered(spark: SparkSession, path: str, prefix: str) -> str:
+    """The path for a new entry ``<prefix>N`` of a folder, numbered after all the others."""
+    return f"{path}/{prefix}{max(numbered_children(spark, path, prefix), default=0) + 1}"
+
+
+def newest_complete(spark: SparkSession, path: str, prefix: str) -> str | None:
+    """The path of the highest-numbered entry of a folder that has been written to its end."""
+    entries = (f"{path}/{prefix}{n}" for n in reversed(numbered_children(spark, path, prefix)))
+    return next((entry for entry in entries if is_complete(spark, entry)), None)
+
+
 def usage(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files below a folder and their size in bytes."""
     file_system, location = _locate(spark, path)
@@ -108,6 +120,10 @@ def try_read_json(spark: SparkSession, path: str) -> Any:
         return read_json(spark, path)
     except (FileNotFoundError, json.JSONDecodeError):
         return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+            return None
+        raise
 
 
 class OwnFolder:
@@ -125,15 +141,3 @@ class OwnFolder:
 
     def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._location)
-
-
-class OwnCheckpoint:
-    """A checkpoint that this run has just written, and so may remove."""
-
-    def __init__(self, df: DataFrame):
-        self.rows = df.checkpoint()
-        path = self.rows._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
-        self._file_system, self._location = _locate(df.sparkSession, path)
-
-    def remove(self) -> None:
-        self._file_system.delete(self._location, True)

@@ -87,8 +87,8 @@ class KeyedTable:
         if not self.exists:
             layout = {"schema": self._schema, "keys": self._keys, "version": self._version}
             files.write_json(self._spark, f"{self._path}/{_LAYOUT_FILE}", layout)
-        number = max(self._generations(), default=0) + 1
-        generation = files.OwnFolder(self._spark, f"{self._path}/{_GENERATION}{number}")
+        path = files.next_numbered(self._spark, self._path, _GENERATION)
+        generation = files.OwnFolder(self._spark, path)
         rows.write.parquet(f"{generation.path}/base")
         files.mark_complete(self._spark, generation.path)
         # The generation before stays for its readers. Those of earlier runs are never removed.
@@ -111,9 +111,5 @@ class KeyedTable:
         merged = latest_per_key(touched.unionByName(changes), self._keys, self._version)
         return untouched.unionByName(merged)
 
-    def _generations(self) -> list[int]:
-        return files.numbered_children(self._spark, self._path, _GENERATION)
-
     def _current(self) -> str | None:
-        newest_first = (f"{self._path}/{_GENERATION}{n}" for n in reversed(self._generations()))
-        return next((path for path in newest_first if files.is_complete(self._spark, path)), None)
+        return files.newest_complete(self._spark, self._path, _GENERATION)

@@ -132,9 +132,9 @@ def counts_per_split(stacked: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
+def conform(df: DataFrame, name: str, declared: StructType | None = None) -> DataFrame:
     """Check a table against its declared schema, cast to it and null its non-finite numbers."""
-    declared = SCHEMAS[name]
+    declared = declared or SCHEMAS[name]
     stored = {field.name: field.dataType for field in df.schema}
     absent = [column for column in declared.names if column not in stored]
     if absent:

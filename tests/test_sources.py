@@ -11,13 +11,15 @@ import pytest
 from pyspark.sql.types import StructType
 
 from rentloom.limits import BROADCAST_BYTES
+from rentloom.parallel import map_together
+from rentloom.plans.csv_types import infer_from_folder
 from rentloom.plans.deliveries import export_listings_csv, ingest_csv_folder, ingest_listing_csv
 from rentloom.schema import DELIVERED_LISTING
 from rentloom.sources import files
 from rentloom.sources.csv_files import read_csv, write_csv
 from rentloom.sources.csv_records import read_lines
 from rentloom.sources.keyed_table import KeyedTable
-from rentloom.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from rentloom.sources.scratch import CHECKPOINT_SETTING, ScratchSpace, materialize, shared_folder
 from rentloom.sources.tables import MissingColumnsError, Tables, small_table
 from tests.helpers import read_rows, rows_of, settings
 
@@ -134,6 +136,33 @@ def test_quoted_line_ends_and_commas_are_kept_as_written(spark, tmp_path):
     assert [row["line"] for row in read] == ["a,b", record, "2,x"]
 
 
+@pytest.mark.parametrize("stray", ['12",x,y,z', '12",x'])
+def test_without_a_schema_a_cut_off_line_and_a_stray_quote_swallow_nothing(spark, tmp_path, stray):
+    sound = [f"{n},text,{n}.5" for n in range(51)]
+    lines = ["a,b,c", '7,"cut off', *sound[:50], stray, sound[50]]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text("\n".join(lines))
+    columns = rows_of(infer_from_folder(spark, str(tmp_path / "in"), str(tmp_path)), "ordinal")
+    assert [(column["data_type"], column["n_rows"]) for column in columns] == [
+        (data_type, 51) for data_type in ("bigint", "string", "double")
+    ]
+
+
+def test_without_a_schema_headers_and_records_may_span_lines(spark, tmp_path):
+    tables = {
+        "narrow.csv": [["note"], ["one\ntwo\nthree\nfour\nfive\nsix\nseven"], ["plain"]],
+        "pair.csv": [["id", "note"], ["1", "Dear all,\nwell, well\nbye"], ["2", "plain"]],
+        "wide.csv": [["a\nb", "c", "d"], ["1", "x\r\n\ny", '5"'], ["p\nq", "r\ns", "2"], [*"123"]],
+    }
+    for name, records in tables.items():
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file).writerows(records)
+    found = {name: [] for name in tables}
+    for row in rows_of(read_lines(spark, str(tmp_path)), "line_no"):
+        found[row["file_name"]] += csv.reader([row["line"]])
+    assert found == tables
+
+
 def test_a_folder_of_deliveries_is_split_into_accepted_and_quarantined(spark, tmp_path):
     (tmp_path / "in").mkdir()
     cut_off, wordy = SOUND[:30], SOUND.replace("900", "on request")
@@ -215,3 +244,13 @@ def test_only_a_local_session_may_leave_the_shared_folder_unset():
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
+
+
+def test_a_scratch_space_releases_its_own_tables_only(spark):
+    earlier = materialize(spark.range(1))
+    with ScratchSpace() as space:
+        own = map_together(spark, materialize, [spark.range(2), spark.range(3)])
+    later = materialize(spark.range(4))
+    space.release()
+    is_left = [files.exists(spark, table.inputFiles()[0]) for table in (earlier, *own, later)]
+    assert is_left == [True, False, False, True]
