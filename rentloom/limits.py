@@ -22,6 +22,9 @@ class Limit:
 # The largest lookup that is broadcast. Larger ones are joined through a salted shuffle.
 BROADCAST_BYTES = Limit("spark.rentloom.broadcastBytes", 64 << 20)
 
+# A saved lookup is cut into buckets of at most about this size, so that a batch reads only some.
+LOOKUP_BUCKET_BYTES = Limit("spark.rentloom.lookupBucketBytes", 16 << 20)
+
 # The most 64-bit words of a Bloom filter. Every executor gets a copy, of about 40 bytes a word.
 KEY_FILTER_WORDS = Limit("spark.rentloom.keyFilterWords", 1 << 21)
 

@@ -30,13 +30,24 @@ def fit_target_means(df: DataFrame, column: str, target: str, mean: str, count:
     return Lookup.of(means, [column])
 
 
-def target_totals(df: DataFrame, column: str, target: str, size: str) -> DataFrame:
+def target_totals(
+    df: DataFrame, column: str, target: str, size: str, within: Sequence[str] = ()
+) -> DataFrame:
     """Per category, the sums and counts behind its means. They add up across batches and pools."""
     rate = ratio(target, size)
     totals = [F.count("*")]
     for value in (target, size, rate):
         totals += [F.sum(value), F.count(value)]
-    return df.groupBy(column).agg(*(total.alias(name) for total, name in zip(totals, _TOTALS)))
+    named = (total.alias(name) for total, name in zip(totals, _TOTALS))
+    return df.groupBy(column, *within).agg(*named)
+
+
+def sum_totals(totals: DataFrame, *keys: Column | str) -> DataFrame:
+    """Add up :func:`target_totals`, and derive the ``mean`` target and the mean ``rate``."""
+    sums = totals.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    return sums.withColumns(
+        {MEAN: ratio("target_sum", "n_targets"), RATE: ratio("rate_sum", "n_rates")}
+    )
 
 
 def pool_rare(totals: DataFrame, column: str, min_count: int, pool: str) -> DataFrame:
@@ -46,10 +57,7 @@ def pool_rare(totals: DataFrame, column: str, min_count: int, pool: str) -> Data
     ``rate`` of target per size.
     """
     frequent = F.when(F.col("n") >= min_count, F.col(column))
-    groups = totals.groupBy(F.coalesce(frequent, F.lit(pool)).alias(GROUP))
-    return groups.agg(*(F.sum(name).alias(name) for name in _TOTALS)).withColumns(
-        {MEAN: ratio("target_sum", "n_targets"), RATE: ratio("rate_sum", "n_rates")}
-    )
+    return sum_totals(totals, F.coalesce(frequent, F.lit(pool)).alias(GROUP))
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from rentloom.operators.encoding import TargetEncoder, Vocabulary
 from rentloom.operators.imputation import Imputer
 from rentloom.operators.lookup import Lookup
+from rentloom.operators.stored_lookup import read_lookup, write_lookup
 from rentloom.parallel import map_together
 from rentloom.sources import files
 
@@ -46,24 +47,23 @@ def map_lookups(fitted: Fitted, change: Callable[[Lookup], Lookup]) -> Fitted:
 
 def save_fitted(spark: SparkSession, fitted: Any, path: str) -> None:
     """Save a fitted operator below ``path``. One saved there before holds until this is done."""
-    tables, folder = {}, f"lookups-{uuid.uuid4().hex}"
+    lookups, folder = [], f"lookups-{uuid.uuid4().hex}"
 
     def describe(part: Any, names: Iterable[str]) -> Any:
         if isinstance(part, Lookup):
-            table = "/".join(names)
-            tables[table] = part.rows
-            layout = {"schema": part.rows.schema.toDDL(), "keys": part.keys}
-            return {"type": "Lookup", "table": table, "n_bytes": part.n_bytes, **layout}
+            lookups.append((part, {"type": "Lookup", "table": "/".join(names)}))
+            return lookups[-1][1]
         if isinstance(part, Mapping) or is_dataclass(part):
             parts = {name: describe(child, [*names, name]) for name, child in _parts(part).items()}
             return {"type": type(part).__name__, "parts": parts}
         return part
 
-    def write(table: str) -> None:
-        tables[table].write.parquet(f"{path}/{table}")
+    def write(described: tuple[Lookup, dict]) -> None:
+        lookup, entry = described
+        entry |= write_lookup(lookup, f"{path}/{entry['table']}")
 
     manifest = describe(fitted, [folder])
-    map_together(spark, write, tables)
+    map_together(spark, write, lookups)
     files.write_json(spark, f"{path}/{MANIFEST}", manifest)
 
 
@@ -72,15 +72,15 @@ def is_saved(spark: SparkSession, path: str) -> bool:
 
 
 def load_fitted(spark: SparkSession, path: str, kind: type[Fitted]) -> Fitted:
-    """Load the operator of type ``kind`` that :func:`save_fitted` wrote. This runs no job."""
+    """Load the operator of type ``kind`` that :func:`save_fitted` wrote. This reads no rows."""
     types = {known.__name__: known for known in (kind, Imputer, TargetEncoder, Vocabulary, dict)}
 
     def build(entry: Any) -> Any:
         if not isinstance(entry, dict):
             return entry
         if entry["type"] == "Lookup":
-            rows = spark.read.schema(entry["schema"]).parquet(f"{path}/{entry['table']}")
-            return Lookup(rows, tuple(entry["keys"]), entry["n_bytes"])
+            layout = {name: value for name, value in entry.items() if name not in ("type", "table")}
+            return read_lookup(spark, f"{path}/{entry['table']}", **layout)
         return types[entry["type"]](**{name: build(part) for name, part in entry["parts"].items()})
 
     return build(files.read_json(spark, f"{path}/{MANIFEST}"))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from rentloom.functions.geodesy import is_on_earth
 from rentloom.functions.text import fold_place_name, strip
 from rentloom.operators.lookup import Lookup, with_known
+from rentloom.operators.stored_lookup import WantedKeys
+from rentloom.sources.scratch import checkpoint
 
 
 def known_places(gazetteer: DataFrame) -> Lookup:
@@ -31,6 +33,9 @@ def resolve_places(df: DataFrame, column: str, places: Lookup) -> DataFrame:
         .withColumn("_folded", fold_place_name(name))
         .select(name, F.posexplode(F.concat(F.array(name, "_folded"), parts)).alias("try", "place"))
     )
+    if not places.fits_broadcast:
+        spellings = checkpoint(spellings)
+        places = WantedKeys.of(spellings, "place").prune(places)
     hit = F.when(F.isnotnull("lat"), F.struct("try", "place", "lat", "lon"))
     first_hits = places.attach(spellings).groupBy(column).agg(F.min(hit).alias("hit"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rentloom.operators.aggregates import group_summary, mode_of_counts, roll_up, value_counts
 from rentloom.operators.lookup import Lookup, with_known
 from rentloom.operators.ordered import nearest_value_join
+from rentloom.operators.sketches import MedianSketches
 from rentloom.parallel import map_together, run_together
 from rentloom.sources.scratch import checkpoint
 
@@ -94,13 +95,32 @@ def fit_group_mode(
     return Imputer(column, {"group": by_group}, overall)
 
 
-def fit_overall_median(df: DataFrame, column: str) -> Imputer:
-    """Fill with the exact median of all known values."""
+def from_sketches(sketches: MedianSketches, column: str) -> Imputer:
+    """Fill with the group's estimated median, else with the overall one. Store sketches first."""
+    overall, levels = sketches.medians(overall=True).first(), {}
+    if sketches.keys:
+        medians = sketches.medians().select(*sketches.keys, F.col("median").alias(FILL))
+        levels["group"] = Lookup.of(medians, sketches.keys)
+    return Imputer(column, levels, overall and overall["median"])
+
+
+def fit_overall_median(df: DataFrame, column: str, approximate: bool = False) -> Imputer:
+    """Fill with the median of all known values, which is exact unless ``approximate`` is set."""
+    if approximate:
+        return fit_group_median(df, column, [], approximate)
     return Imputer(column, {}, group_summary(df, [], column).first()["median"])
 
 
-def fit_group_median(df: DataFrame, column: str, keys: Sequence[str]) -> Imputer:
-    """Fill with the group's exact median, else with the median of all known values."""
+def fit_group_median(
+    df: DataFrame, column: str, keys: Sequence[str], approximate: bool = False
+) -> Imputer:
+    """Fill with the group's median, else with the median of all known values.
+
+    Medians are exact. ``approximate`` ones take a single pass, which shuffles only sketches.
+    """
+    if approximate:
+        sketches = MedianSketches.of(df, column, keys)
+        return from_sketches(replace(sketches, rows=checkpoint(sketches.rows)), column)
 
     def medians() -> Lookup:
         summary = group_summary(with_known(df, [*keys, column]), keys, column)
