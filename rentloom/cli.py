@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentloom import plans, streaming
 from rentloom.models.boosting import ROUND_LIMIT, ROUNDS_PER_BLOCK
+from rentloom.models.ensemble import Ensemble
 from rentloom.plans.deliveries import ingest_csv_folder
 from rentloom.plans.end_to_end import PricingRun
+from rentloom.plans.fee_medians import FeeSummaries
+from rentloom.plans.pricing import price_foreign_features
+from rentloom.plans.training import search_models
 from rentloom.session import build_session
 from rentloom.sources.tables import write_table
 
@@ -50,6 +54,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         PricingRun(spark, args.output).price()
     elif args.command == "ingest":
         ingest_csv_folder(spark, args.csv, args.output).groupBy("status").count().show()
+    elif args.command == "train-files":
+        budget = args.round_limit, args.rounds_per_block
+        search_models(spark, args.features, args.output, *budget).show()
+    elif args.command == "price-files":
+        model = Ensemble.from_table(spark.read.parquet(args.trees))
+        price_foreign_features(spark, args.features, model, args.output)
+    elif args.command == "update-fees":
+        print(FeeSummaries(spark, args.output).add_files(args.csv), "new lines")
     else:
         _run_job(spark, jobs[args.job], args)
 
@@ -85,16 +97,23 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     train = commands.add_parser("train", help="search for a model on the written features")
     price = commands.add_parser("price", help="price the written test features")
     ingest = commands.add_parser("ingest", help="load a folder of delivered CSV files")
+    train_files = commands.add_parser("train-files", help="train on feature files from elsewhere")
+    price_files = commands.add_parser("price-files", help="price feature files from elsewhere")
+    update_fees = commands.add_parser("update-fees", help="add CSV files to the fee summaries")
 
     run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("--output", help="folder for what the job writes")
     run.add_argument("--show", type=int, default=20, metavar="ROWS")
-    ingest.add_argument("--csv", required=True, help="folder of headered CSV files")
+    price_files.add_argument("--trees", required=True, help="Parquet table of a model's trees")
+    for command in (ingest, update_fees):
+        command.add_argument("--csv", required=True, help="folder of headered CSV files")
+    for command in (train_files, price_files):
+        command.add_argument("--features", required=True, help="headered CSV file or folder")
     for command in (run, prepare):
         command.add_argument("--data", required=True, help="folder of the input tables")
-    for command in (prepare, train, price, ingest):
+    for command in (prepare, train, price, ingest, train_files, price_files, update_fees):
         command.add_argument("--output", required=True, help="folder of the run")
-    for command in (run, train):
+    for command in (run, train, train_files):
         command.add_argument(
             "--round-limit", type=int, default=ROUND_LIMIT, help="most boosting rounds per model"
         )

@@ -78,9 +78,16 @@ class Ensemble:
         files.write_json(spark, f"{path}/{_FEATURES_FILE}", self.features)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        rows = [{"tree_id": i, "nodes": self._nodes(tree)} for i, tree in enumerate(self.trees)]
+        rows = [{"tree_id": i, "nodes": nodes} for i, nodes in enumerate(self.to_nodes())]
         return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(TREES)), TREES)
 
+    def to_nodes(self) -> list[list[Node]]:
+        return [self._nodes(tree) for tree in self.trees]
+
+    def with_features(self, features: Sequence[str]) -> Ensemble:
+        """The same model over a list of features that holds at least those it splits on."""
+        return Ensemble.from_nodes(self.to_nodes(), features)
+
     def score(self, table: DataFrame) -> Column:
         """The raw score of each row of a wide feature table, whose columns are matched by name."""
         trees, n_features = self.trees, len(self.features)
@@ -103,7 +110,8 @@ class Ensemble:
                 node["leaf_value"] = tree.leaf_value[i]
             else:
                 node |= {"feature": self.features[feature], "threshold": tree.threshold[i]}
-                node |= {"gain": known(tree.gain[i]), **dict(zip(_CHILD_FIELDS, tree.children[i]))}
+                node |= zip(_CHILD_FIELDS, tree.children[i].tolist())
+                node["gain"] = known(tree.gain[i])
             nodes.append(node)
         return nodes
 

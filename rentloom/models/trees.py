@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from rentloom.functions.shipping import ship_with_tasks
 
@@ -15,6 +17,9 @@ ship_with_tasks(__name__)
 YES, NO, MISSING = 0, 1, 2
 NO_FEATURE = -1
 
+# Bounds the dense matrix that is made of sparse vectors, to 32 MiB.
+_CELLS_AT_ONCE = 1 << 22
+
 
 @dataclass(frozen=True)
 class Tree:
@@ -53,10 +58,15 @@ def as_columns(rows: pa.Array, n_features: int) -> np.ndarray:
     return np.ascontiguousarray(values.reshape(len(rows), n_features).T)
 
 
-def sparse_as_columns(vectors: pa.StructArray, n_features: int) -> np.ndarray:
-    """A batch of sparse vectors as a matrix of features by rows."""
-    indices, values = vectors.field("indices"), vectors.field("values")
-    rows = np.repeat(np.arange(len(vectors)), indices.value_lengths())
-    columns = np.zeros((n_features, len(vectors)))
-    columns[indices.flatten().to_numpy(), rows] = values.flatten().to_numpy()
-    return columns
+def dense_slices(
+    indices: pa.ListArray, values: pa.ListArray, positions: Sequence[int]
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """Some positions of a batch of sparse vectors, as matrices of features by a slice of rows."""
+    step, wanted = max(_CELLS_AT_ONCE // max(len(positions), 1), 1), pa.array(positions, pa.int32())
+    for rows in (slice(at, at + step) for at in range(0, len(indices), step)):
+        features = pc.index_in(indices[rows].flatten(), wanted).fill_null(NO_FEATURE).to_numpy()
+        owners = np.repeat(np.arange(len(indices[rows])), indices[rows].value_lengths())
+        # A spare last feature takes the values of all the positions that are not wanted.
+        columns = np.zeros((len(positions) + 1, len(indices[rows])))
+        columns[features, owners] = values[rows].flatten().to_numpy()
+        yield rows, columns[:-1]

@@ -18,8 +18,8 @@ from rentloom.sources.scratch import materialize, output_folder
 from rentloom.sources.tables import LISTING_KEY, Source, open_tables, write_table
 
 
-def fit_amenities(tokenized: DataFrame) -> Vocabulary:
-    min_listings = MIN_AMENITY_LISTINGS.of(tokenized.sparkSession)
+def fit_amenities(tokenized: DataFrame, min_listings: int | None = None) -> Vocabulary:
+    min_listings = min_listings or MIN_AMENITY_LISTINGS.of(tokenized.sparkSession)
     return Vocabulary.fit(tokenized, F.explode("amenities"), min_listings)
 
 

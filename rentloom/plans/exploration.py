@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentloom.operators.sizing import spread
 from rentloom.parallel import map_together, run_together
@@ -66,10 +67,15 @@ def explore_listings(spark: SparkSession, data: Source, output_dir: str | None =
 
 
 def _filtered_base(whole: Tables) -> Tables:
-    """The plausible listings, stored with their description fields so that both are parsed once."""
+    """The plausible listings, stored with their description fields so that both are parsed once.
+
+    Of a description itself, the reports ask no more than whether there is one.
+    """
 
     def store(listings: DataFrame) -> DataFrame:
-        return materialize(rooms.with_description_fields(spread(listings, "listing_id")))
+        parsed = rooms.with_description_fields(spread(listings, "listing_id"))
+        stub = F.when(F.isnotnull("description"), "")
+        return materialize(parsed.withColumn("description", stub).drop("w", "availability"))
 
     plausible = availability.keep_plausible(whole.train)
     train, test = map_together(whole.spark, store, [plausible, whole.test])

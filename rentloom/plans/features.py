@@ -1,22 +1,24 @@
-"""The layout of the model's features, and the CSV files in which they are handed on.
+"""The model's features, and their three layouts.
 
 Prepared listings are *compact*: they hold their amenities as one array and their contract type as
-one text. Written features are *wide*: each amenity and contract type has a 0/1 column.
+one text. Written features are *wide*: each amenity and contract type has a 0/1 column. Models
+are trained on sparse *vectors*, which need no such columns and so suit a vocabulary of any size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from rentloom.functions.descriptions import KITCHEN_FLAGS
 from rentloom.functions.numeric import product
-from rentloom.models.columns import KEYS, column_name
-from rentloom.operators.encoding import with_indicators
-from rentloom.sources.csv_files import read_csv
+from rentloom.models.columns import column_name
+from rentloom.models.vectors import FeatureDictionary, FeatureVectors
+from rentloom.operators.encoding import VALUE, Vocabulary, with_indicators
+from rentloom.operators.ordered import with_ordinal
+from rentloom.sources.tables import small_table
 
 AMENITY_PREFIX, CONTRACT_PREFIX = "amenity_", "contract_"
 
@@ -94,8 +96,34 @@ def widen(compact: DataFrame, keep: Sequence[str], features: Sequence[str]) -> D
     return compact.selectExpr(*keep, *(f"{value(n)} AS `{column_name(n)}`" for n in features))
 
 
-def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """Read wide features back from CSV."""
-    header = read_csv(spark, path, multi_line=False).columns
-    fields = [StructField(name, LongType() if name in KEYS else DoubleType()) for name in header]
-    return read_csv(spark, path, StructType(fields), multi_line=False)
+def vectorize(
+    compact: DataFrame,
+    row_key: Sequence[str],
+    keep: Sequence[str],
+    amenities: Vocabulary,
+    contract_types: Vocabulary,
+    numeric: Sequence[str] = NUMERIC_FEATURES,
+) -> FeatureVectors:
+    """The unique ``row_key``, the ``keep`` columns and one sparse vector of all features.
+
+    First come the numeric features, then the contract types by code point, then the amenities, most
+    frequent first. So a higher bar for amenities just cuts the vectors short.
+    """
+    listed = [(0, rank, name) for rank, name in enumerate(numeric)]
+    names = (
+        small_table(compact.sparkSession, listed, "kind int, rank long, feature string")
+        .union(ranked_names(contract_types, 1, F.lit(0), CONTRACT_PREFIX))
+        .union(ranked_names(amenities, 2, -F.col("n"), AMENITY_PREFIX))
+    )
+    numbered = with_ordinal(names, names.columns).withColumn("position", F.col("ordinal") - 1)
+    flags = F.array_append(
+        F.transform("amenities", lambda token: F.concat(F.lit(AMENITY_PREFIX), token)),
+        F.concat(F.lit(CONTRACT_PREFIX), "contract_type"),
+    )
+    dictionary = FeatureDictionary.of(numbered)
+    return FeatureVectors.assemble(compact, row_key, keep, numeric, flags, dictionary)
+
+
+def ranked_names(vocabulary: Vocabulary, kind: int, rank: Column, prefix: str) -> DataFrame:
+    """A vocabulary's features, each after two columns to sort it by."""
+    return vocabulary.counts.rows.select(F.lit(kind), rank, F.concat(F.lit(prefix), VALUE))

@@ -32,8 +32,10 @@ BUILDING_AMENITIES = {
     "shared_garden": "shared garden",
 }
 
+# What makes a kind of building, by which fees are filled.
+FEE_KEYS = ("elevator_sign", "concierge", "shared_garden")
+
 _CONDITION_KEYS = ("zone", ENERGY_CODE)
-_FEE_KEYS = ("elevator_sign", "concierge", "shared_garden")
 
 
 def with_energy_score(listings: DataFrame) -> DataFrame:
@@ -138,9 +140,9 @@ def impute_fees_global_median(spark: SparkSession, data: Source) -> DataFrame:
 def impute_fees_by_building(spark: SparkSession, data: Source) -> DataFrame:
     """Fill fees with the median by elevator, concierge and garden, else with the overall one."""
     buildings = with_building_features(spread(open_tables(spark, data).listings, "listing_id"))
-    buildings = materialize(buildings.select(*LISTING_KEY, *_FEE_KEYS, "condominium_fees"))
+    buildings = materialize(buildings.select(*LISTING_KEY, *FEE_KEYS, "condominium_fees"))
     train = buildings.where(is_train())
-    medians = imputation.fit_group_median(train, "condominium_fees", _FEE_KEYS)
+    medians = imputation.fit_group_median(train, "condominium_fees", FEE_KEYS)
     filled = medians.apply(buildings, "filled_from")
     return filled.select(*LISTING_KEY, "condominium_fees", "filled_from")
 

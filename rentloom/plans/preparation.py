@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentloom.models.vectors import FeatureVectors
 from rentloom.operators.geocoding import known_places
 from rentloom.operators.lookup import Lookup
 from rentloom.operators.profiling import aggregate_each
 from rentloom.operators.sizing import spread
 from rentloom.parallel import run_together
 from rentloom.plans.availability import plausible_tables
-from rentloom.plans.features import widen, with_interactions
+from rentloom.plans.features import NUMERIC_FEATURES, widen, with_interactions
 from rentloom.plans.locations import DISTANCE, zone_distances
 from rentloom.plans.preprocessor import Preprocessor, parse_and_store
 from rentloom.plans.rooms import with_description_fields, with_repaired_rooms
@@ -40,12 +42,23 @@ FEATURE_SOURCES = {
 
 @dataclass(frozen=True)
 class Prepared:
-    """The keys, zones, rents and compact features of listings, with what they were made by."""
+    """Parsed listings with what turns them into features, in any of the three layouts."""
 
-    rows: DataFrame
+    parsed: DataFrame
     preprocessor: Preprocessor
     distances: Lookup
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The keys, zones, rents and compact features."""
+        keep = ["zone", "y"]
+        return self.preprocessor.apply(self.parsed, self.distances, LISTING_KEY, keep, is_train())
+
+    def vectors(self, *splits: str, numeric: Sequence[str] = NUMERIC_FEATURES) -> FeatureVectors:
+        """The keys, rents and sparse feature vectors of these splits."""
+        rows, state = self.parsed.where(F.col("split").isin(*splits)), self.preprocessor
+        return state.vectorize(rows, self.distances, LISTING_KEY, ["y"], is_train(), numeric)
+
     def wide(self, split: str, features: Sequence[str] | None = None) -> DataFrame:
         """One split's id, its rent if it has one, and a column for these or else all features."""
         keep = ["listing_id", "y"] if split == TRAIN else ["listing_id"]
@@ -63,7 +76,12 @@ def features_path(folder: str, split: str) -> str:
     return f"{folder}/{split}_features"
 
 
-def prepare(spark: SparkSession, data: Source, splits: Sequence[str] = (TRAIN, TEST)) -> Prepared:
+def prepare(
+    spark: SparkSession,
+    data: Source,
+    splits: Sequence[str] = (TRAIN, TEST),
+    min_amenity_listings: int | None = None,
+) -> Prepared:
     """Fit on the plausible training listings and prepare the listings of ``splits``.
 
     Amenities and contract types are taken from train and test together, so that both splits get
@@ -79,15 +97,13 @@ def prepare(spark: SparkSession, data: Source, splits: Sequence[str] = (TRAIN, T
             lambda: parse_and_store(tables.test, only_to_fit=TEST not in splits),
         )
         both = stack(train, test)
-        return both, Preprocessor.fit(train, both, for_training=TRAIN in splits)
+        return both, Preprocessor.fit(train, both, TRAIN in splits, min_amenity_listings)
 
     def locate() -> Lookup:
         return zone_distances(tables.listings.where(is_wanted), known_places(tables["gazetteer"]))
 
     (parsed, preprocessor), distances = run_together(spark, parse_and_fit, locate)
-    wanted = parsed.where(is_wanted)
-    rows = preprocessor.apply(wanted, distances, LISTING_KEY, ["zone", "y"], is_train())
-    return Prepared(rows, preprocessor, distances)
+    return Prepared(parsed.where(is_wanted), preprocessor, distances)
 
 
 def preprocess_listings(

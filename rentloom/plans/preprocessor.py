@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,14 @@ from rentloom.functions import codes
 from rentloom.functions.amenities import canonical_tokens
 from rentloom.functions.availability import is_available
 from rentloom.functions.descriptions import DESCRIPTION_FIELDS
+from rentloom.models.vectors import FeatureVectors
 from rentloom.operators.aggregates import value_counts
 from rentloom.operators.encoding import VALUE, TargetEncoder, Vocabulary
 from rentloom.operators.fitted import load_fitted, lookups_of, map_lookups, save_fitted
 from rentloom.operators.imputation import Imputer
 from rentloom.operators.lookup import HotKeys, Lookup, with_known
 from rentloom.operators.sizing import spread
+from rentloom.operators.stored_lookup import WantedKeys
 from rentloom.parallel import run_together
 from rentloom.plans import imputation
 from rentloom.plans.amenities import fit_amenities
@@ -28,7 +31,10 @@ from rentloom.plans.features import (
     CONTRACT_PREFIX,
     MODEL_INTERACTIONS,
     NUMERIC_FEATURES,
+    TRIAL_INTERACTIONS,
     all_features,
+    ranked_names,
+    vectorize,
     with_interactions,
 )
 from rentloom.plans.rooms import with_description_fields, with_repaired_rooms
@@ -85,12 +91,17 @@ class Preprocessor:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, vocabulary_rows: DataFrame | None = None, for_training: bool = False
+        cls,
+        train: DataFrame,
+        vocabulary_rows: DataFrame | None = None,
+        for_training: bool = False,
+        min_amenity_listings: int | None = None,
     ) -> Preprocessor:
         """Fit on parsed adverts, running the steps that do not depend on each other together.
 
         The amenities and contract types come from ``vocabulary_rows`` if given. Set
-        ``for_training`` if the training listings themselves are going to be prepared.
+        ``for_training`` if the training listings themselves are going to be prepared. Without
+        ``min_amenity_listings``, the session's setting decides which amenities become features.
         """
         spark = train.sparkSession
         vocabulary_rows = train if vocabulary_rows is None else vocabulary_rows
@@ -111,7 +122,7 @@ class Preprocessor:
             lambda: imputation.fit_floor(train),
             lambda: imputation.fit_fees(train),
             lambda: fit_zones(train),
-            lambda: fit_amenities(vocabulary_rows),
+            lambda: fit_amenities(vocabulary_rows, min_amenity_listings),
             lambda: fit_contract_types(vocabulary_rows),
         )
         return cls(energy, by_mode, by_rent, floor, fees, zones, amenities, contract_types)
@@ -121,17 +132,39 @@ class Preprocessor:
         return load_fitted(spark, path, cls)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Save the state, which loads without any training rows, and then ``feature_names``.
+        """Save the state, which loads without any training rows, and ``feature_names``.
 
         The names are a CSV list in order, for other readers; a loaded state derives its own.
         """
-        save_fitted(spark, replace(self, conditions_by_rent=None), path)
-        write_csv(self._feature_list(spark), f"{path}/feature_names")
+        run_together(
+            spark,
+            lambda: save_fitted(spark, replace(self, conditions_by_rent=None), path),
+            lambda: write_csv(self._feature_list(spark), f"{path}/feature_names"),
+        )
 
     @property
     def feature_names(self) -> list[str]:
         return all_features(self.amenities.by_frequency, self.contract_types.by_frequency)
 
+    def pruned_to(self, parsed: DataFrame) -> Preprocessor:
+        """This state, with the lookups too large to broadcast cut down to a stored batch."""
+        wanted = cache(lambda column: WantedKeys.of(parsed, column))
+
+        def prune(lookup: Lookup) -> Lookup:
+            return lookup if lookup.fits_broadcast else wanted(lookup.keys[0]).prune(lookup)
+
+        def prune_words(words: Vocabulary, held: Column) -> Vocabulary:
+            if words.fits_columns or words.counts.fits_broadcast:
+                return words
+            wanted_words = WantedKeys.of(parsed.select(held.alias(VALUE)), VALUE)
+            return replace(words, counts=wanted_words.prune(words.counts))
+
+        return replace(
+            map_lookups(replace(self, amenities=None, contract_types=None), prune),
+            amenities=prune_words(self.amenities, F.explode("amenities")),
+            contract_types=prune_words(self.contract_types, F.col("contract_type")),
+        )
+
     def apply(
         self,
         parsed: DataFrame,
@@ -147,9 +180,25 @@ class Preprocessor:
         """
         rows = self.amenities.known_tokens(parsed, "amenities", row_key)
         rows = self.contract_types.known_value(rows, "contract_type")
+        return self._encode(rows, distances, is_training).select(*row_key, *keep, *COMPACT_COLUMNS)
+
+    def vectorize(
+        self,
+        parsed: DataFrame,
+        distances: Lookup,
+        row_key: Sequence[str],
+        keep: Sequence[str] = (),
+        is_training: Column | bool = False,
+        numeric: Sequence[str] = NUMERIC_FEATURES,
+    ) -> FeatureVectors:
+        """Like :meth:`apply`, but to sparse vectors. ``numeric`` may name trial interactions."""
+        rows = with_interactions(self._encode(parsed, distances, is_training), TRIAL_INTERACTIONS)
+        return vectorize(rows, row_key, keep, self.amenities, self.contract_types, numeric)
+
+    def _encode(self, rows: DataFrame, distances: Lookup, is_training: Column | bool) -> DataFrame:
         is_small = all(lookup.fits_broadcast for lookup in (distances, *lookups_of(self)))
         look_up = self._look_up if is_small else self._look_up_by_zone_size
-        return look_up(rows, distances, is_training).select(*row_key, *keep, *COMPACT_COLUMNS)
+        return look_up(rows, distances, is_training)
 
     def _feature_list(self, spark: SparkSession) -> DataFrame:
         """:attr:`feature_names` as a sorted table, for vocabularies of any size."""
@@ -159,8 +208,8 @@ class Preprocessor:
             ("amenities", AMENITY_PREFIX, self.amenities, -F.col("n")),
             ("contract_type", CONTRACT_PREFIX, self.contract_types, F.lit(0)),
         ):
-            place, name = F.lit(COMPACT_COLUMNS.index(column)), F.concat(F.lit(prefix), VALUE)
-            names = names.union(vocabulary.counts.rows.select(place, rank, name))
+            place = COMPACT_COLUMNS.index(column)
+            names = names.union(ranked_names(vocabulary, place, rank, prefix))
         return names.orderBy(names.columns).select("feature")
 
     def _look_up_by_zone_size(

@@ -3,7 +3,7 @@
 from rentloom.plans.preparation_sql import WITH_FEATURES
 from rentloom.plans.rooms_sql import KITCHENS
 
-_NUMERIC = f"""square_meters, condominium_fees, is_available, energy_efficiency_class_encoded,
+NUMERIC = f"""square_meters, condominium_fees, is_available, energy_efficiency_class_encoded,
     conditions_encoded, floor_num, elevator_sign, floor_effect, num_bedrooms, num_other_rooms,
     num_bathrooms, {KITCHENS}, suitable_disabled, zone_encoded, zone_rent_per_sqm,
     distance_to_duomo_km, bathrooms_x_bedrooms, zone_x_sqm""".replace(",", "").split()
@@ -15,7 +15,7 @@ def scores(row_filter: str) -> str:
 tree_nodes AS (SELECT tree_id, unnest(nodes, recursive := true) FROM saved_model),
 aligned AS MATERIALIZED (
     SELECT listing_id, feature, feature_index,
-           CASE {" ".join(f"WHEN feature = '{name}' THEN {name}" for name in _NUMERIC)}
+           CASE {" ".join(f"WHEN feature = '{name}' THEN {name}" for name in NUMERIC)}
                 WHEN starts_with(feature, 'amenity_')
                 THEN list_contains(amenities, feature[9:])::INT
                 WHEN feature = 'contract_' || contract_type THEN 1 ELSE 0 END AS feature_value
@@ -60,3 +60,20 @@ ERRORS_BY_ZONE = f"""{WITH_FEATURES}, {scores("y >= 0")}
 SELECT zone, count(*) AS n, avg(y) AS mean_rent, avg(abs(y_predicted - y)) AS mae,
        avg(y_predicted - y) AS mean_error
 FROM scores JOIN train USING (listing_id) GROUP BY zone"""
+
+LOSS_CURVE = f"""{WITH_FEATURES}, {scores("y >= 0")},
+so_far AS (
+    SELECT tree_id, y, sum(leaf_value) OVER (PARTITION BY listing_id ORDER BY tree_id) AS score
+    FROM walk JOIN tree_nodes USING (tree_id, node) JOIN train USING (listing_id)
+    WHERE feature IS NULL),
+curve AS MATERIALIZED (
+    SELECT tree_id, count(y) AS n, sqrt(avg((score - sqrt(y)) ** 2)) AS rmse,
+           avg(abs(y - score ** 2)) AS mae, row_number() OVER (ORDER BY tree_id) AS nth
+    FROM saved_model LEFT JOIN so_far USING (tree_id) GROUP BY tree_id),
+gains AS (
+    SELECT nth, lead(nth) OVER (ORDER BY nth) - nth AS wait FROM curve own
+    WHERE n > 0 AND round(rmse, 10) < ALL (SELECT round(rmse, 10) FROM curve WHERE nth < own.nth))
+SELECT tree_id, n, rmse, mae,
+       coalesce(nth = (SELECT min(nth) FROM gains WHERE wait IS NULL OR wait > 50), false)
+           AS is_best
+FROM curve"""

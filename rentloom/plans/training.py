@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from rentloom.models.boosting import ROUND_LIMIT, ROUNDS_PER_BLOCK, BoostingSettings, boost
 from rentloom.models.columns import feature_names
+from rentloom.models.ensemble import Ensemble
 from rentloom.models.registry import ModelRegistry, Run
 from rentloom.models.training_set import TrainingSet
+from rentloom.models.vectors import FeatureVectors
 from rentloom.operators.sampling import Holdout
 from rentloom.parallel import map_together
-from rentloom.plans.features import read_features
+from rentloom.plans.feature_files import read_features
 from rentloom.plans.preparation import prepare
 from rentloom.sources.scratch import materialize, output_folder
 from rentloom.sources.tables import TRAIN, Source, open_tables, small_table
@@ -55,24 +57,31 @@ def draw_holdout(rows: DataFrame) -> Holdout:
     return Holdout.draw(rows, "listing_id", VALIDATION_SHARE, SEED)
 
 
+def progress_path(folder: str) -> str:
+    return f"{folder}/progress"
+
+
 @dataclass(frozen=True)
 class Labelled:
-    """The wide features of the listings with a usable rent, and their split."""
+    """The stored feature vectors of the listings with a usable rent, and their split."""
 
-    table: DataFrame
+    vectors: FeatureVectors
     holdout: Holdout
 
     @classmethod
-    def of(cls, wide: DataFrame, holdout: Holdout | None = None) -> Labelled:
-        table = materialize(with_usable_rent(wide))
-        return cls(table, holdout or draw_holdout(table))
+    def of(cls, vectors: FeatureVectors, holdout: Holdout | None = None) -> Labelled:
+        rows = materialize(with_usable_rent(vectors.rows))
+        return cls(replace(vectors, rows=rows), holdout or draw_holdout(rows))
 
     @property
     def validation(self) -> DataFrame:
-        return self.table.where(self.holdout.is_validation)
+        return self.vectors.rows.where(self.holdout.is_validation)
+
+    def training_set(self) -> TrainingSet:
+        return TrainingSet.of(self.vectors, self.holdout)
 
-    def training_set(self, features: Sequence[str] | None = None) -> TrainingSet:
-        return TrainingSet.of(self.table, features or feature_names(self.table), self.holdout)
+    def price(self, model: Ensemble) -> Column:
+        return to_euros(self.vectors.score(model))
 
     def validation_errors(self, *prices: Column) -> list[float]:
         """The mean absolute error, in euros, of each way of pricing the validation rows."""
@@ -92,22 +101,23 @@ def search_models(
 ) -> DataFrame:
     """Train every trial on written train features, record them all and save the best model.
 
-    The trials run side by side on the same stored rows. The winner is saved as it was validated,
-    without a refit. Returns one row per trial.
+    The trials run side by side on the same stored rows, and resume from their ``progress`` after a
+    stop. The winner is saved as it was validated, without a refit. Returns one row per trial.
     """
-    labelled = Labelled.of(read_features(spark, features_path))
-    training_set = labelled.training_set()
+    wide = materialize(read_features(spark, features_path))
+    labelled = Labelled.of(FeatureVectors.of_columns(wide))
+    training_set, progress = labelled.training_set(), progress_path(registry_dir)
 
     def run_trial(settings: BoostingSettings) -> Run:
         settings = replace(settings, round_limit=round_limit, rounds_per_block=rounds_per_block)
-        boosted = boost(training_set, root_rent(), settings)
-        (val_mae,) = labelled.validation_errors(to_euros(boosted.model.score(labelled.table)))
+        boosted = boost(training_set, root_rent(), settings, progress_dir=progress)
+        (val_mae,) = labelled.validation_errors(labelled.price(boosted.model))
         name = f"depth{settings.max_depth}_rate{settings.learning_rate}"
         params = {**asdict(settings), "n_rounds": boosted.best_round}
-        return Run(name, params, val_mae, boosted.model)
+        return Run(name, params, val_mae, boosted.model.with_features(feature_names(wide)))
 
     runs = map_together(spark, run_trial, trials)
-    signature = labelled.table.drop("listing_id", "y").schema.json()
+    signature = wide.drop("listing_id", "y").schema.json()
     best = ModelRegistry(spark, registry_dir).record(runs, signature)
     log.info("Best run %s: validation MAE %.2f with %s", best.run_id, best.val_mae, best.params)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentloom.functions.numeric import product
+from rentloom.operators.cross_fitting import CrossFitEncoder
 from rentloom.operators.encoding import TargetEncoder, fit_target_means
 from rentloom.operators.lookup import with_known
 from rentloom.operators.statistics import correlation_ratio
@@ -44,6 +45,21 @@ def encode_zones(spark: SparkSession, data: Source) -> DataFrame:
     )
 
 
+def cross_fit_zone_encodings(spark: SparkSession, data: Source, n_folds: int = 5) -> DataFrame:
+    """Encode each training listing's zone from the rents of the other folds only.
+
+    A listing's fold is its id modulo ``n_folds``, so its own rent never reaches its features. Test
+    listings have no fold and draw on all training rents.
+    """
+    tables, fold = open_tables(spark, data), F.pmod("listing_id", F.lit(n_folds)).cast("int")
+    encoder = CrossFitEncoder.fit(
+        tables.train, "zone", "y", "square_meters", fold, n_folds, MIN_ZONE_LISTINGS, ZONE_POOL
+    )
+    listings = tables.listings.withColumn("fold", F.when(is_train(), fold))
+    names = "zone_group", "zone_encoded", "zone_rent_per_sqm"
+    return encoder.apply(listings, F.col("fold"), *names).select(*LISTING_KEY, "fold", *names)
+
+
 def encode_raw_zones(spark: SparkSession, data: Source) -> DataFrame:
     """Give every listing its own zone's mean training rent, however few rents support it."""
     tables = open_tables(spark, data)

@@ -4,6 +4,7 @@ from rentloom.plans.shared_sql import WHOLE
 
 _ZONE_GROUP = """
     if(zone IN (SELECT zone FROM train GROUP BY zone HAVING count(*) >= 5), zone, 'zone_other')"""
+_FOLD = "(listing_id % 5 + 5) % 5"
 
 # Defines ``pooled_train`` and its ``zone_means``.
 ZONE_MEANS = f"""
@@ -34,6 +35,19 @@ SELECT split, listing_id, zone_group, zone_encoded, zone_rent_per_sqm,
        zone_rent_per_sqm * square_meters AS estimated_zone_price
 FROM with_zones"""
 
+CROSS_FITTED_ZONES = f"""
+WITH {WHOLE}, {ZONE_MEANS},
+donors AS (SELECT * FROM pooled_train, range(6) folds(recipient) WHERE recipient <> {_FOLD})
+SELECT split, listing_id, nullif(recipient, 5)::INT AS fold, zone_group,
+       coalesce(group_mean, mean) AS zone_encoded, coalesce(group_rate, rate) AS zone_rent_per_sqm
+FROM (SELECT *, {_ZONE_GROUP} AS zone_group, if(split = 'train', {_FOLD}, 5) AS recipient
+      FROM listings)
+LEFT JOIN (SELECT zone_group, recipient, avg(y) AS group_mean,
+                  avg(y / nullif(square_meters, 0)) AS group_rate
+           FROM donors GROUP BY ALL) USING (zone_group, recipient)
+LEFT JOIN (SELECT recipient, avg(y) AS mean, avg(y) / nullif(avg(square_meters), 0) AS rate
+           FROM donors GROUP BY ALL) USING (recipient)"""
+
 RAW_ZONE_MEANS = f"""
 WITH {WHOLE}
 SELECT split, listing_id, zone, zone_mean_rent, coalesce(n, 0) AS n_rents

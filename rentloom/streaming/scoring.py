@@ -4,17 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentloom.models.ensemble import Ensemble
-from rentloom.operators.fitted import is_saved
-from rentloom.operators.geocoding import known_places
-from rentloom.plans.features import widen
+from rentloom.plans.batches import BatchPricer
 from rentloom.plans.feed import MESSAGE_VERSION, current_messages
-from rentloom.plans.locations import zone_distances
-from rentloom.plans.preprocessor import Preprocessor, parse_adverts
-from rentloom.plans.pricing import with_prices
-from rentloom.plans.serving import MESSAGE_KEY, fit_and_save_state, state_path
 from rentloom.sources.keyed_table import KeyedTable
-from rentloom.sources.scratch import cached, output_folder
+from rentloom.sources.scratch import ScratchSpace, output_folder
 from rentloom.sources.tables import Source, open_tables
 from rentloom.streaming.runner import catch_up, read_stream
 
@@ -35,20 +28,14 @@ def stream_score_listings(
     """
     folder = output_folder(spark, output_dir, "stream_score_listings")
     tables = open_tables(spark, data)
-    model = Ensemble.from_table(tables["saved_model"])
-    if not is_saved(spark, state_path(folder)):
-        fit_and_save_state(spark, tables, folder)
-    state = Preprocessor.load(spark, state_path(folder))
-    places = known_places(tables["gazetteer"])
+    pricer = BatchPricer(tables, folder)
     prices = KeyedTable(spark, f"{folder}/prices", _PRICES, ["listing_id"], MESSAGE_VERSION)
-    versioned_key = ["listing_id", *MESSAGE_VERSION]
 
     def store(batch: DataFrame, _: int) -> None:
-        with cached(parse_adverts(current_messages(batch))) as messages:
-            distances = zone_distances(messages, places)
-            features = state.apply(messages, distances, MESSAGE_KEY, keep=["posted_at"])
-            priced = with_prices(widen(features, versioned_key, model.features), model)
-            prices.upsert(priced.select(*versioned_key, "raw_score", "y_predicted"))
+        with ScratchSpace() as scratch:
+            distances = pricer.distances(batch)
+            prices.upsert(pricer.price(current_messages(batch), distances, keep=["posted_at"]))
+        scratch.release()
 
     catch_up(read_stream(tables, "listing_feed"), folder, store)
     return prices.read().drop("posted_at")

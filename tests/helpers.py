@@ -96,7 +96,7 @@ def assert_matches_sql(df: DataFrame, data_dir: str, statement: str) -> None:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows, in any row order and up to floating-point noise."""
     assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
+    assert _types(actual) == _types(expected)
     assert actual.num_rows == expected.num_rows
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
 
@@ -108,6 +108,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert not differing, f"{differing} differ:\n{got}\n{wanted}"
 
 
+def _types(table: pa.Table) -> list[pa.DataType]:
+    """SQL cannot declare that a list holds no nulls."""
+    return [pa.list_(t.value_type) if pa.types.is_list(t) else t for t in table.schema.types]
+
+
 def _sorted_rows(table: pa.Table, order: Sequence[str]) -> list[dict]:
     return sorted(table.to_pylist(), key=lambda row: [_sortable(row[name]) for name in order])
 
@@ -117,6 +122,8 @@ def _sortable(value):
 
 
 def _agree(got, wanted) -> bool:
+    if isinstance(got, list) and isinstance(wanted, list):
+        return len(got) == len(wanted) and all(map(_agree, got, wanted))
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return got == wanted

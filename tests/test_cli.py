@@ -32,6 +32,16 @@ def test_a_report_can_be_saved(spark, market_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "kitchen_totals")).count() == 12
 
 
+def test_foreign_feature_files_are_trained_on_and_priced(spark, tmp_path):
+    (tmp_path / "train.csv").write_text("w,contract_Long,y\n" + "1,True,900\n1,False,2500\n" * 40)
+    (tmp_path / "test.csv").write_text("contract_Long,contract_long\nFalse,True\nTrue,False\n")
+    output, trees = ["--output", str(tmp_path)], str(tmp_path / "best_model/trees")
+    main(["train-files", "--features", str(tmp_path / "train.csv"), "--round-limit", "25", *output])
+    main(["price-files", "--features", str(tmp_path / "test.csv"), "--trees", trees, *output])
+    dear, cheap = (float(line) for lines in csv_lines(tmp_path / "prices") for line in lines[1:])
+    assert 900 <= cheap < 1200 and 2100 < dear <= 2500
+
+
 def test_the_stages_run_one_by_one(spark, market_dir, tmp_path):
     output = ["--output", str(tmp_path)]
     main(["prepare", "--data", market_dir, *output])

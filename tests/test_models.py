@@ -6,7 +6,6 @@ import itertools
 import math
 import random
 from dataclasses import replace
-from pathlib import Path
 from urllib.parse import unquote
 
 import numpy as np
@@ -24,9 +23,12 @@ from rentloom.models.columns import column_name
 from rentloom.models.ensemble import Ensemble, MalformedModelError, gain_importance
 from rentloom.models.registry import ModelRegistry, Run
 from rentloom.models.shapley import contributions
+from rentloom.models.staged import staged_errors, stopping_point
 from rentloom.models.training_set import TrainingSet
+from rentloom.models.vectors import FeatureVectors
 from rentloom.operators.sampling import Holdout
 from rentloom.plans.features import widen
+from rentloom.sources import files
 from rentloom.sources.tables import small_table
 from tests.awkward_data import leaf, split
 from tests.helpers import physical_plan, rows_of, settings
@@ -98,6 +100,30 @@ def test_scores_equal_a_plain_walk_down_the_trees(trees, table):
         assert row["score"] == pytest.approx(expected_score(trees, row, FEATURES))
 
 
+def test_sparse_vectors_score_as_columns_do(trees, table):
+    model, narrower = Ensemble.from_nodes(trees), table.drop("c")
+    vectors = FeatureVectors.of_columns(narrower)
+    assert vectors.rows.select(vectors.score(model)).collect() == (
+        narrower.select(model.score(narrower)).collect()
+    )
+
+
+def test_staged_errors_equal_those_of_each_shorter_model(trees, table):
+    errors = {"miss": lambda label, score: np.abs(label - score)}
+    model, rows = Ensemble.from_nodes(trees), rows_of(table)
+    staged = staged_errors(model, table.repartition(3), F.col("listing_id"), errors)
+    for n_trees, found in enumerate(rows_of(staged, "tree"), start=1):
+        scores = (expected_score(trees[:n_trees], row, FEATURES) for row in rows)
+        miss = np.mean([abs(row["listing_id"] - score) for row, score in zip(rows, scores)])
+        assert found == {"tree": n_trees - 1, "n": len(rows), "miss": pytest.approx(miss)}
+    assert n_trees == len(trees)
+
+
+@pytest.mark.parametrize(("patience", "best"), [(1, 1), (2, 1), (3, 4), (4, 8)])
+def test_the_stopping_point_is_the_earliest_low_within_reach(patience, best):
+    assert stopping_point([9, 5, 5 - 1e-15, 6, 4, 4, 7, 7, 0], patience) == best
+
+
 def test_contributions_equal_shapley_values_over_all_subsets(trees, table):
     rows = {row["listing_id"]: row for row in rows_of(table)}
     explained = rows_of(contributions(Ensemble.from_nodes(trees), table, ["listing_id"]))
@@ -203,7 +229,7 @@ def training_set(spark, rows: list[tuple], partitions: int = 3):
     table = small_table(spark, numbered, "listing_id long, y double, a double, b double")
     table = table.repartition(partitions)
     holdout = Holdout.draw(table, "listing_id", 0.2, seed=1)
-    return table, holdout, TrainingSet.of(table, ["a", "b"], holdout)
+    return table, holdout, TrainingSet.of(FeatureVectors.of_columns(table), holdout)
 
 
 def noisy_rows(n: int = 600) -> list[tuple]:
@@ -256,7 +282,7 @@ def test_training_depends_on_neither_partitioning_nor_cluster_size(spark, monkey
     for cores in (1, 7):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         _, _, data = training_set(spark, noisy_rows(10_000), partitions=cores)
-        assert data.rows.rdd.getNumPartitions() == 3
+        assert len(data.rows.inputFiles()) == 3
         curves.append(np.array(boost(data, F.col("y"), few).curve))
     assert len(curves[0]) == 6
     assert curves[0] == pytest.approx(curves[1])
@@ -267,21 +293,25 @@ def test_zeros_are_not_stored(spark):
     assert sorted(row["slots"].values.tolist() for row in data.rows.collect()) == [[], [5.0]]
 
 
-def test_every_block_starts_from_one_stored_table_alone(spark, monkeypatch):
-    _, _, data = training_set(spark, noisy_rows())
-    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
-    before, plans, n_checkpoints = set(folder.iterdir()), [], []
-
+def test_a_block_writes_only_residuals_and_moves_no_row(spark, monkeypatch):
     def fit_and_lose_cache(forest, rows):
-        plans.append(physical_plan(rows))
-        n_checkpoints.append(len(set(folder.iterdir()) - before))
+        plan, state = physical_plan(rows), set(rows.inputFiles()) - set(data.rows.inputFiles())
+        assert "Exchange" not in plan and "Arrow" not in plan
+        assert not any(files.exists(spark, path) for path in earlier)
+        earlier.update(state)
+        sizes.append(sum(files.usage(spark, path)[1] for path in state))
         spark.catalog.clearCache()
         return Estimator.fit(forest, rows)
 
     monkeypatch.setattr(RandomForestRegressor, "fit", fit_and_lose_cache)
-    boost(data, F.col("y"), BoostingSettings(max_depth=2, round_limit=8, rounds_per_block=2))
-    assert len(plans) == 4 and max(n_checkpoints) <= 2
-    assert all("ExistingRDD" in plan and "Arrow" not in plan for plan in plans)
+    sizes, earlier = [], set()
+    for n_features in (2, 100):
+        noise = [F.rand(seed).alias(f"x{seed}") for seed in range(n_features)]
+        table = spark.range(2000).select(F.col("id").alias("listing_id"), *noise)
+        vectors = FeatureVectors.of_columns(table.withColumn("y", F.col("x0")))
+        data = TrainingSet.of(vectors, Holdout.draw(table, "listing_id", 0.2, seed=1))
+        boost(data, F.col("y"), BoostingSettings(max_depth=2, round_limit=6, rounds_per_block=2))
+    assert len(sizes) == 6 and max(sizes) < 1.01 * min(sizes) < 2000 * 17
 
 
 def test_the_default_blocks_are_about_as_accurate_as_textbook_boosting(spark):

@@ -24,7 +24,8 @@ from rentloom.plans import (
     serving,
     serving_sql,
 )
-from rentloom.plans.features import NUMERIC_FEATURES, read_features
+from rentloom.plans.feature_files import read_features
+from rentloom.plans.features import NUMERIC_FEATURES
 from rentloom.sources.csv_files import read_csv
 from rentloom.sources.tables import SCHEMAS, Tables
 from rentloom.streaming import results_sql, scoring
