@@ -50,9 +50,9 @@ def position_at(offset: Column, bucket_bytes: int) -> Column:
 
 
 def shard_tasks(strings: DataFrame) -> int:
-    """How many tasks the shards of these strings need. Spelt out, a shard fills a bucket."""
+    """How many tasks these strings need. The runs of a shard take a third of a bucket."""
     spark, last = strings.sparkSession, strings.agg(F.max("position")).first()[0] or 0
-    return task_count(spark, ((last >> _SHARD_SHIFT) + 1) * BUCKET_BYTES.of(spark))
+    return task_count(spark, ((last >> _SHARD_SHIFT) + 1) * BUCKET_BYTES.of(spark) // 3)
 
 
 def by_shard(rows: DataFrame, n_tasks: int) -> GroupedData:
