@@ -1,8 +1,9 @@
 """Find nearest embeddings by Euclidean distance, in an index of one small-world graph per shard.
 
-Rows are dealt to shards by their ids, so no vector, however common, makes a shard large. Queries
-are dealt to blocks of the same size. A task searches one shard for one block, and Spark merges
-the shards' answers. Every query visits every shard, so the work is queries times shards.
+Rows are dealt to shards by a hash, so no vector or id, however common, makes one large. The stored
+graphs never move: queries are broadcast to them in blocks of bounded size, and Spark merges the
+shards' answers. Shards are searched in growing waves, and a later wave reports only what beats the
+answers so far. So the work is queries times shards, but the shuffle hardly grows with the shards.
 """
 
 from __future__ import annotations
@@ -11,41 +12,52 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rentloom.limits import Limit
 from rentloom.llm import arrays
-from rentloom.llm.small_world import SmallWorld, empty_layers
+from rentloom.llm.batches import Batches, map_batches
+from rentloom.llm.small_world import SmallWorld
+from rentloom.parallel import map_together
 from rentloom.sources import files
-from rentloom.sources.scratch import materialize
+from rentloom.sources.scratch import ScratchSpace, materialize, scratch_folder
+from rentloom.sources.tables import small_table
 
-# The vector components of one shard or block: 16,384 vectors of 64. A task needs 100 bytes each.
+# The vector components of one shard: 16,384 vectors of 64. Building takes 100 bytes for each.
 SHARD_COMPONENTS = 1 << 20
 
+# The components of the queries that are broadcast at once, at 4 or 8 bytes each.
+QUERY_BLOCK_COMPONENTS = Limit("spark.rentloom.llm.queryBlockComponents", 1 << 22)
+
 # A node's links take about as much room as this many components, so shorter vectors count as such.
 _LEAST_COMPONENTS = 64
 
-# Bounds the differences that are held at once to measure distances exactly, to 16 MiB.
-_DIFFERENCES_AT_ONCE = 1 << 21
+# Each wave ends with this many times as many shards searched as the wave before it.
+_WAVE_GROWTH = 8
+
+# Bounds the queries that walk a graph together, and the numbers held to measure their finds.
+_QUERIES_AT_ONCE, _DIFFERENCES_AT_ONCE = 1 << 10, 1 << 21
 
+_GRAPHS = """
+    shard int, size int, components {}, neighbours array<int>, n_ids array<int>, ids array<long>
+"""
 _ANSWERS = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """A stored table with a row for each distinct vector of a shard.
+    """A stored table with one row of flat arrays for each ``shard`` and vector ``size``."""
 
-    The row has the vector's ``node`` number, its ``vec_ids`` and its ``neighbours``: the node
-    numbers that it links to, layer after layer in one flat array.
-    """
-
-    nodes: DataFrame
+    graphs: DataFrame
     n_shards: int
     degree: int
-    shard_components: int
 
     @classmethod
     def build(
@@ -65,25 +77,26 @@ class GraphIndex:
             raise ValueError("degree must be at least 2 and at most beam")
         vectors = _usable(embeddings)
         n_shards = _count_parts(vectors, shard_components)
-        sharded = vectors.withColumn("shard", _part_of_id(n_shards))
-        kind = vectors.schema["embedding"].dataType.simpleString()
-        nodes = _in_tasks(sharded, F.col("shard"), n_shards).applyInArrow(
-            lambda rows: _build_shard(rows, degree, beam),
-            f"shard int, size int, embedding {kind}, "
-            "node int, vec_ids array<long>, neighbours array<int>",
+        schema = _GRAPHS.format(vectors.schema["embedding"].dataType.simpleString())
+        graphs = (
+            vectors.distinct()
+            .withColumn("shard", _part_of_row(n_shards))
+            .repartitionById(n_shards, "shard")
+            .groupBy("shard", "size")
+            .applyInArrow(lambda rows: _build_graph(rows, degree, beam), schema)
         )
-        return cls(materialize(nodes, free_shuffles=True), n_shards, degree, shard_components)
+        return cls(materialize(graphs, free_shuffles=True), n_shards, degree)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> GraphIndex:
         layout = files.read_json(spark, f"{path}/layout.json")
-        return cls(spark.read.parquet(f"{path}/nodes"), **layout)
+        return cls(spark.read.parquet(f"{path}/graphs"), **layout)
 
     def save(self, path: str) -> None:
         """Write the index to a new folder. It loads only once it has been written to its end."""
-        self.nodes.write.parquet(f"{path}/nodes")
-        layout = {name: value for name, value in vars(self).items() if name != "nodes"}
-        files.write_json(self.nodes.sparkSession, f"{path}/layout.json", layout)
+        self.graphs.write.option("maxRecordsPerFile", 1).parquet(f"{path}/graphs")
+        layout = {"n_shards": self.n_shards, "degree": self.degree}
+        files.write_json(self.graphs.sparkSession, f"{path}/layout.json", layout)
 
     def search(self, queries: DataFrame, k: int = 10, beam: int = 256) -> DataFrame:
         """Each query's ``k`` nearest rows found, as ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -94,11 +107,11 @@ class GraphIndex:
         Ties go to the smaller id, and an id with several vectors counts with its nearest. A wider
         ``beam`` misses less.
         """
-        return self._nearest(queries, k, partial(_walk_graph, self.degree, max(beam, k + 1)))
+        return self._nearest(queries, k, partial(_walker, self.degree, max(beam, k + 1)))
 
     def search_exhaustively(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """The true answer to :meth:`search`, from the distance to every vector."""
-        return self._nearest(queries, k, _all_nodes)
+        return self._nearest(queries, k, _lister)
 
     def recall(self, queries: DataFrame, k: int = 10, beam: int = 256) -> float | None:
         """The share of the true neighbours that :meth:`search` finds; None if there are none."""
@@ -106,23 +119,43 @@ class GraphIndex:
         both = self.search_exhaustively(queries, k).join(found, ["query_id", "vec_id"], "left")
         return both.agg(F.avg(F.zeroifnull("hit"))).first()[0]
 
-    def _nearest(self, queries: DataFrame, k: int, propose: Callable) -> DataFrame:
+    def _nearest(self, queries: DataFrame, k: int, proposer: _Proposer) -> DataFrame:
         if k < 1:
             raise ValueError("k must be at least 1")
-        queries = _usable(queries)
-        n_blocks = _count_parts(queries, self.shard_components)
-        asked = queries.withColumns({"shard": _each(self.n_shards), "block": _part_of_id(n_blocks)})
-        shards, blocks = (
-            _in_tasks(side, F.col("shard") * n_blocks + F.col("block"), self.n_shards * n_blocks)
-            for side in (self.nodes.withColumn("block", _each(n_blocks)), asked)
-        )
-        answers = shards.cogroup(blocks).applyInArrow(
-            lambda nodes, block: _search_shard(nodes, block, k, propose), _ANSWERS
-        )
-        # Spark applies a limit on a row number before the shuffle too.
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        ranked = answers.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
+        spark, queries = queries.sparkSession, materialize(_usable(queries).distinct())
+        n_blocks = _count_parts(queries, QUERY_BLOCK_COMPONENTS.of(spark))
+        folder = scratch_folder(spark)
+
+        def answer(number: int) -> None:
+            block = queries.where(_part_of_row(n_blocks) == number).toArrow()
+            with ScratchSpace() as waves:
+                self._answer_in_waves(block, k, proposer).write.parquet(f"{folder}/block={number}")
+            waves.release()
+
+        map_together(spark, answer, range(n_blocks))
+        return _merged(spark.read.parquet(folder), k)
+
+    def _answer_in_waves(self, block: pa.Table, k: int, proposer: _Proposer) -> DataFrame:
+        spark = self.graphs.sparkSession
+        best, n_searched = small_table(spark, [], f"{_ANSWERS}, rank int"), 0
+        while n_searched < self.n_shards:
+            lasts = best.where(F.col("rank") == k).toArrow()
+            radii = lasts["score"].take(pc.index_in(block["vec_id"], lasts["query_id"]))
+            shared = spark.sparkContext.broadcast(block.append_column("radius", radii))
+
+            first, n_searched = n_searched, max(n_searched, 1) * _WAVE_GROWTH
+            wave = self.graphs.where(F.col("shard").between(first, n_searched - 1))
+            finds = map_batches(wave, partial(_search_graphs, shared, k, proposer), _ANSWERS)
+            best = materialize(_merged(finds.unionByName(best.drop("rank")), k))
+            shared.destroy()
+        return best
+
+
+def _merged(answers: DataFrame, k: int) -> DataFrame:
+    pairs = answers.repartition("query_id").groupBy("query_id", "vec_id")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    ranked = pairs.agg(F.min("score").alias("score")).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -141,96 +174,86 @@ def _count_parts(vectors: DataFrame, part_components: int) -> int:
     return math.ceil((total or 1) / part_components)
 
 
-def _part_of_id(n_parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int")
+def _part_of_row(n_parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_parts)).cast("int")
 
 
-def _each(n_parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
 
 
-def _in_tasks(rows: DataFrame, task: Column, n_tasks: int) -> GroupedData:
-    """Within a task, the vectors of each length are a group of their own."""
-    return rows.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", "size")
+class _Graph(NamedTuple):
+    """A node for each distinct vector: the vectors, their links, and their ids end to end."""
 
+    components: np.ndarray
+    neighbours: np.ndarray
+    n_ids: np.ndarray
+    ids: np.ndarray
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+
+# Given a graph, the function that names some of its nodes for each of several queries.
+_Proposer = Callable[[_Graph], Callable[[np.ndarray], np.ndarray]]
 
 
-def _build_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
+def _build_graph(rows: pa.Table, degree: int, beam: int) -> pa.Table:
     """Copies of a vector share a node, or they would link to nothing but each other."""
     # Adding zero turns a negative zero into the same bytes as a positive one.
     vectors, ids = _matrix(rows) + 0.0, rows["vec_id"].to_numpy()
     as_bytes = vectors.view(f"V{vectors[0].nbytes}").ravel()
     _, examples, kinds = np.unique(as_bytes, return_index=True, return_inverse=True)
     shuffled = np.argsort(arrays.scramble(np.arange(1, len(examples) + 1)))
-    examples, nodes = examples[shuffled], np.argsort(shuffled)[kinds]
-    layers = SmallWorld.build(vectors[examples], degree, beam).layers
+    vectors, nodes = vectors[examples[shuffled]], np.argsort(shuffled)[kinds]
 
     members = np.lexsort((ids, nodes))
     members = members[arrays.changes(nodes[members], ids[members])]
-    id_offsets = np.searchsorted(nodes[members], np.arange(len(examples) + 1))
-    link_offsets, places = _flat_layout(layers)
-    neighbours = np.empty(link_offsets[-1], dtype=np.int32)
-    for links, at in zip(layers, places):
-        neighbours[at] = links
-    return (
-        rows.select(["shard", "size", "embedding"])
-        .take(examples)
-        .append_column("node", pa.array(np.arange(len(examples), dtype=np.int32)))
-        .append_column("vec_ids", pa.ListArray.from_arrays(id_offsets, ids[members]))
-        .append_column("neighbours", pa.ListArray.from_arrays(link_offsets, neighbours))
-    )
+    neighbours = SmallWorld.build(vectors, degree, beam).neighbours
+    graph = _Graph(vectors, neighbours, np.bincount(nodes[members]).astype(np.int32), ids[members])
+    lists = (pa.ListArray.from_arrays([0, part.size], part.ravel()) for part in graph)
+    key = {name: rows[name][:1] for name in ("shard", "size")}
+    return pa.table(key | dict(zip(graph._fields, lists)))
 
 
-def _flat_layout(layers: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Where each node's neighbours start when laid end to end, and where each layer's lie."""
-    widths = np.zeros(len(layers[0]), dtype=np.int64)
-    for links in layers:
-        widths[: len(links)] += links.shape[1]
-    offsets, edges = arrays.offsets_of(widths), arrays.offsets_of([one.shape[1] for one in layers])
-    slots = map(np.arange, edges[:-1], edges[1:])
-    return offsets, [offsets[: len(links), None] + own for links, own in zip(layers, slots)]
+def _walker(degree: int, beam: int, graph: _Graph) -> Callable[[np.ndarray], np.ndarray]:
+    return partial(SmallWorld(graph.components, degree, graph.neighbours).search, beam=beam)
 
 
-def _walk_graph(degree: int, beam: int, nodes: pa.Table, queries: np.ndarray) -> np.ndarray:
-    neighbours = nodes["neighbours"].combine_chunks().flatten().to_numpy()
-    _, places = _flat_layout(empty_layers(nodes.num_rows, degree))
-    return SmallWorld(_matrix(nodes), [neighbours[at] for at in places]).search(queries, beam)
+def _lister(graph: _Graph) -> Callable[[np.ndarray], np.ndarray]:
+    nodes = np.arange(len(graph.n_ids))
+    return lambda queries: np.broadcast_to(nodes, (len(queries), len(nodes)))
 
 
-def _all_nodes(nodes: pa.Table, queries: np.ndarray) -> np.ndarray:
-    return np.broadcast_to(np.arange(nodes.num_rows), (len(queries), nodes.num_rows))
+def _search_graphs(block: Broadcast, k: int, proposer: _Proposer, batches: Batches) -> Batches:
+    for row in (batch[at : at + 1] for batch in batches for at in range(batch.num_rows)):
+        components, *others = (row[name].flatten().to_numpy() for name in _Graph._fields)
+        graph = _Graph(components.reshape(-1, row["size"][0].as_py()), *others)
+        propose, queries = proposer(graph), block.value
+        queries = queries.filter(pc.equal(queries["size"], row["size"][0]))
+        for at in range(0, queries.num_rows, _QUERIES_AT_ONCE):
+            some = queries.slice(at, _QUERIES_AT_ONCE)
+            yield from _measure(graph, some, propose(_matrix(some)), k)
 
 
-def _search_shard(nodes: pa.Table, block: pa.Table, k: int, propose: Callable) -> pa.Table:
-    """Measure the nodes that are proposed for each query exactly, and keep its ``k`` best ids."""
-    if not nodes.num_rows or not block.num_rows:
-        return _best(*np.empty((2, 0), dtype=np.int64), np.empty(0), k)
-    nodes = nodes.sort_by("node")
-    vectors, queries, query_ids = _matrix(nodes), _matrix(block), block["vec_id"].to_numpy()
-    members = nodes["vec_ids"].combine_chunks()
-    ids, n_ids = members.flatten().to_numpy(), members.value_lengths().to_numpy()
+def _measure(graph: _Graph, queries: pa.Table, proposed: np.ndarray, k: int) -> Batches:
+    """Each query's ``k`` best ids among the proposed nodes within its radius, by exact distance."""
+    targets, query_ids = _matrix(queries).astype(np.float64), queries["vec_id"].to_numpy()
+    radii = queries["radius"].fill_null(math.inf).to_numpy()
     # Copies tie, so none beyond a node's first k ids, and the query's own, can be an answer.
-    firsts, n_ids = arrays.offsets_of(n_ids), np.minimum(n_ids, k + 1)
+    firsts, n_ids = arrays.offsets_of(graph.n_ids), np.minimum(graph.n_ids, k + 1)
 
-    proposed, answers = propose(nodes, queries), []
-    step = max(_DIFFERENCES_AT_ONCE // (proposed.shape[1] * max(vectors.shape[1], k)), 1)
-    for at in range(0, len(queries), step):
-        part = slice(at, at + step)
-        gaps = vectors[proposed[part]] - queries[part, None].astype(np.float64)
-        scores, found = np.sqrt(np.square(gaps).sum(axis=2)).ravel(), proposed[part].ravel()
-        askers, counts = np.repeat(query_ids[part], proposed.shape[1]), n_ids[found]
-        rows = ids[arrays.ranges(firsts[found], counts)]
-        answers.append(_best(np.repeat(askers, counts), rows, np.repeat(scores, counts), k))
-    return _best(*arrays.columns(pa.concat_tables(answers), "query_id", "vec_id", "score"), k)
+    step = max(_DIFFERENCES_AT_ONCE // (proposed.shape[1] * max(targets.shape[1], k)), 1)
+    for part in (slice(at, at + step) for at in range(0, len(targets), step)):
+        gaps = graph.components[proposed[part]] - targets[part, None]
+        scores = np.sqrt(np.square(gaps).sum(axis=2))
+        is_near = scores <= radii[part, None]
+        nodes, askers = proposed[part][is_near], query_ids[part][np.nonzero(is_near)[0]]
+        ids = graph.ids[arrays.ranges(firsts[nodes], n_ids[nodes])]
+        yield _best(askers.repeat(n_ids[nodes]), ids, scores[is_near].repeat(n_ids[nodes]), k)
 
 
-def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.Table:
+def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
     order = np.lexsort((scores, ids, query_ids))
     order = order[arrays.changes(query_ids[order], ids[order]) & (query_ids != ids)[order]]
     order = order[np.lexsort((scores[order], query_ids[order]))]
     starts, counts = arrays.runs(query_ids[order])
-    kept = order[arrays.ranges(starts, np.minimum(counts, k))]
-    return pa.table({"query_id": query_ids[kept], "vec_id": ids[kept], "score": scores[kept]})
+    top = order[arrays.ranges(starts, np.minimum(counts, k))]
+    return pa.record_batch({"query_id": query_ids[top], "vec_id": ids[top], "score": scores[top]})

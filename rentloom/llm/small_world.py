@@ -27,25 +27,25 @@ _CELLS_AT_ONCE = 1 << 21
 _VACANT = np.uint64(2**64 - 2)
 
 
-def empty_layers(n_nodes: int, degree: int) -> list[np.ndarray]:
-    """Neighbour arrays from the base up. The base has twice the degree."""
-    layers = [np.full((n_nodes, 2 * degree), NO_NODE, dtype=np.int32)]
-    while (n_nodes := n_nodes // degree) > 1:
-        layers.append(np.full((n_nodes, degree), NO_NODE, dtype=np.int32))
-    return layers
-
-
 class SmallWorld:
-    """A graph over distinct vectors. It is walked in single precision, near the scale of 1."""
-
-    def __init__(self, vectors: np.ndarray, layers: list[np.ndarray]):
-        self.layers = layers
+    """A graph over distinct vectors. It is walked in single precision, near the scale of 1.
+
+    ``neighbours`` holds all ``layers`` end to end, from the base up. The base has twice the degree.
+    """
+
+    def __init__(self, vectors: np.ndarray, degree: int, neighbours: np.ndarray | None = None):
+        shapes = [(len(vectors), 2 * degree)]
+        while (n_nodes := shapes[-1][0] // degree) > 1:
+            shapes.append((n_nodes, degree))
+        ends = np.prod(shapes, axis=1).cumsum()
+        self.neighbours = np.full(ends[-1], NO_NODE, np.int32) if neighbours is None else neighbours
+        self.layers = list(map(np.reshape, np.split(self.neighbours, ends[:-1]), shapes))
         self._exponent = int(np.median(np.frexp(np.abs(vectors).max(axis=1))[1]))
         self._points = self._scaled(vectors)
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> SmallWorld:
-        graph, n_linked = cls(vectors, empty_layers(len(vectors), degree)), 1
+        graph, n_linked = cls(vectors, degree), 1
         while n_linked < len(vectors):
             n_new = min(max(n_linked // _NODES_PER_NEWCOMER, 1), len(vectors) - n_linked)
             graph._insert(np.arange(n_linked, n_linked + n_new), degree, beam)

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentloom.llm import jobs
-from rentloom.llm.neighbours import GraphIndex
+from rentloom.llm.neighbours import QUERY_BLOCK_COMPONENTS, GraphIndex
 from rentloom.llm.small_world import NO_NODE, SmallWorld
+from rentloom.sources.scratch import materialize
 from rentloom.sources.tables import small_table
-from tests.helpers import physical_plan, read_rows
+from tests.helpers import read_rows, settings, shuffled_bytes
 from tests.llm.corpora import tuples, with_clashing_columns
 
 ANSWER = "query_id", "rank", "vec_id", "score"
@@ -70,22 +71,37 @@ def test_shards_and_blocks_are_merged_whatever_the_partitioning(spark, tmp_path)
     points[::3] = points[0]
     rows = list(enumerate(points.tolist()))
     table = embeddings(spark, rows)
-    index = GraphIndex.build(table, shard_components=64 * 1000)
-    per_shard = index.nodes.groupBy("shard").agg(F.sum(F.size("vec_ids")).alias("n"))
-    sizes = [n for (n,) in tuples(per_shard, "n")]
-    assert sum(sizes) == 3000 and len(sizes) == 3 and max(sizes) < 1100
+    index = GraphIndex.build(table, shard_components=64 * 300)
+    sizes = [len(ids) for (ids,) in tuples(index.graphs, "ids")]
+    assert sum(sizes) == 3000 and len(sizes) == 10 and max(sizes) < 360
 
     some = embeddings(spark, rows[::100])
     exact = tuples(index.search_exhaustively(some), *ANSWER)
     assert sorted(exact) == nearest_by_trial(rows, rows[::100], 10)
-    assert 0.5 < index.recall(some, beam=11) < index.recall(some)
-    assert index.recall(table) > 0.99
+    assert index.recall(table, beam=20) > 0.99
 
     reordered = embeddings(spark, rows[::-1], partitions=7)
-    GraphIndex.build(reordered, shard_components=64 * 1000).save(str(tmp_path))
-    again = GraphIndex.load(spark, str(tmp_path)).search(table, beam=11)
+    GraphIndex.build(reordered, shard_components=64 * 300).save(str(tmp_path))
+    with settings(spark, {QUERY_BLOCK_COMPONENTS: 64 * 1000}):
+        again = GraphIndex.load(spark, str(tmp_path)).search(table, beam=11)
     assert tuples(again, *ANSWER) == tuples(index.search(table, beam=11), *ANSWER)
-    assert "WindowGroupLimit" in physical_plan(again) and "Join" not in physical_plan(again)
+
+
+def test_a_wider_beam_misses_less(spark):
+    table = embeddings(spark, list(enumerate(scattered("even", 2000).tolist())))
+    index, queries = GraphIndex.build(table), table.where("vec_id < 50")
+    assert 0.5 < index.recall(queries, beam=11) < 0.98 < index.recall(queries)
+
+
+def test_later_waves_shuffle_little_and_the_graphs_never_move(spark):
+    table = materialize(embeddings(spark, list(enumerate(scattered("even", 2560).tolist()))))
+    shuffled = {}
+    for n_shards in (8, 64):
+        index = GraphIndex.build(table, shard_components=64 * 2560 // n_shards)
+        before = shuffled_bytes(spark)
+        index.search(table.where("vec_id < 1000"))
+        shuffled[n_shards] = shuffled_bytes(spark) - before
+    assert shuffled[64] < 2.5 * shuffled[8]
 
 
 @pytest.mark.parametrize("kind", ["float", "double"])
