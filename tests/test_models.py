@@ -333,6 +333,17 @@ def test_a_split_learns_where_missing_values_belong(spark, rent_of_null):
     assert table.where(F.abs(model.score(table) - F.col("y")) > 1e-9).count() == 0
 
 
+@pytest.mark.parametrize("effect", [-9.0, 9.0])
+def test_a_flag_is_split_on_however_rare_it_is(spark, effect):
+    table = spark.range(200_000).selectExpr("id AS listing_id", "int(id < 3) AS a", "id % 7 AS b")
+    table = table.withColumn("y", F.col("a") * effect)
+    holdout = Holdout.draw(table, "listing_id", 0.2, seed=1)
+    data = TrainingSet.of(FeatureVectors.of_columns(table), holdout)
+    one_stump = BoostingSettings(1, 1.0, 1.0, 1.0, 0.0, 0.0, round_limit=1)
+    model = boost(data, F.col("y"), one_stump).model
+    assert table.where(F.abs(model.score(table) - F.col("y")) > 1e-9).count() == 0
+
+
 def test_penalties_shrink_the_leaves(spark):
     _, _, data = training_set(spark, noisy_rows())
     free = BoostingSettings(2, 1.0, 1.0, 1.0, 0.0, 0.0, round_limit=1)
