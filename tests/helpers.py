@@ -58,10 +58,10 @@ def physical_plan(df: DataFrame) -> str:
 
 
 def shuffled_bytes(spark: SparkSession) -> int:
-    """All that the session's tasks have written to shuffles so far."""
+    """All that a local session's tasks have written to shuffles so far."""
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
 
 
 @contextmanager
