@@ -27,6 +27,7 @@ _BOOSTING = {
     "learningRate": "learning_rate",
     "rowShare": "row_share",
     "columnShare": "column_share",
+    "columnsPerTree": "columns_per_tree",
     "l1": "l1",
     "l2": "l2",
     "roundLimit": "round_limit",
@@ -49,6 +50,7 @@ class RentRegressor(_PricingStage, HasIdCol, HasLabelCol, HasSeed, Estimator):
     learningRate = param("learningRate", TypeConverters.toFloat, "share of each round's best step")
     rowShare = param("rowShare", TypeConverters.toFloat, "share of the rows that a tree sees")
     columnShare = param("columnShare", TypeConverters.toFloat, "share of features tried per split")
+    columnsPerTree = param("columnsPerTree", TypeConverters.toBoolean, "draw them once per tree")
     l1 = param("l1", TypeConverters.toFloat, "penalty on the size of leaf values")
     l2 = param("l2", TypeConverters.toFloat, "penalty on the square of leaf values")
     roundLimit = param("roundLimit", TypeConverters.toInt, "most boosting rounds")

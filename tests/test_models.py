@@ -344,6 +344,40 @@ def test_a_flag_is_split_on_however_rare_it_is(spark, effect):
     assert table.where(F.abs(model.score(table) - F.col("y")) > 1e-9).count() == 0
 
 
+def test_columns_drawn_per_tree_hold_for_all_its_splits(spark):
+    _, _, data = training_set(spark, noisy_rows())
+    half = BoostingSettings(max_depth=3, column_share=0.5, round_limit=8)
+
+    def features_by_tree(each: BoostingSettings) -> set[frozenset]:
+        _, *trees = boost(data, F.col("y"), each).model.to_nodes()
+        return {frozenset(node["feature"] for node in tree if "feature" in node) for tree in trees}
+
+    assert frozenset("ab") in features_by_tree(half)
+    assert features_by_tree(replace(half, columns_per_tree=True)) == set(map(frozenset, "ab"))
+
+
+def test_a_tree_is_the_best_one_on_its_own_columns(spark):
+    table, holdout, data = training_set(spark, noisy_rows())
+    stumps = BoostingSettings(1, 0.5, 1.0, 0.5, 0.0, 0.0, round_limit=4, rounds_per_block=1)
+    boosted = boost(data, F.col("y"), replace(stumps, columns_per_tree=True))
+
+    y, *columns = np.array(table.where(~holdout.is_validation).drop("listing_id").collect()).T
+    residual, expected = y - y.mean(), []
+    for number in range(4):
+        (drawn,) = data.draw_slots([0, 1], 0.5, [stumps.seed, number])
+        sides = [columns[drawn] <= cut for cut in range(9)]
+        rivals = [np.where(s, residual[s].mean(), residual[~s].mean()) for s in sides]
+        residual = residual - 0.5 * min(rivals, key=lambda stump: ((residual - stump) ** 2).sum())
+        expected.append(np.sqrt(np.mean(residual**2)))
+    assert [loss.train_rmse for loss in boosted.curve] == pytest.approx(expected)
+
+
+def test_a_feature_with_gaps_is_drawn_with_both_its_slots(spark):
+    _, _, data = training_set(spark, [(1.0, None, 2.0), (2.0, 3.0, 4.0)] * 3)
+    draws = [tuple(data.draw_slots([0, 1, 2], 0.01, [seed])) for seed in range(400)]
+    assert set(draws) == {(0, 2), (1,)} and 160 < draws.count((1,)) < 240
+
+
 def test_penalties_shrink_the_leaves(spark):
     _, _, data = training_set(spark, noisy_rows())
     free = BoostingSettings(2, 1.0, 1.0, 1.0, 0.0, 0.0, round_limit=1)

@@ -12,6 +12,7 @@ import pytest
 from rentloom.cli import find_jobs
 from rentloom.models.baselines import RivalSettings
 from rentloom.models.boosting import BoostingSettings
+from rentloom.models.ensemble import Ensemble
 from rentloom.models.registry import ModelRegistry
 from rentloom.plans import end_to_end, experiments, explanation, pricing, training
 from rentloom.plans.availability import filter_availability_window
@@ -206,6 +207,16 @@ def test_splitting_first_hides_the_validation_rows(spark, data_dir, market, monk
     market.assert_beaten_by(results)
 
 
+def test_every_way_to_sample_columns_learns_a_model_of_its_own(spark, data_dir, market, tmp_path):
+    results = rows_of(experiments.compare_column_sampling(spark, data_dir, str(tmp_path), 12, 4))
+    assert [row["sampling"] for row in results] == ["none", "per_split", "per_tree"]
+    assert len({row["val_mae"] for row in results}) == 3
+    market.assert_beaten_by(results)
+    for row in results:
+        model = Ensemble.load(spark, str(tmp_path / row["sampling"] / "model"))
+        assert len(model.trees) == 1 + row["n_rounds"]
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "market_dir"])
 def test_every_family_beats_the_mean_rent(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
