@@ -63,6 +63,17 @@ def format_preferences(
     no pair and are left out. A missing side, or one that only begins the other, gives an empty
     completion. Other columns are ignored. Empty tables give an empty result.
     """
+    return format_sided_preferences(_stacked(chosen, rejected), template)
+
+
+def format_sided_preferences(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
+    """:func:`format_preferences` for one table, whose ``side`` is 'chosen' or 'rejected'.
+
+    Where both sides of a pair are stored together, they are shuffled as one record, in which the
+    turns that they share compress to one copy. Rows of any other side, or of none, are left out.
+    """
 
     def said(side: str) -> Column:
         own = F.when(F.col("side") == side, F.struct("number", "role", "text"))
@@ -71,7 +82,7 @@ def format_preferences(
 
     agreement = F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other))
     n_common = F.array_position(F.array_append(agreement, False), False) - 1
-    pairs = _turns(chosen, rejected).groupBy("conv_id").agg(*map(said, SIDES))
+    pairs = _tidied(turns).groupBy("conv_id").agg(*map(said, SIDES))
     n_prompt = F.col("n_prompt_turns")
     rest = {side: F.slice(side, n_prompt + 1, F.size(side)) for side in SIDES}
     return (
@@ -96,7 +107,7 @@ def format_preference_turns(
     rendered ``text``, the ``mask`` within that text, and its pair's ``is_trainable``. No task ever
     holds a whole conversation, even one that has a third of all turns.
     """
-    turns = _turns(chosen, rejected).distinct()
+    turns = _tidied(_stacked(chosen, rejected)).distinct()
     placed = with_ordinal(turns, ["number", "role", "text"], ["conv_id", "side"], "position")
     placed, position = materialize(placed), F.col("position")
 
@@ -128,20 +139,24 @@ def format_preference_turns(
     )
 
 
-def _turns(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+def _stacked(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     one, other = (
-        rows.where(F.isnotnull("conv_id")).select(
-            "conv_id",
-            F.lit(side).alias("side"),
-            F.col("turn").cast("long").alias("number"),
-            F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
-            F.coalesce("text", F.lit("")).alias("text"),
-        )
+        rows.select("conv_id", F.lit(side).alias("side"), "turn", "role", "text")
         for side, rows in zip(SIDES, (chosen, rejected))
     )
     return one.unionByName(other)
 
 
+def _tidied(turns: DataFrame) -> DataFrame:
+    return turns.where(F.isnotnull("conv_id") & F.col("side").isin(*SIDES)).select(
+        "conv_id",
+        "side",
+        F.col("turn").cast("long").alias("number"),
+        F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    )
+
+
 def _sums_before(lengths: Column) -> Column:
     """For each entry the sum of those before it.
 

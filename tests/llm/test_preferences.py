@@ -8,6 +8,7 @@ import random
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from rentloom.limits import ROWS_PER_SLICE
 from rentloom.llm.preferences import (
@@ -15,9 +16,11 @@ from rentloom.llm.preferences import (
     ChatTemplate,
     format_preference_turns,
     format_preferences,
+    format_sided_preferences,
 )
+from rentloom.sources.scratch import materialize
 from rentloom.sources.tables import small_table
-from tests.helpers import physical_plan, rows_of, settings
+from tests.helpers import physical_plan, rows_of, settings, shuffled_bytes
 from tests.llm.corpora import with_clashing_columns
 
 TEMPLATE = ChatTemplate(before_role="[", after_role="]", end_mark="$", after_turn=";")
@@ -164,6 +167,32 @@ def test_a_row_per_turn_says_the_same_when_conversations_span_tasks(spark):
     assert not found
 
 
+def test_one_table_may_hold_both_sides_and_strays(spark):
+    chosen, rejected = random_pairs(60)
+    sides = {"chosen": chosen, "rejected": rejected, "tie": {99: CHOSEN[1]}, None: CHOSEN}
+    rows = [(i, side, *turn) for side, some in sides.items() for i in some for turn in some[i]]
+    schema = "conv_id long, side string, turn int, role string, text string"
+    table = small_table(spark, rows, schema).withColumn("number", F.lit("mine"))
+    found = format_sided_preferences(table, TEMPLATE)
+    present = (i for i in chosen if chosen[i] or rejected[i])
+    assert rows_of(found, "conv_id") == [pair_by_hand(i, chosen[i], rejected[i]) for i in present]
+
+
+def test_sides_that_are_stored_together_shuffle_their_prompt_once(spark):
+    prompt = F.concat(*(F.sha2(F.concat_ws(":", "id", F.lit(n)), 512) for n in range(20)))
+    asked = spark.range(500).selectExpr("id", "id AS conv_id", "0 AS turn", "'user' AS role")
+    side = F.explode(F.lit(list(SIDES))).alias("side")
+    table = materialize(asked.select("*", prompt.alias("text"), side))
+
+    def cost(pairs) -> int:
+        before = shuffled_bytes(spark)
+        assert len(rows_of(pairs)) == 500
+        return shuffled_bytes(spark) - before
+
+    apart = format_preferences(*(table.where(F.col("side") == name) for name in SIDES))
+    assert cost(format_sided_preferences(table)) < 0.6 * cost(apart)
+
+
 def test_no_python_runs_on_the_executors(spark):
     plan = physical_plan(format_preferences(turns(spark, CHOSEN), turns(spark, REJECTED)))
     assert "Python" not in plan and "Arrow" not in plan
