@@ -22,9 +22,12 @@ _NODES_PER_NEWCOMER = 8
 # Bounds the arrays of the searches and selections that run in step.
 _CELLS_AT_ONCE = 1 << 21
 
+# The vector components that are gathered at once: few enough to stay in a core's cache.
+_COMPONENTS_AT_ONCE = 1 << 16
+
 # An entry of a beam is one number, so that sorting is cheap: the bits of its distance, above its
 # node, above a bit that says the node's neighbours are still to be visited.
-_VACANT = np.uint64(2**64 - 2)
+_VACANT = np.int64(2**63 - 2)
 
 
 class SmallWorld:
@@ -102,30 +105,42 @@ class SmallWorld:
 
     def _select(self, nodes: np.ndarray, candidates: np.ndarray, width: int) -> np.ndarray:
         """Nearest first, but last of all those that lie nearer to a chosen one than to the node."""
-        chosen, n_candidates = np.empty((len(nodes), width), dtype=np.int32), candidates.shape[1]
-        for part in _parts(len(nodes), n_candidates * max(n_candidates, self._points.shape[1])):
+        chosen = np.empty((len(nodes), width), dtype=np.int32)
+        for part in _parts(len(nodes), candidates.shape[1] ** 2):
             some = candidates[part]
-            rows = np.arange(len(some))
-            arms = self._points[some] - self._points[nodes[part], None]
-            products = arms @ arms.transpose(0, 2, 1)
-            lengths = np.where(some == NO_NODE, np.inf, np.diagonal(products, axis1=1, axis2=2))
-            is_shadowed = some == NO_NODE
+            lengths, shadows = self._shadows(nodes[part], some)
+            rows, is_shadowed = np.arange(len(some)), some == NO_NODE
+            lengths[is_shadowed] = np.inf
             for at in np.argsort(lengths, axis=1, kind="stable").T:
                 live = np.flatnonzero(~is_shadowed[rows, at])
-                is_shadowed[live] |= 2 * products[live, at[live]] > lengths[live, at[live], None]
-                is_shadowed[live, at[live]] = False
+                is_shadowed[live] |= shadows[live, at[live]]
             chosen[part] = some[rows[:, None], np.lexsort((lengths, is_shadowed))[:, :width]]
         return chosen
 
+    def _shadows(self, nodes: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each candidate's squared distance to its node, and the others that lie nearer to it."""
+        each = np.arange(candidates.shape[1])
+        lengths = np.empty(candidates.shape, dtype=np.float32)
+        shadows = np.empty((*candidates.shape, len(each)), dtype=bool)
+        for part in _parts(len(nodes), len(each) * self._points.shape[1], _COMPONENTS_AT_ONCE):
+            arms = self._points.take(candidates[part], axis=0)
+            arms -= self._points[nodes[part], None]
+            # For a transposed view of the same array, NumPy picks a slower symmetric routine.
+            products = arms @ arms.transpose(0, 2, 1).copy()
+            lengths[part] = np.diagonal(products, axis1=1, axis2=2)
+            np.greater(products, lengths[part, :, None] / 2, out=shadows[part])
+        shadows[:, each, each] = False
+        return lengths, shadows
+
     def _walk(
         self, links: np.ndarray, targets: np.ndarray, entries: np.ndarray, width: int
     ) -> np.ndarray:
         """Beam search in one layer: the ``width`` nearest nodes found, padded with ``NO_NODE``."""
         found = np.empty((len(targets), width), dtype=np.int32)
-        cells = max(len(links) // 4, links.shape[1] * targets.shape[1], width)
+        cells = max(len(links) // 2, 32 * (width + links.shape[1]))
         for part in _parts(len(targets), cells):
             beams = self._beams(links, targets[part], entries[part], width)
-            found[part] = beams.astype(np.uint32).view(np.int32) >> 1
+            found[part] = beams.astype(np.int32) >> 1
         return found
 
     def _beams(
@@ -135,27 +150,39 @@ class SmallWorld:
         # Each walk has a spare mark before those of its nodes, which ``NO_NODE`` points to.
         is_unseen = np.ones((len(targets), len(links) + 1), dtype=bool)
         is_unseen[:, 0] = False
+        is_unseen, best = is_unseen.ravel(), beams
         while len(walking):
-            marks = (reached + (walking * is_unseen.shape[1] + 1)[:, None]).ravel()
+            marks = (reached + (walking * (len(links) + 1) + 1)[:, None]).ravel()
             fresh = np.flatnonzero(is_unseen.take(marks))
-            is_unseen.put(marks[fresh], False)
+            is_unseen[marks.take(fresh)] = False
             nodes = reached.take(fresh)
-            gaps = self._points.take(nodes, axis=0)
-            gaps -= targets.take(walking[fresh // reached.shape[1]], axis=0)
-            distances = np.einsum("ij,ij->i", gaps, gaps).view(np.uint32).astype(np.uint64)
-            entries = np.full(reached.shape, _VACANT)
-            entries.put(fresh, distances << 32 | (2 * nodes + 1).astype(np.uint64))
+            distances = self._distances(nodes, targets, walking.take(fresh // reached.shape[1]))
+            entries = np.full(reached.size, _VACANT)
+            entries[fresh] = distances.view(np.int32).astype(np.int64) << 32 | 2 * nodes + 1
 
-            best = np.sort(np.hstack([beams[walking], entries]), axis=1)[:, :width]
+            best = np.hstack([best[:, :width], entries.reshape(reached.shape)])
+            best.sort(axis=1)
             is_open = (best.astype(np.uint8) & 1).view(bool)
-            nearest, goes_on = is_open.argmax(axis=1), is_open.any(axis=1)
-            beams[walking] = best
-            walking, nearest = walking[goes_on], nearest[goes_on]
-            beams[walking, nearest] -= 1
-            reached = links[beams[walking, nearest].astype(np.uint32) >> 1]
+            rows, nearest = np.arange(len(best)), is_open.argmax(axis=1)
+            goes_on = is_open[rows, nearest] & (nearest < width)
+            if not goes_on.all():
+                beams[walking[~goes_on]] = best[~goes_on, :width]
+                walking, best, nearest = walking[goes_on], best[goes_on], nearest[goes_on]
+            visited = rows[: len(best)], nearest
+            best[visited] -= 1
+            reached = links.take(best[visited].astype(np.int32) >> 1, axis=0)
         return beams
 
+    def _distances(self, nodes: np.ndarray, targets: np.ndarray, askers: np.ndarray) -> np.ndarray:
+        """The squared distance from each node to the target that ``askers`` names for it."""
+        distances = np.empty(len(nodes), dtype=np.float32)
+        for part in _parts(len(nodes), targets.shape[1], _COMPONENTS_AT_ONCE):
+            gaps = self._points.take(nodes[part], axis=0)
+            gaps -= targets.take(askers[part], axis=0)
+            np.einsum("ij,ij->i", gaps, gaps, out=distances[part])
+        return distances
+
 
-def _parts(n_rows: int, cells_per_row: int) -> Iterator[slice]:
-    step = max(_CELLS_AT_ONCE // cells_per_row, 1)
+def _parts(n_rows: int, cells_per_row: int, n_cells: int = _CELLS_AT_ONCE) -> Iterator[slice]:
+    step = max(n_cells // cells_per_row, 1)
     return (slice(at, at + step) for at in range(0, n_rows, step))
