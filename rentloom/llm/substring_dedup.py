@@ -1,8 +1,8 @@
 """Remove passages that an earlier document already holds, by super-k-mer partitioning.
 
-Consecutive windows of words that share a minimiser travel to that minimiser's bucket as one string.
-There the windows are sorted by their words and counted, so hashes only ever decide where a window
-goes, never whether it repeats.
+Consecutive windows of words that share a minimiser travel to that minimiser's bucket as one packed
+string. There the windows are sorted by their words and counted, so hashes only ever decide where a
+window goes, never whether it repeats.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rentloom.llm import arrays
 from rentloom.llm.batches import Batches, sliced, text_udf
 from rentloom.llm.buckets import BUCKET_BYTES, BucketExchange, in_loads
+from rentloom.llm.codebook import Codebook, word_numbers
 from rentloom.llm.documents import KEY, SPAN_LIST, SPANS, attach, identified, span_lists, spans_in
 from rentloom.llm.minimisers import NONE_HOT, super_kmers, weigh_minimisers
 from rentloom.llm.words import Words, without_words
@@ -70,10 +71,12 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
             minimisers, rows, firsts, lengths = locate(words, hot)
             places = spans_in(docs, rows, firsts - words.bounds[rows], lengths).drop_columns("end")
             places = places.append_column("minimiser", pa.array(minimisers))
-            for phrases in words.phrases(firsts, lengths):
-                yield places[: len(phrases)].append_column("words", pa.array(phrases, pa.binary()))
+            for phrases in codebook.pack(words, firsts, lengths):
+                yield places[: len(phrases)].append_column("words", phrases)
                 places = places[len(phrases) :]
 
+    codebook = Codebook.fit(texts)
+    # Buckets are sized by the text as it is spelled, so packing never crowds them with more words.
     n_bytes, hot = weigh_minimisers(texts.select("text"), weigh)
     load_bytes = BUCKET_BYTES.of(texts.sparkSession)
     exchange = BucketExchange("minimiser", partial(_count_windows, window=window), SPANS)
@@ -84,17 +87,19 @@ def _count_windows(records: pa.RecordBatch, window: int) -> tuple[pa.RecordBatch
     """The spans that a smaller id holds too, and the super-k-mers with any other window."""
     is_open = ~arrays.is_repeated(records["minimiser"].to_numpy())
     rivals = _once_per_place(records, np.flatnonzero(~is_open))
-    words = Words.of(records["words"].take(rivals))
-    firsts, texts = words.windows(window)
-    order, counts = arrays.sort_windows(words.numbered()[0], firsts, window)
+    words, lengths = word_numbers(records["words"].take(rivals))
+    origins = arrays.offsets_of(lengths)[:-1]
+    firsts = arrays.ranges(origins, lengths - window + 1)
+    texts = np.repeat(np.arange(len(rivals)), lengths - window + 1)
+    order, counts = arrays.sort_windows(words, firsts, window)
     ids = records["doc_id"].to_numpy()[rivals[texts[order]]]
     earliest = np.minimum.reduceat(ids, arrays.offsets_of(counts)[:-1])
     later = np.sort(order[ids > np.repeat(earliest, counts)])
 
     starts, n_windows = arrays.runs(firsts[later] - np.arange(len(later)))
     firsts, texts, n_words = firsts[later[starts]], texts[later[starts]], n_windows + window - 1
-    start = records["start"].to_numpy()[rivals[texts]] + firsts - words.bounds[texts]
-    is_open[np.delete(rivals, texts[n_words == words.counts[texts]])] = True
+    start = records["start"].to_numpy()[rivals[texts]] + firsts - origins[texts]
+    is_open[np.delete(rivals, texts[n_words == lengths[texts]])] = True
     return spans_in(records, rivals[texts], start, n_words), records.filter(is_open)
 
 
