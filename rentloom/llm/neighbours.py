@@ -25,6 +25,8 @@ from rentloom.limits import Limit
 from rentloom.llm import arrays
 from rentloom.llm.batches import Batches, map_batches
 from rentloom.llm.small_world import SmallWorld
+from rentloom.operators.lookup import Lookup
+from rentloom.operators.ordered import with_ordinal
 from rentloom.parallel import map_together
 from rentloom.sources import files
 from rentloom.sources.scratch import ScratchSpace, materialize, scratch_folder
@@ -39,6 +41,10 @@ QUERY_BLOCK_COMPONENTS = Limit("spark.rentloom.llm.queryBlockComponents", 1 << 2
 # A node's links take about as much room as this many components, so shorter vectors count as such.
 _LEAST_COMPONENTS = 64
 
+# An update rebuilds shards that are emptier than this. Of several new ones, each is about half full
+# or more.
+_LEAST_FILL = 1 / 3
+
 # Each wave ends with this many times as many shards searched as the wave before it.
 _WAVE_GROWTH = 8
 
@@ -98,6 +104,38 @@ class GraphIndex:
         layout = {"n_shards": self.n_shards, "degree": self.degree}
         files.write_json(self.graphs.sparkSession, f"{path}/layout.json", layout)
 
+    def updated(
+        self, changes: DataFrame, beam: int = 64, shard_components: int = SHARD_COMPONENTS
+    ) -> GraphIndex:
+        """A new index in which each ``vec_id`` of ``changes`` has only the vectors given there.
+
+        A new id is added and a known one replaced. An id without a usable vector, a null one for
+        example, is removed. So applying the same changes twice does no harm.
+
+        Only the shards that hold a changed id, or are under a third full, are built anew. Small
+        updates therefore do not pile up shards for every search to walk. The other graphs are
+        copied as they are, and this index stays usable.
+        """
+        changed = changes.select(F.col("vec_id").cast("long"), F.lit(True).alias("is_changed"))
+        changed = Lookup.of(changed.distinct(), ["vec_id"])
+        members = self.graphs.select("shard", "size", F.explode("ids").alias("vec_id"))
+        stays = (F.count("is_changed") == 0) & (F.sum(_room()) >= _LEAST_FILL * shard_components)
+        shards = changed.attach(members).groupBy("shard").agg(stays.alias("stays"))
+        staying = materialize(shards.where("stays").select("shard"))
+        graphs = Lookup.of(with_ordinal(staying, ["shard"]), ["shard"]).attach(self.graphs)
+
+        schema = f"vec_id long, embedding {graphs.schema['components'].dataType.simpleString()}"
+        freed = map_batches(graphs.where(F.isnull("ordinal")), _rows_of_graphs, schema)
+        freed = changed.attach(freed).where(F.isnull("is_changed")).drop("is_changed")
+        with ScratchSpace() as parts:
+            rows = materialize(freed.unionByName(_usable(changes).drop("size")))
+            rebuilt = GraphIndex.build(rows, self.degree, beam, shard_components)
+        number = (F.col("ordinal") + rebuilt.n_shards - 1).cast("int")
+        kept = graphs.where(F.isnotnull("ordinal")).withColumn("shard", number).drop("ordinal")
+        stored = materialize(rebuilt.graphs.unionByName(kept))
+        parts.release()
+        return GraphIndex(stored, rebuilt.n_shards + staying.count(), self.degree)
+
     def search(self, queries: DataFrame, k: int = 10, beam: int = 256) -> DataFrame:
         """Each query's ``k`` nearest rows found, as ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -169,8 +207,12 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     )
 
 
+def _room() -> Column:
+    return F.greatest("size", F.lit(_LEAST_COMPONENTS))
+
+
 def _count_parts(vectors: DataFrame, part_components: int) -> int:
-    total = vectors.agg(F.sum(F.greatest("size", F.lit(_LEAST_COMPONENTS)))).first()[0]
+    total = vectors.agg(F.sum(_room())).first()[0]
     return math.ceil((total or 1) / part_components)
 
 
@@ -213,6 +255,16 @@ def _build_graph(rows: pa.Table, degree: int, beam: int) -> pa.Table:
     return pa.table(key | dict(zip(graph._fields, lists)))
 
 
+def _rows_of_graphs(batches: Batches) -> Batches:
+    """The ids and vectors that the graphs were built from."""
+    for row in (batch[at : at + 1] for batch in batches for at in range(batch.num_rows)):
+        components, n_ids = row["components"].flatten(), row["n_ids"].flatten().to_numpy()
+        edges = np.arange(len(n_ids) + 1) * row["size"][0].as_py()
+        nodes = np.repeat(np.arange(len(n_ids)), n_ids)
+        vectors = pa.ListArray.from_arrays(edges, components).take(nodes)
+        yield pa.record_batch({"vec_id": row["ids"].flatten(), "embedding": vectors})
+
+
 def _walker(degree: int, beam: int, graph: _Graph) -> Callable[[np.ndarray], np.ndarray]:
     return partial(SmallWorld(graph.components, degree, graph.neighbours).search, beam=beam)
 

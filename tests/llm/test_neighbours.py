@@ -128,6 +128,34 @@ def test_no_rows_or_no_queries(spark):
     assert GraphIndex.build(one).recall(nothing) is None
 
 
+def test_an_update_adds_replaces_and_removes_and_keeps_the_other_graphs(spark):
+    points = scattered("even", 420).astype(np.float32)
+    points[::3] = points[0]
+    before = dict(enumerate(points[:400].tolist()))
+    changes = {3: None, 4: points[401].tolist(), 400: points[1].tolist(), 999: None}
+    index = GraphIndex.build(embeddings(spark, list(before.items())), shard_components=64 * 50)
+    table = embeddings(spark, [*changes.items(), (None, [1.0])])
+    updated = index.updated(table, shard_components=64 * 50)
+
+    after = [(i, vector) for i, vector in (before | changes).items() if vector]
+    old, new = (tuples(each.graphs, "ids", "neighbours") for each in (index, updated))
+    assert sorted(i for ids, _ in new for i in ids) == [i for i, _ in after]
+    assert len(old) == 8 and sum(graph in new for graph in old) >= 6
+    assert sorted(tuples(updated.graphs, "shard")) == list(zip(range(updated.n_shards)))
+    found = tuples(updated.search(embeddings(spark, after[:12])), *ANSWER)
+    assert sorted(found) == nearest_by_trial(after, after[:12], 10)
+
+
+def test_small_repeated_and_empty_updates_leave_one_shard(spark):
+    first, second = [(1, [1.0]), (2, [2.0, 1.0])], [(3, [0.1]), (4, [0.1, 0.2])]
+    index = GraphIndex.build(embeddings(spark, []))
+    for rows, kind in ((first, "float"), (second + first[:1], "double"), ([], "float")):
+        index = index.updated(embeddings(spark, rows, kind))
+    assert index.n_shards == 1
+    found = tuples(index.search(embeddings(spark, first + second, "double")), *ANSWER)
+    assert sorted(found) == nearest_by_trial(first + second, first + second, 10)
+
+
 def test_the_recall_of_the_job(spark, market_dir):
     rows = [(row["vec_id"], row["embedding"]) for row in read_rows(market_dir, "embeddings")]
     true = nearest_by_trial(rows, [row for row in rows if row[0] % 100 == 0], 10)
