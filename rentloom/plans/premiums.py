@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rentloom.limits import MIN_AMENITY_LISTINGS
 from rentloom.plans.availability import keep_plausible
 from rentloom.plans.chains import save_chain
-from rentloom.plans.features import COMPACT_COLUMNS, NUMERIC_FEATURES
+from rentloom.plans.features import NUMERIC_FEATURES
 from rentloom.plans.training import root_rent, to_euros, with_usable_rent
 from rentloom.plans.zones import MIN_ZONE_LISTINGS
 from rentloom.sources.scratch import materialize, output_folder
@@ -76,9 +76,9 @@ def amenity_rent_premiums(
     if n == 0:
         return write_table(small_table(spark, [], _PREMIUMS), f"{folder}/premiums")
 
-    preparer = ListingPreparer(tables["gazetteer"], minAmenityListings=min_listings).fit(train)
-    needed = "listing_id", "y", "root_rent", "zone", *COMPACT_COLUMNS
-    prepared = materialize(preparer.transform(train).select(*needed))
+    preparer = ListingPreparer(tables["gazetteer"], minAmenityListings=min_listings)
+    preparer, prepared = preparer.fit_transform(train, ["listing_id", "y", "root_rent", "zone"])
+    prepared = materialize(prepared)
     # MLlib averages the squared errors, and divides its penalty by the spread of the labels.
     stages = premium_regression(min_listings, shrinkage * spread / n).fit(prepared).stages
     save_chain(spark, PipelineModel([preparer, *stages]), folder)

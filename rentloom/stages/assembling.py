@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from rentloom.limits import MAX_COLUMNS
 from rentloom.models.vectors import (
     INDICES,
     VALUES,
     FeatureDictionary,
     as_mllib_vectors,
+    mllib_vector_of,
     without_zeros,
 )
 from rentloom.operators.aggregates import value_counts
@@ -43,8 +45,7 @@ class _AssemblingStage(Stage, HasOutputCol):
         """The distinct names of the 0/1 features that a row holds."""
 
         def named(column: str) -> Column:
-            is_list = isinstance(dataset.schema[column].dataType, ArrayType)
-            tokens = (F.col(column) if is_list else F.array(column)).cast("array<string>")
+            tokens = _tokens(dataset, column)
             names = F.transform(tokens, lambda token: F.concat(F.lit(column + SEPARATOR), token))
             return F.coalesce(names, F.array())
 
@@ -56,7 +57,7 @@ class SparseAssembler(_AssemblingStage, Estimator):
     """Learns a position for each numeric column, then for each token, most frequent first.
 
     It does the work of MLlib's ``CountVectorizer``, ``StringIndexer`` and ``VectorAssembler``.
-    Those hold their vocabulary on one machine, whereas here it is a table from first to last.
+    Those hold their vocabulary on one machine, whereas here a large one always stays a table.
     """
 
     def _fit(self, dataset: DataFrame) -> SparseAssemblerModel:
@@ -64,8 +65,12 @@ class SparseAssembler(_AssemblingStage, Estimator):
         columns = [*numeric, *self.getOrDefault(self.tokenCols)]
         if len(set(columns)) < len(columns) or any(SEPARATOR in name for name in columns):
             raise ValueError(f"input columns must be distinct and have no {SEPARATOR} in the name")
-        held = F.explode(self._flags(dataset))
-        tokens = Vocabulary.fit(dataset, held, self.getOrDefault(self.minCount))
+        # Naming tokens after exploding them avoids a lambda, which Spark would not compile.
+        held = small_table(dataset.sparkSession, [], "feature string")
+        for column in self.getOrDefault(self.tokenCols):
+            found = dataset.select(F.explode(F.array_distinct(_tokens(dataset, column))))
+            held = held.union(found.dropna().select(F.concat(F.lit(column + SEPARATOR), "col")))
+        tokens = Vocabulary.fit(held, F.col("feature"), self.getOrDefault(self.minCount))
 
         leading = [(0, rank, name, None) for rank, name in enumerate(numeric)]
         names = small_table(
@@ -81,8 +86,9 @@ class SparseAssembler(_AssemblingStage, Estimator):
 class SparseAssemblerModel(_AssemblingStage, Model):
     """Adds the vector, which replaces any column of its name. Every row stays, repeats included.
 
-    Each distinct set of tokens is looked up once, and while those sets fit a broadcast, no row is
-    shuffled. The token columns are read twice, and must give the same rows both times.
+    A small dictionary goes to the tasks, which build the vectors in one pass. In a large one, each
+    distinct set of tokens is looked up once, and while those sets fit a broadcast, no row is
+    shuffled. The token columns are then read twice, and must give the same rows both times.
 
     A null number becomes NaN. Null, rare and unseen tokens set nothing, and a repeated one counts
     once. The ``dictionary`` names each position, and gives a token's training rows as ``n_rows``.
@@ -93,7 +99,25 @@ class SparseAssemblerModel(_AssemblingStage, Model):
         self.dictionary = dictionary
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        numbers = (F.col(name).cast("double") for name in self.getOrDefault(self.numericCols))
+        numbers = [F.col(name).cast("double") for name in self.getOrDefault(self.numericCols)]
+        is_small = 0 < self.dictionary.size <= MAX_COLUMNS.of(dataset.sparkSession)
+        if is_small and self.dictionary.entries.fits_broadcast:
+            return self._assemble_in_tasks(dataset, numbers)
+        return self._assemble_by_join(dataset, numbers)
+
+    def _assemble_in_tasks(self, dataset: DataFrame, numbers: list[Column]) -> DataFrame:
+        positions = {column: {} for column in self.getOrDefault(self.tokenCols)}
+        for entry in self.dictionary.entries.rows.collect():
+            column, is_token, token = entry["feature"].partition(SEPARATOR)
+            if is_token and column in positions:
+                positions[column][token] = entry["position"]
+        tokens = [(_tokens(dataset, column), known) for column, known in positions.items()]
+        vector = mllib_vector_of(numbers, tokens, self.dictionary.size)
+        others = F.struct("*").dropFields(self.getOutputCol()).alias("others")
+        vectors = dataset.select(others, vector.alias("vector"))
+        return vectors.select("others.*", F.col("vector").alias(self.getOutputCol()))
+
+    def _assemble_by_join(self, dataset: DataFrame, numbers: list[Column]) -> DataFrame:
         dense = F.array(*(F.coalesce(number, F.lit(math.nan)) for number in numbers))
         rows = dataset.select(
             F.struct("*").dropFields(self.getOutputCol()).alias("others"),
@@ -124,3 +148,8 @@ class SparseAssemblerModel(_AssemblingStage, Model):
 
     def load_state(self, spark: SparkSession, path: str) -> None:
         self.dictionary = load_fitted(spark, f"{path}/dictionary", FeatureDictionary)
+
+
+def _tokens(dataset: DataFrame, column: str) -> Column:
+    is_list = isinstance(dataset.schema[column].dataType, ArrayType)
+    return (F.col(column) if is_list else F.array(column)).cast("array<string>")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.ml import Estimator, Model
@@ -51,16 +52,32 @@ class ListingPreparer(_PreparationStage, Estimator):
         if gazetteer is not None:
             self.places = known_places(conform(gazetteer, "gazetteer"))
 
+    def fit_transform(
+        self, dataset: DataFrame, keep: Sequence[str]
+    ) -> tuple[ListingPreparerModel, DataFrame]:
+        """The fitted stage, and the ``keep`` columns and features that it gives the same adverts.
+
+        This parses every advert once, where fitting and then transforming parses it twice.
+        """
+        others = F.struct(*keep).dropFields(*COMPACT_COLUMNS).alias("_others")
+        parsed = parse_and_store(self._adverts(dataset.select("*", others), "_others"))
+        model, distances = self._fit_parsed(parsed), zone_distances(parsed, self.places)
+        prepared = model.state.apply(parsed, distances, ["listing_id"], keep=["_others"])
+        return model, prepared.select("_others.*", *COMPACT_COLUMNS)
+
     def _fit(self, dataset: DataFrame) -> ListingPreparerModel:
+        return self._fit_parsed(parse_and_store(self._adverts(dataset), only_to_fit=True))
+
+    def _adverts(self, dataset: DataFrame, *more: str) -> DataFrame:
         if self.places is None:
             raise ValueError("a ListingPreparer needs a gazetteer")
         rent = finite(F.col(self.getLabelCol()).cast("double")).alias("y")
         key = F.col(self.getOrDefault(self.idCol)).alias("listing_id")
-        adverts = conform(dataset, "the training data", ADVERT).select(key, rent, *ADVERT.names)
-        state = Preprocessor.fit(
-            parse_and_store(adverts, only_to_fit=True),
-            min_amenity_listings=self.getOrDefault(self.minAmenityListings),
-        )
+        return conform(dataset, "the training data", ADVERT).select(key, rent, *ADVERT.names, *more)
+
+    def _fit_parsed(self, parsed: DataFrame) -> ListingPreparerModel:
+        min_listings = self.getOrDefault(self.minAmenityListings)
+        state = Preprocessor.fit(parsed, min_amenity_listings=min_listings)
         return self._copyValues(ListingPreparerModel(state, self.places))
 
 

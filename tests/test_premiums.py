@@ -8,7 +8,8 @@ import pytest
 from rentloom.plans.chains import load_chain
 from rentloom.plans.premiums import amenity_rent_premiums
 from rentloom.sources.tables import Tables
-from tests.helpers import numbered, rows_of, write_tables
+from rentloom.stages.preparation import ListingPreparer
+from tests.helpers import numbered, physical_plan, rows_of, write_tables
 
 
 def flat(rng: random.Random) -> dict:
@@ -41,6 +42,15 @@ def test_effects_are_those_of_ridge_regression_and_not_of_flat_size(spark, tmp_p
         assert row["premium"] == pytest.approx(premium, abs=0.1)
 
 
+def test_fitting_and_preparing_together_parses_once_for_the_same_rows(spark, awkward_dir):
+    tables = Tables(spark, awkward_dir)
+    stage = ListingPreparer(tables["gazetteer"])
+    model, together = stage.fit_transform(tables.train, ["listing_id", "y", "zone"])
+    assert "other_features" not in physical_plan(together)
+    apart = model.transform(tables.train).select(*together.columns)
+    assert rows_of(together, "listing_id") == rows_of(apart, "listing_id")
+
+
 def test_no_rents_give_no_premiums(spark, empty_dir):
     result = amenity_rent_premiums(spark, empty_dir)
     assert result.columns == ["source", "value", "n_listings", "root_effect", "premium"]
