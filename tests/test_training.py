@@ -130,7 +130,7 @@ def test_other_input_or_parameters_redo_their_stages(spark, tmp_path, monkeypatc
 def test_every_training_job_defaults_to_the_full_budget():
     parameters = (inspect.signature(job).parameters for job in find_jobs().values())
     limits = [each["round_limit"].default for each in parameters if "round_limit" in each]
-    assert limits == [1000] * 12
+    assert limits == [1000] * 13
     assert {trial.patience for trial in (BoostingSettings(), *training.TRIALS)} == {50}
 
 
